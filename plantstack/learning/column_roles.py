@@ -1,29 +1,20 @@
 """Learns what each kind of field looks like, to catch layouts that the detection rules get wrong.
 
 The rules know a few English headers and one positional order, and plant names such as `Unit 2 West` fool them.
-Fields whose header tells their role are the examples here, and every field is then labelled by its values alone.
+Layouts whose header can be trusted are the examples here, and every field is then labelled by its values alone.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantstack.functions.columns import constant
 from plantstack.functions.text import strip, words
 from plantstack.learning import crossfit
-from plantstack.operators.layouts import LAYOUT, field_values, list_layouts, resolve_capacity_column
+from plantstack.operators.layouts import LAYOUT, field_values, resolve_capacity_column, with_layout
 from plantstack.operators.ranking import top_per_group
 from plantstack.sources.scratch import checkpoint
 
-# Roles, and the lower-cased headers that vouch for them.
-HEADER_PATTERNS = {
-    "name": "^name$",
-    "operator": "^operator",
-    "capacity": "output|capacity",
-    "source": "^source$",
-    "method": "^method$",
-    "link": "_url$",
-    "other": "^(ref|note|id$)",
-}
+CAPACITY_HEADER = "(?i)output|capacity"
 
 # The role in which cleaning uses a field of each name, unless it parses it as the capacity.
 CLEANING_ROLES = {
@@ -39,6 +30,9 @@ CLEANING_ROLES = {
 # A field is described by this many of its most frequent tokens, counted over all its values.
 PROFILE_TOKENS = 12
 
+# The model must be at least this sure of a role to contradict the rules.
+MIN_CONFIDENCE = 0.8
+
 
 def _shape(text: Column) -> Column:
     """A text with each run of capitals, other letters or digits as one sign: `12.5 MW` gives `#9.9 A`."""
@@ -55,30 +49,37 @@ def _field_profiles(records: DataFrame) -> DataFrame:
     return typical.groupBy(*field).agg(F.collect_list("token").alias("tokens"))
 
 
+def _layouts(records: DataFrame) -> DataFrame:
+    """Each layout, `trusted` if its header names a capacity and it holds most of its scrape's records.
+
+    A header that fits only a few stray rows fits them by accident, and its names are shifted against their values.
+    """
+    layouts = with_layout(records.groupBy("scrape_id", "field_names").count())
+    holds_most = 2 * F.col("count") > F.sum("count").over(Window.partitionBy("scrape_id"))
+    return layouts.withColumn("trusted", holds_most & F.exists("field_names", lambda name: name.rlike(CAPACITY_HEADER)))
+
+
 def learn_column_roles(records: DataFrame) -> DataFrame:
-    """Each layout's fields with the role that the rules give them, the role learned, and whether the two differ.
+    """Each layout's fields with their role by a trusted header, by the rules and as learned from their values.
 
     A scrape is labelled by a model that was trained without it. A field with only blank values gets no learned role.
     """
-    header = F.lower("field_name")
-    header_role = F.coalesce(*(F.when(header.rlike(pattern), role) for role, pattern in HEADER_PATTERNS.items()))
-    by_name = F.try_element_at(constant(CLEANING_ROLES, "map<string, string>"), F.expr("renamed[pos]"))
-    rule_role = F.coalesce(F.expr("IF(pos = capacity_at, 'capacity', NULL)"), by_name, F.lit("other"))
-    resolved = resolve_capacity_column(records).selectExpr(*LAYOUT, "renamed", "pos AS capacity_at")
+    roles = constant(CLEANING_ROLES, "map<string, string>")
+    resolved = resolve_capacity_column(records).selectExpr(*LAYOUT, "first_row_id", "renamed", "pos AS capacity_at")
     fields = checkpoint(
-        list_layouts(records)
+        _layouts(records)
         .join(resolved, LAYOUT)
         .select("*", F.posexplode("field_names").alias("pos", "field_name"))
         .join(_field_profiles(records), [*LAYOUT, "pos"], "left")
-        .withColumns({"label": header_role, "rule_role": rule_role})
+        .withColumn("by_name", F.coalesce(F.try_element_at(roles, F.expr("renamed[pos]")), F.lit("other")))
         .selectExpr(
             "scrape_id",
             "first_row_id",
             "pos",
             "field_name",
-            "rule_role",
+            "IF(pos = capacity_at, 'capacity', by_name) AS rule_role",
             "tokens IS NOT NULL AS has_values",
-            "IF(tokens IS NULL, NULL, label) AS label",
+            f"IF(trusted AND has_values, IF(field_name RLIKE '{CAPACITY_HEADER}', 'capacity', by_name), NULL) AS label",
             "coalesce(tokens, array()) AS tokens",
             "xxhash64(scrape_id) AS group",
         )
@@ -92,5 +93,5 @@ def learn_column_roles(records: DataFrame) -> DataFrame:
         "rule_role",
         "IF(has_values, prediction, NULL) AS learned_role",
         "IF(has_values, round(confidence, 6), NULL) AS confidence",
-        "(has_values AND prediction != rule_role) IS TRUE AS rules_disagree",
+        f"(has_values AND prediction != rule_role AND confidence >= {MIN_CONFIDENCE}) IS TRUE AS rules_disagree",
     )

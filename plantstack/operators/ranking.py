@@ -4,9 +4,10 @@ A window puts a whole group into one task. The operators here cut each group int
 inside the bands in parallel, and pass only one row per band through a window over the group.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -50,9 +51,10 @@ def with_quantile_band(df: DataFrame, column: str, n_bands: int | None = None) -
 
     There is one band per shuffle partition by default. Finding the cuts takes one scan of the column.
     """
-    n_bands = max(n_bands or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
-    cutter = QuantileDiscretizer(numBuckets=n_bands, inputCol=column, outputCol="band", relativeError=0.1 / n_bands)
-    return cutter.fit(df).transform(df)
+    n_bands = n_bands or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = df.approxQuantile(column, [n / n_bands for n in range(n_bands)], relativeError=0.1 / n_bands)
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    return Bucketizer(splits=splits, inputCol=column, outputCol="band").transform(df)
 
 
 def running_totals(

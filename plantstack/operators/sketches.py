@@ -67,8 +67,9 @@ def frequent_operators(history: DataFrame, min_share: float = 0.005, n_counters:
         .agg(F.expr(f"approx_top_k_accumulate(operator, {n_counters}) AS sketch"), F.count("*").alias("n_rows"))
     )
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch", "sum(n_rows) AS total_rows")
-        .where("total_rows > 0")
+        # Merging fails on no sketches at all; grouping by a constant gives no row then.
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n_rows").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {n_counters})) AS (operator, est_rows)", "total_rows")
         .where(f"est_rows / total_rows >= {min_share}D")
     )

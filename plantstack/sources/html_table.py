@@ -40,6 +40,9 @@ _VOID = {"area", "base", "br", "embed", "hr", "img", "input", "link", "meta", "s
 _WITHOUT_CONTENT = {*_VOID, "html", "head", "body", ""}
 _NEVER_NESTED = {"a", "p", "button", "nobr"}
 
+# Browsers nest elements no deeper than this. The text of deeper ones is kept.
+_MAX_DEPTH = 512
+
 # Stands for `br` until white space is collapsed. Browsers drop this character from text, so it is free.
 _BREAK = "\0"
 
@@ -92,7 +95,7 @@ def _read_cell(start: re.Match, own_ends: tuple[str, str], tokens: Tokens) -> tu
             _follow_nested_tables(tag, nested)
         elif tag.startswith("/"):
             _close(tag[1:], open_tags)
-        elif tag not in _WITHOUT_CONTENT:
+        elif tag not in _WITHOUT_CONTENT and (len(open_tags) < _MAX_DEPTH or tag == "table"):
             if tag in _NEVER_NESTED:
                 _close(tag, open_tags)
             if not open_tags:
