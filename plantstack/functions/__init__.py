@@ -1 +1 @@
-"""Column expressions. All of them are built from native Spark functions and run in the JVM."""
+"""Column expressions. All but those in `trigrams` are built from native Spark functions and run in the JVM."""

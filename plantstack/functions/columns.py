@@ -23,6 +23,11 @@ def constant(value: dict | list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value behind a generator, which stops Catalyst from copying its expression into later filters."""
+    return F.explode(F.array(value))
+
+
 def month_of(timestamp: ColumnOrName) -> Column:
     """First day of a timestamp's month, whatever the session's time zone."""
     return F.trunc(as_column(timestamp).cast("date"), "month")

@@ -1,5 +1,7 @@
 """Summing, rounding, reading and printing of capacities."""
 
+import math
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -40,14 +42,11 @@ def round_half_even(value: ColumnOrName, places: int = 2) -> Column:
     return F.rint(as_column(value) * scale) / scale
 
 
-def finite(value: Column) -> Column:
-    """Null in place of an infinity."""
-    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
-
-
 def coerce_numeric(text: ColumnOrName) -> Column:
     """A finite decimal number as a double, and null for anything else, such as `1,220`, `5 MW`, `7d` or `NaN`."""
-    return finite(F.regexp_substr(as_column(text).cast("string"), F.lit(_DECIMAL_NUMBER)).try_cast("double"))
+    text = as_column(text).cast("string")
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def plain_decimal(value: ColumnOrName) -> Column:

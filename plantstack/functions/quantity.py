@@ -8,22 +8,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plantstack.functions.columns import ColumnOrName, as_column
-from plantstack.functions.numeric import finite
 from plantstack.functions.text import is_filled
 
 _NUMBER_RUN = "[0-9.,]+"
-_THOUSANDS_DOT = r"^([0-9]*+)\.([0-9]{3})$"
+
+# The first run has a digit and at most one dot, and is not so long that it would overflow a double.
+_STARTS_WITH_NUMBER = r"^[^0-9.,]*+(?=[.,]*+[0-9])[0-9,]{0,290}+(?:\.[0-9,]*+)?+(?![0-9.,])"
+_THOUSANDS_DOT = r"\.(?=(?:,*+[0-9]){3},*+$)"
 
 # A line up to its first digit. Starting there, and not at every digit, keeps matching linear in long texts.
 _LINE_WITH_DIGIT = r"(?dm)^[^0-9\n]*+[0-9]"
 
 
 def _number_run(text: ColumnOrName) -> Column:
-    return F.regexp_substr(text, F.lit(_NUMBER_RUN))
+    return F.regexp_extract(text, _NUMBER_RUN, 0)
 
 
-def _without_commas(run: Column) -> Column:
-    return F.replace(run, F.lit(","))
+def has_quantity(text: ColumnOrName) -> Column:
+    """Whether `extract_quantity` finds a number, at a third of its cost; null for null."""
+    return as_column(text).rlike(_STARTS_WITH_NUMBER)
 
 
 def extract_quantity(text: ColumnOrName) -> Column:
@@ -31,15 +34,15 @@ def extract_quantity(text: ColumnOrName) -> Column:
 
     Commas separate thousands, and so does a single dot that has exactly three digits after it.
     """
-    digits = F.regexp_replace(_without_commas(_number_run(text)), _THOUSANDS_DOT, "$1$2")
-    return finite(digits.try_cast("double"))
+    digits = F.regexp_replace(_number_run(text), f",|{_THOUSANDS_DOT}", "")
+    return F.when(has_quantity(text), digits.try_cast("double"))
 
 
 def to_megawatts(text: ColumnOrName) -> Column:
     """`extract_quantity` in MW. The unit is sought anywhere in the text: kW, then GW, then a bare W, else MW."""
     lowered = F.lower(text)
     kilo, giga = lowered.contains("kw"), lowered.contains("gw")
-    watts = lowered.contains("w") & ~giga & ~lowered.contains("mw")
+    watts = ~lowered.contains("mw") & ~giga & lowered.contains("w")
     multiplier = F.when(giga & ~kilo, 1e3).otherwise(1.0)
     divisor = F.when(kilo, 1e3).when(watts, 1e6).otherwise(1.0)
     return extract_quantity(text) * multiplier / divisor
@@ -56,7 +59,7 @@ def misreading_risk(text: ColumnOrName) -> Column:
     text = as_column(text)
     run, lowered = _number_run(text), F.lower(text)
     return (
-        F.when(_without_commas(run).rlike(_THOUSANDS_DOT), "dot_dropped")
+        F.when(run.rlike(_THOUSANDS_DOT), "dot_dropped")
         .when(run.rlike(",(?![0-9]{3}(?![0-9]))"), "decimal_comma")
         .when(text.rlike("^[^0-9.,]*+[0-9.,]++[^0-9]*+[0-9]"), "more_numbers")
         .when(lowered.contains("wh"), "energy_unit")

@@ -46,7 +46,7 @@ def fold(text: ColumnOrName) -> Column:
 
 def squeeze(text: ColumnOrName) -> Column:
     """The text folded, with every inner run of white space as one space: the form in which names are compared."""
-    return F.trim(F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -80,13 +80,3 @@ def title_case(text: ColumnOrName) -> Column:
 def words(text: ColumnOrName) -> Column:
     """The distinct runs of letters in the lower-cased text."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0))
-
-
-def trigrams(text: ColumnOrName) -> Column:
-    """The distinct substrings of three code points, without padding."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
-
-
-def jaccard(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The elements that two arrays share divided by those that either has; null if both are empty."""
-    return F.try_divide(F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right)))

@@ -1,12 +1,23 @@
 """From raw rows to the plant table: named columns, capacities in MW and tidy text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantstack.functions.columns import quoted
 from plantstack.functions.quantity import to_megawatts
 from plantstack.functions.text import fold, strip
-from plantstack.operators.layouts import CAPACITY_FIELD, LAYOUT, positional_names, resolve_capacity_column, with_layout
+from plantstack.operators.layouts import (
+    CAPACITY_FIELD,
+    DEFAULT_RULES,
+    LAYOUT,
+    DetectionRules,
+    positional_names,
+    resolve_capacity_column,
+    resolve_nested_layouts,
+    with_layout,
+)
 from plantstack.sources.scratch import broadcast_if_small
 
 # The fields that become columns of the plant table, which has their names in lower case.
@@ -37,38 +48,41 @@ def clean_known_layout(raw: DataFrame) -> DataFrame:
     return normalize_text(derive_capacity(rename_positional(raw), CAPACITY_FIELD.lower()))
 
 
-def _reading_plans(layouts: DataFrame) -> DataFrame:
-    """Per resolved layout, the position of the capacity, of each plant field and of each field left over."""
+def _with_reading_plan(layouts: DataFrame) -> DataFrame:
+    """Add a `plan` to resolved layouts: the positions of the capacity, the plant fields and the fields left over."""
     wanted = ", ".join(f"'{name}'" for name in PLANT_FIELDS)
+    fields_at = f"transform(array({wanted}), name -> nullif(int(array_position(renamed, name)) - 1, pos))"
+    plan = "struct(pos AS capacity_at, fields_at, extras_at, transform(extras_at, i -> renamed[i]) AS extras)"
     return (
-        layouts.withColumnRenamed("pos", "capacity_at")
-        .withColumn(
-            "fields_at",
-            F.expr(f"transform(array({wanted}), name -> nullif(int(array_position(renamed, name)) - 1, capacity_at))"),
-        )
-        .withColumn(
-            "extras_at", F.expr("array_except(transform(renamed, (name, i) -> i), fields_at || array(capacity_at))")
-        )
-        .selectExpr(*LAYOUT, "capacity_at", "fields_at", "extras_at", "transform(extras_at, i -> renamed[i]) AS extras")
+        layouts.withColumn("fields_at", F.expr(fields_at))
+        .withColumn("extras_at", F.expr("array_except(transform(renamed, (name, i) -> i), fields_at || array(pos))"))
+        .withColumn("plan", F.expr(plan))
     )
 
 
+def _read_by_plan(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    named = records.selectExpr(
+        *keep,
+        *(f"get(field_values, plan.fields_at[{i}]) AS {name.lower()}" for i, name in enumerate(PLANT_FIELDS)),
+        "map_from_arrays(plan.extras, transform(plan.extras_at, i -> get(field_values, i))) AS extra_fields",
+        "get(field_values, plan.capacity_at) AS capacity",
+    )
+    return normalize_text(derive_capacity(named, "capacity"))
+
+
 def clean_plants(records: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Clean raw records of any mix of layouts into one schema; fields without a column go to `extra_fields`.
 
     `layouts` is the result of `resolve_capacity_column`, by default under the default rules. Other columns of the
     records pass through. The records are shuffled only if there are too many layouts to broadcast.
     """
-    plans = _reading_plans(resolve_capacity_column(records) if layouts is None else layouts)
-    passed_through = [name for name in records.columns if name not in ("field_names", "field_values")]
-    named = (
-        with_layout(records)
-        .join(broadcast_if_small(plans), LAYOUT)
-        .selectExpr(
-            *passed_through,
-            *(f"get(field_values, fields_at[{i}]) AS {name.lower()}" for i, name in enumerate(PLANT_FIELDS)),
-            "map_from_arrays(extras, transform(extras_at, i -> get(field_values, i))) AS extra_fields",
-            "get(field_values, capacity_at) AS capacity",
-        )
-    )
-    return normalize_text(derive_capacity(named, "capacity"))
+    layouts = resolve_capacity_column(records) if layouts is None else layouts
+    plans = broadcast_if_small(_with_reading_plan(layouts).select(*LAYOUT, "plan"))
+    return _read_by_plan(with_layout(records).join(plans, LAYOUT), records.drop("field_names", "field_values").columns)
+
+
+def clean_nested_records(scrapes: DataFrame, rules: DetectionRules = DEFAULT_RULES) -> DataFrame:
+    """`clean_plants` for pages as `bind_cells` gives them, each being one scrape. Nothing is shuffled."""
+    keep = scrapes.drop("records").columns
+    layouts = _with_reading_plan(resolve_nested_layouts(scrapes, rules))
+    return _read_by_plan(layouts.selectExpr(*keep, "plan", "inline(records)"), [*keep, "row_no"])

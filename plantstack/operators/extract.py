@@ -1,10 +1,10 @@
 """From stored listing pages to raw records: one per table row, with named fields and links."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantstack.functions.columns import computed_once
+from plantstack.functions.quantity import has_power_unit, to_megawatts
 from plantstack.operators.ranking import with_previous
 from plantstack.sources.pages import parse_pages
 
@@ -14,36 +14,25 @@ def _headers() -> Column:
     return F.expr("transform(table.headers, (text, i) -> IF(text = '', 'col_' || i, text))")
 
 
-def _cell_values(prefer_numeric_child: bool) -> Column:
-    """A row's values. Preferring the numeric child reads `<span>500</span> kW` as `500`, and so can lose a unit."""
+def _cell_values(prefer_numeric_child: bool) -> str:
+    """SQL for the values of `row`. Preferring the numeric child reads `<b>500</b> kW` as `500`, losing the unit."""
     if prefer_numeric_child:
-        return F.expr("zip_with(row.numeric_texts, row.texts, (numeric, whole) -> coalesce(numeric, whole))")
-    return F.col("row.texts")
-
-
-def _one_per_row(parsed: DataFrame) -> DataFrame:
-    named = parsed.withColumn("headers", _headers())
-    return named.select("*", F.posexplode("table.rows").alias("row_no", "row")).drop("table")
+        return "zip_with(row.numeric_texts, row.texts, (numeric, whole) -> coalesce(numeric, whole))"
+    return "row.texts"
 
 
-def table_rows(parsed: DataFrame, prefer_numeric_child: bool = True) -> DataFrame:
-    """The body rows of parsed pages: `row_no` from 0, the page's `headers`, the row's `cells` and its two links."""
-    columns = {
-        "cells": _cell_values(prefer_numeric_child),
-        "plant_url": F.col("row.first_link"),
-        "wikidata_url": F.col("row.last_link"),
-    }
-    return _one_per_row(parsed).withColumns(columns).drop("row")
+def _rows(pages: DataFrame) -> DataFrame:
+    return parse_pages(pages).selectExpr("page_id", "posexplode(table.rows) AS (row_no, row)")
 
 
 def html_table_rows(pages: DataFrame, prefer_numeric_child: bool = True) -> DataFrame:
-    """The `cells` of each body row that has any, in the first table of each page."""
-    return table_rows(parse_pages(pages), prefer_numeric_child).select("page_id", "row_no", "cells")
+    """The `cells` of each body row that has any, in the first table of each page, with `row_no` from 0."""
+    return _rows(pages).selectExpr("page_id", "row_no", f"{_cell_values(prefer_numeric_child)} AS cells")
 
 
 def html_row_links(pages: DataFrame) -> DataFrame:
     """The first link of each row's first cell and of its last cell, as absolute addresses."""
-    return table_rows(parse_pages(pages)).select("page_id", "row_no", "plant_url", "wikidata_url")
+    return _rows(pages).selectExpr("page_id", "row_no", "row.first_link AS plant_url", "row.last_link AS wikidata_url")
 
 
 def html_table_headers(pages: DataFrame) -> DataFrame:
@@ -53,33 +42,62 @@ def html_table_headers(pages: DataFrame) -> DataFrame:
 
 def html_cell_value(pages: DataFrame, prefer_numeric_child: bool = True) -> DataFrame:
     """One row per body cell, with its `whole_text` beside the `cell_value` that extraction takes."""
-    rows = _one_per_row(parse_pages(pages)).withColumn("texts", F.col("row.texts"))
-    cells = rows.select("*", F.posexplode(_cell_values(prefer_numeric_child)).alias("pos", "cell_value"))
-    return cells.selectExpr("page_id", "row_no", "pos", "texts[pos] AS whole_text", "cell_value")
+    cells = _rows(pages).selectExpr("*", f"posexplode({_cell_values(prefer_numeric_child)}) AS (pos, cell_value)")
+    return cells.selectExpr("page_id", "row_no", "pos", "row.texts[pos] AS whole_text", "cell_value")
+
+
+def lost_units(pages: DataFrame) -> DataFrame:
+    """The cells that state a power, but give other megawatts by their numeric child than by their whole text."""
+    states_power = has_power_unit("whole_text") | F.col("whole_text").rlike(r"[0-9] ?W\b")
+    return (
+        html_cell_value(pages)
+        .where(F.expr("cell_value != whole_text") & states_power)
+        .withColumns({"stated_mw": to_megawatts("whole_text"), "extracted_mw": to_megawatts("cell_value")})
+        .where("stated_mw != extracted_mw")
+    )
 
 
-def bind_cells(rows: DataFrame) -> DataFrame:
-    """Turn the result of `table_rows` into records of `field_names` and `field_values`, the links coming last.
+def bind_cells(parsed: DataFrame, prefer_numeric_child: bool = True) -> DataFrame:
+    """Replace each parsed page's `table` by its `records`, whose `field_names` and `field_values` end in the links.
 
-    Headers name the cells if there are equally many, which `fits_header` tells; otherwise positions do. A name
+    Headers name a row's cells if there are equally many, which `fits_header` tells; otherwise positions do. A name
     that occurs twice keeps its first place and its last value.
     """
-    names = "IF(fits_header, headers, transform(cells, (cell, i) -> 'col_' || i)) || array('plant_url', 'wikidata_url')"
-    last_values = "transform(field_names, name -> element_at(cells, -int(array_position(reverse(names), name))))"
+    named = f"""
+        transform(table.rows, row -> struct(
+            size(row.texts) = size(headers) AS fits_header,
+            IF(size(row.texts) = size(headers), headers, transform(row.texts, (text, i) -> 'col_' || i))
+                || array('plant_url', 'wikidata_url') AS names,
+            {_cell_values(prefer_numeric_child)} || array(row.first_link, row.last_link) AS cells))
+    """
+    last_values = """
+        transform(array_distinct(row.names),
+                  name -> element_at(row.cells, -int(array_position(reverse(row.names), name))))
+    """
+    records = f"""
+        transform({named}, (row, row_no) -> struct(
+            row_no AS row_no,
+            row.fits_header AS fits_header,
+            IF(has_repeats, array_distinct(row.names), row.names) AS field_names,
+            IF(has_repeats, {last_values}, row.cells) AS field_values))
+    """
+    has_repeats = "size(array_union(headers, array('plant_url', 'wikidata_url'))) < size(headers) + 2"
     return (
-        rows.withColumn("fits_header", F.expr("size(cells) = size(headers)"))
-        .withColumns({"names": F.expr(names), "cells": F.expr("cells || array(plant_url, wikidata_url)")})
-        .withColumn("field_names", F.array_distinct("names"))
-        .withColumn("field_values", F.expr(f"IF(size(field_names) = size(names), cells, {last_values})"))
-        .drop("headers", "cells", "names", "plant_url", "wikidata_url")
+        parsed.withColumn("headers", _headers())
+        .withColumn("has_repeats", F.expr(has_repeats))
+        .withColumn("records", computed_once(F.expr(records)))
+        .drop("table", "headers", "has_repeats")
     )
 
 
-def extract_plants(
-    pages: DataFrame, keep: Sequence[str] = ("page_id",), prefer_numeric_child: bool = True
-) -> DataFrame:
-    """The raw records of pages, with the page columns in `keep`. A page without a table gives none."""
-    return bind_cells(table_rows(parse_pages(pages, keep), prefer_numeric_child))
+def one_row_per_record(bound: DataFrame) -> DataFrame:
+    """Unnest the `records` that `bind_cells` gives."""
+    return bound.selectExpr("* EXCEPT (records)", "inline(records)")
+
+
+def extract_plants(pages: DataFrame, prefer_numeric_child: bool = True) -> DataFrame:
+    """The raw records of pages, by `page_id` and `row_no`. A page without a table gives none."""
+    return one_row_per_record(bind_cells(parse_pages(pages), prefer_numeric_child))
 
 
 def page_ledger(parsed: DataFrame) -> DataFrame:

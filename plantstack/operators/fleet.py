@@ -34,7 +34,7 @@ def capacity_mix(plants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         plants.groupBy(*by, F.coalesce(slot, F.lit(0)).alias("slot"))
         .agg(total("output_mw").alias("mw"))
         .groupBy(*by)
-        .agg(total("mw").alias("total_mw"), *(F.expr(f"max(IF(slot = {n}, mw, 0)) AS mw_{n}") for n in slots.values()))
+        .agg(total("mw").alias("total_mw"), *(F.expr(f"sum(IF(slot = {n}, mw, 0)) AS mw_{n}") for n in slots.values()))
         .selectExpr(*by, "total_mw", *(f"try_divide(mw_{n}, total_mw) AS {share}" for share, n in slots.items()))
     )
 
@@ -82,7 +82,11 @@ def region_rollup(plants: DataFrame, areas: DataFrame) -> DataFrame:
         own.join(above.toDF("area", "above"), "area", "left")
         .selectExpr("fuel", "n_plants", "mw", "posexplode(array(area) || coalesce(above, array())) AS (place, area)")
         .groupBy(*_AREA_FUEL)
-        .agg(F.expr("sum(n_plants) AS n_plants"), total("mw").alias("total_mw"), F.expr("max(IF(place = 0, mw, 0)) own_mw"))
+        .agg(
+            F.expr("sum(n_plants) AS n_plants"),
+            total("mw").alias("total_mw"),
+            F.expr("sum(IF(place = 0, mw, 0)) AS own_mw"),
+        )
     )
 
 

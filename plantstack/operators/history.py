@@ -135,7 +135,8 @@ def capacity_bridge(history: DataFrame) -> DataFrame:
     return (
         runs.join(sums, RUN, "left")
         .fillna(0.0, list(parts))
-        .withColumns({"opening_mw": F.lag("closing_mw").over(in_order), "removed_mw": F.lag("leaving_mw").over(in_order)})
+        .withColumn("opening_mw", F.lag("closing_mw").over(in_order))
+        .withColumn("removed_mw", F.lag("leaving_mw").over(in_order))
         .where("opening_mw IS NOT NULL")
         .select(*RUN, "opening_mw", "added_mw", "removed_mw", "uprated_mw", "derated_mw", "closing_mw")
     )

@@ -4,13 +4,13 @@ A layout is the records of one scrape that have the same field names. Layouts ar
 one is scored and resolved in the same job, however many there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantstack.functions.columns import constant
+from plantstack.functions.columns import computed_once, constant
 from plantstack.functions.quantity import has_power_unit, looks_like_power
 from plantstack.operators.ranking import ordered, top_per_group
 
@@ -82,10 +82,10 @@ def unit_column_hints(records: DataFrame, n_records: int = 5) -> DataFrame:
     return fields.agg(F.bool_or(looks_like_power("value")).alias("has_units"))
 
 
-def _first_choice(by_content: Column, rules: DetectionRules) -> Column:
+def _first_choice(rules: DetectionRules) -> Column:
     """Position of the leftmost field that qualifies by its name or, at `by_content`, by its values."""
     by_name = F.transform("field_names", lambda name: F.lower(name).rlike("|".join(rules.capacity_words)))
-    return F.least(_position(by_name, True), by_content)
+    return F.least(_position(by_name, True), "by_content")
 
 
 def _position(array: Column | str, value: object) -> Column:
@@ -110,7 +110,7 @@ def detect_capacity_column(records: DataFrame, rules: DetectionRules = DEFAULT_R
     return (
         list_layouts(records)
         .join(scores, LAYOUT, "left")
-        .withColumn("choice", _first_choice(F.col("by_content"), rules))
+        .withColumn("choice", _first_choice(rules))
         .select("*", F.posexplode("field_names").alias("pos", "field_name"))
         .selectExpr(
             "scrape_id",
@@ -129,7 +129,11 @@ def _content_scores(records: DataFrame, rules: DetectionRules) -> DataFrame:
 
     Both passes are scored from one sample, and values are reduced to two flags before they are shuffled.
     """
-    flags = field_values(records).withColumns({"loose": looks_like_power("value"), "strict": has_power_unit("value")})
+    flags = (
+        field_values(records)
+        .withColumn("loose", looks_like_power("value"))
+        .withColumn("strict", F.col("loose") & has_power_unit("value"))
+    )
     shares = (
         _first_values(flags.drop("value"), max(rules.first_sample, rules.second_sample))
         .groupBy(*LAYOUT, "pos")
@@ -149,6 +153,28 @@ def _content_scores(records: DataFrame, rules: DetectionRules) -> DataFrame:
     )
 
 
+def _resolved(layouts: DataFrame, first_choice: Column, candidates: Mapping[str, Column]) -> DataFrame:
+    """Add the fields `renamed` as the first choice implies, and the `pos` and `reason` of the first candidate."""
+    with_capacity, without_capacity = (constant(positional_names(has), "map<string, string>") for has in (True, False))
+    new_names = F.when(F.get("field_names", first_choice) == "col_3", with_capacity).otherwise(without_capacity)
+    reason = F.coalesce(*(F.when(pos.isNotNull(), reason) for reason, pos in candidates.items()), F.lit("none"))
+    return (
+        layouts.withColumn("new_names", computed_once(new_names))
+        .withColumn("renamed", F.expr("transform(field_names, name -> coalesce(new_names[name], name))"))
+        .withColumns({"pos": F.coalesce(*candidates.values()), "reason": reason})
+    )
+
+
+def _resolved_from_scores(layouts: DataFrame, rules: DetectionRules) -> DataFrame:
+    allowed = F.filter("with_units", lambda pos: ~F.get("renamed", pos).isin(*rules.never_capacity))
+    candidates = {
+        "name": _position("renamed", CAPACITY_FIELD),
+        "content": F.array_min(allowed),
+        "fallback": _position("renamed", FALLBACK_FIELD),
+    }
+    return _resolved(layouts, _first_choice(rules), candidates)
+
+
 def resolve_capacity_column(
     records: DataFrame, rules: DetectionRules = DEFAULT_RULES, capacity_column: str | None = None
 ) -> DataFrame:
@@ -156,29 +182,37 @@ def resolve_capacity_column(
 
     Naming the raw `capacity_column` skips the sampling and takes that field wherever a layout has it.
     """
+    layouts = list_layouts(records)
     if capacity_column is None:
-        layouts = list_layouts(records).join(_content_scores(records, rules), LAYOUT, "left")
-        first_choice = _first_choice(F.col("by_content"), rules)
-        allowed = F.filter("with_units", lambda pos: ~F.get("renamed", pos).isin(*rules.never_capacity))
-        candidates = {
-            "name": _position("renamed", CAPACITY_FIELD),
-            "content": F.array_min(allowed),
-            "fallback": _position("renamed", FALLBACK_FIELD),
-        }
+        layouts = _resolved_from_scores(layouts.join(_content_scores(records, rules), LAYOUT, "left"), rules)
     else:
-        layouts = list_layouts(records)
-        first_choice = _position("field_names", capacity_column)
-        candidates = {"given": first_choice}
+        given = _position("field_names", capacity_column)
+        layouts = _resolved(layouts, given, {"given": given})
+    return layouts.selectExpr(*LAYOUT, "first_row_id", "renamed", "get(renamed, pos) capacity_field", "pos", "reason")
 
-    with_capacity, without_capacity = (constant(positional_names(has), "map<string, string>") for has in (True, False))
-    new_names = F.when(F.get("field_names", first_choice) == "col_3", with_capacity).otherwise(without_capacity)
-    reason = F.coalesce(*(F.when(pos.isNotNull(), reason) for reason, pos in candidates.items()), F.lit("none"))
-    return (
-        layouts.withColumn("new_names", new_names)
-        .withColumn("renamed", F.expr("transform(field_names, name -> coalesce(new_names[name], name))"))
-        .withColumns({"pos": F.coalesce(*candidates.values()), "reason": reason})
-        .selectExpr(*LAYOUT, "first_row_id", "renamed", "get(renamed, pos) AS capacity_field", "pos", "reason")
+
+def resolve_nested_layouts(scrapes: DataFrame, rules: DetectionRules = DEFAULT_RULES) -> DataFrame:
+    """Both passes, without a shuffle, for scrapes that each hold their `records` in one row, as a page does.
+
+    Gives one row per layout with its own `records`, its `renamed` fields, and the capacity's `pos` and `reason`.
+    """
+
+    def passing(test: Callable[[Column], Column], n: int, share: float) -> Column:
+        def position_if_passing(sample: Column, pos: Column) -> Column:
+            sample = F.slice(sample, 1, n)
+            return F.when(F.try_divide(F.size(F.filter(sample, test)), F.size(sample)) >= share, pos)
+
+        return F.array_compact(F.transform("samples", position_if_passing))
+
+    samples = "transform(field_names, (name, pos) -> array_compact(transform(records, r -> r.field_values[pos])))"
+    layouts = (
+        scrapes.withColumn("field_names", F.expr("explode(array_distinct(records.field_names))"))
+        .withColumn("records", computed_once(F.expr("filter(records, r -> r.field_names = field_names)")))
+        .withColumn("samples", computed_once(F.expr(samples)))
+        .withColumn("by_content", F.array_min(passing(looks_like_power, rules.first_sample, rules.first_share)))
+        .withColumn("with_units", computed_once(passing(has_power_unit, rules.second_sample, rules.second_share)))
     )
+    return _resolved_from_scores(layouts, rules).select(*scrapes.columns, "renamed", "pos", "reason")
 
 
 def field_inventory(records: DataFrame) -> DataFrame:
@@ -224,6 +258,10 @@ def union_layouts(records: DataFrame, inventory: DataFrame | None = None) -> Dat
     names = [row.field_name for row in inventory.orderBy("pos").select("field_name").take(MAX_WIDE_COLUMNS + 1)]
     if len(names) > MAX_WIDE_COLUMNS:
         raise ValueError(f"The records have more than {MAX_WIDE_COLUMNS} field names, too many for one table")
-    fields = records.select("row_id", F.map_from_arrays("field_names", "field_values").alias("fields"))
-    wide = fields.select("row_id", *(F.col("fields")[name] for name in names))
+    values = F.expr("transform(names, name -> get(field_values, int(array_position(field_names, name)) - 1))")
+    wide = (
+        records.withColumn("names", constant(names, "array<string>"))
+        .withColumn("values", values)
+        .selectExpr("row_id", *(f"values[{i}]" for i in range(len(names))))
+    )
     return wide.toDF(*_distinct_ignoring_case(["row_id", *names]))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantstack.functions.fuel import primary_tag
-from plantstack.functions.text import empty_to_null, jaccard, missing_to_null, squeeze, trigrams, words
+from plantstack.functions.text import empty_to_null, missing_to_null, squeeze, words
+from plantstack.functions.trigrams import trigram_similarity
 from plantstack.operators.ownership import operator_key
 from plantstack.sources.scratch import broadcast_if_small, checkpoint
 
@@ -52,7 +53,7 @@ def _with_clues(descriptions: DataFrame) -> DataFrame:
 
 def _score() -> Column:
     agreement = {
-        "name": F.coalesce(jaccard(trigrams("name"), trigrams("plant.name")), F.expr("double(name = plant.name)")),
+        "name": F.coalesce(trigram_similarity("name", "plant.name"), F.expr("double(name = plant.name)")),
         "operator": F.expr("double(operator = plant.operator)"),
         "fuel": F.expr("double(fuel = plant.fuel)"),
         "size": F.expr("IF(size = plant.size, 1, 1 - try_divide(abs(size - plant.size), greatest(size, plant.size)))"),
@@ -74,12 +75,13 @@ def link_to_plants(rows: DataFrame, plants: DataFrame, min_score: float = MIN_SC
         .agg(F.expr("max(row_id) AS plant_row_id"), F.expr("min(plant_id) = max(plant_id) AS is_one_plant"))
         .where("is_one_plant")
         .join(asked.select("clue").distinct(), "clue", "left_semi")
-        .join(listed.selectExpr("row_id AS plant_row_id", "plant_url", "struct(name, operator, fuel, size) AS plant"), "plant_row_id")
     )
+    details = listed.selectExpr("row_id AS plant_row_id", "plant_url", "struct(name, operator, fuel, size) AS plant")
     best = (
-        asked.join(broadcast_if_small(singled_out), "clue")
+        asked.join(broadcast_if_small(singled_out.join(details, "plant_row_id")), "clue")
+        .withColumn("score", F.round(_score(), 6))
         .groupBy("description_id")
-        .agg(F.max(F.struct(F.round(_score(), 6).alias("score"), "plant_row_id", "plant_url")).alias("best"))
+        .agg(F.expr("max(struct(score, plant_row_id, plant_url)) AS best"))
         .where(F.col("best.score") >= min_score)
     )
     linked = rows.join(broadcast_if_small(best), "description_id", "left")

@@ -15,6 +15,7 @@ from plantstack.functions.numeric import total
 from plantstack.functions.text import missing_to_null
 from plantstack.operators.quality import valid_rows
 from plantstack.operators.ranking import ordered, running_totals, up_to_here, with_quantile_band
+from plantstack.sources.scratch import checkpoint
 from plantstack.sources.tables import require_columns
 
 
@@ -153,10 +154,13 @@ def plant_merit_order(plants: DataFrame, costs: CostTable = DEFAULT_COSTS) -> Da
     bands = ["marginal_cost", "band"]
     curve = valid_rows(generating_plants(with_quantile_band(plants, "row_id"), costs))
     curve = curve.selectExpr("row_id", "area", "output_mw", *bands, "1 AS one")
-    curve = running_totals(curve, {"rank_no": "one", "cum_capacity": "output_mw"}, bands, ["row_id"])
-    curve = running_totals(curve, {"area_cum_capacity": "output_mw"}, bands, ["row_id"], by=["area"])
+    subtotals = checkpoint(
+        curve.groupBy("area", *bands).agg(F.sum("one").alias("one"), total("output_mw").alias("output_mw"))
+    )
+    curve = running_totals(curve, {"rank_no": "one", "cum_capacity": "output_mw"}, bands, ["row_id"], [], subtotals)
+    curve = running_totals(curve, {"area_cum_capacity": "output_mw"}, bands, ["row_id"], ["area"], subtotals)
     return curve.selectExpr(
-        "row_id", "area", "output_mw", "marginal_cost", "bigint(rank_no) AS rank_no", "cum_capacity", "area_cum_capacity"
+        "row_id", "area", "output_mw", "marginal_cost", "bigint(rank_no) rank_no", "cum_capacity", "area_cum_capacity"
     )
 
 

@@ -1,18 +1,18 @@
 """The whole scrape: stored pages in, and full, valid and summary snapshots out, for every crawl run."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantstack.functions.numeric import total
-from plantstack.operators.clean import clean_plants
-from plantstack.operators.extract import extract_plants
+from plantstack.operators.clean import clean_nested_records
+from plantstack.operators.extract import bind_cells
 from plantstack.operators.quality import valid_rows
 from plantstack.operators.stack import round_summary
 from plantstack.session import run_concurrently
 from plantstack.sources.folders import Location
+from plantstack.sources.pages import parse_pages
 from plantstack.sources.scratch import checkpoint, materialize
 from plantstack.sources.snapshots import stamp_of, summary_in_file_order, write_snapshots_by_stamp
 
@@ -21,51 +21,52 @@ log = logging.getLogger(__name__)
 
 def clean_pages(pages: DataFrame) -> DataFrame:
     """The clean plants of pages, each page being one scrape, with the `stamp` of their crawl run."""
-    extracted = extract_plants(pages.withColumn("stamp", stamp_of("run_at")), keep=["stamp", "area", "page_id"])
-    as_scrapes = {"page_id": "scrape_id", "row_no": "row_id"}
-    records = materialize(extracted.drop("fits_header").withColumnsRenamed(as_scrapes))
-    return clean_plants(records).withColumnsRenamed({new: old for old, new in as_scrapes.items()})
+    parsed = parse_pages(pages.withColumn("stamp", stamp_of("run_at")), keep=["stamp", "area", "page_id"])
+    return clean_nested_records(bind_cells(parsed))
 
 
-def _datasets(totals: DataFrame) -> DataFrame:
-    """What each run publishes, from its totals by source."""
-    runs = totals.groupBy("stamp").agg(
-        F.expr("sum(n_rows) AS n_full"),
-        F.expr("sum(plant_count) AS n_valid"),
+def _totals_by_source(plants: DataFrame) -> DataFrame:
+    totals = plants.groupBy("stamp", "source").agg(
+        F.expr("count(*) AS n_rows"), F.expr("count(output_mw) AS plant_count"), total("output_mw").alias("total_mw")
+    )
+    return totals.withColumn("in_stack", F.expr("source IS NOT NULL AND plant_count > 0"))
+
+
+def _totals_by_run(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("stamp").agg(
+        F.expr("sum(plant_count) AS parsed"),
+        F.expr("sum(n_rows - plant_count) AS failed"),
         F.expr("count_if(in_stack) AS n_sources"),
         total("total_mw").alias("total_mw"),
         total(F.expr("IF(in_stack, total_mw, 0)")).alias("stack_mw"),
     )
-    kinds = "stack(3, 'full', n_full, total_mw, 'valid', n_valid, total_mw, 'stack', n_sources, stack_mw)"
-    return runs.selectExpr("stamp", f"{kinds} AS (kind, n_rows, total_mw)").where("kind != 'stack' OR n_rows > 0")
 
 
 def publish_snapshot(pages: DataFrame, root: str) -> DataFrame:
     """Publish the snapshots of every `run_at` in `root`, and return one row for each with its size and capacity.
 
-    A run without records publishes nothing, and one without capacities no summary. Snapshots that exist are left
-    as they are, so running again, or after a stop, only adds what is missing. Each page is parsed once.
+    A run without records publishes nothing, and one without capacities no summary. Its parsed and failed counts
+    are logged and stored with its full snapshot. Snapshots that exist are left as they are, so running again, or
+    after a stop, only adds what is missing. Each page is parsed once, and only totals are shuffled.
     """
-    spark = pages.sparkSession
-    plants = clean_pages(pages)
-    totals = checkpoint(
-        plants.groupBy("stamp", "source")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count(output_mw) AS plant_count"), total("output_mw").alias("total_mw"))
-        .withColumn("in_stack", F.expr("source IS NOT NULL AND plant_count > 0"))
+    plants = materialize(clean_pages(pages))
+    totals = checkpoint(_totals_by_source(plants))
+    runs = _totals_by_run(totals)
+    reports = {run.stamp: run.asDict() for run in runs.collect()}
+
+    folder = Location(pages.sparkSession, root)
+    summaries = summary_in_file_order(round_summary(totals.where("in_stack"), ["stamp"]), ["stamp"])
+    summarised = [stamp for stamp, report in reports.items() if report["n_sources"]]
+    run_concurrently(
+        pages.sparkSession,
+        [
+            lambda: write_snapshots_by_stamp(plants, folder, "full", list(reports), reports),
+            lambda: write_snapshots_by_stamp(valid_rows(plants), folder, "valid", list(reports)),
+            lambda: write_snapshots_by_stamp(summaries, folder, "stack", summarised),
+        ],
     )
-    datasets = _datasets(totals)
-    sizes = {(row.kind, row.stamp): row.n_rows for row in datasets.collect()}
+    for stamp in sorted(reports):
+        log.info("Run %(stamp)s: %(parsed)d capacities parsed, %(failed)d failed", reports[stamp])
 
-    contents = {
-        "full": plants,
-        "valid": valid_rows(plants),
-        "stack": summary_in_file_order(round_summary(totals.where("in_stack"), ["stamp"]), ["stamp"]),
-    }
-    stamps = {kind: sorted(stamp for its_kind, stamp in sizes if its_kind == kind) for kind in contents}
-    folder = Location(spark, root)
-    writes = [partial(write_snapshots_by_stamp, rows, folder, kind, stamps[kind]) for kind, rows in contents.items()]
-    run_concurrently(spark, writes)
-    for stamp in stamps["full"]:
-        parsed = sizes["valid", stamp]
-        log.info("Run %s: %d capacities parsed, %d failed", stamp, parsed, sizes["full", stamp] - parsed)
-    return datasets
+    kinds = "stack(3, 'full', parsed + failed, total_mw, 'valid', parsed, total_mw, 'stack', n_sources, stack_mw)"
+    return runs.selectExpr("stamp", f"{kinds} AS (kind, n_rows, total_mw)").where("kind != 'stack' OR n_rows > 0")

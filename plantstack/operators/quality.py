@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantstack.functions.fuel import fuel_or_unknown
 from plantstack.functions.numeric import exact_sum
-from plantstack.functions.quantity import misreading_risk, rejection_reason
+from plantstack.functions.quantity import has_quantity, misreading_risk, rejection_reason
 from plantstack.functions.text import is_filled
 from plantstack.operators.ranking import top_per_group
 
@@ -21,12 +21,14 @@ def valid_rows(plants: DataFrame) -> DataFrame:
 
 def rejected_rows(clean: DataFrame) -> DataFrame:
     """The rows whose capacity text didn't parse, with all their columns and the `reason`."""
-    return clean.where("output_mw IS NULL").withColumn("reason", rejection_reason("output_raw"))
+    rejected = clean.where(F.isnull("output_raw") | ~has_quantity("output_raw"))
+    return rejected.withColumn("reason", rejection_reason("output_raw"))
 
 
 def parse_counts() -> list[Column]:
     """Aggregates that count `total_rows`, `parsed` and `failed`."""
-    return [F.expr("count(*) total_rows"), F.expr("count(output_mw) parsed"), F.expr("count(*) - count(output_mw) failed")]
+    n_rows, parsed = F.count("*"), F.count("output_mw")
+    return [n_rows.alias("total_rows"), parsed.alias("parsed"), (n_rows - parsed).alias("failed")]
 
 
 def capacity_measures() -> list[Column]:
@@ -68,15 +70,17 @@ def top_failed_values(clean: DataFrame, k: int = 10, by: Sequence[str] = ()) ->
 
 def ambiguous_capacity_audit(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The parsed rows and their capacity by `misreading_risk`."""
-    risks = valid_rows(clean).withColumn("risk", misreading_risk("output_raw"))
+    risks = clean.where(has_quantity("output_raw")).withColumn("risk", misreading_risk("output_raw"))
     return risks.groupBy(*by, "risk").agg(F.count("*").alias("n_rows"), exact_sum("output_mw").alias("total_mw"))
 
 
 def field_completeness(plants: DataFrame, columns: Sequence[str] = TEXT_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
     """Per text column, its null, blank and filled rows, its distinct filled values and the longest of them."""
-    values = plants.unpivot(list(by), list(columns), "column_name", "value").groupBy(*by, "column_name", "value").count()
     return (
-        values.withColumn("filled", is_filled("value"))
+        plants.unpivot(list(by), list(columns), "column_name", "value")
+        .groupBy(*by, "column_name", "value")
+        .count()
+        .withColumn("filled", is_filled("value"))
         .groupBy(*by, "column_name")
         .agg(
             F.expr("sum(IF(filled IS NULL, count, 0)) AS n_null"),

@@ -58,16 +58,23 @@ def with_quantile_band(df: DataFrame, column: str, n_bands: int | None = None) -
 
 
 def running_totals(
-    df: DataFrame, sums: Mapping[str, str], bands: Sequence[str], order: Sequence[ColumnOrName], by: Sequence[str] = ()
+    df: DataFrame,
+    sums: Mapping[str, str],
+    bands: Sequence[str],
+    order: Sequence[ColumnOrName],
+    by: Sequence[str] = (),
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
     """Add running totals per group of `by`, in the order of `bands` and then `order`, each row included.
 
-    `sums` maps each new column to the column that it adds up. The band and group columns must not be null.
+    `sums` maps each new column to the column that it adds up. The band and group columns must not be null. `df`
+    is read twice, unless `subtotals` of the same columns by group and band, or finer, are at hand.
     """
     keys = [*by, *bands]
     earlier_bands, within_band = before_here(ordered(by, *bands)), up_to_here(ordered(keys, *order))
     offsets = (
-        df.groupBy(*keys)
+        (df if subtotals is None else subtotals)
+        .groupBy(*keys)
         .agg(*(total(column).alias(name) for name, column in sums.items()))
         .withColumns({name: total(name, earlier_bands) for name in sums})
     )

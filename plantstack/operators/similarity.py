@@ -13,44 +13,38 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantstack.functions.text import jaccard, squeeze, trigrams
+from plantstack.functions.columns import computed_once
+from plantstack.functions.text import squeeze
+from plantstack.functions.trigrams import trigram_commonness, trigram_signature, trigram_similarity
 from plantstack.sources.scratch import broadcast_if_small, checkpoint
 
-# Trigrams are counted in this many hash slots, which bounds the table of counts that is broadcast.
-_FREQUENCY_SLOTS = 2**18
-
 # Splitting multiplies a name's entries by more the longer it is, so only names up to this size are split.
 _SHORT_TRIGRAMS = 40
 _MAX_DEPTH = 3
 
 
-def _sorted_trigrams(names: DataFrame, threshold: float) -> DataFrame:
-    """Per name its `size` in trigrams, how many a partner may lack (`slack`), the rarest (`tokens`) and a `mask`."""
-    grams = (
-        names.select("area", "name", F.explode(trigrams("name")).alias("gram"))
-        .selectExpr("area", "name", "xxhash64(gram) >>> 8 AS code")
-        .withColumn("slot", F.col("code") % _FREQUENCY_SLOTS)
-    )
-    rarity = grams.groupBy("slot").agg(F.expr("bigint(2 * log2(count(*))) << 56 AS rarity"))
-    # The same padding ends every list, so that even names of one trigram share a token at every depth.
-    padded = f"sort_array(tokens) || sequence(-{_MAX_DEPTH}L, -1L)"
-    return (
-        grams.join(F.broadcast(rarity), "slot")
-        .groupBy("area", "name")
-        .agg(F.expr("collect_list(rarity + code) AS tokens"), F.expr("bit_or(1L << int(code % 64)) AS mask"))
-        .selectExpr("*", "size(tokens) AS size", f"int(size(tokens) * {1 - threshold}D) AS slack")
-        .withColumn("tokens", F.expr(f"slice({padded}, 1, slack + {_MAX_DEPTH})"))
+def _signatures(plants: DataFrame, threshold: float) -> DataFrame:
+    """Each distinct name's `size` in trigrams, their `mask`, how many a partner may lack, and the rarest of them."""
+    commonness = trigram_commonness(plants.select(F.lower("name")))
+    names = plants.select("area", computed_once(squeeze("name")).alias("name")).where("length(name) >= 3").distinct()
+    return names.withColumn("grams", trigram_signature("name", commonness, 1 - threshold, _MAX_DEPTH)).selectExpr(
+        "area",
+        "name",
+        "grams.size",
+        "grams.mask",
+        f"int(grams.size * {1 - threshold}D) AS slack",
+        # The same padding ends every list, so that even names of one trigram share a token at every depth.
+        f"grams.rarest || sequence(-{_MAX_DEPTH}L, -2L) AS tokens",
     )
 
 
-def _bucketed(names: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
+def _bucketed(signatures: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
     """Entries of names in a `bucket` that is cut into `tiles`, each with the trigrams `skipped` to get there.
 
     A pair is found among the short names if the smaller of the two is short, else among the long ones.
     """
     entries = (
-        checkpoint(_sorted_trigrams(names, threshold))
-        .withColumn("is_short", F.expr("explode(array(true, false))"))
+        signatures.withColumn("is_short", F.expr("explode(array(true, false))"))
         .where(f"IF(is_short, size * {threshold}D <= {_SHORT_TRIGRAMS}, size > {_SHORT_TRIGRAMS})")
         .selectExpr("*", "xxhash64(area, is_short) AS bucket", "0 AS skipped")
     )
@@ -71,21 +65,30 @@ def _bucketed(names: DataFrame, threshold: float, bucket_size: int) -> DataFrame
 
 
 def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
-    """The pairs within a bucket that their sizes, skipped trigrams and bit masks don't rule out."""
-    own_tile, every_tile = "pmod(hash(name), tiles)", "explode(sequence(0, tiles - 1))"
-    columns = ["bucket", "area", "name", "size", "size - skipped AS remaining", "mask"]
+    """The pairs within a bucket that their sizes, skipped trigrams and masks don't rule out.
+
+    Two names are similar if they share `overlap` of their summed sizes, so they differ in at most the rest.
+    """
     overlap = threshold / (1 + threshold)
-    as_smaller = entries.where(f"size - skipped >= {overlap}D * 2 * size")
-    smaller = as_smaller.selectExpr(*columns, f"{own_tile} AS tile_row", f"{every_tile} AS tile_column")
+    own_tile, every_tile = "pmod(hash(name), tiles)", "explode(sequence(0, tiles - 1))"
+    columns = ["bucket", "name", "size", "size - skipped AS remaining", "mask"]
+    smaller = entries.where(f"size - skipped >= {overlap}D * 2 * size")
+    smaller = smaller.selectExpr("area", *columns, f"{own_tile} AS tile_row", f"{every_tile} AS tile_column")
     larger = entries.selectExpr(*columns, f"{own_tile} AS tile_column", f"{every_tile} AS tile_row")
     could_match = f"""
         bit_count(a.mask ^ b.mask) <= {1 - 2 * overlap}D * (a.size + b.size)
         AND least(a.remaining, b.remaining) >= {overlap}D * (a.size + b.size)
-        AND (a.size < b.size OR a.size = b.size AND a.name < b.name)
-        AND a.area = b.area
+        AND a.size <= b.size
     """
-    pairs = smaller.alias("a").join(larger.alias("b").hint("merge"), ["bucket", "tile_row", "tile_column"])
-    return pairs.where(could_match).selectExpr("a.area", "least(a.name, b.name) name_a", "greatest(a.name, b.name) name_b")
+    return (
+        smaller.alias("a")
+        .join(larger.alias("b").hint("merge"), ["bucket", "tile_row", "tile_column"])
+        .where(could_match)
+        # Comparing the texts behind a generator keeps them out of the join's inner loop.
+        .selectExpr("area", "stack(1, least(a.name, b.name), greatest(a.name, b.name)) AS (name_a, name_b)")
+        .where("name_a != name_b")
+        .distinct()
+    )
 
 
 def similar_plant_names(plants: DataFrame, threshold: float = 0.8, bucket_size: int = 1000) -> DataFrame:
@@ -93,12 +96,10 @@ def similar_plant_names(plants: DataFrame, threshold: float = 0.8, bucket_size:
 
     Names are compared lower-cased and with white space collapsed. `bucket_size` changes the cost, never the result.
     """
-    names = plants.select("area", squeeze("name").alias("name")).distinct()
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     # The filters use a threshold a hair lower, so that floating-point error cannot lose a pair that lies on it.
-    lenient = threshold - 1e-9
-    return (
-        _candidates(_bucketed(names, lenient, bucket_size), lenient)
-        .distinct()
-        .withColumn("similarity", F.explode(F.array(jaccard(trigrams("name_a"), trigrams("name_b")))))
-        .where(F.col("similarity") >= threshold)
-    )
+    lenient = threshold * (1 - 1e-9)
+    entries = _bucketed(checkpoint(_signatures(plants, lenient)), lenient, bucket_size)
+    similarity = computed_once(trigram_similarity("name_a", "name_b"))
+    return _candidates(entries, lenient).withColumn("similarity", similarity).where(F.col("similarity") >= threshold)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstack.operators import extract, publish
+from plantstack.operators import extract, merit, publish
 from plantstack.sources.outputs import output_folder, save_table
 from plantstack.sources.tables import read_table
 
@@ -48,6 +48,17 @@ def html_cell_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.html_cell_value(_pages(spark, data_dir))
 
 
+def lost_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cells whose unit extraction loses, with the megawatts stated and the megawatts that are published."""
+    return extract.lost_units(_pages(spark, data_dir))
+
+
+def pages_to_merit_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from stored pages straight to the merit order of every crawl run and area, without writing snapshots."""
+    plants = publish.clean_pages(_pages(spark, data_dir)).withColumn("row_id", F.struct("page_id", "row_no"))
+    return merit.merit_order(plants, by=["stamp", "area"])
+
+
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fetches at which a page changed its headers, before the new layout spoils the cleaning."""
     return extract.header_drift(_pages(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Streaming jobs. Each takes in the files that have arrived since its last run with the same `output_dir`, and stops."""
+"""Streaming jobs. Each takes in the files added since its last run with the same `output_dir`, and stops."""
 
 from pyspark.sql import DataFrame, SparkSession
 

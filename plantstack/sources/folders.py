@@ -6,6 +6,7 @@ This needs a file system that renames folders atomically.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
@@ -13,6 +14,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_REPORT_FILE = "_report.json"
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -50,15 +53,23 @@ class Location:
             for status in self._fs.listStatus(self._path)
         ]
 
-    def read_text(self) -> str:
-        with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
     def write_text(self, text: str) -> None:
         """Create a small file. It must not exist yet."""
         with closing(self._fs.create(self._path, False)) as stream:
             stream.write(text.encode())
 
+    def write_report(self, figures: dict) -> None:
+        """Store a few figures about the data in this folder, in a file that Spark's readers skip."""
+        (self / _REPORT_FILE).write_text(json.dumps(figures))
+
+    def read_report(self) -> dict:
+        """The figures stored in this folder, if any."""
+        file = self / _REPORT_FILE
+        if not file.exists():
+            return {}
+        with closing(self._fs.open(file._path)) as stream:
+            return json.loads(stream.readAllBytes())
+
     def move_to(self, target: Location) -> None:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}")

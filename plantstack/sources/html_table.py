@@ -12,26 +12,29 @@ from urllib.parse import urljoin
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 
-# One piece of markup and the text that follows it. Only ordinary tags have a `tag`; end tags keep their slash.
+# One piece of markup and the text after it. Only ordinary tags have a `tag`, and end tags keep their slash.
+# `ends_cell` is set if the next cell or row follows at once, which spares most cells a closer look.
 _TOKEN = re.compile(
     rf"""
     <(?: (?P<unrendered>script|style|template|textarea|title|iframe|noembed|noframes|xmp)(?=[\s/>])
          {_ATTRIBUTES} .*? (?:</(?P=unrendered)(?=[\s/>])[^>]*+>?|\Z)
        | (?P<tag>/?[a-z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) >
-       | /?[a-z].*
-       | !--(?:-?>|.*?(?:--!?>|\Z))
-       | [!?/][^>]*+>?
+       | /?[a-z].*                      # a tag in which the page is cut off
+       | !--(?:-?>|.*?(?:--!?>|\Z))     # a comment
+       | [!?/][^>]*+>?                  # a doctype or the like
     )
     (?P<text>(?:[^<]++|<(?![a-z!?]|/.))*+)
-    (?:</td>(?=<td>|</tr>))?
+    (?:(?:</td>)?(?=(?P<ends_cell><)(?:td|/?tr)>))?
     """,
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&#\w+;?|&[A-Za-z0-9]++(?:;|(?!=))")
-_LAST_THEAD = re.compile(r".*<thead", re.IGNORECASE | re.DOTALL)
 _DIGIT = re.compile("[0-9]")
 
+# Python refuses to convert thousands of digits, and eight already make a character number invalid.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _SECTIONS = {"thead", "tbody", "tfoot"}
 _CELLS = {"td", "th", "caption"}
 _TABLE_PARTS = {*_SECTIONS, *_CELLS, "tr", "col", "colgroup"}
@@ -46,7 +49,7 @@ _MAX_DEPTH = 512
 # Stands for `br` until white space is collapsed. Browsers drop this character from text, so it is free.
 _BREAK = "\0"
 
-Tokens = Iterator[re.Match]
+Token = tuple[str, str, str, str, str]
 
 
 def _rendered(text: str) -> str:
@@ -60,30 +63,54 @@ def _decode_in_attribute(entity: re.Match) -> str:
     return unescape(entity[0]) if name[0] == "#" or name in html5 else entity[0]
 
 
-def _link(attributes: str | None, page_url: str) -> str | None:
+def _absolute(href: str, page_url: str, known_stems: dict[str, str]) -> str:
+    """Resolving is slow, so it is done once for all the links of a page that differ only in a final number."""
+    stem = href.rstrip("0123456789")
+    try:
+        if stem == href:
+            return urljoin(page_url, href)
+        if stem not in known_stems:
+            known_stems[stem] = urljoin(page_url, stem + "0")[:-1]
+    except ValueError:
+        return href
+    return known_stems[stem] + href[len(stem) :]
+
+
+def _link(attributes: str | None, page_url: str, known_stems: dict[str, str]) -> str | None:
     """The absolute address that an `a` tag with these attributes points to, if any."""
     for name, *spellings in _ATTRIBUTE.findall(attributes or ""):
         if name.lower() == "href":
-            href = _ENTITY_IN_ATTRIBUTE.sub(_decode_in_attribute, "".join(spellings)).strip(" \t\n\f\r")
-            try:
-                return urljoin(page_url, href)
-            except ValueError:
-                return href
+            href = _ENTITY_IN_ATTRIBUTE.sub(_decode_in_attribute, "".join(spellings))
+            return _absolute(href.strip(" \t\n\f\r"), page_url, known_stems)
     return None
 
 
-def _read_cell(start: re.Match, own_ends: tuple[str, str], tokens: Tokens) -> tuple:
-    """Read to the end of a cell.
+def _close(tag: str, open_tags: list[str]) -> None:
+    """Close the innermost open element of this name, if there is one, and all that were opened in it."""
+    if tag in open_tags:
+        while open_tags.pop() != tag:
+            pass
+
+
+def _follow_nested_tables(tag: str, nested: list[str]) -> None:
+    """Keep, for each open nested table, its last structural tag. Outside a cell, `table` replaces the open one."""
+    if tag == "/table":
+        nested.pop()
+    elif tag == "table" and nested[-1] in _CELLS:
+        nested.append(tag)
+    elif tag.lstrip("/") in _TABLE_PARTS:
+        nested[-1] = tag
+
+
+def _read_cell(whole: str, own_ends: tuple[str, str], tokens: Iterator[Token]) -> tuple[tuple, Token | None]:
+    """Read on from a cell's first text, and return the cell and the token that ends it.
 
-    Returns its text, the text of its first child element that has a digit, the attributes of its first `a`
-    tag, and the token that ended it. A child's text includes that of its own children, so the first descendant
-    with a digit is always a direct child.
+    A cell is its text, the text of its first child element that has a digit, and the attributes of its first `a`
+    tag. A child's text includes that of its own children, so the first descendant with a digit is a direct child.
     """
-    whole, anchor = unescape(start["text"]), None
-    children, open_tags = [], []
-    nested = []
+    anchor, children, open_tags, nested = None, [], [], []
     for token in tokens:
-        _, tag, attributes, text = token.groups("")
+        _, tag, attributes, text, _ = token
         tag = tag.lower()
         if not nested and (tag in _CELL_ENDS or tag in own_ends):
             break
@@ -99,73 +126,68 @@ def _read_cell(start: re.Match, own_ends: tuple[str, str], tokens: Tokens) -> tu
             if tag in _NEVER_NESTED:
                 _close(tag, open_tags)
             if not open_tags:
-                children.append("")
+                children.append([])
             (nested if tag == "table" else open_tags).append(tag)
-        text = unescape(text)
-        whole += text
-        if open_tags or nested:
-            children[-1] += text
+        if text:
+            text = unescape(text)
+            whole += text
+            if open_tags or nested:
+                children[-1].append(text)
     else:
         token = None
-    numeric = next(map(_rendered, filter(_DIGIT.search, children)), None) if children else None
-    return _rendered(whole), numeric, anchor, token
+    numeric = next(filter(_DIGIT.search, map("".join, children)), None)
+    return (_rendered(whole), numeric and _rendered(numeric), anchor), token
 
 
-def _close(tag: str, open_tags: list[str]) -> None:
-    """Close the innermost open element of this name, if there is one, and all that were opened in it."""
-    if tag in open_tags:
-        while open_tags.pop() != tag:
-            pass
-
-
-def _follow_nested_tables(tag: str, nested: list[str]) -> None:
-    """Keep, for each open nested table, its last structural tag. Outside a cell, `table` replaces the open one."""
-    if tag == "/table":
-        nested.pop()
-    elif tag == "table" and nested[-1] in _CELLS:
-        nested.append(tag)
-    elif tag.lstrip("/") in _TABLE_PARTS:
-        nested[-1] = tag
-
-
-def read_first_table(html: str | None, page_url: str, headers_only: bool = False) -> tuple[list, list] | None:
-    """The header texts and body rows of a page's first table, or None if it has no table.
-
-    A row is the texts of its `td` cells, the texts of their numeric children, and the first links of its first
-    and last cell. With `headers_only` there are no rows, and reading ends once no more headers can follow.
-    """
-    html = (html or "").replace(_BREAK, "")
-    tokens = _TOKEN.finditer(html)
-    if not any((token["tag"] or "").lower() == "table" for token in tokens):
-        return None
-    last_thead = _LAST_THEAD.match(html) if headers_only else None
-    headers_end = last_thead.end() if last_thead else 0
-
+def _read_table(tokens: Iterator[Token], stop_after_theads: int | None) -> tuple[list[str], list[list[tuple]]]:
+    """Read on from a `table` tag, to its end or to that of its last `thead`, and return its headers and body rows."""
     headers, rows = [], []
-    section, row = "tbody", None
+    section, row, n_theads = "tbody", None, 0
     token = next(tokens, None)
-    while token and (tag := (token["tag"] or "").lower()) not in ("table", "/table"):
-        if headers_only and section != "thead" and token.start() > headers_end:
-            break
+    while token and (n_theads != stop_after_theads or section == "thead"):
+        _, tag, _, text, ends_cell = token
+        tag = tag.lower()
         if tag in _CELLS:
-            if tag == "caption":
-                section, row = "tbody", None
-            *cell, token = _read_cell(token, ("/" + tag, "/" + section), tokens)
-            if tag == "td" and section == "tbody" and not headers_only:
+            if ends_cell:
+                cell, token = (" ".join(unescape(text).split()), None, None), next(tokens)
+            else:
+                cell, token = _read_cell(unescape(text), ("/" + tag, "/" + section), tokens)
+            if tag == "td" and section == "tbody":
                 if row is None:
                     rows.append(row := [])
                 row.append(cell)
             elif tag == "th" and section == "thead":
                 headers.append(cell[0])
+            elif tag == "caption":
+                section, row = "tbody", None
             continue
         if tag in ("tr", "/tr"):
             row = None
+        elif tag in ("table", "/table"):
+            break
         elif tag in _TABLE_PARTS or tag == "/" + section:
             section, row = tag if tag in _SECTIONS else "tbody", None
+            n_theads += tag == "thead"
         token = next(tokens, None)
+    return headers, rows
+
+
+def read_first_table(html: str | None, page_url: str, headers_only: bool = False) -> tuple[list, list] | None:
+    """The header texts and body rows of a page's first table, or None if it has no table.
+
+    A row is the texts of its `td` cells, the texts of their numeric children, and the first links of its first
+    and last cell. With `headers_only` there are no rows, and reading ends once no more headers can follow.
+    """
+    html = _OVERLONG_NUMBER.sub(r"&#\1", html or "").replace(_BREAK, "")
+    tokens = (match.groups("") for match in _TOKEN.finditer(html)) if headers_only else iter(_TOKEN.findall(html))
+    if not any(tag.lower() == "table" for _, tag, *_ in tokens):
+        return None
+    if headers_only:
+        return _read_table(tokens, stop_after_theads=html.lower().count("<thead"))[0], []
 
-    columns = (zip(*row) for row in rows)
+    headers, rows = _read_table(tokens, stop_after_theads=None)
+    stems: dict[str, str] = {}
     return headers, [
-        (texts, numerics, _link(anchors[0], page_url), _link(anchors[-1], page_url))
-        for texts, numerics, anchors in columns
+        (texts, numerics, _link(anchors[0], page_url, stems), _link(anchors[-1], page_url, stems))
+        for texts, numerics, anchors in (zip(*row) for row in rows)
     ]

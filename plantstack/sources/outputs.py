@@ -1,6 +1,5 @@
 """The Parquet tables that jobs publish. A write adds one numbered folder and never changes an earlier one."""
 
-import json
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
@@ -14,8 +13,6 @@ from plantstack.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
-REPORT_FILE = "_report.json"
-
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     """The given folder, or else a new one in the cluster's shared folder."""
@@ -55,7 +52,7 @@ class _NumberedFolders:
             report = {**(observation.get if metrics else {}), **(notes or {})}
             if report:
                 log.info("%s: %s", self.folder.path, report)
-                (staging / REPORT_FILE).write_text(json.dumps(report))
+                staging.write_report(report)
 
         if number is None:
             number = max(self.numbers, default=-1) + 1
@@ -70,8 +67,7 @@ class _NumberedFolders:
 
     def report(self) -> dict:
         """The metrics and notes that were stored with the last write."""
-        file = self.folder / f"{self.label}={max(self.numbers, default=0)}/{REPORT_FILE}"
-        return json.loads(file.read_text()) if file.exists() else {}
+        return (self.folder / f"{self.label}={max(self.numbers, default=0)}").read_report()
 
 
 class VersionedTable(_NumberedFolders):

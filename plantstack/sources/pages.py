@@ -24,7 +24,7 @@ _ROW = (
 _TABLE = StructType().add("headers", _TEXTS).add("rows", ArrayType(_ROW))
 
 # Pages held as Python objects at any one time in a task.
-_PAGES_PER_SLICE = 256
+_PAGES_PER_SLICE = 64
 
 
 def parse_pages(pages: DataFrame, keep: Sequence[str] = ("page_id",), headers_only: bool = False) -> DataFrame:

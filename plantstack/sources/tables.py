@@ -32,8 +32,8 @@ SCHEMAS = {
     "areas": "area string, parent_area string",
 }
 
-# A table with fewer bytes per core than this has too few row groups to keep the cores busy.
-_SPREAD_BYTES_PER_CORE = 32 * 2**20
+# Spark makes no scan task for less than this, so a table with fewer bytes per core leaves cores idle.
+_SPREAD_BYTES_PER_CORE = 4 * 2**20
 
 FILES_PER_BATCH = 1000
 

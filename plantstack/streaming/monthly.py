@@ -110,22 +110,25 @@ class RunSummaries:
             rows = rows.join(broadcast_if_small(touched), RUN, "left_semi")
 
         counted = normalize_text(rows.dropna(subset=["source", "output_mw"]))
-        shares = checkpoint(
+        shares = (
             delivered_once(counted, [*RUN, "source", "output_mw", "loaded_at", "load_month"])
             .groupBy(*RUN, "source", "load_month")
             .agg(F.expr("count(*) AS n"), exact_sum("output_mw").alias("mw"), F.expr("max(loaded_at) AS loaded_at"))
             .selectExpr("*", "collect_set(load_month) OVER (PARTITION BY area, scraped_at) AS touched_in")
         )
-        total_mw = exact_sum("mw")
-        measures = [
-            F.sum("n").alias("plant_count"),
-            total_mw.alias("total_mw"),
-            (total_mw / F.sum("n")).alias("avg_mw"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        ]
+        replacements = checkpoint(
+            shares.withColumn("as_of", F.explode("touched_in"))
+            .where(F.col("load_month").isin(*done) | F.expr("load_month <= as_of"))
+            .groupBy("as_of", *RUN, "source")
+            .agg(
+                F.sum("n").alias("plant_count"),
+                exact_sum("mw").alias("total_mw"),
+                (exact_sum("mw") / F.sum("n")).alias("avg_mw"),
+                F.max("loaded_at").alias("last_loaded_at"),
+            )
+        )
         for month, notes in _progress(done, pending):
-            arrived = shares.where(f"array_contains(touched_in, '{month}') AND load_month <= '{max(notes['months'])}'")
-            self.summaries.append(arrived.groupBy(*RUN, "source").agg(*measures), notes=notes)
+            self.summaries.append(replacements.where(f"as_of = '{month}'").drop("as_of"), notes=notes)
 
     def read(self) -> DataFrame:
         return self.summaries.read_newest(RUN)

@@ -26,7 +26,8 @@ class HistoryDedup:
         self.folder = folder
         self.history = BatchTable(folder / "history", SCHEMAS["plant_history"] + ", month date")
         self.deliveries = BatchTable(
-            folder / "deliveries", f"{_RUN}, n_delivered bigint, n_kept bigint, n_late bigint, completed_at timestamp_ntz"
+            folder / "deliveries",
+            f"{_RUN}, n_delivered bigint, n_kept bigint, n_late bigint, completed_at timestamp_ntz",
         )
 
     def start(self, history: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -35,8 +36,8 @@ class HistoryDedup:
     def apply(self, rows: DataFrame, batch: int) -> None:
         kept = batches.append_unseen(self.history, batch, rows.distinct(), ["row_id"], "scraped_at")
         delivered = rows.selectExpr(*RUN, "1 AS n_delivered", "0 AS n_kept", "0 AS n_late", "loaded_at AS completed_at")
-        counted = delivered.union(kept.selectExpr(*RUN, "0", "1", f"int(loaded_at > scraped_at + {LATE_AFTER})", "NULL"))
-        self.deliveries.append(self._per_run(counted), batch)
+        kept = kept.selectExpr(*RUN, "0", "1", f"int(loaded_at > scraped_at + {LATE_AFTER})", "loaded_at")
+        self.deliveries.append(self._per_run(delivered.union(kept)), batch)
 
     @staticmethod
     def _per_run(counts: DataFrame) -> DataFrame:

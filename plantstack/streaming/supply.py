@@ -35,7 +35,8 @@ class TightSupply:
         return batches.start(grid_load.writeStream.foreachBatch(self.apply), self.folder, "tight_supply", interval)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        unseen = batches.append_unseen(self.readings, batch, distinct_readings(rows), ["meter_id", "hour_at"], "hour_at")
+        readings = distinct_readings(rows)
+        unseen = batches.append_unseen(self.readings, batch, readings, ["meter_id", "hour_at"], "hour_at")
         loads = unseen.select("area", "hour_at", "load_mw").union(self.demand.read(before=batch))
         demand = self.demand.write(sum_readings(loads), batch)
         self.spells.write(tight_spells(demand, self.capacity, self.threshold), batch)

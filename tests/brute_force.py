@@ -81,9 +81,8 @@ def first_table(html):
     table = next((node for node in builder.path[0].descendants() if node.tag == "table"), None)
     if table is None:
         return None
-    lines = {part: [tr for section in table.children(part) for tr in section.children("tr")] for part in ("thead", "tbody")}
-    headers = [th.text() for tr in lines["thead"] for th in tr.children("th")]
-    rows = [tr.children("td") for tr in lines["tbody"] if tr.children("td")]
+    headers = [th.text() for part in table.children("thead") for tr in part.children("tr") for th in tr.children("th")]
+    rows = [cells for part in table.children("tbody") for tr in part.children("tr") if (cells := tr.children("td"))]
     return [text or f"col_{i}" for i, text in enumerate(headers)], rows
 
 

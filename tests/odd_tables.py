@@ -19,10 +19,14 @@ METHODS = [
     *["run-of-the-river", " Water-Storage\t", "water-pumped-storage", "thermal;water-storage"],
     *["water-storage, run-of-the-river", "combustion", "NULL", "", None],
 ]
-OPERATORS = [*["Big Power"] * 5, " BIG POWER\n", "Ålder", "ålder", "Birch", "Cedar", "Dune", "𝒵ed", "ｚed", "", "\xa0", None]
+OPERATORS = [
+    *["Big Power"] * 5,
+    *[" BIG POWER\n", "Ålder", "ålder", "Birch", "Cedar", "Dune", "𝒵ed", "ｚed", "", "\xa0", None],
+]
 LEGAL_NAMES = ["One Ltd", " one ltd", "Two SA", "birch", *[None] * 60, *["", " "] * 10]
 NAMES = [
-    *["Upper Alder Hydro Station", "upper  alder hydro station ", "Upper Alder Hydro Stations", "Upper Alder Hydro Station 2"],
+    *["Upper Alder Hydro Station", "upper  alder hydro station ", "Upper Alder Hydro Stations"],
+    "Upper Alder Hydro Station 2",
     *["aaa", "aaaa", "ab", "Mühle 🔆 am Fluss", "MÜHLE 🔆 am Fluss 2", "Nuclear Lane", "Unit 2 West", "#1", "nan"],
     *['say "dam", twice', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\r", " ", "", None],
 ]
@@ -46,13 +50,22 @@ CELLS = [
     *["one<br>two <BR/> ", "<!-- <td>9 MW</td> -->7 MW", '<script>x("</td>")</script>wind', "<i><b>3</b> x</i> 4 MW"],
     *['<span title="a > b">gas</span>', "<table><tr><td>in </td><td>8 kW</td></tr></table> out", "5 < 6 MW"],
 ]
-HEADERS = [[], ["Name", "", "Output", "Source"], ["A", "B", "A", "plant_url"], ["Name", "Size<br>(MW)", "Source", "source"]]
+HEADERS = [
+    [],
+    ["Name", "", "Output", "Source"],
+    ["A", "B", "A", "plant_url"],
+    ["Name", "Size<br>(MW)", "Source", "source"],
+]
+PAGES_WITHOUT_ROWS = [None, "", "<p>Slow down</p>", "<!-- <table><td>1 -->", "<table>", "<table><thead><th>Only"]
 CSV_HEADERS = [
     *[["Name", "Operator", "Source", "Method", "plant_url", "Output_MW"]] * 3,
     *[["Output_MW", "Method", "Source"], ["Source", "Method", "Source", "Output_MW", "Output"]],
     *[["Name", "source", "Output_MW"], ["Name", "Source"]],
 ]
-CSV_NUMBERS = ["12.5", "0", " +3 ", "1E3", "2.5e-1", ".5", "7.", "-4", "1,220", "5 MW", "7d", "1e999", "inf", "NaN", "５", ""]
+CSV_NUMBERS = [
+    *["12.5", "0", " +3 ", "1E3", "2.5e-1", ".5", "7.", "-4"],
+    *["1,220", "5 MW", "7d", "1e999", "inf", "NaN", "５", ""],
+]
 
 # The night on which the clocks of the tests' session go forward, from 01:00 to 02:00.
 START = datetime(2025, 3, 30, 1)
@@ -71,7 +84,7 @@ def _plant(random: Random) -> dict:
         "operator_name": random.choice(LEGAL_NAMES),
         "source": random.choice(SOURCES),
         "method": random.choice(METHODS),
-        "plant_url": random.choice(["u/hot", "u/hot", None, "", f"u/{random.randrange(60)}", f"u/{random.randrange(9)}"]),
+        "plant_url": random.choice(["u/hot", "u/hot", None, "", *(f"u/{random.randrange(n)}" for n in (60, 9))]),
         "wikidata_url": random.choice([None, None, None, None, "", f"u/{random.randrange(80)}"]),
         "output_mw": random.choice(CAPACITIES),
     }
@@ -95,24 +108,25 @@ def _grid_load(random: Random, plants: list[dict]) -> list[dict]:
     rows = []
     for meter_id, area in enumerate(AREAS[1:] * 2):
         capacity = sum(plant["output_mw"] or 0 for plant in plants if plant["area"] == area)
+        loads = [None, 0.0, -0.1, 0.1, 12.5, *(round(capacity * share, 6) for share in (0.2, 0.45, 0.5, 1, 1))]
         for hour in random.sample(range(-3, 60), 50):
-            load = random.choice([None, 0.0, -0.1, 0.1, 12.5, *(round(capacity * x, 6) for x in (0.2, 0.45, 0.5, 1, 1))])
-            at = START + timedelta(hours=hour)
+            load, at = random.choice(loads), START + timedelta(hours=hour)
             rows.append({"meter_id": meter_id, "area": area, "hour_at": at, "load_mw": load, "received_at": at})
     return rows + random.sample(rows, 60) + rows[:1] * 250
 
 
 def _raw_plant(random: Random, row_id: int) -> dict:
     plant = _plant(random)
-    cells = [plant[name] for name in ("name", "operator", "operator_name")]
-    cells += [random.choice(CAPACITY_TEXTS if plant["area"] != "Öst" else ["-", None]), plant["source"], plant["method"]]
+    plant["output"] = random.choice(CAPACITY_TEXTS if plant["area"] != "Öst" else ["-", None])
+    cells = [plant[name] for name in ("name", "operator", "operator_name", "output", "source", "method")]
     scraped_at = START + timedelta(minutes=random.randrange(-90, 90))
     return {**plant, **{f"col_{i}": cell for i, cell in enumerate(cells)}, "row_id": row_id, "scraped_at": scraped_at}
 
 
 def _raw_record(random: Random, row_id: int) -> dict:
     scrape_id = random.choice([0, 1, random.randrange(30)])
-    names = random.choice(LAYOUTS if scrape_id > 1 else LAYOUTS[3 + 3 * scrape_id :][:4]) + ["plant_url", "wikidata_url"]
+    layouts = {0: LAYOUTS[3:7], 1: LAYOUTS[6:10]}.get(scrape_id, LAYOUTS)
+    names = [*random.choice(layouts), "plant_url", "wikidata_url"]
     pools = Random(f"{scrape_id}{names}").choices([CAPACITY_TEXTS, CAPACITY_TEXTS[:12], SOURCES, NAMES, [None]], k=9)
     values = [random.choice(pool) for pool in pools[: len(names)]]
     return {"row_id": row_id, "scrape_id": scrape_id, "area": "North", "field_names": names, "field_values": values}
@@ -120,13 +134,11 @@ def _raw_record(random: Random, row_id: int) -> dict:
 
 def _html(random: Random) -> str | None:
     if random.random() < 0.2:
-        return random.choice([None, "", "<p>Slow down</p>", "<!-- <table><td>1 -->", "<table>", "<table><thead><th>Only"])
+        return random.choice(PAGES_WITHOUT_ROWS)
     end_cell, end_row = random.choice([("</td>", "</tr>"), ("", ""), ("</TD>", "")])
     header = "".join(f"<th>{text}</th>" for text in random.choice(HEADERS))
-    rows = [
-        "<tr>" + "".join(f"<td>{cell}{end_cell}" for cell in random.choices(CELLS, k=random.choice([0, 1, 4, 4, 7]))) + end_row
-        for _ in range(random.randrange(30))
-    ]
+    grid = [random.choices(CELLS, k=random.choice([0, 1, 4, 4, 7])) for _ in range(random.randrange(30))]
+    rows = ["<tr>" + "".join(f"<td>{cell}{end_cell}" for cell in cells) + end_row for cells in grid]
     body = random.choice(["", "</tbody><tbody>", "<tr><th>group</tr>"]).join(rows)
     ending = random.choice(["", "</table>", "<tfoot><tr><td>9 MW</table>", "</table><table><tr><td>second</table>"])
     return f"<html><body><table><thead><tr>{header}</tr></thead>{body}{ending}"

@@ -18,7 +18,8 @@ from plantstack.sources.tables import SCHEMAS
 
 def arrow_table(ddl: str, rows: Iterable[tuple | dict]) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple | dict]) -> str:
@@ -77,3 +78,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 def check_each(spark: SparkSession, data_dirs: Sequence[str], check: Callable[[str], None]) -> None:
     """Run a check on several data folders at once."""
     run_concurrently(spark, [partial(check, data_dir) for data_dir in data_dirs])
+
+
+def check_job(spark: SparkSession, data_dirs: Sequence[str], job: Callable, expected: Callable, *tables: str) -> None:
+    """Compare a job, on each data folder, with a plain Python function of the rows of some of its tables."""
+
+    def check(data_dir: str) -> None:
+        assert_same_rows(job(spark, data_dir), expected(*(table_rows(data_dir, name) for name in tables)), data_dir)
+
+    check_each(spark, data_dirs, check)

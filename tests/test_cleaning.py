@@ -1,5 +1,3 @@
-import pytest
-
 from plantstack.operators import clean, layouts
 from plantstack.plans import cleaning
 from plantstack.sources.outputs import load_report, load_table

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from plantstack.functions import fuel, numeric, quantity, text
+from plantstack.functions import fuel, numeric, quantity, text, trigrams
 
 MEGAWATTS = {
     "1,220 MW": 1220,
@@ -69,12 +69,13 @@ def test_power_must_follow_a_digit_on_the_same_line(apply):
         "MW 5": [False, False],
         "1" * 100_000: [False, False],
     }
-    assert apply(lambda value: F.array(quantity.looks_like_power(value), quantity.has_power_unit(value)), expected) == expected
+    results = apply(lambda value: F.array(quantity.looks_like_power(value), quantity.has_power_unit(value)), expected)
+    assert results == expected
 
 
 def test_only_finite_decimal_numbers_are_coerced(apply):
-    expected = {"12.5": 12.5, " +3 ": 3, "-4.": -4, ".5E1": 5, "7.5E-4": 0.00075}
-    expected |= dict.fromkeys(["1,220", "5 MW", "7d", "1f", "0x10", "NaN", "Infinity", "1e999", "-1e999", "5\n", "", None])
+    refused = ["1,220", "5 MW", "7d", "1f", "0x10", "NaN", "Infinity", "1e999", "-1e999", "5\n", "", None]
+    expected = {"12.5": 12.5, " +3 ": 3, "-4.": -4, ".5E1": 5, "7.5E-4": 0.00075, **dict.fromkeys(refused)}
     assert apply(numeric.coerce_numeric, expected) == expected
 
 
@@ -120,6 +121,14 @@ def test_only_exact_markers_are_missing(apply):
     assert apply(text.missing_to_null, expected) == expected
 
 
-def test_trigrams_count_code_points(apply):
-    expected = {"a🔆🔆b": ["a🔆🔆", "🔆🔆b"], "aaaa": ["aaa"], "a\nb": ["a\nb"], "a🔆": [], "🔆🔆": []}
-    assert apply(text.trigrams, expected) == expected
+def test_trigram_similarity_counts_distinct_runs_of_code_points(frame):
+    expected = [
+        ("a🔆🔆b", "a🔆🔆", 0.5),
+        ("aaaa", "aaa", 1.0),
+        ("a\nbc", "a\nbd", 1 / 3),
+        ("abc", "xyz", 0.0),
+        ("🔆🔆", "🔆🔆", None),
+        ("abc", None, None),
+    ]
+    pairs = frame("a string, b string", [row[:2] for row in expected]).coalesce(1)
+    assert pairs.select("a", "b", trigrams.trigram_similarity("a", "b")).collect() == expected

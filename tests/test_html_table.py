@@ -18,7 +18,10 @@ def _texts(html):
 
 @pytest.mark.parametrize(
     "html",
-    [None, "", "<p>none</p>", "<!-- <table> -->", "<script>'<table>'</script>", "<p title='<table>'>", "<tablet>", "<table"],
+    [
+        *[None, "", "<p>none</p>", "<tablet>", "<table"],
+        *["<!-- <table> -->", "<script>'<table>'</script>", "<p title='<table>'>"],
+    ],
 )
 def test_pages_without_a_table(html):
     assert read_first_table(html, URL) is None
@@ -53,6 +56,7 @@ def test_markup_is_repaired_as_browsers_do(html):
         ("<i>x</i><b>a <u>7</u></b><i>8</i>", "xa 78", "a 7"),
         ("<img alt=1> 5 <br> 6", "5\n6", None),
         ("<span>&#53;</span>&nbsp;&amp;&lt;td&gt; &eacute", "5 &<td> é", "5"),
+        ("&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", "A\N{REPLACEMENT CHARACTER}", None),
         ("<span>５</span> MW", "５ MW", None),
         ("<br> a \n\t b <br><br/> c<br>", "a b\n\nc", None),
         ("<p>a<p>1<p>2", "a12", "1"),
@@ -89,7 +93,9 @@ def test_headers_come_from_every_line_of_every_thead():
     assert read_first_table(html, URL, headers_only=True) == (["A", "", "1 B", "C"], [])
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<script>", "<table><td>", "<b>1", "<b></i>", "&", "<p><b>"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<!--", "<script>", "<table><td>", "<b>1", "<b></i>", "&", "<p><b>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     read_first_table("<table><td>" + piece * 100_000, URL)
@@ -97,7 +103,8 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 PIECES = [
-    *["<tr>", "</tr>", "<td>", "<td>", "</td>", "<th>", "</th>", "<thead>", "</thead>", "<tbody>", "</tbody>", "<tfoot>"],
+    *["<tr>", "</tr>", "<td>", "<td>", "</td>", "<th>", "</th>"],
+    *["<thead>", "</thead>", "<tbody>", "</tbody>", "<tfoot>"],
     *["<span>", "</span>", "<br>", "<!-- <td> -->", "<td><table><tr><td>4</td></tr></table>", "a", "1", " ", "&amp;"],
 ]
 

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, check_each, rows_of, table_rows
 
 def _errors(pairs):
     """The mistakes of the predictions, and of always naming the commonest label."""
-    return sum(label != guess for label, guess in pairs), len(pairs) - max(Counter(label for label, _ in pairs).values())
+    commonest = max(Counter(label for label, _ in pairs).values())
+    return sum(label != guess for label, guess in pairs), len(pairs) - commonest
 
 
 def test_fuel_is_predicted_far_better_than_by_the_commonest(spark, sample_dir, tmp_path):
@@ -70,11 +71,12 @@ def test_a_plant_never_learns_from_its_own_listings(spark, odd_dir, predict, col
 
 
 def test_predictions_are_null_only_with_nothing_to_learn_from(frame):
-    schema = "group bigint, label string, tokens array<string>"
-    in_one_fold = [(0, "a", []), (crossfit.N_FOLDS, "b", [])]
-    assert_same_rows(crossfit.classify(frame(schema, in_one_fold)).select("label", "prediction"), [("a", "b"), ("b", "a")])
-    one_example = [(0, "a", []), (crossfit.N_FOLDS, None, [])]
-    assert_same_rows(crossfit.classify(frame(schema, one_example)).select("label", "prediction"), [("a", None), (None, "a")])
+    def classified(*rows):
+        examples = frame("group bigint, label string, tokens array<string>", rows)
+        return dict(crossfit.classify(examples).select("label", "prediction").collect())
+
+    assert classified((0, "a", []), (crossfit.N_FOLDS, "b", [])) == {"a": "b", "b": "a"}
+    assert classified((0, "a", []), (crossfit.N_FOLDS, None, [])) == {"a": None, None: "a"}
 
 
 @pytest.mark.parametrize(
@@ -120,8 +122,9 @@ def test_roles_are_learned_where_the_rules_are_fooled(frame):
     fooling = [(100 + n, 99, "North", ["col_0", "col_3", "col_4", "col_5"], values(n, "Unit 2 West")) for n in range(4)]
     blank = [(200, 98, "North", ["col_0"], [" "])]
     roles = column_roles.learn_column_roles(frame(SCHEMAS["raw_records"], headed + fooling + blank))
+    flagged = roles.where("rules_disagree OR learned_role IS NULL")
     assert_same_rows(
-        roles.where("rules_disagree OR learned_role IS NULL").select("scrape_id", "field_name", "rule_role", "learned_role"),
+        flagged.select("scrape_id", "field_name", "rule_role", "learned_role"),
         [
             (99, "col_3", "source", "capacity"),
             (99, "col_4", "method", "source"),

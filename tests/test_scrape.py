@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 
 from plantstack.operators import extract
-from plantstack.plans import cleaning_sql, scrape
+from plantstack.plans import cleaning_sql, pricing_sql, scrape
 from plantstack.sources.folders import Location
 from plantstack.sources.outputs import load_report
 from plantstack.sources.snapshots import csv_scan
 from tests import brute_force
-from tests.support import assert_same_rows, check_each, rows_of, run_sql, table_rows, write_tables
+from tests.support import assert_same_rows, check_each, check_job, rows_of, run_sql, table_rows, write_tables
 
 
 def _tables(pages):
@@ -32,7 +32,8 @@ def _cells(pages):
 
 
 def _links(pages):
-    return [(page["page_id"], n, cells[0].link(page["url"]), cells[-1].link(page["url"])) for page, n, cells in _rows(pages)]
+    for page, row_no, cells in _rows(pages):
+        yield page["page_id"], row_no, cells[0].link(page["url"]), cells[-1].link(page["url"])
 
 
 def _cell_values(pages):
@@ -63,7 +64,7 @@ def _drift(pages):
     ],
 )
 def test_job_matches_a_tree_builder(spark, data_dirs, job, expected):
-    check_each(spark, data_dirs, lambda d: assert_same_rows(job(spark, d), expected(table_rows(d, "listing_pages")), d))
+    check_job(spark, data_dirs, job, expected, "listing_pages")
 
 
 def test_extraction_reports_rows_that_do_not_fit_their_header(spark, tmp_path):
@@ -81,13 +82,41 @@ def test_whole_text_can_be_preferred_to_the_numeric_child(frame):
     assert extract.html_table_rows(pages, prefer_numeric_child=False).first().cells == ["500 kW"]
 
 
-def _expected_datasets(pages, scratch):
+def test_lost_units_are_found_and_measured(frame):
+    cells = ["<b>500</b> kW", "<b>5</b> MW", "500 kW", "Unit <b>2</b> West", "<b>750</b> W", "<b>2 GW</b>"]
+    pages = frame("page_id bigint, url string, html string", [(1, "", "<td>".join(["<table>", *cells]))])
+    expected = [(1, 0, 0, "500 kW", "500", 0.5, 500.0), (1, 0, 4, "750 W", "750", 0.00075, 750.0)]
+    assert_same_rows(extract.lost_units(pages), expected)
+
+
+def _clean_plants(pages, scratch):
+    """The plants of pages, extracted by the tree builder and cleaned in SQL."""
+    pages = sorted(pages, key=lambda page: page["page_id"])
     records = [(page, record) for page in pages for record in brute_force.page_records(page)]
     raw = [(n, page["page_id"], "", list(record), list(record.values())) for n, (page, record) in enumerate(records)]
-    sql = f"SELECT row_id, source, output_mw FROM ({cleaning_sql.CLEAN_PLANTS})"
+    columns, rows = run_sql(write_tables(scratch, raw_records=raw), cleaning_sql.CLEAN_PLANTS)
+    for row in rows:
+        page, _ = records[row[0]]
+        yield {**dict(zip(columns, row)), "stamp": f"{page['run_at']:%Y%m%d_%H%M%S}", "area": page["area"]}
+
+
+def test_pages_are_priced_like_a_plant_table(spark, data_dirs, tmp_path):
+    sql = f"SELECT area[:15], area[16:], * EXCLUDE (area) FROM ({pricing_sql.MERIT_ORDER})"
+
+    def check(data_dir):
+        scratch = tmp_path / Path(data_dir).name
+        plants = _clean_plants(table_rows(data_dir, "listing_pages"), scratch)
+        by_run = [{**plant, "area": plant["stamp"] + plant["area"]} for plant in plants]
+        _, expected = run_sql(write_tables(scratch, plants=by_run), sql)
+        assert_same_rows(scrape.pages_to_merit_order(spark, data_dir), expected, data_dir)
+
+    check_each(spark, data_dirs, check)
+
+
+def _expected_datasets(pages, scratch):
     runs = defaultdict(list)
-    for row_id, source, mw in run_sql(write_tables(scratch, raw_records=raw), sql)[1]:
-        runs[f"{records[row_id][0]['run_at']:%Y%m%d_%H%M%S}"].append((source, mw))
+    for plant in _clean_plants(pages, scratch):
+        runs[plant["stamp"]].append((plant["source"], plant["output_mw"]))
     for stamp, plants in runs.items():
         valid = [mw for _, mw in plants if mw is not None]
         stacked = [(source, mw) for source, mw in plants if None not in (source, mw)]
@@ -151,5 +180,10 @@ def test_publishing_resumes_after_a_stop_and_then_changes_nothing(spark, tmp_pat
 
     assert_same_rows(scrape.publish_snapshot(spark, data_dir, str(root)), datasets)
     assert files() == after_restart
-    full = csv_scan(spark, f"{root}/plants_full_20250102_000000.csv").select("name", "source", "output_mw", "extra_fields")
-    assert_same_rows(full, [("Alder", "hydro", 5.0, '{"col_6":"K1"}'), ("Birch", None, None, '{"col_6":""}')])
+    full = csv_scan(spark, f"{root}/plants_full_20250102_000000.csv")
+    assert_same_rows(
+        full.select("name", "source", "output_mw", "extra_fields"),
+        [("Alder", "hydro", 5.0, '{"col_6":"K1"}'), ("Birch", None, None, '{"col_6":""}')],
+    )
+    report = Location(spark, f"{root}/plants_full_20250102_000000.csv").read_report()
+    assert (report["parsed"], report["failed"]) == (1, 1)

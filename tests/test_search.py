@@ -5,7 +5,7 @@ from plantstack.operators.explore import saved_search_counts
 from plantstack.operators.quality import TEXT_COLUMNS
 from plantstack.plans import listings
 from plantstack.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, check_each, table_rows
+from tests.support import assert_same_rows, check_job
 
 
 def _counts(plants, searches):
@@ -22,25 +22,19 @@ def _counts(plants, searches):
         if pattern is None:
             yield search_id, "invalid" if term else "empty", len(plants), None, None
             continue
-        found = [
-            row_id
-            for row_id, row in texts.items()
-            if any(text is not None and pattern.search(text) for text in ([row[column]] if column in row else row.values()))
-        ]
+        searched = {row_id: [row[column]] if column in row else row.values() for row_id, row in texts.items()}
+        found = [key for key, row in searched.items() if any(pattern.search(text) for text in row if text is not None)]
         yield search_id, "ok", len(plants), len(found), min(found, default=None)
 
 
 def test_saved_searches_match_python_expressions(spark, data_dirs):
-    def check(data_dir):
-        expected = _counts(table_rows(data_dir, "plants"), table_rows(data_dir, "saved_searches"))
-        assert_same_rows(listings.saved_search_counts(spark, data_dir), expected, data_dir)
-
-    check_each(spark, data_dirs, check)
+    check_job(spark, data_dirs, listings.saved_search_counts, _counts, "plants", "saved_searches")
 
 
 def test_case_is_ignored_in_all_of_unicode(frame):
     names = ["ZÜRICH", "Σταθμός", "ΣΤΑΘΜΌΣ", "Каскад", "\u212aelvin", "Waſſer", "İZMİR", "plain"]
-    plants = [{**dict.fromkeys([*TEXT_COLUMNS, "output_mw"]), "row_id": n, "name": name} for n, name in enumerate(names)]
+    blank = dict.fromkeys([*TEXT_COLUMNS, "output_mw"])
+    plants = [{**blank, "row_id": n, "name": name} for n, name in enumerate(names)]
     terms = ["zürich", "σταθμόσ", "КАС", "kelvin", "WASSER", "izmir", "PLAIN"]
     searches = [{"search_id": n, "term": term, "column_name": None} for n, term in enumerate(terms)]
     counts = saved_search_counts(frame(SCHEMAS["plants"], plants), frame(SCHEMAS["saved_searches"], searches))

@@ -43,7 +43,8 @@ def test_newest_goes_by_modification_time_and_kind(spark, tmp_path):
     assert snapshots.latest_snapshot(spark, str(tmp_path), "valid").first().source == "valid"
     assert snapshots.latest_snapshot(spark, str(tmp_path), name_prefix="XY_").first().source == "prefixed"
     catalog = snapshot_catalog(snapshots.list_snapshots(spark, str(tmp_path)), 3).orderBy("rank_no")
-    assert [(row.kind, row.stamp[4:8]) for row in catalog.collect()] == [("valid", "0404"), ("other", "0404"), ("full", "0202")]
+    listed = [(row.kind, row.stamp[4:8]) for row in catalog.collect()]
+    assert listed == [("valid", "0404"), ("other", "0404"), ("full", "0202")]
 
 
 def test_missing_snapshots_and_columns_fail_clearly(spark, tmp_path):
@@ -80,7 +81,8 @@ def test_without_capacities_valid_is_a_header_and_there_is_no_summary(spark, fra
 
 
 def test_each_area_with_capacities_gets_one_summary_in_rank_order(spark, odd_dir, tmp_path):
-    summary = capacity.publish_stack_summary(spark, odd_dir, str(tmp_path), "20250101_000000").orderBy("rank_no").collect()
+    summary = capacity.publish_stack_summary(spark, odd_dir, str(tmp_path), "20250101_000000")
+    summary = summary.orderBy("rank_no").collect()
     published = tmp_path / "power_stack_20250101_000000.csv"
     assert len(list(published.glob("area=*/*.csv"))) == len({row.area for row in summary}) == 3
     [north] = published.glob("area=North/*.csv")

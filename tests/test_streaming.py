@@ -11,7 +11,7 @@ from plantstack.sources.folders import Location
 from plantstack.sources.outputs import load_table
 from tests import brute_force
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, check_each, rows_of, table_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, check_job, rows_of, write_tables
 
 TABLES = odd_tables(seed=2)
 
@@ -56,10 +56,7 @@ def _ledger(pages):
 
 
 def test_page_ledger(spark, data_dirs):
-    def check(data_dir):
-        assert_same_rows(streams.stream_page_ingest(spark, data_dir), _ledger(table_rows(data_dir, "listing_pages")))
-
-    check_each(spark, data_dirs, check)
+    check_job(spark, data_dirs, streams.stream_page_ingest, _ledger, "listing_pages")
 
 
 def test_pages_are_ingested_once(spark, tmp_path):
@@ -101,7 +98,8 @@ def test_result_is_that_of_one_pass(spark, tmp_path, job, table, last_write):
 def test_late_readings_join_and_withdraw_spells(spark, tmp_path):
     def spells_after(meter_id, loads):
         readings = [(meter_id, "North", datetime(2025, 1, 1, hour), mw) for hour, mw in loads.items()]
-        spells = streams.stream_tight_supply(spark, write_tables(tmp_path / "in", grid_load=readings), f"{tmp_path}/out")
+        data_dir = write_tables(tmp_path / "in", grid_load=readings)
+        spells = streams.stream_tight_supply(spark, data_dir, f"{tmp_path}/out")
         return sorted((spell.first_hour.hour, spell.last_hour.hour) for spell in spells.collect())
 
     write_tables(tmp_path / "in", plants=[{"row_id": 1, "area": "North", "output_mw": 100.0}])
@@ -112,10 +110,11 @@ def test_late_readings_join_and_withdraw_spells(spark, tmp_path):
 def test_a_late_row_withdraws_a_capacity_change(spark, tmp_path):
     def changes_after(*sightings):
         rows = [
-            {"row_id": row_id, "area": "North", "plant_url": "u", "scraped_at": datetime(2025, month, 1), "output_mw": mw}
-            for row_id, month, mw in sightings
+            {"row_id": n, "area": "North", "plant_url": "u", "scraped_at": datetime(2025, month, 1), "output_mw": mw}
+            for n, month, mw in sightings
         ]
-        found = streams.stream_capacity_changes(spark, write_tables(tmp_path / "in", plant_history=rows), f"{tmp_path}/out")
+        data_dir = write_tables(tmp_path / "in", plant_history=rows)
+        found = streams.stream_capacity_changes(spark, data_dir, f"{tmp_path}/out")
         return rows_of(found.select("n_changes", "old_mw", "new_mw"))
 
     assert changes_after((1, 1, 5.0), (2, 2, 7.0)) == [(1, 5.0, 7.0)]
@@ -124,7 +123,10 @@ def test_a_late_row_withdraws_a_capacity_change(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "table", "third_month"),
-    [(changes.upsert_plant_register, "plant_register", "version=3"), (changes.refresh_run_summaries, "run_summaries", "batch=2")],
+    [
+        (changes.upsert_plant_register, "plant_register", "version=3"),
+        (changes.refresh_run_summaries, "run_summaries", "batch=2"),
+    ],
 )
 def test_monthly_job_resumes_and_takes_in_a_month_again_if_it_grows(spark, tmp_path, job, table, third_month):
     history, output = TABLES["plant_history"], tmp_path / "out"
@@ -158,6 +160,7 @@ def test_a_month_replaces_only_the_runs_it_touches_and_unlinked_rows_are_set_asi
     ]
     data_dir = write_tables(tmp_path / "in", plants=[], plant_history=history)
     changes.refresh_run_summaries(spark, data_dir, str(tmp_path))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/run_summaries/batch=1").select("area", "plant_count")) == [("North", 2)]
+    february = spark.read.parquet(f"{tmp_path}/run_summaries/batch=1")
+    assert rows_of(february.select("area", "plant_count")) == [("North", 2)]
     changes.upsert_plant_register(spark, data_dir, str(tmp_path))
     assert rows_of(load_table(spark, f"{tmp_path}/rows_without_link").select("row_id")) == [(3,)]

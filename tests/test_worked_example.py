@@ -71,7 +71,8 @@ def test_power_stack(plants):
 
 def test_merit_order_and_its_steps(plants):
     curve = merit.sort_by_cost(merit.supply_curve_steps(merit.merit_order(plants)))
-    assert rows_of(curve.select("source", "output_mw", "marginal_cost", "start_mw", "cum_capacity", "next_cum_capacity")) == [
+    columns = ["source", "output_mw", "marginal_cost", "start_mw", "cum_capacity", "next_cum_capacity"]
+    assert rows_of(curve.select(columns)) == [
         ("solar", 0.5, 0, 0, 0.5, 13),
         ("wind", 12.5, 0, 0.5, 13, 34),
         ("run-of-river hydro", 21, 10, 13, 34, 43),
@@ -89,7 +90,8 @@ def test_merit_order_and_its_steps(plants):
 def test_costs_and_exclusions_can_be_replaced(plants):
     costs = merit.CostTable(hydro={"reservoir": -1}, fuels={"gas": 1}, default=7)
     blocks = merit.exclude_blocks(merit.block_capacity(merit.price_plants(plants, costs)), ["geothermal"])
-    assert rows_of(merit.sort_by_cost(blocks))[:4] == [("reservoir", -1, 340), ("gas", 1, 55), ("battery", 7, 18), ("nuclear", 7, 1220)]
+    cheapest = rows_of(merit.sort_by_cost(blocks))[:4]
+    assert cheapest == [("reservoir", -1, 340), ("gas", 1, 55), ("battery", 7, 18), ("nuclear", 7, 1220)]
 
 
 def test_pricing_fails_clearly_without_its_columns(spark, plants, tmp_path):
