@@ -11,6 +11,7 @@ from plantstack.operators import archive, explore, merit, stack
 from plantstack.plans.catalog import JOBS
 from plantstack.session import build_session
 from plantstack.sources import snapshots
+from plantstack.sources.csv_files import read_folders
 
 
 def _snapshot(spark: SparkSession, path: str, name_prefix: str, required: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +43,7 @@ def show_merit_order(spark: SparkSession, path: str, name_prefix: str = "") -> D
     return merit.sort_by_cost(merit.merit_order(plants))
 
 
-COMMANDS = {**JOBS, "ls": ls, "search": search, "stack": show_stack, "merit": show_merit_order}
+COMMANDS = {**JOBS, "ls": ls, "search": search, "stack": show_stack, "merit": show_merit_order, "gather": read_folders}
 
 
 def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None:

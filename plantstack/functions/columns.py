@@ -23,7 +23,7 @@ def constant(value: dict | list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def computed_once(value: Column) -> Column:
+def computed_once(value: ColumnOrName) -> Column:
     """A costly value behind a generator, which stops Catalyst from copying its expression into later filters."""
     return F.explode(F.array(value))
 

@@ -15,8 +15,9 @@ def exact_sum(value: ColumnOrName, window: WindowSpec | None = None) -> Column:
     """Sum at nine decimals that doesn't depend on row order; null if there is no value.
 
     A plain sum of doubles changes in its last digits with the partitioning, which is enough to flip a tie
-    between two sources or a label at x.5. Whole units and billionths are integers, so doubles add them without
-    error, and unlike a decimal sum this stays in primitive arithmetic and cannot overflow on a wild value.
+    between two sources or a label at x.5. Whole units and billionths are integers, which doubles add without
+    error up to 2**53. Unlike a decimal sum this stays in primitive arithmetic, and beyond its range it loses last
+    digits where that would fail.
     """
     value = as_column(value)
     whole = F.rint(value)

@@ -7,7 +7,7 @@ Layouts whose header can be trusted are the examples here, and every field is th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantstack.functions.columns import constant
+from plantstack.functions.columns import computed_once, constant
 from plantstack.functions.text import strip, words
 from plantstack.learning import crossfit
 from plantstack.operators.layouts import LAYOUT, field_values, resolve_capacity_column, with_layout
@@ -16,6 +16,9 @@ from plantstack.sources.scratch import checkpoint
 
 CAPACITY_HEADER = "(?i)output|capacity"
 
+# Extraction itself adds and names these, so there is nothing to learn about them.
+LINK_FIELDS = ("plant_url", "wikidata_url")
+
 # The role in which cleaning uses a field of each name, unless it parses it as the capacity.
 CLEANING_ROLES = {
     "Name": "name",
@@ -23,8 +26,6 @@ CLEANING_ROLES = {
     "Operator_Name": "operator",
     "Source": "source",
     "Method": "method",
-    "plant_url": "link",
-    "wikidata_url": "link",
 }
 
 # A field is described by this many of its most frequent tokens, counted over all its values.
@@ -41,9 +42,16 @@ def _shape(text: Column) -> Column:
     return F.concat(F.lit("#"), text)
 
 
+def _without_links(records: DataFrame) -> DataFrame:
+    return records.withColumn(
+        "field_values", F.expr(f"zip_with(field_names, field_values, (name, v) -> IF(name IN {LINK_FIELDS}, NULL, v))")
+    )
+
+
 def _field_profiles(records: DataFrame) -> DataFrame:
     field = [*LAYOUT, "pos"]
-    values = field_values(records).withColumn("value", strip("value")).where("value != ''")
+    values = field_values(_without_links(records)).withColumn("value", computed_once(strip("value")))
+    values = values.where("value != ''")
     tokens = values.select(*field, F.explode(F.array_append(words("value"), _shape(F.col("value")))).alias("token"))
     typical = top_per_group(tokens.groupBy(*field, "token").count(), field, [F.desc("count"), "token"], PROFILE_TOKENS)
     return typical.groupBy(*field).agg(F.collect_list("token").alias("tokens"))
@@ -70,6 +78,7 @@ def learn_column_roles(records: DataFrame) -> DataFrame:
         _layouts(records)
         .join(resolved, LAYOUT)
         .select("*", F.posexplode("field_names").alias("pos", "field_name"))
+        .where(f"field_name NOT IN {LINK_FIELDS}")
         .join(_field_profiles(records), [*LAYOUT, "pos"], "left")
         .withColumn("by_name", F.coalesce(F.try_element_at(roles, F.expr("renamed[pos]")), F.lit("other")))
         .selectExpr(

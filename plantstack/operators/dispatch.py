@@ -42,24 +42,25 @@ def _suppliers(plants: DataFrame, costs: CostTable = DEFAULT_COSTS) -> DataFrame
     return generating_plants(plants.where("output_mw > 0"), costs)
 
 
-def _with_price(demand: DataFrame, priced: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add `price`, the lowest cost at which the area's supply reaches the demand, and the whole `capacity_mw`."""
+def _needs(demand: DataFrame) -> DataFrame:
+    return demand.withColumn("needed_mw", comparable("demand_mw"))
+
+
+def _with_price(needs: DataFrame, priced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add `price`, the lowest cost at which the area's supply reaches `needed_mw`, and the whole `capacity_mw`."""
     level = F.struct("marginal_cost", comparable("cum_capacity").alias("reach_mw"))
     curves = (
         cost_levels(priced, by)
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(level)).alias("levels"), F.max("cum_capacity").alias("capacity_mw"))
     )
-    return (
-        demand.withColumn("needed_mw", comparable("demand_mw"))
-        .join(curves, list(by), "left")
-        .withColumn("price", F.expr("get(filter(levels, level -> level.reach_mw >= needed_mw), 0).marginal_cost"))
-    )
+    price = F.expr("get(filter(levels, level -> level.reach_mw >= needed_mw), 0).marginal_cost")
+    return needs.join(curves, list(by), "left").withColumn("price", price)
 
 
 def clearing_price(plants: DataFrame, demand: DataFrame, costs: CostTable = DEFAULT_COSTS) -> DataFrame:
     """Each hour's `price`, null if the area's plants cannot meet the demand, and the `unserved_mw`."""
-    priced = _with_price(demand, _suppliers(plants, costs), ["area"])
+    priced = _with_price(_needs(demand), _suppliers(plants, costs), ["area"])
     return priced.selectExpr(*demand.columns, "price", "greatest(demand_mw - coalesce(capacity_mw, 0), 0) unserved_mw")
 
 
@@ -67,8 +68,8 @@ def price_duration_curve(plants: DataFrame, demand: DataFrame, fuel_costs: DataF
     """Per scenario and area, the hours at each clearing price and at or above it. Shortage, null, ranks highest."""
     by = ["scenario", "area"]
     priced = price_scenarios(fuel_totals(_suppliers(plants), ["area"]), fuel_costs)
-    demand = for_each_scenario(demand, fuel_costs)
-    hours = _with_price(demand, priced, by).groupBy(*by, "price").agg(F.count("*").alias("n_hours"))
+    needs = for_each_scenario(_needs(demand), fuel_costs)
+    hours = _with_price(needs, priced, by).groupBy(*by, "price").agg(F.count("*").alias("n_hours"))
     dearest_first = up_to_here(ordered(by, F.desc_nulls_first("price")))
     return hours.withColumn("hours_at_or_above", F.sum("n_hours").over(dearest_first))
 

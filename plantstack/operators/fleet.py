@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantstack.functions.columns import computed_once
 from plantstack.functions.fuel import MAIN_FUELS, fuel_or_unknown, primary_tag
-from plantstack.functions.numeric import total
+from plantstack.functions.numeric import round_half_even, total
 from plantstack.functions.text import fold
 from plantstack.operators.graphs import ancestors
 from plantstack.operators.quality import valid_rows
@@ -92,10 +93,11 @@ def region_rollup(plants: DataFrame, areas: DataFrame) -> DataFrame:
 
 def capacity_outliers(plants: DataFrame, factor: float = 100) -> DataFrame:
     """The plants that are at least `factor` times larger or smaller than the exact median of their fuel."""
-    sized = plants.where("output_mw > 0").select("row_id", "area", primary_tag("source").alias("fuel"), "output_mw")
+    fuel = computed_once(primary_tag("source")).alias("fuel")
+    sized = plants.where("output_mw > 0").select("row_id", "area", fuel, "output_mw")
     histogram = checkpoint(sized.groupBy("fuel", "output_mw").count()).where("fuel != ''")
     medians = middle_values(histogram, ["fuel"], "output_mw", "count").selectExpr("fuel", "lower_middle AS median_mw")
-    ratio = F.round("ratio", 9)
+    ratio = round_half_even("ratio", 9)
     return (
         sized.join(broadcast_if_small(medians), "fuel")
         .selectExpr(*sized.columns, "median_mw", "output_mw / median_mw AS ratio")

@@ -5,17 +5,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantstack.sources.scratch import broadcast_if_small, checkpoint, materialize
+from plantstack.sources.scratch import broadcast_if_small, checkpoint, materialize, measure
 
 # Once contraction has left no more edges than this, one task joins up the rest.
 FINISH_EDGES = 500_000
 
 
 def _finish(edges: DataFrame) -> DataFrame:
-    """A `root` for each `node` of a graph that is known to be small."""
+    """A `root` for each `node` of a graph that is known to be small: the least, so that a retry finds the same."""
 
     def find_roots(frame: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([frame["a"], frame["b"]]))
+        ends, nodes = pd.factorize(pd.concat([frame["a"], frame["b"]]), sort=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(nodes))
         while (ends[0] != ends[1]).any():
@@ -42,8 +42,8 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES, see
     itself, with the lowest hash. Each pass is an aggregate and two joins, and removes a constant share of the
     nodes whatever the shape of the graph.
     """
-    edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if edges.count() <= finish_edges:
+    edges, n_edges, _ = measure(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    if n_edges <= finish_edges:
         return _finish(edges)
 
     choices = edges.select(
@@ -66,7 +66,7 @@ def link_members(memberships: DataFrame, finish_edges: int = FINISH_EDGES) -> Da
     hubs = memberships.groupBy("link").agg(F.min("member").alias("hub"), F.max("member").alias("last"))
     shared = broadcast_if_small(hubs.where("hub != last").drop("last"))
     ties = checkpoint(memberships.join(shared, "link").select("member", "hub"))
-    first_hubs = ties.groupBy("member").agg(F.min("hub").alias("root"))
+    first_hubs = checkpoint(ties.groupBy("member").agg(F.min("hub").alias("root")))
     edges = ties.join(first_hubs, "member").selectExpr("root AS a", "hub AS b")
     return checkpoint(_relabel(first_hubs, "root", connected_components(edges, finish_edges)))
 
@@ -78,12 +78,12 @@ def ancestors(parents: DataFrame) -> DataFrame:
     ancestors of the farthest ancestor found so far.
     """
     links = parents.toDF("node", "ancestor").where("node != ancestor")
-    reached, distance = materialize(links.withColumn("steps", F.lit(1))), 1
-    while True:
+    reached, n_pairs, _ = measure(links.withColumn("steps", F.lit(1)))
+    distance, n_before = 1, 0
+    while n_pairs > n_before:
         farthest = reached.where(f"steps = {distance}").selectExpr("node", "ancestor AS via")
-        if farthest.isEmpty():
-            return reached.drop("steps")
         beyond = farthest.join(reached.toDF("via", "ancestor", "steps"), "via").where("node != ancestor")
         both = reached.union(beyond.selectExpr("node", "ancestor", f"steps + {distance}"))
-        reached = materialize(both.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")))
-        distance *= 2
+        distance, n_before = 2 * distance, n_pairs
+        reached, n_pairs, _ = measure(both.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")))
+    return reached.drop("steps")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantstack.functions.columns import constant
+from plantstack.functions.columns import computed_once, constant
 from plantstack.functions.fuel import block_key, hydro_type, primary_tag
 from plantstack.functions.numeric import total
 from plantstack.functions.text import missing_to_null
@@ -62,11 +62,14 @@ _CHEAPEST_FIRST = ("marginal_cost", "block")
 def classify_plants(plants: DataFrame) -> DataFrame:
     """Add the primary tags `clean_source` and `method_clean`, the `hydro_type` and the `block`."""
     require_columns([name.lower() for name in plants.columns], PRICING_COLUMNS, "The plant table")
-    tags = {"clean_source": "source", "method_clean": "method"}
+    method = primary_tag(missing_to_null("method"))
     return (
-        plants.withColumns({tag: primary_tag(missing_to_null(column)) for tag, column in tags.items()})
-        .withColumn("hydro_type", hydro_type("clean_source", "method_clean"))
+        plants.withColumn("clean_source", computed_once(primary_tag(missing_to_null("source"))))
+        # A job that doesn't return `method_clean` then tidies the method of hydro plants only.
+        .withColumns({"method_clean": method, "hydro_method": F.when(F.expr("clean_source = 'hydro'"), method)})
+        .withColumn("hydro_type", hydro_type("clean_source", "hydro_method"))
         .withColumn("block", block_key("clean_source", "hydro_type"))
+        .drop("hydro_method")
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantstack.functions.columns import computed_once
 from plantstack.functions.numeric import comparable, total
 from plantstack.functions.text import empty_to_null, fold
 from plantstack.operators.fleet import with_fuel
@@ -18,7 +19,7 @@ def operator_key(column: str = "operator") -> Column:
 
 def with_known_operator(plants: DataFrame) -> DataFrame:
     """The plants that have an operator, with that column in its compared form."""
-    return plants.withColumn("operator", fold("operator")).where("operator != ''")
+    return plants.withColumn("operator", computed_once(fold("operator"))).where("operator != ''")
 
 
 def _ranked_by_capacity(portfolios: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plantstack.functions.columns import computed_once
 from plantstack.functions.text import squeeze
 from plantstack.functions.trigrams import trigram_commonness, trigram_signature, trigram_similarity
-from plantstack.sources.scratch import broadcast_if_small, checkpoint
+from plantstack.sources.scratch import checkpoint, measure
 
 # Splitting multiplies a name's entries by more the longer it is, so only names up to this size are split.
 _SHORT_TRIGRAMS = 40
@@ -53,11 +53,11 @@ def _bucketed(signatures: DataFrame, threshold: float, bucket_size: int) -> Data
         entries = entries.withColumn("skipped", F.expr("explode(sequence(skipped, slack))"))
         entries = entries.withColumn("bucket", F.expr(f"xxhash64(bucket, tokens[skipped + {depth}])"))
         counts = entries.groupBy("bucket").agg(F.expr(f"int(ceil(count(*) / {bucket_size})) AS tiles"))
-        crowded = broadcast_if_small(counts.where("tiles > 1"))
-        if crowded.isEmpty():
+        crowded = measure(counts.where("tiles > 1"))
+        if crowded.n_rows == 0:
             settled.append(entries.withColumn("tiles", F.lit(1)))
             break
-        marked = entries.join(crowded, "bucket", "left").fillna({"tiles": 1})
+        marked = entries.join(crowded.as_lookup(), "bucket", "left").fillna({"tiles": 1})
         splits = "is_short AND tiles > 1" if depth + 1 < _MAX_DEPTH else "false"
         settled.append(marked.where(f"NOT ({splits})"))
         entries = marked.where(splits).drop("tiles")

@@ -4,15 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plantstack.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The most that the small side of a join may take up as Parquet and still be broadcast.
+# Only a table within both bounds is broadcast. Its size as Parquet alone says too little, as rows may compress well.
+BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 8 * 2**20
 
 
@@ -40,27 +42,42 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a frame once for several readers. Meant for aggregates; `materialize` suits wide or long frames."""
+    """Compute a frame once for several readers. This is quicker than `materialize`, but they cannot prune it."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def _stored_at(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = (), path: str | None = None) -> DataFrame:
+    """Write a frame as Parquet and read it back: lineage is cut, readers prune it, and Spark knows its size."""
+    path = path or scratch_path(df.sparkSession)
     df.write.partitionBy(list(partition_by)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a frame as Parquet and read it back: lineage is cut, readers prune it, and Spark knows its size."""
-    return _stored_at(df, scratch_path(df.sparkSession), partition_by)
+class Measured(NamedTuple):
+    """A materialized frame and its size."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    def as_lookup(self, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+        """The rows as the one side of a many-to-one join: broadcast if they are few, and else joined by shuffle."""
+        is_small = self.n_rows <= max_rows and self.n_bytes <= BROADCAST_BYTES
+        return self.rows.hint("broadcast" if is_small else "merge")
+
+
+def measure(df: DataFrame) -> Measured:
+    """`materialize` a frame, counting its rows on the way."""
+    path, observation = scratch_path(df.sparkSession), Observation()
+    rows = materialize(df.observe(observation, F.expr("count(*) AS n_rows")), path=path)
+    return Measured(rows, observation.get["n_rows"], Location(df.sparkSession, path).size())
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Prepare the one side of a many-to-one join: compute it, measure it, and broadcast it only if it is small.
 
-    A larger lookup is joined by shuffle. Storing it matters there too: adaptive execution splits the partitions
-    of a hot key only when both sides come straight from a shuffle, which an aggregate on the join key does not.
+    Storing it matters for a large lookup too: adaptive execution splits the partitions of a hot key only when
+    both sides come straight from a shuffle, which an aggregate on the join key does not.
     """
-    path = scratch_path(lookup.sparkSession)
-    stored = _stored_at(lookup, path)
-    return F.broadcast(stored) if Location(lookup.sparkSession, path).size() <= max_bytes else stored
+    return measure(lookup).as_lookup(max_rows)

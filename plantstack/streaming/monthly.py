@@ -14,6 +14,7 @@ from plantstack.functions.columns import month_of
 from plantstack.functions.numeric import exact_sum
 from plantstack.operators.clean import normalize_text
 from plantstack.operators.history import PLANT, RUN, TRACKED_COLUMNS, delivered_once, newest_runs
+from plantstack.session import run_concurrently
 from plantstack.sources.folders import Location
 from plantstack.sources.outputs import BatchTable, VersionedTable
 from plantstack.sources.scratch import broadcast_if_small, checkpoint, materialize
@@ -66,11 +67,17 @@ class PlantRegister:
         if not (pending or is_new):
             return
 
-        both = history.unionByName(listed, allowMissingColumns=True).select(history.columns)
-        self.set_aside.write(both.where("plant_url IS NULL"))
-        register = self.register.write(self._winners(self._candidates(listed))) if is_new else self.register.read()
-        # One pass sorts the pending rows into months, so that each merge reads only its own.
-        inbox = materialize(arrivals.where(F.col("load_month").isin(*pending)), partition_by=["load_month"])
+        first_version = self._winners(self._candidates(listed))
+        unlinked = history.unionByName(listed, allowMissingColumns=True).where("plant_url IS NULL")
+        register, inbox, _ = run_concurrently(
+            history.sparkSession,
+            [
+                lambda: self.register.write(first_version) if is_new else self.register.read(),
+                # One pass sorts the pending rows into months, so that each merge reads only its own.
+                lambda: materialize(arrivals.where(F.col("load_month").isin(*pending)), partition_by=["load_month"]),
+                lambda: self.set_aside.write(unlinked.select(history.columns)),
+            ],
+        )
         for month, notes in _progress(done, pending):
             batch = self._candidates(inbox.where(f"load_month = '{month}'"))
             register = self.register.write(self._winners(register.union(batch)), notes=notes)

@@ -84,6 +84,6 @@ def test_a_lookup_is_broadcast_only_if_small_and_otherwise_its_hot_key_is_split(
     sizes = rows.groupBy("key").count()
     assert "BroadcastHashJoin" in plan_of(rows.join(broadcast_if_small(sizes), "key"))
 
-    shuffled = rows.join(broadcast_if_small(sizes, max_bytes=1000), "key").selectExpr("count(id + count)")
+    shuffled = rows.join(broadcast_if_small(sizes, max_rows=1000), "key").selectExpr("count(id + count)")
     assert shuffled.collect() == [(200_000,)]
     assert "SortMergeJoin(skew=true)" in plan_of(shuffled)
