@@ -4,11 +4,11 @@ The rules know a few English headers and one positional order, and plant names s
 Layouts whose header can be trusted are the examples here, and every field is then labelled by its values alone.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantstack.functions.columns import computed_once, constant
-from plantstack.functions.text import strip, words
+from plantstack.functions.text import strip
 from plantstack.learning import crossfit
 from plantstack.operators.layouts import LAYOUT, field_values, resolve_capacity_column, with_layout
 from plantstack.operators.ranking import top_per_group
@@ -35,25 +35,21 @@ PROFILE_TOKENS = 12
 MIN_CONFIDENCE = 0.8
 
 
-def _shape(text: Column) -> Column:
-    """A text with each run of capitals, other letters or digits as one sign: `12.5 MW` gives `#9.9 A`."""
-    for run, sign in ((r"[\p{L}&&\P{Lu}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "9")):
-        text = F.regexp_replace(text, run, sign)
-    return F.concat(F.lit("#"), text)
-
-
-def _without_links(records: DataFrame) -> DataFrame:
-    return records.withColumn(
-        "field_values", F.expr(f"zip_with(field_names, field_values, (name, v) -> IF(name IN {LINK_FIELDS}, NULL, v))")
-    )
-
-
 def _field_profiles(records: DataFrame) -> DataFrame:
+    """Each field's typical `tokens`: words, with every digit as 9, and shapes such as `three words, capitalised`."""
     field = [*LAYOUT, "pos"]
-    values = field_values(_without_links(records)).withColumn("value", computed_once(strip("value")))
-    values = values.where("value != ''")
-    tokens = values.select(*field, F.explode(F.array_append(words("value"), _shape(F.col("value")))).alias("token"))
-    typical = top_per_group(tokens.groupBy(*field, "token").count(), field, [F.desc("count"), "token"], PROFILE_TOKENS)
+    without_links = f"zip_with(field_names, field_values, (name, value) -> IF(name IN {LINK_FIELDS}, NULL, value))"
+    shape = "concat_ws(' ', least(size(words), 4), text = lower(text), startswith(text, '9'))"
+    counts = (
+        field_values(records.withColumn("field_values", computed_once(F.expr(without_links))))
+        .withColumn("text", computed_once(F.translate(strip("value"), "012345678", "9" * 9)))
+        .where("text != ''")
+        .withColumn("words", F.expr("array_remove(split(lower(text), ' '), '')"))
+        .selectExpr(*field, f"explode(array_append(words, {shape})) AS token")
+        .groupBy(*field, "token")
+        .count()
+    )
+    typical = top_per_group(counts, field, [F.desc("count"), "token"], PROFILE_TOKENS)
     return typical.groupBy(*field).agg(F.collect_list("token").alias("tokens"))
 
 

@@ -65,7 +65,8 @@ def predict_capacity(plants: DataFrame) -> DataFrame:
 def capacity_error(predicted: DataFrame) -> DataFrame:
     """Held-out mean absolute log error of `predict_capacity` beside that of always predicting the median."""
     examples = predicted.where("output_mw > 0")
-    return examples.withColumn("median_mw", examples.select(F.percentile_approx("output_mw", 0.5)).scalar()).selectExpr(
+    median = examples.select(F.percentile_approx("output_mw", 0.5, accuracy=1000)).scalar()
+    return examples.withColumn("median_mw", median).selectExpr(
         "count(*) AS n_examples",
         "avg(abs(ln(predicted_mw / output_mw))) AS error",
         "avg(abs(ln(median_mw / output_mw))) AS baseline_error",

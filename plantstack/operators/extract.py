@@ -117,9 +117,9 @@ def header_drift(pages: DataFrame) -> DataFrame:
         .where("table IS NOT NULL")
         .select("page_id", "url", "fetched_at", _headers().alias("headers"))
     )
-    hour = F.substring(F.col("fetched_at").cast("string"), 1, len("YYYY-MM-DD HH"))
+    minute = F.substring(F.col("fetched_at").cast("string"), 1, len("YYYY-MM-DD HH:MM"))
     return (
-        with_previous(fetches, F.struct("page_id", "headers"), by=["url"], band=hour, order=["fetched_at", "page_id"])
+        with_previous(fetches, F.struct("page_id", "headers"), ["url"], minute, order=["fetched_at", "page_id"])
         .where("headers != previous.headers")
         .selectExpr(
             "page_id",

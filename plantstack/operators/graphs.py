@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantstack.sources.scratch import broadcast_if_small, checkpoint, materialize, measure
 
 # Once contraction has left no more edges than this, one task joins up the rest.
-FINISH_EDGES = 500_000
+FINISH_EDGES = 200_000
 
 
 def _finish(edges: DataFrame) -> DataFrame:
@@ -35,40 +35,36 @@ def _relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return relabelled.withColumn(column, F.coalesce("new_label", column)).select(df.columns)
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES, seed: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES, pass_no: int = 0) -> DataFrame:
     """A `root` for each `node` with an edge between `a` and `b`; nodes share it exactly if they are connected.
 
-    Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour, or
-    itself, with the lowest hash. Each pass is an aggregate and two joins, and removes a constant share of the
-    nodes whatever the shape of the graph.
+    In each pass every node merges into the lowest of its neighbours and itself, which takes an aggregate and two
+    joins. The first pass compares the nodes as they are, and so collapses a star around its least node at once.
+    Later passes compare fresh hashes, which removes a constant share of the nodes whatever the shape of the graph
+    (randomised contraction; Boegeholz, Brand and Todor, 2020).
     """
     edges, n_edges, _ = measure(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     if n_edges <= finish_edges:
-        return _finish(edges)
+        return checkpoint(_finish(edges))
 
-    choices = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("root")) for end in "ab")).alias("choice"),
-    )
-    merged = materialize(choices.groupBy("node").agg(F.min("choice")["root"].alias("root")))
+    ends = [f"struct(IF({pass_no} = 0, 0, xxhash64({end}, {pass_no})) AS place, {end} AS root)" for end in "ab"]
+    choices = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS choice")
+    merged = materialize(choices.groupBy("node").agg(F.expr("min(choice).root AS root")))
     contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
-    return materialize(_relabel(merged, "root", connected_components(contracted, finish_edges, seed + 1)))
+    return materialize(_relabel(merged, "root", connected_components(contracted, finish_edges, pass_no + 1)))
 
 
 def link_members(memberships: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """Group each `member` with all others that it reaches through chains of shared values of `link`.
 
     Returns `member` and `root`, one of the group's members, for those that share a link with any other. Members
-    are never paired: each is tied to the hub of its links, their smallest member, and only hubs enter the graph.
-    A link on a third of all rows is therefore one node.
+    are never paired: each is tied to the least member of its links, so a link on n rows makes a star of n edges.
     """
     memberships = memberships.where("link IS NOT NULL")
     hubs = memberships.groupBy("link").agg(F.min("member").alias("hub"), F.max("member").alias("last"))
     shared = broadcast_if_small(hubs.where("hub != last").drop("last"))
-    ties = checkpoint(memberships.join(shared, "link").select("member", "hub"))
-    first_hubs = checkpoint(ties.groupBy("member").agg(F.min("hub").alias("root")))
-    edges = ties.join(first_hubs, "member").selectExpr("root AS a", "hub AS b")
-    return checkpoint(_relabel(first_hubs, "root", connected_components(edges, finish_edges)))
+    edges = memberships.join(shared, "link").selectExpr("member AS a", "hub AS b")
+    return connected_components(edges, finish_edges).toDF("member", "root")
 
 
 def ancestors(parents: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def publish_snapshot(pages: DataFrame, root: str) -> DataFrame:
     runs = _totals_by_run(totals)
     reports = {run.stamp: run.asDict() for run in runs.collect()}
 
-    folder = Location(pages.sparkSession, root)
+    folder, plants = Location(pages.sparkSession, root), plants.sortWithinPartitions("stamp", "page_id", "row_no")
     summaries = summary_in_file_order(round_summary(totals.where("in_stack"), ["stamp"]), ["stamp"])
     summarised = [stamp for stamp, report in reports.items() if report["n_sources"]]
     run_concurrently(

@@ -15,6 +15,7 @@ from plantstack.functions.columns import ColumnOrName
 from plantstack.functions.numeric import total
 
 _BANDS_PER_DOUBLING = 1024
+_SAMPLE_PER_BAND = 200
 
 
 def ordered(by: Sequence[ColumnOrName], *order: ColumnOrName) -> WindowSpec:
@@ -49,10 +50,12 @@ def magnitude_band(value: ColumnOrName) -> Column:
 def with_quantile_band(df: DataFrame, column: str, n_bands: int | None = None) -> DataFrame:
     """Add `band`, which never falls as `column` rises, and cuts the rows into parts of about equal size.
 
-    There is one band per shuffle partition by default. Finding the cuts takes one scan of the column.
+    There is one band per shuffle partition by default. The cuts are found from a sample of the column, as a sort
+    finds them; where they fall changes the balance of the work, never a result.
     """
     n_bands = n_bands or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = df.approxQuantile(column, [n / n_bands for n in range(n_bands)], relativeError=0.1 / n_bands)
+    sample = df.select(column).sample(min(_SAMPLE_PER_BAND * n_bands / max(df.count(), 1), 1.0), seed=0)
+    cuts = sample.approxQuantile(column, [n / n_bands for n in range(n_bands)], relativeError=0.1 / n_bands)
     splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol="band").transform(df)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantstack.learning import column_roles, plants, segments
+from plantstack.sources.folders import Location
 from plantstack.sources.outputs import output_folder, save_table
 from plantstack.sources.tables import read_table
 
@@ -12,11 +13,16 @@ def _plants(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "plants", spread=True)
 
 
+def _report(figures: DataFrame, folder: Location) -> None:
+    """Store and log a frame of one row."""
+    save_table(figures, folder, *(F.first(name).alias(name) for name in figures.columns))
+
+
 def predict_fuel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn each plant's fuel from its other fields, to place the plants without a source in the stack."""
     output = output_folder(spark, output_dir)
     predicted = save_table(plants.predict_fuel(_plants(spark, data_dir)), output / "predicted_fuels")
-    save_table(plants.fuel_accuracy(predicted), output / "fuel_accuracy")
+    _report(plants.fuel_accuracy(predicted), output / "fuel_accuracy")
     return predicted
 
 
@@ -24,7 +30,7 @@ def predict_capacity(spark: SparkSession, data_dir: str, output_dir: str | None
     """Learn plant size from fuel, method and name, to estimate the capacities that are unknown."""
     output = output_folder(spark, output_dir)
     predicted = save_table(plants.predict_capacity(_plants(spark, data_dir)), output / "predicted_capacities")
-    save_table(plants.capacity_error(predicted), output / "capacity_error")
+    _report(plants.capacity_error(predicted), output / "capacity_error")
     return predicted
 
 
@@ -32,7 +38,7 @@ def predict_hydro_type(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Learn the type of the hydro plants whose method doesn't tell, so that they can be priced better."""
     output = output_folder(spark, output_dir)
     predicted = save_table(plants.predict_hydro_type(_plants(spark, data_dir)), output / "predicted_hydro_types")
-    save_table(plants.hydro_type_accuracy(predicted), output / "hydro_type_accuracy")
+    _report(plants.hydro_type_accuracy(predicted), output / "hydro_type_accuracy")
     return predicted
 
 
@@ -46,7 +52,7 @@ def operator_segments(spark: SparkSession, data_dir: str, output_dir: str | None
 def learn_column_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label every raw field by what its values look like, and flag those that the detection rules treat otherwise."""
     return save_table(
-        column_roles.learn_column_roles(read_table(spark, data_dir, "raw_records", spread=True)),
+        column_roles.learn_column_roles(read_table(spark, data_dir, "raw_records")),
         output_folder(spark, output_dir) / "column_roles",
         F.expr("avg(int(learned_role = header_role)) AS held_out_accuracy"),
         F.expr("count_if(rules_disagree) AS n_disagreements"),

@@ -75,7 +75,7 @@ class Location:
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def scratch(self) -> Location:
-        """A new path in this folder whose content is removed when the application ends."""
+        """Make a new folder in this one, which is removed when the application ends."""
         scratch = self / f"scratch-{uuid.uuid4().hex}"
         self._fs.mkdirs(scratch._path)
         self._fs.deleteOnExit(scratch._path)

@@ -41,7 +41,10 @@ _TABLE_PARTS = {*_SECTIONS, *_CELLS, "tr", "col", "colgroup"}
 _CELL_ENDS = {*_TABLE_PARTS, "/tr", "/table"}
 _VOID = {"area", "base", "br", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _WITHOUT_CONTENT = {*_VOID, "html", "head", "body", ""}
-_NEVER_NESTED = {"a", "p", "button", "nobr"}
+_BLOCKS = ["p", "div", "ul", "ol", "dl", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"]
+
+# Start tags, and the open element that each one ends.
+_IMPLIED_ENDS = {"a": "a", "button": "button", "nobr": "nobr", **dict.fromkeys(_BLOCKS, "p")}
 
 # Browsers nest elements no deeper than this. The text of deeper ones is kept.
 _MAX_DEPTH = 512
@@ -123,8 +126,8 @@ def _read_cell(whole: str, own_ends: tuple[str, str], tokens: Iterator[Token]) -
         elif tag.startswith("/"):
             _close(tag[1:], open_tags)
         elif tag not in _WITHOUT_CONTENT and (len(open_tags) < _MAX_DEPTH or tag == "table"):
-            if tag in _NEVER_NESTED:
-                _close(tag, open_tags)
+            if open_tags and tag in _IMPLIED_ENDS:
+                _close(_IMPLIED_ENDS[tag], open_tags)
             if not open_tags:
                 children.append([])
             (nested if tag == "table" else open_tags).append(tag)

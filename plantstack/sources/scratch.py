@@ -1,9 +1,7 @@
 """Intermediate results, kept in the shared folder named by `spark.checkpoint.dir` so that they outlive executors."""
 
 import tempfile
-import uuid
 from collections.abc import Sequence
-from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,14 +29,9 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, path)
 
 
-@lru_cache(maxsize=1)
-def _scratch_folder(spark: SparkSession) -> str:
-    return shared_folder(spark).scratch().path
-
-
 def scratch_path(spark: SparkSession) -> str:
     """A new path in the shared folder, removed when the application ends."""
-    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{shared_folder(spark).scratch().path}/rows"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

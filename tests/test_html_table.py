@@ -60,6 +60,7 @@ def test_markup_is_repaired_as_browsers_do(html):
         ("<span>５</span> MW", "５ MW", None),
         ("<br> a \n\t b <br><br/> c<br>", "a b\n\nc", None),
         ("<p>a<p>1<p>2", "a12", "1"),
+        ("<p>a<div>1</div><a>b<a>2", "a1b2", "1"),
         ("<script>1</script><!-- 2 -->x", "x", None),
         ("<span title='a > 1'>x</span> 1 < 2", "x 1 < 2", None),
         ("<table><tr><td>8 </td><td>kW</td></tr></table> peak", "8 kW peak", "8 kW"),

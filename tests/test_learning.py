@@ -118,7 +118,8 @@ def test_roles_are_learned_where_the_rules_are_fooled(frame):
     def values(n, name):
         return [name, f"{n + 1}.5 MW", ["hydro", "solar"][n % 2], ["water-storage", "photovoltaic"][n % 2]]
 
-    headed = [(n, n // 4, "North", ["Name", "Output", "Source", "Method"], values(n, "Unit 1 East")) for n in range(80)]
+    header = ["Name", "Output", "Source", "Method"]
+    headed = [(n, n // 4, "North", header, values(n, "Alder Falls Station")) for n in range(80)]
     fooling = [(100 + n, 99, "North", ["col_0", "col_3", "col_4", "col_5"], values(n, "Unit 2 West")) for n in range(4)]
     blank = [(200, 98, "North", ["col_0"], [" "])]
     roles = column_roles.learn_column_roles(frame(SCHEMAS["raw_records"], headed + fooling + blank))
