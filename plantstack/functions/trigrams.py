@@ -18,8 +18,8 @@ from plantstack.functions.columns import ColumnOrName
 # The helpers travel with the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Trigrams are counted in this many slots, a prime, which fixes the size of the table of counts.
-_SLOTS = 262_139
+# Trigrams are counted in this many hash slots, which fixes the size of the table of counts.
+_SLOTS = 2**18
 
 
 def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -31,6 +31,11 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return owners[:-2][in_one_text], (points[:-2] << 42 | points[1:-1] << 21 | points[2:])[in_one_text]
 
 
+def _slot(codes: np.ndarray, n_slots: int = _SLOTS) -> np.ndarray:
+    """Multiplicative hashing, which also scatters codes that are nearly alike, such as those of digits."""
+    return (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) // np.uint64(2**64 // n_slots)).astype(np.int64)
+
+
 def _sorted_distinct(keys: np.ndarray) -> np.ndarray:
     keys = np.sort(keys)
     return keys[np.diff(keys, prepend=-1) != 0]
@@ -57,7 +62,7 @@ def trigram_commonness(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SLOTS, np.int64)
         for batch in batches:
-            counts += np.bincount(_trigrams(batch[0].to_pylist())[1] % _SLOTS, minlength=_SLOTS)
+            counts += np.bincount(_slot(_trigrams(batch[0].to_pylist())[1]), minlength=_SLOTS)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     counted = texts.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").sum("n").toArrow()
@@ -67,26 +72,26 @@ def trigram_commonness(texts: DataFrame) -> np.ndarray:
 
 
 def trigram_signature(text: ColumnOrName, commonness: np.ndarray, share: float, extra: int) -> Column:
-    """A text's number of distinct trigrams, `size`, a 64-bit `mask` of them, and the codes of its `rarest`.
+    """A text's `size` in distinct trigrams, the `low` and `high` half of a bit mask of them, and the `rarest`.
 
-    These are the first `share` of them and `extra` more, in an order that is the same for all texts.
+    Those are the codes of the first `share` of them and `extra` more, in an order that is the same for all texts.
     """
 
-    @F.arrow_udf("size int, mask bigint, rarest array<bigint>")
+    @F.arrow_udf("size int, low bigint, high bigint, rarest array<bigint>")
     def signature(texts: pa.Array) -> pa.Array:
         owners, codes = _trigrams(texts.to_pylist())
         numbers, known = pd.factorize(codes)
-        rarest_first = np.lexsort((known, commonness[known % _SLOTS]))
+        rarest_first = np.lexsort((known, commonness[_slot(known)]))
         entries = _sorted_distinct(owners << 32 | np.argsort(rarest_first)[numbers])
         owners, codes = entries >> 32, known[rarest_first][entries % 2**32]
 
         sizes = np.bincount(owners, minlength=len(texts))
-        masks = np.zeros(len(texts), np.int64)
-        np.bitwise_or.at(masks, owners, 1 << codes % _SLOTS % 64)
+        masks, bits = np.zeros((2, len(texts)), np.int64), _slot(codes, 128)
+        np.bitwise_or.at(masks, (bits // 64, owners), 1 << bits % 64)
         places = np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners]
         kept = places < (sizes * share).astype(np.int64)[owners] + extra
         offsets = np.searchsorted(owners[kept], np.arange(len(texts) + 1)).astype(np.int32)
         rarest = pa.ListArray.from_arrays(offsets, codes[kept])
-        return pa.record_batch({"size": sizes.astype(np.int32), "mask": masks, "rarest": rarest}).to_struct_array()
+        return pa.StructArray.from_arrays([sizes.astype(np.int32), *masks, rarest], ["size", "low", "high", "rarest"])
 
     return signature(text)

@@ -24,14 +24,15 @@ _MAX_DEPTH = 3
 
 
 def _signatures(plants: DataFrame, threshold: float) -> DataFrame:
-    """Each distinct name's `size` in trigrams, their `mask`, how many a partner may lack, and the rarest of them."""
+    """Each distinct name's `size` in trigrams, their mask, how many a partner may lack, and the rarest of them."""
     commonness = trigram_commonness(plants.select(F.lower("name")))
     names = plants.select("area", computed_once(squeeze("name")).alias("name")).where("length(name) >= 3").distinct()
     return names.withColumn("grams", trigram_signature("name", commonness, 1 - threshold, _MAX_DEPTH)).selectExpr(
         "area",
         "name",
         "grams.size",
-        "grams.mask",
+        "grams.low",
+        "grams.high",
         f"int(grams.size * {1 - threshold}D) AS slack",
         # The same padding ends every list, so that even names of one trigram share a token at every depth.
         f"grams.rarest || sequence(-{_MAX_DEPTH}L, -2L) AS tokens",
@@ -71,12 +72,12 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     """
     overlap = threshold / (1 + threshold)
     own_tile, every_tile = "pmod(hash(name), tiles)", "explode(sequence(0, tiles - 1))"
-    columns = ["bucket", "name", "size", "size - skipped AS remaining", "mask"]
+    columns = ["bucket", "name", "size", "size - skipped AS remaining", "low", "high"]
     smaller = entries.where(f"size - skipped >= {overlap}D * 2 * size")
     smaller = smaller.selectExpr("area", *columns, f"{own_tile} AS tile_row", f"{every_tile} AS tile_column")
     larger = entries.selectExpr(*columns, f"{own_tile} AS tile_column", f"{every_tile} AS tile_row")
     could_match = f"""
-        bit_count(a.mask ^ b.mask) <= {1 - 2 * overlap}D * (a.size + b.size)
+        bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high) <= {1 - 2 * overlap}D * (a.size + b.size)
         AND least(a.remaining, b.remaining) >= {overlap}D * (a.size + b.size)
         AND a.size <= b.size
     """
@@ -91,7 +92,7 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def similar_plant_names(plants: DataFrame, threshold: float = 0.8, bucket_size: int = 1000) -> DataFrame:
+def similar_plant_names(plants: DataFrame, threshold: float = 0.8, bucket_size: int = 2000) -> DataFrame:
     """All pairs of different names in one area with a `similarity` of at least `threshold`.
 
     Names are compared lower-cased and with white space collapsed. `bucket_size` changes the cost, never the result.
