@@ -1,14 +1,17 @@
 """Sets of trigrams, the substrings of three code points, computed a batch of texts at a time with NumPy.
 
-A trigram packs exactly into one integer, which makes this many times faster than cutting strings in SQL.
+A trigram packs exactly into one integer, which makes this many times faster than cutting strings in SQL. The sets
+of a batch are kept as one sorted array, each entry holding a text's position above a trigram's 32-bit number.
 """
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Trigrams are counted in this many hash slots, which fixes the size of the table of counts.
 _SLOTS = 2**18
 
+_PIECE_BYTES = 2**18
+
 
 def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """For every trigram of the texts, repeats included, the position of its text and its code."""
@@ -41,17 +46,47 @@ def _sorted_distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.diff(keys, prepend=-1) != 0]
 
 
+def _pieces(*columns: pa.Array) -> Iterator[list[pa.Array]]:
+    """Cut a batch into slices of about `_PIECE_BYTES`, as the arrays here take dozens of times the size of the text."""
+    n_bytes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)
+    cuts = np.flatnonzero(np.diff(np.cumsum(n_bytes) // _PIECE_BYTES)) + 1
+    for start, end in pairwise([0, *cuts, len(n_bytes)]):
+        yield [column[start:end] for column in columns]
+
+
+def _similarities(left: pa.Array, right: pa.Array) -> pa.Array:
+    n = len(left)
+    owners, codes = _trigrams(left.to_pylist() + right.to_pylist())
+    per_text = _sorted_distinct(owners << 32 | pd.factorize(codes)[0])
+    sizes = np.bincount(per_text >> 32, minlength=2 * n).reshape(2, n)
+    either = np.bincount(_sorted_distinct(per_text % (n << 32)) >> 32, minlength=n)
+    return pa.array((sizes.sum(axis=0) - either) / np.maximum(either, 1), mask=sizes.min(axis=0) == 0)
+
+
+def _signatures(texts: pa.Array, commonness: np.ndarray, share: float, extra: int) -> pa.Array:
+    owners, codes = _trigrams(texts.to_pylist())
+    numbers, known = pd.factorize(codes)
+    rarest_first = np.lexsort((known, commonness[_slot(known)]))
+    entries = _sorted_distinct(owners << 32 | np.argsort(rarest_first)[numbers])
+    owners, codes = entries >> 32, known[rarest_first][entries % 2**32]
+
+    sizes = np.bincount(owners, minlength=len(texts))
+    masks, bits = np.zeros((2, len(texts)), np.int64), _slot(codes, 128)
+    np.bitwise_or.at(masks, (bits // 64, owners), 1 << bits % 64)
+
+    places = np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners]
+    kept = places < (sizes * share).astype(np.int64)[owners] + extra
+    offsets = np.searchsorted(owners[kept], np.arange(len(texts) + 1)).astype(np.int32)
+    rarest = pa.ListArray.from_arrays(offsets, codes[kept])
+    return pa.StructArray.from_arrays([sizes.astype(np.int32), *masks, rarest], ["size", "low", "high", "rarest"])
+
+
 def trigram_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The trigrams that two texts share divided by those that either has; null if either has none."""
 
     @F.arrow_udf("double")
     def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-        n = len(left)
-        owners, codes = _trigrams(left.to_pylist() + right.to_pylist())
-        per_text = _sorted_distinct(owners << 32 | pd.factorize(codes)[0])
-        sizes = np.bincount(per_text >> 32, minlength=2 * n).reshape(2, n)
-        either = np.bincount(_sorted_distinct(per_text % (n << 32)) >> 32, minlength=n)
-        return pa.array((sizes.sum(axis=0) - either) / np.maximum(either, 1), mask=sizes.min(axis=0) == 0)
+        return pa.concat_arrays([_similarities(*piece) for piece in _pieces(left, right)])
 
     return similarity(left, right)
 
@@ -62,7 +97,8 @@ def trigram_commonness(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SLOTS, np.int64)
         for batch in batches:
-            counts += np.bincount(_slot(_trigrams(batch[0].to_pylist())[1]), minlength=_SLOTS)
+            for [piece] in _pieces(batch[0]):
+                counts += np.bincount(_slot(_trigrams(piece.to_pylist())[1]), minlength=_SLOTS)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     counted = texts.mapInArrow(count, "slot bigint, n bigint").groupBy("slot").sum("n").toArrow()
@@ -79,19 +115,6 @@ def trigram_signature(text: ColumnOrName, commonness: np.ndarray, share: float,
 
     @F.arrow_udf("size int, low bigint, high bigint, rarest array<bigint>")
     def signature(texts: pa.Array) -> pa.Array:
-        owners, codes = _trigrams(texts.to_pylist())
-        numbers, known = pd.factorize(codes)
-        rarest_first = np.lexsort((known, commonness[_slot(known)]))
-        entries = _sorted_distinct(owners << 32 | np.argsort(rarest_first)[numbers])
-        owners, codes = entries >> 32, known[rarest_first][entries % 2**32]
-
-        sizes = np.bincount(owners, minlength=len(texts))
-        masks, bits = np.zeros((2, len(texts)), np.int64), _slot(codes, 128)
-        np.bitwise_or.at(masks, (bits // 64, owners), 1 << bits % 64)
-        places = np.arange(len(owners)) - (np.cumsum(sizes) - sizes)[owners]
-        kept = places < (sizes * share).astype(np.int64)[owners] + extra
-        offsets = np.searchsorted(owners[kept], np.arange(len(texts) + 1)).astype(np.int32)
-        rarest = pa.ListArray.from_arrays(offsets, codes[kept])
-        return pa.StructArray.from_arrays([sizes.astype(np.int32), *masks, rarest], ["size", "low", "high", "rarest"])
+        return pa.concat_arrays([_signatures(piece, commonness, share, extra) for [piece] in _pieces(texts)])
 
     return signature(text)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantstack.functions.columns import computed_once, constant
 from plantstack.functions.text import strip
 from plantstack.learning import crossfit
-from plantstack.operators.layouts import LAYOUT, field_values, resolve_capacity_column, with_layout
+from plantstack.operators.layouts import LAYOUT, field_values, list_layouts, resolve_capacity_column
 from plantstack.operators.ranking import top_per_group
 from plantstack.sources.scratch import checkpoint
 
@@ -58,9 +58,9 @@ def _layouts(records: DataFrame) -> DataFrame:
 
     A header that fits only a few stray rows fits them by accident, and its names are shifted against their values.
     """
-    layouts = with_layout(records.groupBy("scrape_id", "field_names").count())
-    holds_most = 2 * F.col("count") > F.sum("count").over(Window.partitionBy("scrape_id"))
-    return layouts.withColumn("trusted", holds_most & F.exists("field_names", lambda name: name.rlike(CAPACITY_HEADER)))
+    holds_most = 2 * F.col("n_records") > F.sum("n_records").over(Window.partitionBy("scrape_id"))
+    names_capacity = F.exists("field_names", lambda name: name.rlike(CAPACITY_HEADER))
+    return list_layouts(records).withColumn("trusted", holds_most & names_capacity)
 
 
 def learn_column_roles(records: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def learn_column_roles(records: DataFrame) -> DataFrame:
     A scrape is labelled by a model that was trained without it. A field with only blank values gets no learned role.
     """
     roles = constant(CLEANING_ROLES, "map<string, string>")
-    resolved = resolve_capacity_column(records).selectExpr(*LAYOUT, "first_row_id", "renamed", "pos AS capacity_at")
+    resolved = resolve_capacity_column(records).selectExpr(*LAYOUT, "renamed", "pos AS capacity_at")
     fields = checkpoint(
         _layouts(records)
         .join(resolved, LAYOUT)

@@ -18,7 +18,7 @@ from plantstack.operators.layouts import (
     resolve_nested_layouts,
     with_layout,
 )
-from plantstack.sources.scratch import broadcast_if_small
+from plantstack.operators.lookups import look_up
 
 # The fields that become columns of the plant table, which has their names in lower case.
 PLANT_FIELDS = ("Name", "Operator", "Operator_Name", "Source", "Method", "plant_url", "wikidata_url")
@@ -77,8 +77,9 @@ def clean_plants(records: DataFrame, layouts: DataFrame | None = None) -> DataFr
     records pass through. The records are shuffled only if there are too many layouts to broadcast.
     """
     layouts = resolve_capacity_column(records) if layouts is None else layouts
-    plans = broadcast_if_small(_with_reading_plan(layouts).select(*LAYOUT, "plan"))
-    return _read_by_plan(with_layout(records).join(plans, LAYOUT), records.drop("field_names", "field_values").columns)
+    plans = _with_reading_plan(layouts).select(*LAYOUT, "n_records", "plan")
+    planned = look_up(with_layout(records), plans, LAYOUT, "n_records")
+    return _read_by_plan(planned, records.drop("field_names", "field_values").columns)
 
 
 def clean_nested_records(scrapes: DataFrame, rules: DetectionRules = DEFAULT_RULES) -> DataFrame:

@@ -10,9 +10,10 @@ from plantstack.functions.fuel import MAIN_FUELS, fuel_or_unknown, primary_tag
 from plantstack.functions.numeric import round_half_even, total
 from plantstack.functions.text import fold
 from plantstack.operators.graphs import ancestors
+from plantstack.operators.lookups import broadcast_if_small
 from plantstack.operators.quality import valid_rows
 from plantstack.operators.ranking import middle_values, top_per_group
-from plantstack.sources.scratch import broadcast_if_small, checkpoint
+from plantstack.sources.scratch import checkpoint
 
 SHARE_COLUMNS = tuple(f"{fuel}_share" for fuel in (*MAIN_FUELS, "other"))
 

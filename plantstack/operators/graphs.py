@@ -5,7 +5,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantstack.sources.scratch import broadcast_if_small, checkpoint, materialize, measure
+from plantstack.operators.lookups import look_up
+from plantstack.sources.scratch import Measured, checkpoint, materialize, measure
 
 # Once contraction has left no more edges than this, one task joins up the rest.
 FINISH_EDGES = 200_000
@@ -29,10 +30,11 @@ def _finish(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.lit(True)).applyInPandas(find_roots, schema)
 
 
-def _relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace each node in a column by its root, if it has one."""
-    relabelled = df.join(roots.toDF(column, "new_label"), column, "left")
-    return relabelled.withColumn(column, F.coalesce("new_label", column)).select(df.columns)
+def _relabel(df: DataFrame, column: str, labels: DataFrame | Measured) -> DataFrame:
+    """Replace each `node` in a column by its `root`. `n_uses` tells how often it occurs, which for a hub is a lot."""
+    others = df.drop(column).columns
+    relabelled = look_up(df.select(*others, F.col(column).alias("node")), labels, ["node"], "n_uses")
+    return relabelled.select(*others, F.col("root").alias(column))
 
 
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES, pass_no: int = 0) -> DataFrame:
@@ -49,9 +51,17 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES, pas
 
     ends = [f"struct(IF({pass_no} = 0, 0, xxhash64({end}, {pass_no})) AS place, {end} AS root)" for end in "ab"]
     choices = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS choice")
-    merged = materialize(choices.groupBy("node").agg(F.expr("min(choice).root AS root")))
+    merged = measure(choices.groupBy("node").agg(F.expr("min(choice).root AS root"), F.expr("count(*) AS n_uses")))
     contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
-    return materialize(_relabel(merged, "root", connected_components(contracted, finish_edges, pass_no + 1)))
+
+    final_roots = (
+        merged.rows.groupBy(F.col("root").alias("node"))
+        .agg(F.count("*").alias("n_uses"))
+        .join(connected_components(contracted, finish_edges, pass_no + 1), "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    members = merged.rows.selectExpr("node AS member", "root AS label")
+    return materialize(_relabel(members, "label", final_roots).toDF("node", "root"))
 
 
 def link_members(memberships: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
@@ -61,9 +71,8 @@ def link_members(memberships: DataFrame, finish_edges: int = FINISH_EDGES) -> Da
     are never paired: each is tied to the least member of its links, so a link on n rows makes a star of n edges.
     """
     memberships = memberships.where("link IS NOT NULL")
-    hubs = memberships.groupBy("link").agg(F.min("member").alias("hub"), F.max("member").alias("last"))
-    shared = broadcast_if_small(hubs.where("hub != last").drop("last"))
-    edges = memberships.join(shared, "link").selectExpr("member AS a", "hub AS b")
+    hubs = memberships.groupBy("link").agg(F.min("member").alias("hub"), F.count("*").alias("n_members"))
+    edges = look_up(memberships, hubs.where("n_members > 1"), ["link"], "n_members").selectExpr("member a", "hub b")
     return connected_components(edges, finish_edges).toDF("member", "root")
 
 

@@ -14,9 +14,10 @@ from plantstack.functions.columns import month_of
 from plantstack.functions.numeric import comparable, total
 from plantstack.operators.dispatch import installed_capacity
 from plantstack.operators.fleet import with_fuel
+from plantstack.operators.lookups import broadcast_if_small
 from plantstack.operators.merit import DEFAULT_COSTS, CostTable, cost_levels, generating_plants
 from plantstack.operators.ranking import ordered, up_to_here
-from plantstack.sources.scratch import broadcast_if_small, checkpoint
+from plantstack.sources.scratch import checkpoint
 
 RUN = ["area", "scraped_at"]
 PLANT = ["area", "plant_url"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plantstack.functions.text import fold, is_filled
 from plantstack.operators.graphs import link_members
 from plantstack.operators.history import PLANT, last_listings, newest_runs
-from plantstack.sources.scratch import broadcast_if_small
+from plantstack.operators.lookups import broadcast_if_small, look_up
 
 
 def deduplicate_plants(plants: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def plant_identity_clusters(plants: DataFrame) -> DataFrame:
     links = plants.selectExpr("row_id AS member", "posexplode(array(plant_url, wikidata_url)) AS (kind, url)")
     linked = link_members(links.where("url != ''").selectExpr("member", "concat(kind, url) AS link"))
     sites = linked.groupBy("root").agg(F.min("member").alias("site_id"), F.count("*").alias("site_rows"))
-    placed = linked.join(broadcast_if_small(sites), "root").withColumnRenamed("member", "row_id")
+    placed = look_up(linked, sites, ["root"], "site_rows").withColumnRenamed("member", "row_id")
     return (
         plants.select("row_id")
         .join(placed, "row_id", "left")

@@ -54,8 +54,9 @@ def with_layout(records: DataFrame) -> DataFrame:
 
 
 def list_layouts(records: DataFrame) -> DataFrame:
-    """One row per layout, with its `field_names` and its `first_row_id`."""
-    return with_layout(records.groupBy("scrape_id", "field_names").agg(F.min("row_id").alias("first_row_id")))
+    """One row per layout, with its `field_names`, its `first_row_id` and `n_records`."""
+    layouts = records.groupBy("scrape_id", "field_names")
+    return with_layout(layouts.agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_records")))
 
 
 def field_values(records: DataFrame) -> DataFrame:
@@ -188,7 +189,9 @@ def resolve_capacity_column(
     else:
         given = _position("field_names", capacity_column)
         layouts = _resolved(layouts, given, {"given": given})
-    return layouts.selectExpr(*LAYOUT, "first_row_id", "renamed", "get(renamed, pos) capacity_field", "pos", "reason")
+    return layouts.selectExpr(
+        *LAYOUT, "first_row_id", "n_records", "renamed", "get(renamed, pos) AS capacity_field", "pos", "reason"
+    )
 
 
 def resolve_nested_layouts(scrapes: DataFrame, rules: DetectionRules = DEFAULT_RULES) -> DataFrame:

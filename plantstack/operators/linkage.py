@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from plantstack.functions.fuel import primary_tag
 from plantstack.functions.text import empty_to_null, missing_to_null, squeeze, words
 from plantstack.functions.trigrams import trigram_similarity
+from plantstack.operators.lookups import broadcast_if_small
 from plantstack.operators.ownership import operator_key
-from plantstack.sources.scratch import broadcast_if_small, checkpoint
+from plantstack.sources.scratch import checkpoint
 
 # What each field contributes to a score between 0 and 1.
 FIELD_WEIGHTS = {"name": 0.55, "operator": 0.2, "fuel": 0.1, "size": 0.15}

@@ -8,8 +8,9 @@ from plantstack.functions.numeric import comparable, total
 from plantstack.functions.text import empty_to_null, fold
 from plantstack.operators.fleet import with_fuel
 from plantstack.operators.graphs import link_members
+from plantstack.operators.lookups import look_up
 from plantstack.operators.ranking import magnitude_band, ordered, running_totals, top_per_group
-from plantstack.sources.scratch import broadcast_if_small, checkpoint
+from plantstack.sources.scratch import checkpoint
 
 
 def operator_key(column: str = "operator") -> Column:
@@ -102,4 +103,4 @@ def operator_alias_groups(plants: DataFrame) -> DataFrame:
         F.expr("sum(n_plants) AS n_plants"),
         total("mw").alias("total_mw"),
     )
-    return brands.selectExpr("member AS operator", "root").join(broadcast_if_small(companies), "root").drop("root")
+    return look_up(brands.selectExpr("member AS operator", "root"), companies, ["root"], "n_aliases").drop("root")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plantstack.functions.columns import computed_once
 from plantstack.functions.text import squeeze
 from plantstack.functions.trigrams import trigram_commonness, trigram_signature, trigram_similarity
+from plantstack.operators.lookups import broadcast_if_small
 from plantstack.sources.scratch import checkpoint, measure
 
 # Splitting multiplies a name's entries by more the longer it is, so only names up to this size are split.
@@ -30,6 +31,7 @@ def _signatures(plants: DataFrame, threshold: float) -> DataFrame:
     return names.withColumn("grams", trigram_signature("name", commonness, 1 - threshold, _MAX_DEPTH)).selectExpr(
         "area",
         "name",
+        "xxhash64(area, name) AS id",
         "grams.size",
         "grams.low",
         "grams.high",
@@ -58,7 +60,7 @@ def _bucketed(signatures: DataFrame, threshold: float, bucket_size: int) -> Data
         if crowded.n_rows == 0:
             settled.append(entries.withColumn("tiles", F.lit(1)))
             break
-        marked = entries.join(crowded.as_lookup(), "bucket", "left").fillna({"tiles": 1})
+        marked = entries.join(broadcast_if_small(crowded), "bucket", "left").fillna({"tiles": 1})
         splits = "is_short AND tiles > 1" if depth + 1 < _MAX_DEPTH else "false"
         settled.append(marked.where(f"NOT ({splits})"))
         entries = marked.where(splits).drop("tiles")
@@ -66,30 +68,30 @@ def _bucketed(signatures: DataFrame, threshold: float, bucket_size: int) -> Data
 
 
 def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
-    """The pairs within a bucket that their sizes, skipped trigrams and masks don't rule out.
+    """The ids of the pairs within a bucket that their sizes, skipped trigrams and masks don't rule out.
 
     Two names are similar if they share `overlap` of their summed sizes, so they differ in at most the rest.
     """
     overlap = threshold / (1 + threshold)
-    own_tile, every_tile = "pmod(hash(name), tiles)", "explode(sequence(0, tiles - 1))"
-    columns = ["bucket", "name", "size", "size - skipped AS remaining", "low", "high"]
+    own_tile, every_tile = "int(pmod(id, tiles))", "explode(sequence(0, tiles - 1))"
+    columns = ["bucket", "id", "size", "size - skipped AS remaining", "low", "high"]
     smaller = entries.where(f"size - skipped >= {overlap}D * 2 * size")
-    smaller = smaller.selectExpr("area", *columns, f"{own_tile} AS tile_row", f"{every_tile} AS tile_column")
+    smaller = smaller.selectExpr(*columns, f"{own_tile} AS tile_row", f"{every_tile} AS tile_column")
     larger = entries.selectExpr(*columns, f"{own_tile} AS tile_column", f"{every_tile} AS tile_row")
     could_match = f"""
         bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high) <= {1 - 2 * overlap}D * (a.size + b.size)
         AND least(a.remaining, b.remaining) >= {overlap}D * (a.size + b.size)
-        AND a.size <= b.size
+        AND (a.size < b.size OR a.size = b.size AND a.id < b.id)
     """
-    return (
-        smaller.alias("a")
-        .join(larger.alias("b").hint("merge"), ["bucket", "tile_row", "tile_column"])
-        .where(could_match)
-        # Comparing the texts behind a generator keeps them out of the join's inner loop.
-        .selectExpr("area", "stack(1, least(a.name, b.name), greatest(a.name, b.name)) AS (name_a, name_b)")
-        .where("name_a != name_b")
-        .distinct()
-    )
+    pairs = smaller.alias("a").join(larger.alias("b").hint("merge"), ["bucket", "tile_row", "tile_column"])
+    return pairs.where(could_match).selectExpr("a.id AS id", "b.id AS other_id").distinct()
+
+
+def _with_names(candidates: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Texts join the pairs only now, as a long name would otherwise travel with each of its many entries."""
+    names = signatures.select("id", "area", "name")
+    named = candidates.join(names, "id").join(names.toDF("other_id", "area", "other"), ["other_id", "area"])
+    return named.selectExpr("area", "least(name, other) AS name_a", "greatest(name, other) AS name_b")
 
 
 def similar_plant_names(plants: DataFrame, threshold: float = 0.8, bucket_size: int = 2000) -> DataFrame:
@@ -101,6 +103,7 @@ def similar_plant_names(plants: DataFrame, threshold: float = 0.8, bucket_size:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     # The filters use a threshold a hair lower, so that floating-point error cannot lose a pair that lies on it.
     lenient = threshold * (1 - 1e-9)
-    entries = _bucketed(checkpoint(_signatures(plants, lenient)), lenient, bucket_size)
+    signatures = checkpoint(_signatures(plants, lenient))
+    pairs = _with_names(_candidates(_bucketed(signatures, lenient, bucket_size), lenient), signatures)
     similarity = computed_once(trigram_similarity("name_a", "name_b"))
-    return _candidates(entries, lenient).withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)

@@ -11,10 +11,6 @@ from plantstack.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Only a table within both bounds is broadcast. Its size as Parquet alone says too little, as rows may compress well.
-BROADCAST_ROWS = 250_000
-BROADCAST_BYTES = 8 * 2**20
-
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -54,23 +50,11 @@ class Measured(NamedTuple):
     n_rows: int
     n_bytes: int
 
-    def as_lookup(self, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-        """The rows as the one side of a many-to-one join: broadcast if they are few, and else joined by shuffle."""
-        is_small = self.n_rows <= max_rows and self.n_bytes <= BROADCAST_BYTES
-        return self.rows.hint("broadcast" if is_small else "merge")
-
 
-def measure(df: DataFrame) -> Measured:
-    """`materialize` a frame, counting its rows on the way."""
+def measure(df: DataFrame | Measured) -> Measured:
+    """`materialize` a frame, counting its rows on the way, unless that has been done."""
+    if isinstance(df, Measured):
+        return df
     path, observation = scratch_path(df.sparkSession), Observation()
     rows = materialize(df.observe(observation, F.expr("count(*) AS n_rows")), path=path)
     return Measured(rows, observation.get["n_rows"], Location(df.sparkSession, path).size())
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Prepare the one side of a many-to-one join: compute it, measure it, and broadcast it only if it is small.
-
-    Storing it matters for a large lookup too: adaptive execution splits the partitions of a hot key only when
-    both sides come straight from a shuffle, which an aggregate on the join key does not.
-    """
-    return measure(lookup).as_lookup(max_rows)

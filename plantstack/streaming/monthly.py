@@ -14,10 +14,11 @@ from plantstack.functions.columns import month_of
 from plantstack.functions.numeric import exact_sum
 from plantstack.operators.clean import normalize_text
 from plantstack.operators.history import PLANT, RUN, TRACKED_COLUMNS, delivered_once, newest_runs
+from plantstack.operators.lookups import broadcast_if_small
 from plantstack.session import run_concurrently
 from plantstack.sources.folders import Location
 from plantstack.sources.outputs import BatchTable, VersionedTable
-from plantstack.sources.scratch import broadcast_if_small, checkpoint, materialize
+from plantstack.sources.scratch import checkpoint, materialize
 from plantstack.sources.tables import SCHEMAS
 
 

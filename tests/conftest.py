@@ -51,3 +51,14 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(sample_dir, odd_dir, empty_dir):
     return [sample_dir, odd_dir, empty_dir]
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """Gives the physical plan of a DataFrame as text."""
+
+    def explain(df):
+        df.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

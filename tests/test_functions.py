@@ -127,6 +127,7 @@ def test_trigram_similarity_counts_distinct_runs_of_code_points(frame):
         ("aaaa", "aaa", 1.0),
         ("a\nbc", "a\nbd", 1 / 3),
         ("abc", "xyz", 0.0),
+        ("ab" * 200_000 + "c", "abab", 2 / 3),
         ("🔆🔆", "🔆🔆", None),
         ("abc", None, None),
     ]

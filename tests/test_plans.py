@@ -6,19 +6,9 @@ import pytest
 
 from plantstack.operators import clean, publish
 from plantstack.plans import capacity, changes, cleaning, listings, pricing, snapshots
-from plantstack.sources.scratch import broadcast_if_small
 from plantstack.sources.tables import read_table
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(df):
-        df.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def _count(plan, node):
     return len(re.findall(rf"^\(\d+\) {node}", plan, re.MULTILINE))
 
@@ -62,28 +52,3 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, sample_dir, plan_of, job)
 )
 def test_range_and_scenario_lookups_use_no_nested_loop(spark, sample_dir, plan_of, job):
     assert not re.search("NestedLoop|Cartesian", plan_of(job(spark, sample_dir)))
-
-
-@pytest.fixture
-def as_if_large(spark):
-    """Makes a few megabytes too many to broadcast or to leave in one partition."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
-def test_a_lookup_is_broadcast_only_if_small_and_otherwise_its_hot_key_is_split(spark, plan_of, as_if_large):
-    rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "IF(id % 10 > 0, 0, id) AS key")
-    sizes = rows.groupBy("key").count()
-    assert "BroadcastHashJoin" in plan_of(rows.join(broadcast_if_small(sizes), "key"))
-
-    shuffled = rows.join(broadcast_if_small(sizes, max_rows=1000), "key").selectExpr("count(id + count)")
-    assert shuffled.collect() == [(200_000,)]
-    assert "SortMergeJoin(skew=true)" in plan_of(shuffled)
