@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantstack.functions.columns import constant
 from plantstack.functions.numeric import total
 from plantstack.operators.clean import clean_nested_records
 from plantstack.operators.extract import bind_cells
@@ -14,7 +15,13 @@ from plantstack.session import run_concurrently
 from plantstack.sources.folders import Location
 from plantstack.sources.pages import parse_pages
 from plantstack.sources.scratch import checkpoint, materialize
-from plantstack.sources.snapshots import stamp_of, summary_in_file_order, write_snapshots_by_stamp
+from plantstack.sources.snapshots import (
+    KIND_PREFIXES,
+    snapshot_name,
+    stamp_of,
+    summary_in_file_order,
+    write_snapshots_by_stamp,
+)
 
 log = logging.getLogger(__name__)
 
@@ -42,31 +49,56 @@ def _totals_by_run(totals: DataFrame) -> DataFrame:
     )
 
 
-def publish_snapshot(pages: DataFrame, root: str) -> DataFrame:
-    """Publish the snapshots of every `run_at` in `root`, and return one row for each with its size and capacity.
+def _finished_runs(folder: Location) -> list[dict]:
+    """The stored totals of the runs whose snapshots are all there."""
+    names = {entry.name for entry in folder.entries()}
+    reports = [(folder / name).read_report() for name in names if name.startswith(KIND_PREFIXES["full"])]
+    return [
+        run
+        for run in filter(None, reports)
+        if snapshot_name("valid", run["stamp"]) in names
+        and (snapshot_name("stack", run["stamp"]) in names or not run["n_sources"])
+    ]
 
-    A run without records publishes nothing, and one without capacities no summary. Its parsed and failed counts
-    are logged and stored with its full snapshot. Snapshots that exist are left as they are, so running again, or
-    after a stop, only adds what is missing. Each page is parsed once, and only totals are shuffled.
-    """
+
+def _publish_runs(pages: DataFrame, folder: Location) -> DataFrame:
+    """Write the snapshots that the runs of these pages lack, and return the totals of the runs."""
     plants = materialize(clean_pages(pages))
     totals = checkpoint(_totals_by_source(plants))
     runs = _totals_by_run(totals)
     reports = {run.stamp: run.asDict() for run in runs.collect()}
 
-    folder, plants = Location(pages.sparkSession, root), plants.sortWithinPartitions("stamp", "page_id", "row_no")
+    in_page_order = plants.sortWithinPartitions("stamp", "page_id", "row_no")
     summaries = summary_in_file_order(round_summary(totals.where("in_stack"), ["stamp"]), ["stamp"])
     summarised = [stamp for stamp, report in reports.items() if report["n_sources"]]
     run_concurrently(
         pages.sparkSession,
         [
-            lambda: write_snapshots_by_stamp(plants, folder, "full", list(reports), reports),
-            lambda: write_snapshots_by_stamp(valid_rows(plants), folder, "valid", list(reports)),
+            lambda: write_snapshots_by_stamp(in_page_order, folder, "full", list(reports), reports),
+            lambda: write_snapshots_by_stamp(valid_rows(in_page_order), folder, "valid", list(reports)),
             lambda: write_snapshots_by_stamp(summaries, folder, "stack", summarised),
         ],
     )
     for stamp in sorted(reports):
         log.info("Run %(stamp)s: %(parsed)d capacities parsed, %(failed)d failed", reports[stamp])
+    return runs
+
+
+def publish_snapshot(pages: DataFrame, root: str) -> DataFrame:
+    """Publish the snapshots of every `run_at` in `root`, and return one row for each with its size and capacity.
+
+    A run without records publishes nothing, and one without capacities no summary. Its parsed and failed counts
+    are logged and stored with its full snapshot. Each page is parsed once, and only totals are shuffled.
+
+    Snapshots that exist are left as they are, and the pages of their runs are not parsed again. So running again,
+    or after a stop, only adds what is missing, and a run should be published only once its crawl has ended.
+    """
+    folder, stamp = Location(pages.sparkSession, root), stamp_of("run_at").alias("stamp")
+    finished = _finished_runs(folder)
+    runs = _publish_runs(pages.where(~stamp.isin([run["stamp"] for run in finished])), folder)
+    if finished:
+        stored = pages.sparkSession.tvf.inline(constant(finished, f"array<{runs.schema.simpleString()}>"))
+        runs = runs.unionByName(stored.join(pages.select(stamp).distinct(), "stamp", "left_semi"))
 
     kinds = "stack(3, 'full', parsed + failed, total_mw, 'valid', parsed, total_mw, 'stack', n_sources, stack_mw)"
     return runs.selectExpr("stamp", f"{kinds} AS (kind, n_rows, total_mw)").where("kind != 'stack' OR n_rows > 0")

@@ -36,14 +36,22 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def earlier_rows(table: BatchTable, batch: int, rows: DataFrame, column: str) -> DataFrame:
+    """The rows of earlier batches that share a value of `column`, which has only a few, with `rows`.
+
+    The values become a filter, so that Spark skips the folders and row groups that hold none of them.
+    """
+    if all(number >= batch for number in table.numbers):
+        return table.read().limit(0)
+    values = [value for (value,) in rows.select(column).distinct().collect()]
+    return table.read(before=batch).where(F.col(column).isin(values))
+
+
 def append_unseen(table: BatchTable, batch: int, rows: DataFrame, keys: Sequence[str], event_time: str) -> DataFrame:
     """Append the distinct `rows` whose keys no earlier batch has, and return them.
 
     Copies of a row share its `event_time`, by whose `month` the table is partitioned.
     """
     rows = rows.withColumn("month", month_of(event_time))
-    if any(earlier < batch for earlier in table.numbers):
-        months = [row.month for row in rows.select("month").distinct().collect()]
-        seen = table.read(before=batch).where(F.col("month").isin(months))
-        rows = rows.join(seen.select(*keys), list(keys), "left_anti")
-    return table.append(rows, batch, partition_by=["month"])
+    seen = earlier_rows(table, batch, rows, "month").select(*keys)
+    return table.append(rows.join(seen, list(keys), "left_anti"), batch, partition_by=["month"])

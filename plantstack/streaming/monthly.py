@@ -40,54 +40,63 @@ def _progress(done: Mapping[str, int], pending: Mapping[str, int]) -> Iterator[t
 
 
 class PlantRegister:
-    """One current record per plant: that of its latest sighting or, if it was never scraped, its last listing."""
+    """One current record per plant: that of its latest sighting or, if it was never scraped, its last listing.
+
+    The register is stored in two parts. `listed` is where it starts from, and is written once. `sighted` overrides
+    it, and is what each month is merged into, so a merge never rewrites the plants that no scrape has shown.
+    """
+
+    _RECORD = (
+        "area string, plant_url string, last_seen timestamp_ntz, row_id bigint, name string, operator string, "
+        "source string, method string, output_mw double, first_seen timestamp_ntz"
+    )
 
     def __init__(self, folder: Location):
-        self.register = VersionedTable(folder / "plant_register")
+        self.listed = VersionedTable(folder / "plant_register/listed", self._RECORD)
+        self.sighted = VersionedTable(folder / "plant_register/sighted", self._RECORD)
         self.set_aside = VersionedTable(folder / "rows_without_link", SCHEMAS["plant_history"])
 
     @staticmethod
-    def _candidates(rows: DataFrame) -> DataFrame:
+    def _records(rows: DataFrame) -> DataFrame:
         linked = rows.where("plant_url IS NOT NULL")
         return linked.selectExpr(*PLANT, "scraped_at last_seen", "row_id", *TRACKED_COLUMNS, "scraped_at first_seen")
 
     @staticmethod
-    def _winners(candidates: DataFrame) -> DataFrame:
-        """A listing has a null `last_seen`, which sorts first, so any sighting beats it."""
+    def _merged(records: DataFrame) -> DataFrame:
         winner = F.expr(f"max(struct(last_seen, row_id, {', '.join(TRACKED_COLUMNS)})) AS winner")
-        merged = candidates.groupBy(*PLANT).agg(winner, F.expr("min(first_seen) AS first_seen"))
+        merged = records.groupBy(*PLANT).agg(winner, F.expr("min(first_seen) AS first_seen"))
         return merged.select(*PLANT, "winner.*", "first_seen")
 
     def catch_up(self, plants: DataFrame, history: DataFrame) -> None:
         """Start the register from the plant list if there is none, and merge each pending month into it."""
-        listed = plants.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS scraped_at")
-        is_new = not self.register.numbers
-        done = self.register.report().get("months", {})
+        done = self.sighted.report().get("months", {})
         arrivals = _with_load_month(history)
         pending = _pending_months(arrivals, done)
-        if not (pending or is_new):
+        if self.listed.numbers and self.set_aside.numbers and not pending:
             return
 
-        first_version = self._winners(self._candidates(listed))
-        unlinked = history.unionByName(listed, allowMissingColumns=True).where("plant_url IS NULL")
-        register, inbox, _ = run_concurrently(
+        listings = plants.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS scraped_at")
+        unlinked = history.unionByName(listings, allowMissingColumns=True).where("plant_url IS NULL")
+        inbox, *_ = run_concurrently(
             history.sparkSession,
             [
-                lambda: self.register.write(first_version) if is_new else self.register.read(),
                 # One pass sorts the pending rows into months, so that each merge reads only its own.
                 lambda: materialize(arrivals.where(F.col("load_month").isin(*pending)), partition_by=["load_month"]),
+                lambda: self.listed.write(self._merged(self._records(listings)), version=0),
                 lambda: self.set_aside.write(unlinked.select(history.columns)),
             ],
         )
+        sighted = self.sighted.read()
         for month, notes in _progress(done, pending):
-            batch = self._candidates(inbox.where(f"load_month = '{month}'"))
-            register = self.register.write(self._winners(register.union(batch)), notes=notes)
+            batch = self._records(inbox.where(f"load_month = '{month}'"))
+            sighted = self.sighted.write(self._merged(sighted.union(batch)), notes=notes)
 
     def read(self) -> DataFrame:
         """The register, with `is_current` telling whether a plant is in its area's newest snapshot."""
-        register = self.register.read()
-        newest = newest_runs(self.set_aside.read().select(*RUN).union(register.select("area", "last_seen")))
-        return register.join(broadcast_if_small(newest), "area").selectExpr(
+        sighted = self.sighted.read()
+        register = sighted.union(self.listed.read().join(sighted, PLANT, "left_anti"))
+        newest = newest_runs(self.set_aside.read().select(*RUN).union(sighted.select("area", "last_seen")))
+        return register.join(broadcast_if_small(newest), "area", "left").selectExpr(
             *PLANT, *TRACKED_COLUMNS, "first_seen", "last_seen", "(last_seen = scraped_at) IS TRUE AS is_current"
         )
 

@@ -102,8 +102,8 @@ class CapacityChanges:
         return batches.start(history.writeStream.foreachBatch(self.apply), self.folder, "capacity_changes", interval)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        earlier = self.sightings.read(before=batch)
-        arrived = self.sightings.append(sightings(rows, ["output_mw"]), batch)
+        arrived = self.sightings.append(sightings(rows, ["output_mw"]).sortWithinPartitions("area"), batch)
+        earlier = batches.earlier_rows(self.sightings, batch, arrived, "area")
         timelines = arrived.unionByName(earlier.join(arrived.select(*PLANT).distinct(), PLANT, "left_semi"))
         self.changes.append(capacity_changes(timelines), batch)
 

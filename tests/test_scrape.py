@@ -178,8 +178,10 @@ def test_publishing_resumes_after_a_stop_and_then_changes_nothing(spark, tmp_pat
     assert len(list(root.iterdir())) == 6 and after_stop.items() <= after_restart.items()
     assert "20250102_000000: 1 capacities parsed, 1 failed" in caplog.text
 
-    assert_same_rows(scrape.publish_snapshot(spark, data_dir, str(root)), datasets)
-    assert files() == after_restart
+    caplog.clear()
+    with caplog.at_level(logging.INFO, "plantstack"):
+        assert_same_rows(scrape.publish_snapshot(spark, data_dir, str(root)), datasets)
+    assert files() == after_restart and "parsed" not in caplog.text
     full = csv_scan(spark, f"{root}/plants_full_20250102_000000.csv")
     assert_same_rows(
         full.select("name", "source", "output_mw", "extra_fields"),

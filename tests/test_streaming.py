@@ -124,7 +124,7 @@ def test_a_late_row_withdraws_a_capacity_change(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job", "table", "third_month"),
     [
-        (changes.upsert_plant_register, "plant_register", "version=3"),
+        (changes.upsert_plant_register, "plant_register/sighted", "version=2"),
         (changes.refresh_run_summaries, "run_summaries", "batch=2"),
     ],
 )
