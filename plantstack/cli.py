@@ -12,6 +12,7 @@ from plantstack.plans.catalog import JOBS
 from plantstack.session import build_session
 from plantstack.sources import snapshots
 from plantstack.sources.csv_files import read_folders
+from plantstack.sources.tables import MissingColumnsError
 
 
 def _snapshot(spark: SparkSession, path: str, name_prefix: str, required: Sequence[str] = ()) -> DataFrame:
@@ -74,7 +75,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("plantstack").setLevel(logging.INFO)
 
-    result = COMMANDS[command](spark or build_session(f"plantstack {command}"), **options)
+    try:
+        result = COMMANDS[command](spark or build_session(f"plantstack {command}"), **options)
+    except (FileNotFoundError, MissingColumnsError) as error:
+        raise SystemExit(f"plantstack {command}: {error}") from error
     for name, frame in result.items() if isinstance(result, dict) else [("", result)]:
         if save:
             frame.write.parquet(f"{save}/{name}")

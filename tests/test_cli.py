@@ -31,3 +31,8 @@ def test_snapshot_folders_can_be_explored(spark, tmp_path, capsys, arguments, sh
     main([*arguments, str(tmp_path)], spark)
     printed = capsys.readouterr().out
     assert shown in printed and not_shown not in printed
+
+
+def test_a_missing_snapshot_ends_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="plantstack stack: There is no full snapshot"):
+        main(["stack", str(tmp_path)], spark)
