@@ -70,7 +70,9 @@ def misreading_risk(text: ColumnOrName) -> Column:
 
 def looks_like_power(text: ColumnOrName) -> Column:
     """True if a digit is followed, on the same line, by a `w` in either case. `Unit 2 West` passes too."""
-    return as_column(text).rlike(_LINE_WITH_DIGIT + ".*[wW]")
+    text = as_column(text)
+    has_w = text.contains("W") | text.contains("w")
+    return has_w & text.rlike(_LINE_WITH_DIGIT + ".*[wW]")
 
 
 def has_power_unit(text: ColumnOrName) -> Column:

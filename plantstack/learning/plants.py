@@ -56,9 +56,10 @@ def hydro_type_accuracy(predicted: DataFrame) -> DataFrame:
 
 def predict_capacity(plants: DataFrame) -> DataFrame:
     """Each plant's `output_mw` and a `predicted_mw`. Sizes span many powers of ten, so logarithms are fitted."""
-    rows = plants.select("row_id", "output_mw", F.ln("output_mw").alias("label"), _group(), _tokens("source", "method"))
-    # Rounding hides the last digits, which depend on the order of summation. The bounds keep the result finite.
-    predicted_mw = "IF(prediction IS NULL, NULL, exp(least(greatest(round(prediction, 6), -700), 700))) AS predicted_mw"
+    # Sums of 64ths are exact in doubles, so the fit is the same in whatever order the rows are read.
+    label = F.expr("rint(64 * ln(output_mw)) / 64 AS label")
+    rows = plants.select("row_id", "output_mw", label, _group(), _tokens("source", "method"))
+    predicted_mw = "IF(prediction IS NULL, NULL, exp(least(greatest(prediction, -700), 700))) AS predicted_mw"
     return crossfit.regress(rows).selectExpr("row_id", "output_mw", predicted_mw)
 
 

@@ -30,7 +30,7 @@ class CostTable:
 
 # Standard marginal costs in euros per MWh.
 DEFAULT_COSTS = CostTable(
-    hydro={"run_of_river": 10, "unknown_hydro": 25, "reservoir": 35, "pumped_storage": 45},
+    hydro={"run_of_river": 10, "reservoir": 35, "pumped_storage": 45, "unknown_hydro": 25},
     fuels={
         "solar": 0,
         "wind": 0,

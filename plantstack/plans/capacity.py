@@ -28,6 +28,17 @@ def power_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack.power_stack(clean.normalize_text(_plants(spark, data_dir)), by=["area"]).drop("stack_mw")
 
 
+def sort_by_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one stack for all areas together, with its rows in the order in which a chart draws them."""
+    segments = stack.power_stack(clean.normalize_text(_plants(spark, data_dir)))
+    return stack.sort_by_capacity(segments.drop("stack_mw"))
+
+
+def capacity_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the plant list by area and source, in the form of the published summaries, to compare with them."""
+    return stack.capacity_by_source(clean.normalize_text(_plants(spark, data_dir)), by=["area"])
+
+
 def capacity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total capacity by area and source, with subtotals for each and a grand total."""
     return stack.capacity_totals(clean.normalize_text(_plants(spark, data_dir)), by=["area"])

@@ -1,33 +1,47 @@
 """The results of the capacity jobs, in DuckDB SQL."""
 
 from plantstack.functions.fuel import MAIN_FUELS
-from plantstack.plans.sql_terms import CLEAN_ROWS, FUEL, OPERATOR, exact_sum, first_tag, fold, total
+from plantstack.plans.sql_terms import CLEAN_ROWS, FUEL, OPERATOR, as_one_area, exact_sum, first_tag, fold, total
 
 _STACKED = f"""(
     SELECT area, {fold('source')} AS source, output_mw FROM plants WHERE source IS NOT NULL AND output_mw IS NOT NULL
 )"""
 _FUELLED = f"(SELECT * REPLACE ({OPERATOR} AS operator), {FUEL} AS fuel FROM plants)"
 
-PUBLISH_STACK_SUMMARY = f"""
-SELECT *, row_number() OVER (PARTITION BY area ORDER BY total_mw DESC, source)::INT AS rank_no
-FROM (
-    SELECT area, source, round_even({exact_sum('output_mw')} * 100, 0) / 100 AS total_mw, count(*) AS plant_count,
-           round_even({exact_sum('output_mw')} / count(*) * 100, 0) / 100 AS avg_mw
-    FROM {CLEAN_ROWS} WHERE source IS NOT NULL AND output_mw IS NOT NULL GROUP BY area, source
-)
-"""
 
-POWER_STACK = rf"""
-SELECT area, source, total_mw, row_number() OVER stack::INT AS rank_no,
-       {total('total_mw', 'OVER stack')} - total_mw AS bottom_mw, {total('total_mw', 'OVER stack')} AS top_mw,
-       format('{{}} ({{:,}} MW)',
-              coalesce(array_to_string(
-                  [upper(run[1]) || run[2:] FOR run IN regexp_extract_all(source, '\pL+|\PL+')], ''), ''),
-              round_even(total_mw, 0)::BIGINT) AS label,
-       format('Total: {{:,}} MW', round_even({total('total_mw', 'OVER (PARTITION BY area)')}, 0)::BIGINT) AS total_label
-FROM (SELECT area, source, {total('output_mw')} AS total_mw FROM {_STACKED} GROUP BY ALL)
-WINDOW stack AS (PARTITION BY area ORDER BY total_mw DESC, source)
-"""
+def _summary(plants: str) -> str:
+    return f"""
+        SELECT *, row_number() OVER (PARTITION BY area ORDER BY total_mw DESC, source)::INT AS rank_no
+        FROM (
+            SELECT area, source, round_even({exact_sum('output_mw')} * 100, 0) / 100 AS total_mw,
+                   count(*) AS plant_count, round_even({exact_sum('output_mw')} / count(*) * 100, 0) / 100 AS avg_mw
+            FROM {plants} WHERE source IS NOT NULL AND output_mw IS NOT NULL GROUP BY area, source
+        )
+    """
+
+
+def _stack(plants: str) -> str:
+    return rf"""
+        SELECT area, source, total_mw, row_number() OVER stack::INT AS rank_no,
+               {total('total_mw', 'OVER stack')} - total_mw AS bottom_mw, {total('total_mw', 'OVER stack')} AS top_mw,
+               format('{{}} ({{:,}} MW)',
+                      coalesce(array_to_string(
+                          [upper(run[1]) || run[2:] FOR run IN regexp_extract_all(source, '\pL+|\PL+')], ''), ''),
+                      round_even(total_mw, 0)::BIGINT) AS label,
+               format('Total: {{:,}} MW',
+                      round_even({total('total_mw', 'OVER (PARTITION BY area)')}, 0)::BIGINT) AS total_label
+        FROM (SELECT area, source, {total('output_mw')} AS total_mw FROM {plants} GROUP BY ALL)
+        WINDOW stack AS (PARTITION BY area ORDER BY total_mw DESC, source)
+    """
+
+
+PUBLISH_STACK_SUMMARY = _summary(CLEAN_ROWS)
+
+CAPACITY_BY_SOURCE = _summary(_STACKED)
+
+POWER_STACK = _stack(_STACKED)
+
+SORT_BY_CAPACITY = f"SELECT * EXCLUDE (area) FROM ({_stack(as_one_area(_STACKED))}) ORDER BY rank_no"
 
 CAPACITY_TOTALS = f"""
 SELECT ['area_source', 'area', 'source', 'all'][grouping(area, source) + 1] AS grain, area, source,

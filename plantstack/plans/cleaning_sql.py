@@ -99,6 +99,12 @@ SELECT area, count(*) AS total_rows, count(output_mw) AS parsed, count(*) - coun
 FROM {CLEAN_ROWS} GROUP BY area
 """
 
+COLUMN_PROFILE = "SELECT count(col_3) AS n_non_null, count(DISTINCT col_3) AS n_distinct FROM raw_plants"
+
+VALID_ROWS = f"""
+SELECT row_id, area, name, operator, source, method, output_mw FROM {CLEAN_ROWS} WHERE output_mw IS NOT NULL
+"""
+
 REJECTED_ROWS = rf"""
 SELECT row_id, area, {strip('col_0')} AS name, {strip('col_1')} AS operator, {fold('col_4')} AS source,
        col_3 AS output_raw,

@@ -31,6 +31,16 @@ def price_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def block_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each area's capacity by block, including the batteries and sourceless plants that a curve leaves out."""
+    return merit.block_capacity(merit.price_plants(_plants(spark, data_dir)), by=["area"])
+
+
+def sort_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one merit order for all areas together, with its rows in the order in which a chart draws them."""
+    return merit.sort_by_cost(merit.merit_order(_plants(spark, data_dir)))
+
+
 def supply_curve_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the points and steps of each area's merit-order chart."""
     steps = merit.supply_curve_steps(merit.merit_order(_plants(spark, data_dir), by=["area"]), by=["area"])

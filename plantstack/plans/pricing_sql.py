@@ -1,6 +1,14 @@
 """The results of the pricing jobs, in DuckDB SQL."""
 
-from plantstack.plans.sql_terms import CLEAN_ROWS, DEMAND, DISTINCT_HISTORY, first_tag, total, unless_missing
+from plantstack.plans.sql_terms import (
+    CLEAN_ROWS,
+    DEMAND,
+    DISTINCT_HISTORY,
+    as_one_area,
+    first_tag,
+    total,
+    unless_missing,
+)
 
 
 def _priced(plants: str) -> str:
@@ -79,6 +87,10 @@ PRICE_PLANTS = f"""
 SELECT row_id, area, clean_source, method_clean, hydro_type, block, marginal_cost, output_mw FROM {_priced('plants')}
 """
 
+BLOCK_CAPACITY = f"SELECT area, block, marginal_cost, output_mw FROM ({_curve(_priced('plants'), 'area')})"
+
+SORT_BY_COST = f"SELECT * EXCLUDE (area) FROM ({_merit_order(as_one_area('plants'))}) ORDER BY rank_no"
+
 SUPPLY_CURVE_STEPS = f"""
 SELECT area, block, source, marginal_cost, lag(cum_capacity, 1, 0) OVER curve AS start_mw, cum_capacity,
        lead(cum_capacity) OVER curve AS next_cum_capacity

@@ -31,6 +31,10 @@ def total(value: str, over: str = "") -> str:
     return f"coalesce({exact_sum(value, over)}, 0)"
 
 
+def as_one_area(rows: str) -> str:
+    return f"(SELECT * REPLACE ('' AS area) FROM {rows})"
+
+
 FUEL = f"coalesce(nullif({first_tag('source')}, ''), 'unknown')"
 OPERATOR = f"nullif({fold('operator')}, '')"
 

@@ -23,11 +23,12 @@ def arrow_table(ddl: str, rows: Iterable[tuple | dict]) -> pa.Table:
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple | dict]) -> str:
-    """Add one file to each of the given input tables in a data folder."""
+    """Add one file to each of the given input tables in a data folder. A running stream sees it only when whole."""
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(SCHEMAS[name], rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+        pq.write_table(arrow_table(SCHEMAS[name], rows), table / "_new")
+        (table / "_new").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

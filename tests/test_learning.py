@@ -49,6 +49,8 @@ def test_capacity_is_predicted_better_than_by_the_median(spark, sample_dir, tmp_
     assert all(0 < guess < math.inf for *_, guess in predicted)
     report = load_table(spark, f"{tmp_path}/capacity_error").first()
     assert (report.error, report.baseline_error) == pytest.approx((error, baseline), rel=1e-3)
+    again = plants.predict_capacity(read_table(spark, sample_dir, "plants").repartition(3))
+    assert sorted(rows_of(again)) == sorted(predicted)
 
 
 @pytest.mark.parametrize(

@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from plantstack.plans import changes, changes_sql, streams, streams_sql
 from plantstack.sources.folders import Location
 from plantstack.sources.outputs import load_table
+from plantstack.sources.tables import stream_table
+from plantstack.streaming.snapshots import HistoryDedup
 from tests import brute_force
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, check_job, rows_of, write_tables
@@ -95,6 +97,20 @@ def test_result_is_that_of_one_pass(spark, tmp_path, job, table, last_write):
     assert_matches_sql(result, data_dir, getattr(streams_sql, job.__name__.upper()))
 
 
+def test_a_running_stream_takes_in_files_as_they_come(spark, tmp_path):
+    history = TABLES["plant_history"]
+    data_dir = write_tables(tmp_path / "in", plant_history=history[:400])
+    dedup = HistoryDedup(Location(spark, tmp_path / "out"))
+    query = dedup.start(stream_table(spark, data_dir, "plant_history", files_per_batch=1), interval="1 second")
+    try:
+        query.processAllAvailable()
+        write_tables(tmp_path / "in", plant_history=history[400:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(dedup.read(), data_dir, streams_sql.STREAM_HISTORY_DEDUP)
+
+
 def test_late_readings_join_and_withdraw_spells(spark, tmp_path):
     def spells_after(meter_id, loads):
         readings = [(meter_id, "North", datetime(2025, 1, 1, hour), mw) for hour, mw in loads.items()]
