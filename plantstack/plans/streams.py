@@ -13,8 +13,7 @@ from plantstack.streaming.supply import TightSupply
 def stream_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract records from pages as they arrive, and keep a ledger of what each page gave."""
     ingest = PageIngest(output_folder(spark, output_dir))
-    finish(ingest.start(stream_table(spark, data_dir, "listing_pages", spread=True)))
-    return ingest.read()
+    return ingest.catch_up(stream_table(spark, data_dir, "listing_pages", spread=True))
 
 
 def stream_parse_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,22 +26,19 @@ def stream_parse_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_current_stack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each area's capacity stack on its newest snapshot while rows arrive late and twice."""
     stack = CurrentStack(output_folder(spark, output_dir))
-    finish(stack.start(stream_table(spark, data_dir, "plant_history")))
-    return stack.read()
+    return stack.catch_up(stream_table(spark, data_dir, "plant_history"))
 
 
 def stream_history_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append snapshot rows to a table exactly once, and account for redelivered and late rows."""
     dedup = HistoryDedup(output_folder(spark, output_dir))
-    finish(dedup.start(stream_table(spark, data_dir, "plant_history")))
-    return dedup.read()
+    return dedup.catch_up(stream_table(spark, data_dir, "plant_history"))
 
 
 def stream_capacity_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track every plant's capacity across arriving snapshots, and report its most recent change."""
     changes = CapacityChanges(output_folder(spark, output_dir))
-    finish(changes.start(stream_table(spark, data_dir, "plant_history")))
-    return changes.read()
+    return changes.catch_up(stream_table(spark, data_dir, "plant_history"))
 
 
 def stream_tight_supply(
@@ -50,5 +46,4 @@ def stream_tight_supply(
 ) -> DataFrame:
     """Watch arriving demand against installed capacity, and report each spell in which supply runs tight."""
     watch = TightSupply(output_folder(spark, output_dir), read_table(spark, data_dir, "plants"), threshold)
-    finish(watch.start(stream_table(spark, data_dir, "grid_load")))
-    return watch.read()
+    return watch.catch_up(stream_table(spark, data_dir, "grid_load"))

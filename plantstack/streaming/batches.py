@@ -6,6 +6,7 @@ the same rows and number; a table that already has that batch ignores it, and ea
 before the batch. So nothing is lost or doubled, wherever the stop falls.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,30 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+class BatchConsumer(ABC):
+    """Keeps tables in one folder up to date from a stream."""
+
+    def __init__(self, folder: Location, name: str):
+        self.folder = folder
+        self.name = name
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        return start(stream.writeStream.foreachBatch(self.apply), self.folder, self.name, interval)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Take in what has arrived since the last run, and return the result."""
+        finish(self.start(stream))
+        return self.read()
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Take in one batch, which may have been taken in before, wholly or in part."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result so far."""
+
+
 def earlier_rows(table: BatchTable, batch: int, rows: DataFrame, column: str) -> DataFrame:
     """The rows of earlier batches that share a value of `column`, which has only a few, with `rows`.
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from plantstack.functions.numeric import exact_sum
 from plantstack.operators.clean import normalize_text
@@ -19,20 +18,17 @@ _RUN = "area string, scraped_at timestamp_ntz"
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-class HistoryDedup:
+class HistoryDedup(batches.BatchConsumer):
     """Appends every `row_id` to `history` once, and accounts for copies and late rows per run in `deliveries`."""
 
     def __init__(self, folder: Location):
-        self.folder = folder
+        super().__init__(folder, "history_dedup")
         self.history = BatchTable(folder / "history", SCHEMAS["plant_history"] + ", month date")
         self.deliveries = BatchTable(
             folder / "deliveries",
             f"{_RUN}, n_delivered bigint, n_kept bigint, n_late bigint, completed_at timestamp_ntz",
         )
 
-    def start(self, history: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return batches.start(history.writeStream.foreachBatch(self.apply), self.folder, "history_dedup", interval)
-
     def apply(self, rows: DataFrame, batch: int) -> None:
         kept = batches.append_unseen(self.history, batch, rows.distinct(), ["row_id"], "scraped_at")
         delivered = rows.selectExpr(*RUN, "1 AS n_delivered", "0 AS n_kept", "0 AS n_late", "loaded_at AS completed_at")
@@ -49,7 +45,7 @@ class HistoryDedup:
         return self._per_run(self.deliveries.read())
 
 
-class CurrentStack:
+class CurrentStack(batches.BatchConsumer):
     """Keeps each area's capacity by source on its newest snapshot.
 
     A batch adds its unseen rows to the stored totals, or replaces them if it brings a newer snapshot. Rows of
@@ -57,7 +53,7 @@ class CurrentStack:
     """
 
     def __init__(self, folder: Location):
-        self.folder = folder
+        super().__init__(folder, "current_stack")
         self.newest = VersionedTable(folder / "newest_runs", _RUN)
         self.counted = BatchTable(
             folder / "counted_rows", f"row_id bigint, {_RUN}, source string, output_mw double, month date"
@@ -67,9 +63,6 @@ class CurrentStack:
             "area string, source string, scraped_at timestamp_ntz, plant_count bigint, total_mw double",
         )
 
-    def start(self, history: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return batches.start(history.writeStream.foreachBatch(self.apply), self.folder, "current_stack", interval)
-
     def apply(self, rows: DataFrame, batch: int) -> None:
         newest = self.newest.write(newest_runs(rows.select(*RUN).union(self.newest.read(before=batch))), batch)
         current = delivered_once(rows.join(newest, RUN, "left_semi"), [*RUN, "source", "output_mw"])
@@ -83,7 +76,7 @@ class CurrentStack:
         return self.stack.read()
 
 
-class CapacityChanges:
+class CapacityChanges(batches.BatchConsumer):
     """Keeps each plant's number of capacity changes and the latest of them.
 
     A late row can fall anywhere in a plant's timeline, so the plants that a batch touches, and only those, are
@@ -91,16 +84,13 @@ class CapacityChanges:
     """
 
     def __init__(self, folder: Location):
-        self.folder = folder
+        super().__init__(folder, "capacity_changes")
         self.sightings = BatchTable(folder / "sightings", f"{_RUN}, plant_url string, row_id bigint, output_mw double")
         self.changes = BatchTable(
             folder / "capacity_changes",
             "area string, plant_url string, n_changes bigint, changed_at timestamp_ntz, old_mw double, new_mw double",
         )
 
-    def start(self, history: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return batches.start(history.writeStream.foreachBatch(self.apply), self.folder, "capacity_changes", interval)
-
     def apply(self, rows: DataFrame, batch: int) -> None:
         arrived = self.sightings.append(sightings(rows, ["output_mw"]).sortWithinPartitions("area"), batch)
         earlier = batches.earlier_rows(self.sightings, batch, arrived, "area")

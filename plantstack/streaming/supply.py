@@ -1,7 +1,6 @@
 """Watches a stream of meter readings for spells in which demand comes close to installed capacity."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from plantstack.operators.dispatch import distinct_readings, installed_capacity, sum_readings, tight_spells
 from plantstack.sources.folders import Location
@@ -10,7 +9,7 @@ from plantstack.sources.scratch import checkpoint
 from plantstack.streaming import batches
 
 
-class TightSupply:
+class TightSupply(batches.BatchConsumer):
     """Keeps the hourly `demand` of every area and the `spells` in which it exceeds a share of the area's capacity.
 
     A batch adds its unseen readings to the stored demand. Spells are then drawn anew from that table of areas and
@@ -18,7 +17,7 @@ class TightSupply:
     """
 
     def __init__(self, folder: Location, plants: DataFrame, threshold: float = 0.9):
-        self.folder = folder
+        super().__init__(folder, "tight_supply")
         self.capacity = checkpoint(installed_capacity(plants))
         self.threshold = threshold
         self.readings = BatchTable(
@@ -31,9 +30,6 @@ class TightSupply:
             "capacity_mw double",
         )
 
-    def start(self, grid_load: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return batches.start(grid_load.writeStream.foreachBatch(self.apply), self.folder, "tight_supply", interval)
-
     def apply(self, rows: DataFrame, batch: int) -> None:
         readings = distinct_readings(rows)
         unseen = batches.append_unseen(self.readings, batch, readings, ["meter_id", "hour_at"], "hour_at")

@@ -35,6 +35,7 @@ def test_batches_are_appended_once_and_replace_their_keys(spark, frame, tmp_path
     assert table.read().isEmpty()
     table.append(frame(schema, [("a", 1), ("a", 2), ("b", 3)]), 0)
     table.append(frame(schema, [("a", 4)]), 1)
+    frame(schema, [("left by a killed job", 0)]).write.parquet(f"{tmp_path}/_staging-0")
 
     reopened = BatchTable(Location(spark, tmp_path), schema)
     assert_same_rows(reopened.append(frame(schema, [("never", 0)]), 1), [("a", 4)])
