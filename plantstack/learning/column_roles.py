@@ -12,7 +12,7 @@ from plantstack.functions.text import strip
 from plantstack.learning import crossfit
 from plantstack.operators.layouts import LAYOUT, field_values, list_layouts, resolve_capacity_column
 from plantstack.operators.ranking import top_per_group
-from plantstack.sources.scratch import checkpoint
+from plantstack.sources.scratch import materialize
 
 CAPACITY_HEADER = "(?i)output|capacity"
 
@@ -70,7 +70,7 @@ def learn_column_roles(records: DataFrame) -> DataFrame:
     """
     roles = constant(CLEANING_ROLES, "map<string, string>")
     resolved = resolve_capacity_column(records).selectExpr(*LAYOUT, "renamed", "pos AS capacity_at")
-    fields = checkpoint(
+    fields = materialize(
         _layouts(records)
         .join(resolved, LAYOUT)
         .select("*", F.posexplode("field_names").alias("pos", "field_name"))

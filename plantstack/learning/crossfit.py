@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plantstack.functions.columns import constant
 from plantstack.session import run_concurrently
-from plantstack.sources.scratch import checkpoint
+from plantstack.sources.scratch import materialize
 
 N_FOLDS = 3
 MIN_TOKEN_ROWS = 3
@@ -86,13 +86,13 @@ def _ridge_regression(examples: DataFrame) -> Predictor | None:
 
 def classify(rows: DataFrame, vocabulary_size: int = 1000) -> DataFrame:
     """Add `prediction`, one of the string labels, and its `confidence`; null only with nothing to learn from."""
-    features = checkpoint(_with_features(rows, vocabulary_size))
+    features = materialize(_with_features(rows, vocabulary_size))
     return _cross_fit(features, _naive_bayes, {"prediction": "string", "confidence": "double"})
 
 
 def regress(rows: DataFrame, vocabulary_size: int = 300) -> DataFrame:
     """Add `prediction` of a numeric label; null only with nothing to learn from."""
-    return _cross_fit(checkpoint(_with_features(rows, vocabulary_size)), _ridge_regression, {"prediction": "double"})
+    return _cross_fit(materialize(_with_features(rows, vocabulary_size)), _ridge_regression, {"prediction": "double"})
 
 
 def accuracy(predicted: DataFrame, label: str, prediction: str) -> DataFrame:

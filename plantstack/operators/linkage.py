@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from plantstack.functions.fuel import primary_tag
 from plantstack.functions.text import empty_to_null, missing_to_null, squeeze, words
 from plantstack.functions.trigrams import trigram_similarity
-from plantstack.operators.lookups import broadcast_if_small
+from plantstack.operators.lookups import look_up
 from plantstack.operators.ownership import operator_key
-from plantstack.sources.scratch import checkpoint
+from plantstack.sources.scratch import materialize
 
 # What each field contributes to a score between 0 and 1.
 FIELD_WEIGHTS = {"name": 0.55, "operator": 0.2, "fuel": 0.1, "size": 0.15}
@@ -23,6 +23,16 @@ UNKNOWN_AGREEMENT = 0.35
 
 MIN_SCORE = 0.6
 
+# The fields that together make a clue. Each word of the name is a clue as well.
+CLUES = (
+    ("name",),
+    ("name", "fuel"),
+    ("name", "operator"),
+    ("name", "size"),
+    ("operator", "fuel", "size"),
+    ("name", "operator", "fuel", "size"),
+)
+
 _DESCRIPTION = ("area", "name", "operator", "fuel", "size")
 
 
@@ -39,15 +49,8 @@ def _described(rows: DataFrame) -> DataFrame:
 
 def _with_clues(descriptions: DataFrame) -> DataFrame:
     """One row per description and `clue`. A clue needs all of its fields."""
-    whole_fields = """array(
-        '0:' || name,
-        '1:' || name || '|' || fuel,
-        '2:' || name || '|' || operator,
-        '3:' || name || '|' || size,
-        '4:' || operator || '|' || fuel || '|' || size,
-        '5:' || name || '|' || operator || '|' || fuel || '|' || size
-    )"""
-    clues = F.concat(F.expr(whole_fields), words(F.coalesce("name", F.lit(""))))
+    joined = [" || '|' || ".join([f"'{number}'", *fields]) for number, fields in enumerate(CLUES)]
+    clues = F.concat(F.array(*map(F.expr, joined)), words(F.coalesce("name", F.lit(""))))
     exploded = descriptions.withColumn("clue", F.explode(clues)).where("clue IS NOT NULL")
     return exploded.withColumn("clue", F.xxhash64("area", "clue"))
 
@@ -62,30 +65,37 @@ def _score() -> Column:
     return sum(F.coalesce(agreement[field], F.lit(UNKNOWN_AGREEMENT)) * w for field, w in FIELD_WEIGHTS.items())
 
 
-def link_to_plants(rows: DataFrame, plants: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Per distinct `row_id` the best listing's `plant_row_id` and `plant_url`, and its `score`.
-
-    All three are null where no plant of the row's area scores at least `min_score`.
-    """
-    rows = checkpoint(_described(rows).select("row_id", "description_id", *_DESCRIPTION).distinct())
-    asked = _with_clues(rows.drop("row_id").distinct())
-    listed = _described(plants).withColumn("plant_id", F.expr("xxhash64(coalesce(plant_url, string(row_id)))"))
+def _candidates(descriptions: DataFrame, plants: DataFrame) -> DataFrame:
+    """Each description with every listed `plant` that one of its clues singles out."""
+    plant_id = F.expr("xxhash64(coalesce(nullif(plant_url, ''), string(row_id)))")
+    listed, asked = _described(plants).withColumn("plant_id", plant_id), _with_clues(descriptions)
     singled_out = (
         _with_clues(listed)
         .groupBy("clue")
-        .agg(F.expr("max(row_id) AS plant_row_id"), F.expr("min(plant_id) = max(plant_id) AS is_one_plant"))
-        .where("is_one_plant")
-        .join(asked.select("clue").distinct(), "clue", "left_semi")
+        .agg(F.expr("IF(min(plant_id) = max(plant_id), max(row_id), NULL) AS plant_row_id"))
     )
+    answers = asked.groupBy("clue").agg(F.count("*").alias("n_asked")).join(singled_out, "clue", "left")
+    pairs = look_up(asked, answers, ["clue"], "n_asked").where("plant_row_id IS NOT NULL")
     details = listed.selectExpr("row_id AS plant_row_id", "plant_url", "struct(name, operator, fuel, size) AS plant")
+    return pairs.select(*descriptions.columns, "plant_row_id").distinct().join(details, "plant_row_id")
+
+
+def link_to_plants(rows: DataFrame, plants: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """Per distinct `row_id` the best listing's `plant_row_id` and `plant_url`, and its `score`.
+
+    All three are null where no plant of the row's area scores at least `min_score`. Rows that read the same, as a
+    plant does in snapshot after snapshot, are matched once.
+    """
+    rows = materialize(_described(rows).select("row_id", "description_id", *_DESCRIPTION).distinct())
     best = (
-        asked.join(broadcast_if_small(singled_out.join(details, "plant_row_id")), "clue")
+        _candidates(rows.drop("row_id").distinct(), plants)
         .withColumn("score", F.round(_score(), 6))
         .groupBy("description_id")
         .agg(F.expr("max(struct(score, plant_row_id, plant_url)) AS best"))
         .where(F.col("best.score") >= min_score)
     )
-    linked = rows.join(broadcast_if_small(best), "description_id", "left")
+    outcomes = rows.groupBy("description_id").agg(F.count("*").alias("n_rows")).join(best, "description_id", "left")
+    linked = look_up(rows, outcomes, ["description_id"], "n_rows")
     return linked.select("row_id", "area", "best.plant_row_id", "best.plant_url", "best.score")
 
 

@@ -17,7 +17,7 @@ from plantstack.functions.columns import computed_once
 from plantstack.functions.text import squeeze
 from plantstack.functions.trigrams import trigram_commonness, trigram_signature, trigram_similarity
 from plantstack.operators.lookups import broadcast_if_small
-from plantstack.sources.scratch import checkpoint, measure
+from plantstack.sources.scratch import materialize, measure
 
 # Splitting multiplies a name's entries by more the longer it is, so only names up to this size are split.
 _SHORT_TRIGRAMS = 40
@@ -103,7 +103,7 @@ def similar_plant_names(plants: DataFrame, threshold: float = 0.8, bucket_size:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     # The filters use a threshold a hair lower, so that floating-point error cannot lose a pair that lies on it.
     lenient = threshold * (1 - 1e-9)
-    signatures = checkpoint(_signatures(plants, lenient))
+    signatures = materialize(_signatures(plants, lenient))
     pairs = _with_names(_candidates(_bucketed(signatures, lenient, bucket_size), lenient), signatures)
     similarity = computed_once(trigram_similarity("name_a", "name_b"))
     return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)

@@ -31,7 +31,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a frame once for several readers. This is quicker than `materialize`, but they cannot prune it."""
+    """Compute an aggregate once for several readers. This is quicker than `materialize`, but takes more room."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
