@@ -148,6 +148,9 @@ def test_published_snapshots_hold_what_is_reported(spark, data_dirs, tmp_path):
                 [[header, *lines]] = files
                 assert header == ["Source", "Total_MW", "Plant_Count", "Avg_MW"]
                 assert lines == sorted(lines, key=lambda line: (-float(line[1]), line[0]))
+            else:
+                places = [[(int(line[1]), int(line[2])) for line in lines[1:]] for lines in files]
+                assert files[0][0][1:3] == ["page_id", "row_no"] and places == list(map(sorted, places))
 
     check_each(spark, data_dirs, check)
 
