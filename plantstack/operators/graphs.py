@@ -1,33 +1,10 @@
 """Chains of links, followed to any length in a number of passes that grows with its logarithm."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantstack.operators.lookups import look_up
-from plantstack.sources.scratch import Measured, checkpoint, materialize, measure
-
-# Once contraction has left no more edges than this, one task joins up the rest.
-FINISH_EDGES = 200_000
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """A `root` for each `node` of a graph that is known to be small: the least, so that a retry finds the same."""
-
-    def find_roots(frame: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([frame["a"], frame["b"]]), sort=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        return pd.DataFrame({"node": nodes, "root": nodes[root]})
-
-    schema = edges.toDF("node", "root").schema
-    return edges.groupBy(F.lit(True)).applyInPandas(find_roots, schema)
+from plantstack.sources.scratch import Measured, materialize, measure
 
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame | Measured) -> DataFrame:
@@ -37,34 +14,41 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame | Measured) -> DataFr
     return relabelled.select(*others, F.col("root").alias(column))
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES, pass_no: int = 0) -> DataFrame:
-    """A `root` for each `node` with an edge between `a` and `b`; nodes share it exactly if they are connected.
+def _simplified(edges: DataFrame) -> Measured:
+    """The edges without loops and repeats."""
+    return measure(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    In each pass every node merges into the lowest of its neighbours and itself, which takes an aggregate and two
-    joins. The first pass compares the nodes as they are, and so collapses a star around its least node at once.
-    Later passes compare fresh hashes, which removes a constant share of the nodes whatever the shape of the graph
-    (randomised contraction; Boegeholz, Brand and Todor, 2020).
-    """
-    edges, n_edges, _ = measure(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if n_edges <= finish_edges:
-        return checkpoint(_finish(edges))
 
+def _contract(edges: DataFrame, pass_no: int) -> DataFrame:
     ends = [f"struct(IF({pass_no} = 0, 0, xxhash64({end}, {pass_no})) AS place, {end} AS root)" for end in "ab"]
     choices = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS choice")
     merged = measure(choices.groupBy("node").agg(F.expr("min(choice).root AS root"), F.expr("count(*) AS n_uses")))
-    contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
+    remaining = _simplified(_relabel(_relabel(edges, "a", merged), "b", merged))
+    if not remaining.n_rows:
+        return merged.rows.select("node", "root")
 
     final_roots = (
         merged.rows.groupBy(F.col("root").alias("node"))
         .agg(F.count("*").alias("n_uses"))
-        .join(connected_components(contracted, finish_edges, pass_no + 1), "node", "left")
+        .join(_contract(remaining.rows, pass_no + 1), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
     members = merged.rows.selectExpr("node AS member", "root AS label")
     return materialize(_relabel(members, "label", final_roots).toDF("node", "root"))
 
 
-def link_members(memberships: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A `root` for each `node` with an edge between `a` and `b`; nodes share it exactly if they are connected.
+
+    In each pass every node merges into the lowest of its neighbours and itself, which takes an aggregate and two
+    joins, until no edge is left. The first pass compares the nodes as they are, and so collapses a star around its
+    least node at once. Later passes compare fresh hashes, which removes a constant share of the nodes whatever the
+    shape of the graph (randomised contraction; Boegeholz, Brand and Todor, 2020).
+    """
+    return _contract(_simplified(edges).rows, pass_no=0)
+
+
+def link_members(memberships: DataFrame) -> DataFrame:
     """Group each `member` with all others that it reaches through chains of shared values of `link`.
 
     Returns `member` and `root`, one of the group's members, for those that share a link with any other. Members
@@ -73,7 +57,7 @@ def link_members(memberships: DataFrame, finish_edges: int = FINISH_EDGES) -> Da
     memberships = memberships.where("link IS NOT NULL")
     hubs = memberships.groupBy("link").agg(F.min("member").alias("hub"), F.count("*").alias("n_members"))
     edges = look_up(memberships, hubs.where("n_members > 1"), ["link"], "n_members").selectExpr("member a", "hub b")
-    return connected_components(edges, finish_edges).toDF("member", "root")
+    return connected_components(edges).toDF("member", "root")
 
 
 def ancestors(parents: DataFrame) -> DataFrame:

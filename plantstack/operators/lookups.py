@@ -31,8 +31,10 @@ def broadcast_if_small(lookup: DataFrame | Measured) -> DataFrame:
     return measured.rows.hint("broadcast" if _is_small(measured) else "merge")
 
 
-def look_up(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], weight: str) -> DataFrame:
-    """Inner join with a lookup whose column `weight` tells how many rows have each key.
+def look_up(
+    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], weight: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join with a lookup whose column `weight` tells how many rows have each key.
 
     If the lookup is too large to broadcast, its hot keys still are. Their rows then stay where they lie, and only
     the other rows are shuffled.
@@ -40,7 +42,7 @@ def look_up(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str],
     keys, measured = list(keys), measure(lookup)
     hot = measured.rows.where(F.col(weight) >= HOT_KEY_ROWS)
     if _is_small(measured) or hot.isEmpty():
-        return rows.join(broadcast_if_small(measured), keys)
+        return rows.join(broadcast_if_small(measured), keys, how)
     hottest = F.broadcast(hot.orderBy(F.desc(weight), *keys).limit(HOT_KEYS))
-    others = rows.join(hottest, keys, "left_anti").join(broadcast_if_small(measured), keys)
+    others = rows.join(hottest, keys, "left_anti").join(broadcast_if_small(measured), keys, how)
     return rows.join(hottest, keys).unionByName(others)

@@ -2,8 +2,6 @@ from collections import defaultdict
 from itertools import pairwise
 from random import Random
 
-import pytest
-
 from plantstack.operators import graphs
 from tests.support import assert_same_rows
 
@@ -16,12 +14,11 @@ def _groups(labelled):
     return sorted(map(sorted, groups.values()))
 
 
-@pytest.mark.parametrize("finish_edges", [graphs.FINISH_EDGES, 20])
-def test_components_of_a_long_chain_a_star_and_a_ring(frame, finish_edges):
+def test_components_of_a_long_chain_a_star_and_a_ring(frame):
     nodes = Random(0).sample(range(2**62, 2**62 + 10_000), 1500)
     chain, star, ring = nodes[:1000], nodes[1000:1490], nodes[1490:]
     edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise(ring + ring)]
-    components = graphs.connected_components(frame("a bigint, b bigint", edges), finish_edges)
+    components = graphs.connected_components(frame("a bigint, b bigint", edges))
     assert _groups(components) == sorted(map(sorted, [chain, star, ring]))
 
 
@@ -29,7 +26,7 @@ def test_members_are_grouped_through_chains_of_links(frame):
     chain = [(f"m{n}", f"link {n + step}") for n in range(100) for step in (0, 1)]
     crowd = [(f"c{n}", "everywhere") for n in range(300)]
     alone = [("alone", "own"), ("alone", "own"), ("x", None), ("y", None)]
-    linked = graphs.link_members(frame("member string, link string", chain + crowd + alone), finish_edges=30)
+    linked = graphs.link_members(frame("member string, link string", chain + crowd + alone))
     assert _groups(linked) == [sorted({member for member, _ in part}) for part in (crowd, chain)]
 
 
