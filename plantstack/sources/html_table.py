@@ -1,23 +1,26 @@
 """Finds the first table of one HTML page, repairing markup the way browsers do.
 
-This is the only per-row Python in the package. It reports structure and text; which text counts, and what it
-is called, is decided by Spark expressions in `plantstack.operators.extract`.
+It reports structure and text. Which text counts, and what it is called, is decided by Spark expressions in
+`plantstack.operators.extract`.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from html import unescape
+from html import escape, unescape
 from html.entities import html5
 from urllib.parse import urljoin
 
+from plantstack.functions.text import WHITE_SPACE
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 
 # One piece of markup and the text after it. Only ordinary tags have a `tag`, and end tags keep their slash.
 # `ends_cell` is set if the next cell or row follows at once, which spares most cells a closer look.
 _TOKEN = re.compile(
     rf"""
-    <(?: (?P<unrendered>script|style|template|textarea|title|iframe|noembed|noframes|xmp)(?=[\s/>])
-         {_ATTRIBUTES} .*? (?:</(?P=unrendered)(?=[\s/>])[^>]*+>?|\Z)
+    <(?: (?P<raw_text>script|style|template|textarea|title|iframe|noembed|noframes|xmp)(?=[\s/>])
+         {_ATTRIBUTES} >?+ (?P<literal>.*?) (?:</(?P=raw_text)(?=[\s/>])[^>]*+>?|\Z)
        | (?P<tag>/?[a-z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) >
        | /?[a-z].*                      # a tag in which the page is cut off
        | !--(?:-?>|.*?(?:--!?>|\Z))     # a comment
@@ -31,9 +34,14 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&#\w+;?|&[A-Za-z0-9]++(?:;|(?!=))")
 _DIGIT = re.compile("[0-9]")
+_SPACES = re.compile(f"[{WHITE_SPACE}]+")
+
+# Only inside drawings and formulas does `/>` close an element.
+_FOREIGN = re.compile(r"<(svg|math)(?=[\s/>])(?:[^<>]*+(?<=/)>|.*?(?:</\1|\Z))", re.IGNORECASE | re.DOTALL | re.ASCII)
+_SELF_CLOSED = re.compile(r"<(?!br\b)([a-z][^\s/<>]*+)[^<>]*+(?<=/)>", re.IGNORECASE | re.ASCII)
 
 # Python refuses to convert thousands of digits, and eight already make a character number invalid.
-_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _SECTIONS = {"thead", "tbody", "tfoot"}
 _CELLS = {"td", "th", "caption"}
@@ -43,22 +51,28 @@ _VOID = {"area", "base", "br", "embed", "hr", "img", "input", "link", "meta", "s
 _WITHOUT_CONTENT = {*_VOID, "html", "head", "body", ""}
 _BLOCKS = ["p", "div", "ul", "ol", "dl", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"]
 
-# Start tags, and the open element that each one ends.
-_IMPLIED_ENDS = {"a": "a", "button": "button", "nobr": "nobr", **dict.fromkeys(_BLOCKS, "p")}
+# Start tags, and the open elements that each one ends. A list item ends none outside its own list.
+_IMPLIED_ENDS = {
+    **{tag: [tag] for tag in ("a", "button", "nobr")},
+    **dict.fromkeys(_BLOCKS, ["p"]),
+    **dict.fromkeys(["dd", "dt"], ["dd", "dt", "p"]),
+    "li": ["li", "p"],
+}
+_LISTS = ("ul", "ol", "dl")
 
-# Browsers nest elements no deeper than this. The text of deeper ones is kept.
-_MAX_DEPTH = 512
+# Elements that are opened again if an element around them ends first.
+_FORMATTING = {"a", "b", "big", "code", "em", "font", "i", "nobr", "s", "small", "strike", "strong", "tt", "u"}
 
 # Stands for `br` until white space is collapsed. Browsers drop this character from text, so it is free.
 _BREAK = "\0"
 
-Token = tuple[str, str, str, str, str]
+Token = tuple[str, str, str, str, str, str]
 
 
 def _rendered(text: str) -> str:
     if _BREAK in text:
-        return "\n".join(" ".join(line.split()) for line in text.split(_BREAK)).strip()
-    return " ".join(text.split())
+        return "\n".join(map(_rendered, text.split(_BREAK))).strip("\n")
+    return _SPACES.sub(" ", text).strip(" ")
 
 
 def _decode_in_attribute(entity: re.Match) -> str:
@@ -88,11 +102,25 @@ def _link(attributes: str | None, page_url: str, known_stems: dict[str, str]) ->
     return None
 
 
-def _close(tag: str, open_tags: list[str]) -> None:
-    """Close the innermost open element of this name, if there is one, and all that were opened in it."""
-    if tag in open_tags:
-        while open_tags.pop() != tag:
-            pass
+class _OpenTags(list):
+    """The open elements of a cell, outermost first, with the depths of each name so that nothing is searched."""
+
+    def __init__(self) -> None:
+        self.depths = defaultdict(list)
+
+    def open(self, tag: str) -> None:
+        self.depths[tag].append(len(self))
+        self.append(tag)
+
+    def close(self, tag: str, unless_outside: tuple[str, ...] = ()) -> list[str]:
+        """Close the innermost element of this name and all in it. Returns the formatting that was still open there."""
+        depths, inner = self.depths[tag], []
+        if depths and all(self.depths[limit][-1:] < depths[-1:] for limit in unless_outside):
+            while (closed := self.pop()) != tag:
+                self.depths[closed].pop()
+                inner.append(closed)
+            depths.pop()
+        return [name for name in reversed(inner) if name in _FORMATTING]
 
 
 def _follow_nested_tables(tag: str, nested: list[str]) -> None:
@@ -111,27 +139,42 @@ def _read_cell(whole: str, own_ends: tuple[str, str], tokens: Iterator[Token]) -
     A cell is its text, the text of its first child element that has a digit, and the attributes of its first `a`
     tag. A child's text includes that of its own children, so the first descendant with a digit is a direct child.
     """
-    anchor, children, open_tags, nested = None, [], [], []
+    anchor, children, open_tags, nested, to_reopen = None, [], _OpenTags(), [], []
+
+    def open_elements(*tags: str) -> None:
+        if tags and not open_tags:
+            children.append([])
+        for name in tags:
+            (nested.append if name == "table" else open_tags.open)(name)
+
     for token in tokens:
-        _, tag, attributes, text, _ = token
+        raw_text, literal, tag, attributes, text, _ = token
         tag = tag.lower()
         if not nested and (tag in _CELL_ENDS or tag in own_ends):
             break
         if tag == "a" and anchor is None:
             anchor = attributes
-        if tag in ("br", "/br"):
+        if raw_text.lower() in ("xmp", "textarea"):
+            literal = literal if raw_text.lower() == "xmp" else unescape(literal)
+            if open_tags or nested:
+                text = escape(literal) + text
+            else:
+                whole += literal
+                children.append([literal])
+        elif tag in ("br", "/br"):
             text = _BREAK + text
         elif nested:
             _follow_nested_tables(tag, nested)
         elif tag.startswith("/"):
-            _close(tag[1:], open_tags)
-        elif tag not in _WITHOUT_CONTENT and (len(open_tags) < _MAX_DEPTH or tag == "table"):
-            if open_tags and tag in _IMPLIED_ENDS:
-                _close(_IMPLIED_ENDS[tag], open_tags)
-            if not open_tags:
-                children.append([])
-            (nested if tag == "table" else open_tags).append(tag)
+            to_reopen = [name for name in dict.fromkeys(open_tags.close(tag[1:]) + to_reopen) if name != tag[1:]]
+        elif tag not in _WITHOUT_CONTENT:
+            for ended in _IMPLIED_ENDS.get(tag, ()):
+                to_reopen += open_tags.close(ended, _LISTS if ended in ("li", "dd", "dt") else ())
+            open_elements(tag)
         if text:
+            if to_reopen and not nested:
+                open_elements(*dict.fromkeys(to_reopen))
+                to_reopen = []
             text = unescape(text)
             whole += text
             if open_tags or nested:
@@ -148,11 +191,11 @@ def _read_table(tokens: Iterator[Token], stop_after_theads: int | None) -> tuple
     section, row, n_theads = "tbody", None, 0
     token = next(tokens, None)
     while token and (n_theads != stop_after_theads or section == "thead"):
-        _, tag, _, text, ends_cell = token
+        _, _, tag, _, text, ends_cell = token
         tag = tag.lower()
         if tag in _CELLS:
             if ends_cell:
-                cell, token = (" ".join(unescape(text).split()), None, None), next(tokens)
+                cell, token = (_rendered(unescape(text)), None, None), next(tokens)
             else:
                 cell, token = _read_cell(unescape(text), ("/" + tag, "/" + section), tokens)
             if tag == "td" and section == "tbody":
@@ -181,9 +224,10 @@ def read_first_table(html: str | None, page_url: str, headers_only: bool = False
     A row is the texts of its `td` cells, the texts of their numeric children, and the first links of its first
     and last cell. With `headers_only` there are no rows, and reading ends once no more headers can follow.
     """
-    html = _OVERLONG_NUMBER.sub(r"&#\1", html or "").replace(_BREAK, "")
+    html = OVERLONG_NUMBER.sub(r"&#\1", html or "").replace(_BREAK, "")
+    html = _FOREIGN.sub(lambda foreign: _SELF_CLOSED.sub(r"\g<0></\1>", foreign[0]), html)
     tokens = (match.groups("") for match in _TOKEN.finditer(html)) if headers_only else iter(_TOKEN.findall(html))
-    if not any(tag.lower() == "table" for _, tag, *_ in tokens):
+    if not any(tag.lower() == "table" for _, _, tag, *_ in tokens):
         return None
     if headers_only:
         return _read_table(tokens, stop_after_theads=html.lower().count("<thead"))[0], []

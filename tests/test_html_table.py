@@ -33,6 +33,7 @@ def test_pages_without_a_table(html):
         "<table><tbody><tr><td>a</td><td>b</td></tr><tr><td>c</td></tr></tbody></table>",
         "<TABLE BORDER=1><TR><TD>a<TD>b<TR><TD>c</TABLE>",
         "<table><td>a<td>b</tr><td>c",
+        "<table><tr><td><svg><title/></svg>a<td><svg/><script/>x</script>b<tr><td><math><style /></math>c</table>",
         "<table><tr><td>a<td>b<tr><td>c<td class='cut off",
         "<table><tbody><td>a<td>b</tbody><tbody><td>c</table>",
         "<table><caption>x</caption><colgroup><col><tr><td>a<th>x<td>b<tr><th>x<tr><tr><td>c</table>",
@@ -61,6 +62,14 @@ def test_markup_is_repaired_as_browsers_do(html):
         ("<br> a \n\t b <br><br/> c<br>", "a b\n\nc", None),
         ("<p>a<p>1<p>2", "a12", "1"),
         ("<p>a<div>1</div><a>b<a>2", "a1b2", "1"),
+        ("<li>a<li>5<li>7", "a57", "5"),
+        ("<dt>a<dd>5<dd>7", "a57", "5"),
+        ("<li>a<ul><li>5</ul><li>7", "a57", "a5"),
+        ("<b>a<i>b</b>5</i> kW", "ab5 kW", "5"),
+        ("<xmp>5 <MW>&amp;</xmp> x", "5 <MW>&amp; x", "5 <MW>&amp;"),
+        ("<b><textarea>5 &amp;lt;</textarea> MW</b>", "5 &lt; MW", "5 &lt; MW"),
+        ("\x1fa\u2003b\x1f", "\x1fa b\x1f", None),
+        ("<span>" * 600 + "</span>" * 599 + "5</span> kW", "5 kW", "5"),
         ("<script>1</script><!-- 2 -->x", "x", None),
         ("<span title='a > 1'>x</span> 1 < 2", "x 1 < 2", None),
         ("<table><tr><td>8 </td><td>kW</td></tr></table> peak", "8 kW peak", "8 kW"),
@@ -95,7 +104,7 @@ def test_headers_come_from_every_line_of_every_thead():
 
 
 @pytest.mark.parametrize(
-    "piece", ["<", "<a ", "<a b='", "<!--", "<script>", "<table><td>", "<b>1", "<b></i>", "&", "<p><b>"]
+    "piece", ["<", "<a ", "<a b='", "<!--", "<script>", "<table><td>", "<b>1", "<b></i>", "&", "<p><b>", "<svg>"]
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
