@@ -1,30 +1,38 @@
 """Summing, rounding, reading and printing of capacities."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from plantstack.functions.columns import ColumnOrName, as_column
 
-_BILLION = 1e9
+_SURE_DIGITS = 15
+_PLACES = 18
+_PART = 10**6
 _DECIMAL_NUMBER = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def exact_sum(value: ColumnOrName, window: WindowSpec | None = None) -> Column:
-    """Sum at nine decimals that doesn't depend on row order; null if there is no value.
+    """The decimal sum as a double, whatever the order of the rows; null if there is no value.
 
-    A plain sum of doubles changes in its last digits with the partitioning, which is enough to flip a tie
-    between two sources or a label at x.5. Whole units and billionths are integers, which doubles add without
-    error up to 2**53. Unlike a decimal sum this stays in primitive arithmetic, and beyond its range it loses last
-    digits where that would fail.
+    A plain sum of doubles changes in its last digits with the partitioning, which is enough to flip a tie between
+    two sources or a label at x.5. Here a value counts with the 15 digits that a double is sure of, down to the 18th
+    place. Its whole part and each six of its decimals are integers, which doubles add without error up to 2**53. Rows
+    thus stay in primitive arithmetic, and the parts are joined in decimal once per result. Sums from 1e18 on are those
+    of the whole parts.
     """
     value = as_column(value)
     whole = F.rint(value)
-    wholes, billionths = F.sum(whole), F.sum(F.rint((value - whole) * _BILLION))
+    places = F.least(F.greatest(_SURE_DIGITS - 1 - F.floor(F.log10(F.abs(value))), F.lit(0)), F.lit(_PLACES))
+    fraction = F.rint((value - whole) * F.pow(10.0, places)).try_cast("long") * F.pow(10.0, _PLACES - places).cast("long")
+    decimals = [F.call_function("div", fraction, F.lit(_PART**n)) % _PART for n in (2, 1, 0)]
+    sums = [F.sum(part.cast("double")) for part in (whole, *decimals)]
     if window is not None:
-        wholes, billionths = wholes.over(window), billionths.over(window)
-    return (wholes * _BILLION + billionths) / _BILLION
+        sums = [part.over(window) for part in sums]
+    digits = reduce(lambda high, low: high * _PART + low, (part.try_cast("decimal(18)") for part in sums))
+    return F.coalesce(F.concat(digits.cast("string"), F.lit(f"E-{_PLACES}")).cast("double"), sums[0])
 
 
 def total(value: ColumnOrName, window: WindowSpec | None = None) -> Column:

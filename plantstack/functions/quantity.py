@@ -4,6 +4,8 @@ The rules are blunt, and published figures depend on them staying as they are: `
 `1,5 MW` as 15 and `5 MW (500 kW)` as 0.005. `misreading_risk` marks the texts on which they may be wrong.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,10 +14,13 @@ from plantstack.functions.text import is_filled
 
 _NUMBER_RUN = "[0-9.,]+"
 
-# The first run has a digit and at most one dot, and is not so long that it would overflow a double.
-_STARTS_WITH_NUMBER = r"^[^0-9.,]*+(?=[.,]*+[0-9])[0-9,]{0,290}+(?:\.[0-9,]*+)?+(?![0-9.,])"
+# The first run has a digit and at most one dot.
+_STARTS_WITH_NUMBER = r"^[^0-9.,]*+(?=[.,]*+[0-9])[0-9,]*+(?:\.[0-9,]*+)?+(?![0-9.,])"
 _THOUSANDS_DOT = r"\.(?=(?:,*+[0-9]){3},*+$)"
 
+# A text of fewer bytes cannot overflow a double, so its number needn't be read to know that it is finite.
+_SURELY_FINITE_BYTES = 300
+
 # A line up to its first digit. Starting there, and not at every digit, keeps matching linear in long texts.
 _LINE_WITH_DIGIT = r"(?dm)^[^0-9\n]*+[0-9]"
 
@@ -24,18 +29,27 @@ def _number_run(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, _NUMBER_RUN, 0)
 
 
+def _number(text: ColumnOrName) -> Column:
+    digits = F.regexp_replace(_number_run(text), f",|{_THOUSANDS_DOT}", "")
+    return F.when(as_column(text).rlike(_STARTS_WITH_NUMBER), digits.try_cast("double"))
+
+
+def _finite(number: Column) -> Column:
+    return F.nullif(number, F.lit(math.inf))
+
+
 def has_quantity(text: ColumnOrName) -> Column:
-    """Whether `extract_quantity` finds a number, at a third of its cost; null for null."""
-    return as_column(text).rlike(_STARTS_WITH_NUMBER)
+    """Whether `to_megawatts` gives a value, at a third of its cost; null for null."""
+    may_overflow = F.octet_length(text) >= _SURELY_FINITE_BYTES
+    return F.when(may_overflow, to_megawatts(text).isNotNull()).otherwise(as_column(text).rlike(_STARTS_WITH_NUMBER))
 
 
 def extract_quantity(text: ColumnOrName) -> Column:
-    """The first run of ASCII digits, dots and commas as a number, or null if it isn't one.
+    """The first run of ASCII digits, dots and commas, of any length, as a number; null unless it is a finite one.
 
     Commas separate thousands, and so does a single dot that has exactly three digits after it.
     """
-    digits = F.regexp_replace(_number_run(text), f",|{_THOUSANDS_DOT}", "")
-    return F.when(has_quantity(text), digits.try_cast("double"))
+    return _finite(_number(text))
 
 
 def to_megawatts(text: ColumnOrName) -> Column:
@@ -45,7 +59,7 @@ def to_megawatts(text: ColumnOrName) -> Column:
     watts = ~lowered.contains("mw") & ~giga & lowered.contains("w")
     multiplier = F.when(giga & ~kilo, 1e3).otherwise(1.0)
     divisor = F.when(kilo, 1e3).when(watts, 1e6).otherwise(1.0)
-    return extract_quantity(text) * multiplier / divisor
+    return _finite(_number(text) * multiplier / divisor)
 
 
 def rejection_reason(text: ColumnOrName) -> Column:

@@ -37,6 +37,9 @@ MEGAWATTS = {
     "1 TW": 0.000001,
     "5 megawatt": 0.000005,
     "1 MW" + " + 1 MW" * 5000 + " + 1 kW": 0.001,
+    "0" * 300 + "5 MW": 5,
+    "1" + ",000" * 75: 1e225,
+    "9" * 307 + " GW": None,
     **dict.fromkeys([None, "", ".", ",", "-", "—", "yes", "ca. 5 MW", "1.220.000 W", "５ MW", "9" * 400]),
 }
 
@@ -54,6 +57,8 @@ def apply(frame):
 
 def test_capacity_texts_become_megawatts(apply):
     assert apply(quantity.to_megawatts, MEGAWATTS) == MEGAWATTS
+    parses = {text: mw is not None for text, mw in MEGAWATTS.items()}
+    assert apply(quantity.has_quantity, MEGAWATTS) == {**parses, None: None}
 
 
 def test_quantity_ignores_the_unit(apply):
@@ -100,8 +105,11 @@ def test_exact_sum_is_the_decimal_sum_under_any_partitioning(frame):
     assert {rows.repartition(n).select(numeric.exact_sum("mw")).first()[0] for n in (1, 7)} == {expected}
 
 
-def test_exact_sum_survives_wild_values(frame):
-    assert frame("mw double", [(1e40,), (0.5,)]).select(numeric.exact_sum("mw")).first()[0] == pytest.approx(1e40)
+def test_exact_sum_is_exact_for_very_large_and_very_small_values(frame):
+    groups = [[577204907.0, 0.065], [999999999999.125, -0.1, 0.7], [4e-10, 4e-10], [1e300, 0.5], [0.0], [1e15, 0.25]]
+    rows = frame("n int, mw double", [(n, value) for n, values in enumerate(groups) for value in values])
+    expected = {n: float(sum(Decimal(repr(value)) for value in values)) for n, values in enumerate(groups)}
+    assert dict(rows.groupBy("n").agg(numeric.exact_sum("mw")).collect()) == expected
 
 
 @settings(max_examples=5, deadline=None, derandomize=True)
