@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from plantstack.functions.text import WHITE_SPACE
 from plantstack.llm.batches import slices
+from plantstack.llm.corpus import unpack_row, whole_row
+from plantstack.sources.html_table import OVERLONG_NUMBER
 
 # Elements by how HTML lays them out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -85,9 +87,9 @@ class _Page(HTMLParser):
         super().__init__()
         self.current = _Element("body", {}, None)
         self.elements, self.texts, self.n_open = [self.current], [], Counter()
-        # A browser reads `<![` as the start of a comment, where some versions of the parser raise.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
+        # The parser would raise at `<![`, which starts a comment, and at overlong character numbers. It is not
+        # closed, as that would turn a tag or comment in which the page is cut off into text.
+        self.feed(OVERLONG_NUMBER.sub(r"&#\1", html).replace("<![", "<! [") + "\n")
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -223,7 +225,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = pa.array([main_text(html) for html in batch["html"].to_pylist()], batch["html"].type)
             yield batch.append_column("text", texts).drop_columns("html")
 
-    others = pages.drop("html", "text", "n_chars")
-    rows = pages.select(*(pages[pages.columns.index(name)] for name in others.columns), F.expr("nvl(html, '') html"))
+    rows = pages.select(whole_row().withField("html", F.lit("")).alias("row"), F.expr("coalesce(html, '') AS html"))
     extracted = rows.mapInArrow(extract, rows.withColumnRenamed("html", "text").schema)
-    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+    return unpack_row(extracted.withColumn("n_chars", F.length("text").cast("bigint")), "text", "n_chars").drop("html")
