@@ -6,6 +6,8 @@ executor costs only the stage at hand. Nulls, repeated rows and further columns
 and an empty table passes through all stages.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from plantstack.functions.text import is_filled
 from plantstack.llm import jaccard, language, mixing, packing, suffixes
 from plantstack.llm.corpus import read_corpus, store
 from plantstack.llm.queries import sequence_manifest
+from plantstack.session import build_session
 from plantstack.sources.outputs import output_folder
 
 # Fifty words hardly ever take fewer bytes than this.
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for _, stage in preparing:
         docs = store(stage(spark, docs, sf_dir)).rows
     return pack(spark, docs, sf_dir, output_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    manifest = run(build_session("corpus pipeline"), arguments.data_dir, arguments.output_dir)
+    manifest.groupBy("length").agg(F.count("*").alias("n_sequences")).orderBy("length").show()
+
+
+if __name__ == "__main__":
+    main()

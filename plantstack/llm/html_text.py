@@ -225,6 +225,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = pa.array([main_text(html) for html in batch["html"].to_pylist()], batch["html"].type)
             yield batch.append_column("text", texts).drop_columns("html")
 
-    rows = pages.select(whole_row().withField("html", F.lit("")).alias("row"), F.expr("coalesce(html, '') AS html"))
+    others = whole_row().withField("html", F.lit("")).alias("row")
+    rows = pages.select(others, F.expr("make_valid_utf8(coalesce(html, '')) AS html"))
     extracted = rows.mapInArrow(extract, rows.withColumnRenamed("html", "text").schema)
     return unpack_row(extracted.withColumn("n_chars", F.length("text").cast("bigint")), "text", "n_chars").drop("html")

@@ -29,14 +29,16 @@ def _terms() -> Column:
 def build_lexicon(
     docs: DataFrame, min_idf: float = math.log(10), max_idf: float = math.log(10_000), min_docs: int = 2
 ) -> Measured:
-    """Each `term` whose inverse document frequency, ln(documents / `n_docs` that hold it), lies within the band.
+    """Each `term` that is not too rare, and whether its inverse document frequency is `in_band`.
 
-    All rows are counted, repeated and null ones too. A term must also occur in `min_docs` of them. By `max_idf` the
-    lexicon doesn't grow with the corpus, only with the number of terms in an average document.
+    That frequency is ln(documents / `n_docs` that hold the term). All rows are counted, repeated and null ones too, and
+    a term must occur in `min_docs` of them. By `max_idf` the lexicon doesn't grow with the corpus, only with the terms
+    of an average document. Terms that are too common stay listed, so that a join knows them as hot keys.
     """
     idf = F.log(F.lit(docs.count()) / F.col("n_docs"))
     counts = docs.select(F.explode_outer(_terms()).alias("term")).groupBy("term").agg(F.count("*").alias("n_docs"))
-    return store(counts.where(idf.between(min_idf, max_idf) & (F.col("n_docs") >= min_docs) & (F.col("term") != "")))
+    listed = counts.where((idf <= max_idf) & (F.col("n_docs") >= min_docs))
+    return store(listed.withColumn("in_band", (idf >= min_idf) & (F.col("term") != "")))
 
 
 def _subset_signatures(codes: Column) -> Column:
@@ -75,10 +77,10 @@ def fingerprints(
     terms = docs.select(F.struct(*by).alias("key"), F.xxhash64(text_or_empty()).alias("text_hash"), "text")
     terms = terms.select("key", "text_hash", F.explode_outer(_terms()).alias("term"))
     # Each row has the empty term once. It counts the rows, and keeps those that have no term in the lexicon.
-    code = F.when(F.col("n_docs").isNotNull(), F.hash(F.lit(seed), "term"))
+    code = F.when(F.col("in_band"), F.hash(F.lit(seed), "term"))
     coded = (
         look_up(terms, lexicon, ["term"], "n_docs", "left")
-        .where("n_docs IS NOT NULL OR term = ''")
+        .where("in_band OR term = ''")
         .select("key", "text_hash", code.alias("code"))
         .groupBy("text_hash", "key")
         .agg(F.sort_array(F.collect_set("code")).alias("codes"), F.count_if(F.isnull("code")).alias("n_rows"))

@@ -18,6 +18,9 @@ UNDETERMINED = "und"
 # The bound on buckets times languages, and so on what is collected and broadcast: 32 MiB of weights.
 MAX_WEIGHTS = 2**23
 
+# Several times as many as the world has.
+_MAX_LANGUAGES = 2**15
+
 # Characters times languages that are scored at once.
 _WINDOW_CELLS = 2**18
 
@@ -31,7 +34,11 @@ class LanguageModel(NamedTuple):
     max_n: int
 
 
-def has_letter() -> Column:
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
+def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 
 
@@ -76,16 +83,18 @@ def train_language_model(docs: DataFrame, max_n: int = 5, hash_bits: int = 18, s
     Every language is learned; with very many, `hash_bits` is lowered to keep within `MAX_WEIGHTS`. Repeated rows count
     each time. Without any example the model knows no language.
     """
-    examples = docs.where(F.col("lang").isNotNull() & has_letter()).select("lang", "text")
-    n_docs = dict(examples.groupBy("lang").count().orderBy("lang").limit(MAX_WEIGHTS // 2**8 + 1).collect())
+    examples = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", _valid_text())
+    n_docs = dict(examples.groupBy("lang").count().orderBy("lang").take(_MAX_LANGUAGES + 1))
+    if len(n_docs) > _MAX_LANGUAGES:
+        raise ValueError(f"The column lang has over {_MAX_LANGUAGES} values, which cannot all be languages")
     n_buckets = 2 ** min(hash_bits, (MAX_WEIGHTS // max(len(n_docs), 1)).bit_length() - 1)
-    if len(n_docs) > MAX_WEIGHTS // 2**8:
-        raise ValueError(f"The column lang has over {len(n_docs) - 1} values, which cannot all be languages")
 
     numbers = constant({language: number for number, language in enumerate(n_docs)}, "map<string,int>")
     numbered = examples.select(numbers[F.col("lang")].alias("language"), "text")
     counts = _ngram_counts(numbered, len(n_docs), max_n, n_buckets)
-    # An n-gram that no language has shown says nothing. Smoothing alone would credit it to the smallest one.
+    for blank in _buckets(np.full(max_n + 1, ord(" "), np.uint32), max_n, n_buckets):
+        counts[blank] = 0
+    # An n-gram that is blank, or that no language has shown, says nothing. Smoothing would credit it to the smallest.
     is_seen = counts.any(axis=1, keepdims=True)
     log_likelihoods = is_seen * np.log((counts + smoothing) / (counts.sum(axis=0) + smoothing * is_seen.sum()))
     log_priors = np.log(np.array(list(n_docs.values()), float) / max(sum(n_docs.values()), 1))
@@ -131,12 +140,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     prediction = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model.languages:
-        prediction = F.when(has_letter(), predict(text_or_empty())).otherwise(prediction)
+        prediction = F.when(_has_letter(), predict(_valid_text())).otherwise(prediction)
     predicted = docs.select(whole_row(), prediction.alias("prediction")).select("row", "prediction.*")
     return unpack_row(predicted, "lang_pred", "score")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The documents, unchanged, that `identify_language` gives a language with a positive score of `min_score`."""
+    """The documents, unchanged, that `identify_language` gives a language with at least `min_score`."""
     identified = identify_language(docs.select(whole_row(), "text"), model)
     return unpack_row(identified.where((F.col("score") >= min_score) & (F.col("lang_pred") != UNDETERMINED)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from plantstack.functions.columns import constant
 from plantstack.llm import ordering
 from plantstack.llm.corpus import row_hash, store, text_or_empty, unpack_row, whole_row
-from plantstack.operators.lookups import look_up
+from plantstack.operators.lookups import broadcast_if_small, look_up
 
 # A prime above any quota, so that multiplying by it permutes a source's blocks.
 _PERMUTING_PRIME = 9_223_372_036_854_775_783
@@ -178,6 +178,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     targets = store(source_targets(sources.withColumn("source", F.col("key.source")), recipe))
     n_blocks = targets.rows.agg(F.sum("quota")).first()[0] or 0
     n_shards = max(recipe.min_shards, math.ceil(n_blocks * recipe.block_words / recipe.shard_words))
+    blocks = store(deal_blocks(targets.rows, n_shards, recipe.seed))
 
     # A source is cut into ranges of its random order in proportion to its rows, so a large one is in many tasks.
     n_ranges = F.ceil(F.col("n_docs") / max(sized.n_rows, 1) * 8 * ordering.shuffle_partitions(docs.sparkSession))
@@ -201,7 +202,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
         rows.withColumn("epoch", F.explode_outer(epochs))
         # Documents that are left out get blocks that don't exist, not one null key that a single task would take.
         .withColumn("block", F.coalesce(F.floor(start(F.col("epoch")) / recipe.block_words), -1 - F.col("doc_no")))
-        .join(deal_blocks(targets.rows, n_shards, recipe.seed).hint("merge"), ["source_no", "block"], "left")
+        .join(broadcast_if_small(blocks), ["source_no", "block"], "left")
         .select("doc_id", "row_hash", "size", "source_no", "source_size", "target", "doc_no", "epoch", "shard")
     )
 
