@@ -61,3 +61,10 @@ def hash_pieces(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     remaining = (lengths[piece] - 8 * chunk).astype(np.uint64)
     chunks = eight_bytes_at(data)[starts[piece] + 8 * chunk] << (64 - 8 * np.minimum(remaining, 8))
     return np.add.reduceat(scramble(chunks ^ scramble(remaining)), offsets_of(n_chunks)[:-1])
+
+
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the runs without ASCII white space in `joined_bytes`."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    return edges[::2].copy(), edges[1::2] - edges[::2]

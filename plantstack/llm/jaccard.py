@@ -59,15 +59,13 @@ class Similarity:
 def _shingle_hashes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, as the number of the text and an unsigned hash."""
     data, text_starts = arrays.joined_bytes(pc.ascii_lower(texts))
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    starts, lengths = arrays.word_spans(data)
     word_counts = np.diff(np.searchsorted(starts, text_starts))
 
     # Blank words after each text keep shingles from reaching into the next, and fill up that of a short text.
     words = np.zeros(len(starts) + n_words * len(texts), np.uint64)
-    words[np.arange(len(starts)) + n_words * np.repeat(np.arange(len(texts)), word_counts)] = arrays.hash_pieces(
-        data, starts, stops - starts
-    )
+    blanks_before = n_words * np.repeat(np.arange(len(texts)), word_counts)
+    words[np.arange(len(starts)) + blanks_before] = arrays.hash_pieces(data, starts, lengths)
     hashes = words[: len(words) - n_words]
     for place in range(1, n_words):
         hashes = arrays.scramble(hashes) + words[place : place + len(hashes)]
@@ -150,7 +148,8 @@ def _tile_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
     rows = rows.withColumn("block", F.expr("xxhash64(family, pmod(xxhash64(node), n_blocks))"))
 
     prefixes = rows.selectExpr("node", "block", "explode(slice(shingles, 1, n_prefix)) AS shingle")
-    columns = prefixes.groupBy("shingle").agg(F.expr("sort_array(collect_set(block)) blocks"), F.expr("count(*) n_rows"))
+    blocks = F.expr("sort_array(collect_set(block)) AS blocks")
+    columns = prefixes.groupBy("shingle").agg(blocks, F.count("*").alias("n_rows"))
     partners = (
         look_up(prefixes.drop("block"), store(columns.where("n_rows > 1")), ["shingle"], "n_rows")
         .groupBy("node")

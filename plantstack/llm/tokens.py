@@ -1,9 +1,12 @@
 """Tokenizing documents in the order of their ids."""
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from plantstack.llm import batches as arrays
 from plantstack.llm import ordering
-from plantstack.llm.batches import slices
 from plantstack.llm.corpus import text_or_empty
 
 # Token ids are held as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# Words whose ids a Python worker remembers, at about 150 bytes each. Any other word is encoded whenever it occurs.
-_KNOWN_WORDS = 650_000
-_KNOWN_WORD_BYTES = 40
+# The words, a power of two, and the ids that a Python worker remembers: 64 MiB each.
+_KNOWN_WORDS = 2**22
+_KNOWN_IDS = 2**24
+
+# No character below this combines with the one before it.
+_LATIN_END = 0x250
 
 _SAMPLE_TEXT = " Two  words,\tthen\r\nmore: it's 12.5 Größe \n"
 
@@ -45,38 +51,82 @@ class Vocabulary:
         tokenizer = Tokenizer.from_file(self.path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        sample = _SAMPLE_TEXT.encode()
-        if self.word_by_word and _WordIds(tokenizer).encode(sample) != _encode_whole(tokenizer, sample):
+        sample = pa.array([_SAMPLE_TEXT])
+        if self.word_by_word and _WordEncoder(tokenizer).encode(sample) != _encode_each_whole(tokenizer, sample):
             raise ValueError(f"{self.path} doesn't drop white space; pass word_by_word=False")
         return tokenizer
 
 
-def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return array("I", tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
+def _encode_whole(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _encode_each_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[bytes]:
+    return [np.array(_encode_whole(tokenizer, text), ID_TYPE).tobytes() for text in texts.to_pylist()]
+
+
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer's model gets to see of a text."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
 
 
-class _WordIds(dict):
-    """The ids of words. A new word goes through the tokenizer's steps one by one, which saves tracking offsets."""
+def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """The Latin letters that the tokenizer leaves inside a word, and how it spells each for its model."""
+    if any(token.content[:1].isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+    probes = {point: _pieces(tokenizer, f"a{chr(point)}a") for point in range(_LATIN_END) if chr(point).isalpha()}
+    return {point: own[0][1:-1] for point, own in probes.items() if len(own) == 1 and re.fullmatch("a.+a", own[0])}
+
+
+class _WordEncoder:
+    """Encodes texts word by word, and remembers the ids of recent words in arrays of a fixed size.
+
+    A word's 64-bit hash picks one row of `known`, which holds the hash and where in `pool` the word's ids lie.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.normalizer, self.pre_tokenizer, self.model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
-        added = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
-        self.added_token_starts = frozenset(content[0] for content in added)
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if self.normalizer is None or self.pre_tokenizer is None or not self.added_token_starts.isdisjoint(text.lower()):
-            ids = _encode_whole(self.tokenizer, word)
-        else:
-            pieces = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))
-            ids = array("I", [token.id for piece, _ in pieces for token in self.model.tokenize(piece)]).tobytes()
-        if len(self) < _KNOWN_WORDS and len(word) <= _KNOWN_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        self.tokenizer, self.model, self.spelling = tokenizer, tokenizer.model, _plain_letters(tokenizer)
+        self.letters = frozenset(map(chr, self.spelling))
+        stops = [stop for stop in ".,;:!?" if _pieces(tokenizer, "a" + stop) == ["a", stop]]
+        self.stop_ids = {stop: _encode_whole(tokenizer, stop) for stop in stops}
+        self.known = np.zeros(_KNOWN_WORDS, [("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
+        self.pool = array("I")
+
+    def _word_ids(self, word: str) -> list[int]:
+        """Most new words are plain letters, which go straight to the model at a third of the cost."""
+        ending = self.stop_ids.get(word[-1], [])
+        stem = word[:-1] if ending else word
+        if self.letters.issuperset(stem):
+            return [token.id for token in self.model.tokenize(stem.translate(self.spelling))] + ending
+        return _encode_whole(self.tokenizer, word)
+
+    def _learn(self, data: bytes, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Encode some distinct words, and return their new rows of `known`."""
+        borders = [len(self.pool)]
+        for start, stop in zip(starts.tolist(), (starts + lengths).tolist()):
+            self.pool.fromlist(self._word_ids(data[start:stop].decode(errors="replace")))
+            borders.append(len(self.pool))
+        rows = np.rec.fromarrays([hashes, borders[:-1], np.diff(borders)], self.known.dtype)
+        self.known[hashes % _KNOWN_WORDS] = rows
+        return rows
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if len(self.pool) > _KNOWN_IDS:
+            self.known[:], self.pool = 0, array("I")
+        data, text_starts = arrays.joined_bytes(texts)
+        starts, lengths = arrays.word_spans(data)
+        hashes = arrays.hash_pieces(data, starts, lengths)
+        words = self.known.take((hashes & (_KNOWN_WORDS - 1)).view(np.int64))
+        unknown = np.flatnonzero(words["hash"] != hashes)
+        _, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new = unknown[first]
+        words[unknown] = self._learn(data.tobytes(), starts[new], lengths[new], hashes[new])[which]
+
+        offsets = arrays.offsets_of(words["length"])
+        places = np.repeat(words["start"] - offsets[:-1], words["length"]) + np.arange(offsets[-1])
+        ids = np.frombuffer(self.pool, ID_TYPE).take(places)
+        return [ids[start:stop].tobytes() for start, stop in pairwise(offsets[np.searchsorted(starts, text_starts)])]
 
 
 EncodedBatches = Iterator[tuple[pa.RecordBatch, list[bytes]]]
@@ -96,11 +146,11 @@ def map_encoded(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> EncodedBatches:
         tokenizer = shared.value["tokenizer"]
-        words = shared.value.setdefault("words", _WordIds(tokenizer))
-        for batch in slices(batches):
-            texts = batch["text"].cast(pa.large_binary()).to_pylist()
-            ids = [(words.encode(text) if word_by_word else _encode_whole(tokenizer, text)) + end for text in texts]
-            yield batch.drop_columns("text"), ids
+        if "encode" not in shared.value:
+            by_words = _WordEncoder(tokenizer).encode
+            shared.value["encode"] = by_words if word_by_word else partial(_encode_each_whole, tokenizer)
+        for batch in arrays.slices(batches):
+            yield batch.drop_columns("text"), [ids + end for ids in shared.value["encode"](batch["text"])]
 
     texts = ordering.with_id_range(docs.select("doc_id", text_or_empty()), tie=F.xxhash64("text"))
     in_order = ordering.by_range(texts).sortWithinPartitions(*ordering.ID_ORDER)
