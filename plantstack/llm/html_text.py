@@ -29,7 +29,9 @@ _CONTAINERS = frozenset(
     "nav ol section table tbody td tfoot th thead tr ul".split()
 )
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # The open blocks that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {

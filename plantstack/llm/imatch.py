@@ -7,13 +7,12 @@ here halve in size from tier to tier, so that texts of any length have some that
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantstack.functions.columns import ColumnOrName
-from plantstack.llm.corpus import store, text_or_empty
+from plantstack.llm.corpus import row_hash, store, text_or_empty, unpack_row, whole_row
 from plantstack.operators.lookups import look_up
 from plantstack.sources.scratch import Measured
 
@@ -42,7 +41,7 @@ def build_lexicon(
 
 
 def _subset_signatures(codes: Column) -> Column:
-    """Eight hex digits for each subset of the lexicon, or nothing where the sorted term codes hold none of it.
+    """Up to eight hex digits for each subset of the lexicon, or nothing where the sorted term codes hold none of it.
 
     A term's tier is the number of zero bits that end its code, and higher bits choose its subset in the tier.
     """
@@ -63,35 +62,36 @@ def _subset_signatures(codes: Column) -> Column:
     return F.transform(F.flatten(F.transform(tiers, subsets)), signature)
 
 
-def fingerprints(
-    docs: DataFrame, lexicon: Measured, by: Sequence[str] = ("doc_id",), min_terms: int = 5, seed: int = 0
-) -> DataFrame:
-    """The columns `by` and the `fingerprint` of each whole `text`: signatures in hex, joined by colons.
+def fingerprints(docs: DataFrame, lexicon: Measured, min_terms: int = 5, seed: int = 0) -> DataFrame:
+    """Replace each whole `text` by its `fingerprint`: signatures in hex, joined by colons.
 
     The first is the plain I-Match signature, on which near duplicates can be grouped. With fewer than `min_terms` terms
     in the lexicon it would match unrelated texts, and is a hash of the text itself. The others belong to the subsets.
+    Texts are not shuffled, only codes of their terms.
 
-    Equal texts have equal fingerprints, and null counts as the empty text. Every input row gives one output row, also
-    with null or repeated values in `by`. Other columns are ignored. Texts are not shuffled, only codes of their terms.
+    Equal texts have equal fingerprints, and null counts as the empty text. Every input row gives one output row,
+    repeated ones too, with its other columns unless one is named `fingerprint`.
     """
-    terms = docs.select(F.struct(*by).alias("key"), F.xxhash64(text_or_empty()).alias("text_hash"), "text")
-    terms = terms.select("key", "text_hash", F.explode_outer(_terms()).alias("term"))
-    # Each row has the empty term once. It counts the rows, and keeps those that have no term in the lexicon.
-    code = F.when(F.col("in_band"), F.hash(F.lit(seed), "term"))
+    identity = [F.xxhash64(text_or_empty()).alias("text_hash"), row_hash(docs).alias("row_hash")]
+    rows = docs.select(*identity, whole_row().withField("text", F.lit("")).alias("row"), "text")
+    terms = rows.withColumn("term", F.explode_outer(_terms())).drop("text")
+    # Each row has the empty term once. That carries its columns, counts it, and keeps it if it has no other term.
+    terms = terms.withColumn("row", F.expr("IF(term = '', row, NULL)"))
     coded = (
         look_up(terms, lexicon, ["term"], "n_docs", "left")
         .where("in_band OR term = ''")
-        .select("key", "text_hash", code.alias("code"))
-        .groupBy("text_hash", "key")
-        .agg(F.sort_array(F.collect_set("code")).alias("codes"), F.count_if(F.isnull("code")).alias("n_rows"))
+        .withColumn("code", F.when(F.col("in_band"), F.hash(F.lit(seed), "term")))
+        .groupBy("text_hash", "row_hash")
+        .agg(F.expr("sort_array(collect_set(code)) codes"), F.expr("first(row, true) row"), F.expr("count(row) n_rows"))
     )
     whole = F.when(F.size("codes") >= min_terms, F.xxhash64("codes")).otherwise(F.col("text_hash"))
     fingerprint = F.lower(F.concat_ws(":", F.hex(whole), _subset_signatures(F.col("codes"))))
-    signed = coded.select("key", "n_rows", fingerprint.alias("fingerprint"))
-    return signed.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows"))).select("key.*", "fingerprint")
+    signed = coded.select("row", "n_rows", fingerprint.alias("fingerprint"))
+    repeated = signed.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
+    return unpack_row(repeated, "fingerprint").drop("text")
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The share of equal signatures, from 0 to 1, among those that either of two fingerprints has."""
-    agreements = F.zip_with(F.split(first, ":"), F.split(second, ":"), lambda a, b: F.when(F.concat(a, b) != "", a == b))
-    return F.size(F.filter(agreements, lambda agrees: agrees)) / F.size(F.array_compact(agreements))
+    matches = F.zip_with(F.split(first, ":"), F.split(second, ":"), lambda a, b: F.when(F.concat(a, b) != "", a == b))
+    return F.size(F.filter(matches, lambda is_equal: is_equal)) / F.size(F.array_compact(matches))

@@ -43,7 +43,8 @@ def with_id_range(df: DataFrame, tie: Column) -> DataFrame:
     splitters = [min(int(quantile), _LAST_ID) for quantile in quantiles[1:]]
     first, last = _splitters_below(splitters, inclusive=False), _splitters_below(splitters, inclusive=True)
     spread = F.shiftright((F.shiftright("tie", 32) + 2**31) * (last - first + 1), 32)
-    return df.withColumn("range_no", (first + spread).cast("int"))
+    # Declared not null, so that a join on it doesn't repeat the search in a filter.
+    return df.withColumn("range_no", F.coalesce((first + spread).cast("int"), F.lit(0)))
 
 
 def by_range(df: DataFrame) -> DataFrame:

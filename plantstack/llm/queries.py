@@ -57,7 +57,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's I-Match fingerprint, by the lexicon of all documents."""
-    docs = read_corpus(spark, data_dir)
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
     return imatch.fingerprints(docs, imatch.build_lexicon(docs))
 
 

@@ -17,7 +17,8 @@ def _is_held_out(doc_id):
 def test_held_out_documents_are_identified(spark, corpora):
     def check(data_dir):
         docs, found = table_rows(data_dir, "documents"), queries.predicted_languages(spark, data_dir).collect()
-        expected = [(doc["doc_id"], _is_held_out(doc["doc_id"]), any(map(str.isalpha, doc["text"] or ""))) for doc in docs]
+        letters = [(doc["doc_id"], any(map(str.isalpha, doc["text"] or ""))) for doc in docs]
+        expected = [(doc_id, _is_held_out(doc_id), has_letter) for doc_id, has_letter in letters]
         assert Counter((row.doc_id, row.held_out, row.lang_pred != "und") for row in found) == Counter(expected)
         assert all(0 <= row.score <= 1 for row in found)
         known = {doc["doc_id"]: doc["lang"] for doc in docs if doc["lang"] and len(doc["text"] or "") > 20}
