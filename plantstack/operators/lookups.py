@@ -31,18 +31,26 @@ def broadcast_if_small(lookup: DataFrame | Measured) -> DataFrame:
     return measured.rows.hint("broadcast" if _is_small(measured) else "merge")
 
 
-def look_up(
-    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], weight: str, how: str = "inner"
+def look_up_large(
+    rows: DataFrame, lookup: Measured, keys: Sequence[str], weight: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join with a lookup whose column `weight` tells how many rows have each key.
+    """Inner or left join by shuffle, with a lookup whose column `weight` tells how many rows have each key.
 
-    If the lookup is too large to broadcast, its hot keys still are. Their rows then stay where they lie, and only
-    the other rows are shuffled.
+    The hottest keys are broadcast instead. Their rows stay where they lie, and only the other rows are shuffled.
     """
-    keys, measured = list(keys), measure(lookup)
-    hot = measured.rows.where(F.col(weight) >= HOT_KEY_ROWS)
-    if _is_small(measured) or hot.isEmpty():
-        return rows.join(broadcast_if_small(measured), keys, how)
+    keys, hot = list(keys), lookup.rows.where(F.col(weight) >= HOT_KEY_ROWS)
+    if hot.isEmpty():
+        return rows.join(lookup.rows.hint("merge"), keys, how)
     hottest = F.broadcast(hot.orderBy(F.desc(weight), *keys).limit(HOT_KEYS))
-    others = rows.join(hottest, keys, "left_anti").join(broadcast_if_small(measured), keys, how)
+    others = rows.join(hottest, keys, "left_anti").join(lookup.rows.hint("merge"), keys, how)
     return rows.join(hottest, keys).unionByName(others)
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], weight: str, how: str = "inner"
+) -> DataFrame:
+    """`look_up_large`, unless the lookup is small enough to be broadcast whole."""
+    measured = measure(lookup)
+    if _is_small(measured):
+        return rows.join(F.broadcast(measured.rows), list(keys), how)
+    return look_up_large(rows, measured, keys, weight, how)

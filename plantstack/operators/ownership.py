@@ -28,8 +28,8 @@ def _ranked_by_capacity(portfolios: DataFrame) -> DataFrame:
     keyed = checkpoint(portfolios.withColumn("size", comparable("total_mw")))
     sizes = keyed.groupBy("size").count().withColumn("band", -magnitude_band("size"))
     ranks = running_totals(sizes, {"as_large": "count"}, ["band"], [F.desc("size")])
-    ranked = keyed.join(ranks.selectExpr("size", "bigint(as_large) - count + 1 AS rank_no"), "size")
-    return ranked.drop("size")
+    ranks = ranks.selectExpr("size", "count", "bigint(as_large) - count + 1 AS rank_no")
+    return look_up(keyed, ranks, ["size"], "count").drop("size", "count")
 
 
 def operator_portfolios(plants: DataFrame) -> DataFrame:
