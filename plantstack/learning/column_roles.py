@@ -11,7 +11,6 @@ from plantstack.functions.columns import computed_once, constant
 from plantstack.functions.text import strip
 from plantstack.learning import crossfit
 from plantstack.operators.layouts import LAYOUT, field_values, list_layouts, resolve_capacity_column
-from plantstack.operators.ranking import top_per_group
 from plantstack.sources.scratch import materialize
 
 CAPACITY_HEADER = "(?i)output|capacity"
@@ -28,15 +27,17 @@ CLEANING_ROLES = {
     "Method": "method",
 }
 
-# A field is described by this many of its most frequent tokens, counted over all its values.
-PROFILE_TOKENS = 12
+# All tokens of a field's values are hashed into this many buckets. A bucket counts once for each of this many equal
+# shares of the field's tokens that it begins to fill.
+PROFILE_BUCKETS = 4096
+PROFILE_SHARES = 24
 
 # The model must be at least this sure of a role to contradict the rules.
 MIN_CONFIDENCE = 0.8
 
 
 def _field_profiles(records: DataFrame) -> DataFrame:
-    """Each field's typical `tokens`: words, with every digit as 9, and shapes such as `three words, capitalised`."""
+    """Each field's hashed `tokens`: words, with every digit as 9, and shapes such as `three words, capitalised`."""
     field = [*LAYOUT, "pos"]
     without_links = f"zip_with(field_names, field_values, (name, value) -> IF(name IN {LINK_FIELDS}, NULL, value))"
     shape = "concat_ws(' ', least(size(words), 4), text = lower(text), startswith(text, '9'))"
@@ -46,11 +47,13 @@ def _field_profiles(records: DataFrame) -> DataFrame:
         .where("text != ''")
         .withColumn("words", F.expr("array_remove(split(lower(text), ' '), '')"))
         .selectExpr(*field, f"explode(array_append(words, {shape})) AS token")
-        .groupBy(*field, "token")
+        .groupBy(*field, F.expr(f"string(pmod(hash(token), {PROFILE_BUCKETS})) AS token"))
         .count()
     )
-    typical = top_per_group(counts, field, [F.desc("count"), "token"], PROFILE_TOKENS)
-    return typical.groupBy(*field).agg(F.collect_list("token").alias("tokens"))
+    repeated = f"bucket -> array_repeat(bucket.token, int(ceil({PROFILE_SHARES} * bucket.count / n_tokens)))"
+    buckets = F.expr("collect_list(struct(token, count)) AS buckets")
+    profiles = counts.groupBy(*field).agg(buckets, F.expr("sum(count) AS n_tokens"))
+    return profiles.selectExpr(*field, f"flatten(transform(buckets, {repeated})) AS tokens")
 
 
 def _layouts(records: DataFrame) -> DataFrame:

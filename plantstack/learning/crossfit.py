@@ -2,46 +2,43 @@
 
 The rows need `tokens`, an array of strings; `label`, null where it is unknown; and `group`, a hash that keeps
 related rows together. Every row is predicted by a model that saw no label of its own group, so the errors on
-labelled rows are held-out errors. A model's size is fixed by its vocabulary and doesn't grow with the data.
+labelled rows are held-out errors. Every token and every label takes part.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantstack.functions.columns import constant
+from plantstack.operators.lookups import look_up
 from plantstack.session import run_concurrently
-from plantstack.sources.scratch import materialize
+from plantstack.sources.scratch import materialize, measure
 
 N_FOLDS = 3
-MIN_TOKEN_ROWS = 3
 
-# Labels rarer than this many others, which in practice are misspellings, are never predicted.
-MAX_CLASSES = 64
+# The classifier hashes tokens into as many buckets as keep its weights, one per bucket and label, within this number.
+CLASSIFIER_WEIGHTS = 2**20
+MAX_BUCKETS = 2**16
+SMOOTHING = 0.1
+
+# The regression fits this many of the commonest tokens jointly, and gives each other token a weight of its own.
+JOINT_TOKENS = 300
+
+# A weight is pulled towards zero as if by this many rows, which tames rare tokens and fades as the data grows.
+PENALTY_ROWS = 5
 
 # Adds `prediction` to rows. A learner returns one for its training rows, or None if there are none.
 Predictor = Callable[[DataFrame], DataFrame]
 Learner = Callable[[DataFrame], Predictor | None]
 
 
-def _most_frequent(values: DataFrame, n: int, min_rows: int = 1) -> list[str]:
-    counts = values.toDF("value").dropna().groupBy("value").count().where(f"count >= {min_rows}")
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(n)]
-
-
-def _with_features(rows: DataFrame, vocabulary_size: int) -> DataFrame:
-    """Replace `tokens` by a vector over the most frequent ones. Labels play no part in choosing those."""
-    vocabulary = _most_frequent(rows.select(F.explode("tokens")), vocabulary_size, MIN_TOKEN_ROWS)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features", binary=True)
-    return vectorizer.transform(rows).drop("tokens")
-
-
 def _cross_fit(rows: DataFrame, learn: Learner, unpredicted: dict[str, str]) -> DataFrame:
     """Predict each fold from the others. `unpredicted` gives the types of the columns that a predictor adds."""
     examples = rows.where("label IS NOT NULL")
@@ -59,16 +56,20 @@ def _cross_fit(rows: DataFrame, learn: Learner, unpredicted: dict[str, str]) ->
 
     folds = [F.expr(f"pmod(group, {N_FOLDS}) = {fold}") for fold in range(N_FOLDS)]
     predictions = run_concurrently(rows.sparkSession, [partial(predict, fold) for fold in folds])
-    return reduce(DataFrame.union, predictions).drop("features", "group")
+    return reduce(DataFrame.union, predictions).drop("tokens", "features", "group")
+
+
+def _labels(rows: DataFrame) -> list[str]:
+    return sorted(label for (label,) in rows.select("label").dropna().distinct().collect())
 
 
 def _naive_bayes(examples: DataFrame) -> Predictor | None:
-    labels = _most_frequent(examples.select("label"), MAX_CLASSES)
+    labels = _labels(examples)
     if not labels:
         return None
     classes = constant(labels, "array<string>")
-    numbered = examples.withColumn("label", F.array_position(classes, F.col("label")) - 1).where("label >= 0")
-    model = NaiveBayes(smoothing=0.5).fit(numbered)
+    numbered = examples.withColumn("label", F.array_position(classes, F.col("label")) - 1)
+    model = NaiveBayes(smoothing=SMOOTHING).fit(numbered)
     columns = {
         "prediction": F.get(classes, F.col("prediction").cast("int")),
         "confidence": F.array_max(vector_to_array(F.col("probability"))),
@@ -77,22 +78,42 @@ def _naive_bayes(examples: DataFrame) -> Predictor | None:
 
 
 def _ridge_regression(examples: DataFrame) -> Predictor | None:
+    """Fits the common tokens, and then a table with each rare token's mean share of what those leave unexplained."""
     n_examples = examples.count()
     if n_examples == 0:
         return None
-    # The penalty weighs as much as a few rows, so it tames rare tokens and fades as the data grows.
-    return LinearRegression(solver="normal", regParam=5 / n_examples, standardization=False).fit(examples).transform
+    model = LinearRegression(solver="normal", regParam=PENALTY_ROWS / n_examples, standardization=False).fit(examples)
+    # Weights are whole millionths, whose sums don't depend on the order of the rows.
+    share = "rint(1e6 * (label - prediction) / size(tokens)) AS share"
+    shares = model.transform(examples).where("size(tokens) > 0").selectExpr("explode(tokens) AS token", share)
+    weight = F.expr(f"rint(sum(share) / (count(*) + {PENALTY_ROWS})) AS weight")
+    weights = measure(shares.groupBy("token").agg(weight, F.count("*").alias("n_rows")))
+
+    def predict(rows: DataFrame) -> DataFrame:
+        known = look_up(rows.selectExpr("row_id", "explode(tokens) AS token"), weights, ["token"], "n_rows")
+        corrections = known.groupBy("row_id").agg(F.expr("sum(weight) / 1e6 AS correction"))
+        corrected = model.transform(rows).join(corrections, "row_id", "left")
+        return corrected.withColumn("prediction", F.expr("prediction + coalesce(correction, 0)"))
+
+    return predict
 
 
-def classify(rows: DataFrame, vocabulary_size: int = 1000) -> DataFrame:
+def classify(rows: DataFrame) -> DataFrame:
     """Add `prediction`, one of the string labels, and its `confidence`; null only with nothing to learn from."""
-    features = materialize(_with_features(rows, vocabulary_size))
+    rows = materialize(rows)
+    n_buckets = min(MAX_BUCKETS, math.ceil(CLASSIFIER_WEIGHTS / max(len(_labels(rows)), 1)))
+    features = HashingTF(numFeatures=n_buckets, inputCol="tokens", outputCol="features").transform(rows)
     return _cross_fit(features, _naive_bayes, {"prediction": "string", "confidence": "double"})
 
 
-def regress(rows: DataFrame, vocabulary_size: int = 300) -> DataFrame:
-    """Add `prediction` of a numeric label; null only with nothing to learn from."""
-    return _cross_fit(materialize(_with_features(rows, vocabulary_size)), _ridge_regression, {"prediction": "double"})
+def regress(rows: DataFrame) -> DataFrame:
+    """Add `prediction` of a numeric label to rows with a unique `row_id`; null only with nothing to learn from."""
+    rows = materialize(rows)
+    counts = rows.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    common = [row.token for row in counts.orderBy(F.desc("count"), "token").take(JOINT_TOKENS)] or [""]
+    features = CountVectorizerModel.from_vocabulary(common, "tokens", "features", binary=True).transform(rows)
+    features = features.withColumn("tokens", F.filter("tokens", lambda token: ~token.isin(common)))
+    return _cross_fit(features, _ridge_regression, {"prediction": "double"})
 
 
 def accuracy(predicted: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -4,6 +4,8 @@ The library's own k-means starts from a random draw that depends on how rows are
 six pure mixes gives the same segments on every run, and numbers them in the order of the share columns.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,6 @@ from plantstack.operators.fleet import SHARE_COLUMNS, capacity_mix
 from plantstack.operators.ownership import with_known_operator
 from plantstack.sources.scratch import checkpoint
 
-MAX_PASSES = 20
-
 # Centres that move less than this in every share have settled.
 TOLERANCE = 0.01
 
@@ -45,15 +45,24 @@ def _next_centres(mixes: DataFrame, centres: np.ndarray) -> np.ndarray:
     return np.array([means.get(n) or (outliers.pop() if outliers else centre) for n, centre in enumerate(centres)])
 
 
-def operator_segments(plants: DataFrame) -> DataFrame:
-    """Each operator that has capacity, with its shares by fuel and its `segment` from 0 to 5."""
+class Segmentation(NamedTuple):
+    """The operators with their segments, and the passes that it took the centres to settle."""
+
+    operators: DataFrame
+    n_passes: int
+
+
+def operator_segments(plants: DataFrame) -> Segmentation:
+    """Each operator that has capacity, with its shares by fuel and its `segment` from 0 to 5.
+
+    Every pass that moves a centre lowers the sum of squared distances, so the centres always settle.
+    """
     mixes = checkpoint(capacity_mix(with_known_operator(plants), ["operator"]).where("total_mw > 0").drop("total_mw"))
-    centres = np.eye(len(SHARE_COLUMNS))
-    for _ in range(MAX_PASSES):
+    centres, moved, n_passes = np.eye(len(SHARE_COLUMNS)), np.inf, 0
+    while moved >= TOLERANCE:
         previous, centres = centres, _next_centres(mixes, centres)
-        if np.abs(centres - previous).max() < TOLERANCE:
-            break
-    return mixes.withColumn("segment", _nearest(centres)["segment"])
+        moved, n_passes = np.abs(centres - previous).max(), n_passes + 1
+    return Segmentation(mixes.withColumn("segment", _nearest(centres)["segment"]), n_passes)
 
 
 def segment_profiles(segments: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from plantstack.learning import column_roles, plants, segments
 from plantstack.sources.folders import Location
-from plantstack.sources.outputs import output_folder, save_table
+from plantstack.sources.outputs import VersionedTable, output_folder, save_table
 from plantstack.sources.tables import read_table
 
 
 def _plants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "plants", spread=True)
+    return read_table(spark, data_dir, "plants")
 
 
 def _report(figures: DataFrame, folder: Location) -> None:
@@ -44,8 +44,9 @@ def predict_hydro_type(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def operator_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster operators by the fuel mix of their capacity, and describe the segments in `segment_profiles`."""
-    operators = segments.operator_segments(read_table(spark, data_dir, "plants"))
-    save_table(segments.segment_profiles(operators), output_folder(spark, output_dir) / "segment_profiles")
+    operators, n_passes = segments.operator_segments(_plants(spark, data_dir))
+    profiles = VersionedTable(output_folder(spark, output_dir) / "segment_profiles")
+    profiles.write(segments.segment_profiles(operators), notes={"n_passes": n_passes})
     return operators
 
 

@@ -30,6 +30,18 @@ def test_fuel_is_predicted_far_better_than_by_the_commonest(spark, sample_dir, t
     assert_same_rows(plants.predict_fuel(read_table(spark, sample_dir, "plants").repartition(3)), predicted)
 
 
+def test_every_fuel_and_every_operator_is_learned(frame):
+    listed = [
+        {"row_id": n, "area": "North", "operator": f"op {n % 1500}", "source": f"fuel {n % 100}", "output_mw": mw}
+        for n, mw in enumerate([1.0, 10.0, 100.0] * 6000)
+    ]
+    table = frame(SCHEMAS["plants"], listed)
+    errors, baseline = _errors([row[1:] for row in plants.predict_fuel(table).collect()])
+    assert errors <= 0.15 * baseline
+    sizes = plants.capacity_error(plants.predict_capacity(table)).first()
+    assert sizes.error <= 0.5 * sizes.baseline_error
+
+
 def test_hydro_type_is_predicted_better_than_by_the_commonest(spark, sample_dir, tmp_path):
     predicted = rows_of(predictions.predict_hydro_type(spark, sample_dir, str(tmp_path)))
     errors, baseline = _errors([(known, guess) for _, known, guess in predicted if known != "unknown_hydro"])
@@ -106,13 +118,16 @@ def test_segments_explain_most_of_the_variance(spark, sample_dir, tmp_path):
     assert within <= 0.15 * shares.var(axis=0).sum() * len(shares)
     profiles = [(n, int((labels == n).sum()), *shares[labels == n].mean(axis=0).tolist()) for n in range(6)]
     assert_same_rows(load_table(spark, f"{tmp_path}/segment_profiles"), profiles)
-    assert_same_rows(segments.operator_segments(read_table(spark, sample_dir, "plants").repartition(5)), operators)
+    again = segments.operator_segments(read_table(spark, sample_dir, "plants").repartition(5))
+    assert_same_rows(again.operators, operators)
+    assert load_report(spark, f"{tmp_path}/segment_profiles") == {"n_passes": again.n_passes}
 
 
 def test_segments_of_absent_fuels_are_put_to_use(frame):
     hydro_shares = {f"op {n}": share for n, share in enumerate([0.0, 0.3, 0.6, 0.8, 1.0] * 3)}
     rows = [(name, *part) for name, share in hydro_shares.items() for part in (("hydro", share), ("wind", 1 - share))]
-    found = segments.operator_segments(frame("operator string, source string, output_mw double", rows)).collect()
+    operators, _ = segments.operator_segments(frame("operator string, source string, output_mw double", rows))
+    found = operators.collect()
     assert len({row.segment for row in found}) == len({(row.hydro_share, row.segment) for row in found}) == 5
 
 
