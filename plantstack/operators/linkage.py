@@ -1,8 +1,8 @@
 """Links rows that have no `plant_url` to the listed plant that they most likely describe.
 
-A row meets a plant only through a clue that singles that plant out in its area, such as a rare word of its name
-or its operator, fuel and size together. A row thus has at most one candidate per clue, and names that many plants
-share cost nothing and link nothing. Candidates are then compared on all four fields.
+Listings that read the same are merged first. A row then meets the listings of its area that share a clue with it, such
+as a word of its name. A clue that many listings share is refined by further fields until few do, at the last by all
+four, which only one does. Candidates are compared on all fields.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from plantstack.functions.text import empty_to_null, missing_to_null, squeeze, w
 from plantstack.functions.trigrams import trigram_similarity
 from plantstack.operators.lookups import look_up
 from plantstack.operators.ownership import operator_key
+from plantstack.operators.ranking import top_per_group
 from plantstack.sources.scratch import materialize
 
 # What each field contributes to a score between 0 and 1.
@@ -23,16 +24,25 @@ UNKNOWN_AGREEMENT = 0.35
 
 MIN_SCORE = 0.6
 
-# The fields that together make a clue. Each word of the name is a clue as well.
+# The fields that together make a clue, from coarse to fine. `word` is each word of the name.
 CLUES = (
+    ("word",),
+    ("word", "operator"),
+    ("word", "operator", "fuel", "size"),
     ("name",),
     ("name", "fuel"),
     ("name", "operator"),
     ("name", "size"),
+    ("name", "operator", "fuel"),
+    ("name", "operator", "size"),
+    ("name", "fuel", "size"),
     ("operator", "fuel", "size"),
-    ("name", "operator", "fuel", "size"),
+    ("description_id",),
 )
 
+# A clue that more listings share gives way to the finer ones.
+CROWD = 8
+
 _DESCRIPTION = ("area", "name", "operator", "fuel", "size")
 
 
@@ -50,9 +60,13 @@ def _described(rows: DataFrame) -> DataFrame:
 def _with_clues(descriptions: DataFrame) -> DataFrame:
     """One row per description and `clue`. A clue needs all of its fields."""
     joined = [" || '|' || ".join([f"'{number}'", *fields]) for number, fields in enumerate(CLUES)]
-    clues = F.concat(F.array(*map(F.expr, joined)), words(F.coalesce("name", F.lit(""))))
-    exploded = descriptions.withColumn("clue", F.explode(clues)).where("clue IS NOT NULL")
-    return exploded.withColumn("clue", F.xxhash64("area", "clue"))
+    lists = [f"transform(words, word -> {clue})" if "word" in clue else f"array({clue})" for clue in joined]
+    return (
+        descriptions.withColumn("words", words(F.coalesce("name", F.lit(""))))
+        .withColumn("clue", F.explode(F.concat(*map(F.expr, lists))))
+        .where("clue IS NOT NULL")
+        .select(*descriptions.columns, F.xxhash64("area", "clue").alias("clue"))
+    )
 
 
 def _score() -> Column:
@@ -65,34 +79,44 @@ def _score() -> Column:
     return sum(F.coalesce(agreement[field], F.lit(UNKNOWN_AGREEMENT)) * w for field, w in FIELD_WEIGHTS.items())
 
 
+def _merged_listings(plants: DataFrame) -> DataFrame:
+    """One row per description in the list. Its last listing that has a link stands for it, or else its last."""
+    listing = F.expr("max(struct(coalesce(plant_url, '') != '' AS has_link, row_id, plant_url)) AS listing")
+    merged = _described(plants).groupBy("description_id", *_DESCRIPTION).agg(listing)
+    return merged.selectExpr("description_id", *_DESCRIPTION, "listing.row_id AS plant_row_id", "listing.plant_url")
+
+
 def _candidates(descriptions: DataFrame, plants: DataFrame) -> DataFrame:
-    """Each description with every listed `plant` that one of its clues singles out."""
-    plant_id = F.expr("xxhash64(coalesce(nullif(plant_url, ''), string(row_id)))")
-    listed, asked = _described(plants).withColumn("plant_id", plant_id), _with_clues(descriptions)
-    singled_out = (
-        _with_clues(listed)
+    """Each description with every listed `plant` that shares one of its uncrowded clues."""
+    listed, asked = materialize(_merged_listings(plants)), _with_clues(descriptions)
+    # One listing more than a crowd is enough to recognise it, so no task gathers all that have a clue.
+    holders = (
+        top_per_group(_with_clues(listed), ["clue"], ["plant_row_id"], CROWD + 1)
         .groupBy("clue")
-        .agg(F.expr("IF(min(plant_id) = max(plant_id), max(row_id), NULL) AS plant_row_id"))
+        .agg(F.collect_list("plant_row_id").alias("holders"))
+        .where(F.size("holders") <= CROWD)
     )
-    answers = asked.groupBy("clue").agg(F.count("*").alias("n_asked")).join(singled_out, "clue", "left")
-    pairs = look_up(asked, answers, ["clue"], "n_asked").where("plant_row_id IS NOT NULL")
-    details = listed.selectExpr("row_id AS plant_row_id", "plant_url", "struct(name, operator, fuel, size) AS plant")
+    answers = asked.groupBy("clue").agg(F.count("*").alias("n_asked")).join(holders, "clue", "left")
+    pairs = look_up(asked, answers, ["clue"], "n_asked").withColumn("plant_row_id", F.explode("holders"))
+    details = listed.selectExpr("plant_row_id", "plant_url", "struct(name, operator, fuel, size) AS plant")
     return pairs.select(*descriptions.columns, "plant_row_id").distinct().join(details, "plant_row_id")
 
 
 def link_to_plants(rows: DataFrame, plants: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Per distinct `row_id` the best listing's `plant_row_id` and `plant_url`, and its `score`.
 
-    All three are null where no plant of the row's area scores at least `min_score`. Rows that read the same, as a
-    plant does in snapshot after snapshot, are matched once.
+    All three are null where no plant of the row's area scores at least `min_score`, or where plants with different
+    links score best alike. Rows that read the same, as a plant does in snapshot after snapshot, are matched once.
     """
     rows = materialize(_described(rows).select("row_id", "description_id", *_DESCRIPTION).distinct())
+    linked_rivals = "collect_list(struct(score, plant_url)) FILTER (WHERE plant_url != '')"
     best = (
         _candidates(rows.drop("row_id").distinct(), plants)
         .withColumn("score", F.round(_score(), 6))
         .groupBy("description_id")
-        .agg(F.expr("max(struct(score, plant_row_id, plant_url)) AS best"))
+        .agg(F.expr("max(struct(score, plant_url, plant_row_id)) AS best"), F.expr(f"{linked_rivals} AS rivals"))
         .where(F.col("best.score") >= min_score)
+        .where("NOT exists(rivals, rival -> rival.score = best.score AND rival.plant_url != best.plant_url)")
     )
     outcomes = rows.groupBy("description_id").agg(F.count("*").alias("n_rows")).join(best, "description_id", "left")
     linked = look_up(rows, outcomes, ["description_id"], "n_rows")
