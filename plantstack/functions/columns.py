@@ -1,6 +1,7 @@
 """Small helpers for building column expressions."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,3 +32,15 @@ def computed_once(value: ColumnOrName) -> Column:
 def month_of(timestamp: ColumnOrName) -> Column:
     """First day of a timestamp's month, whatever the session's time zone."""
     return F.trunc(as_column(timestamp).cast("date"), "month")
+
+
+def distinct_ignoring_case(names: Sequence[str]) -> list[str]:
+    """Spark and most readers of Parquet ignore the case of column names, so a later namesake gets a suffix."""
+    taken: dict[str, str] = {}
+    for name in names:
+        unique, copy_no = name, 1
+        while not unique or unique.lower() in taken:
+            copy_no += 1
+            unique = f"{name}_{copy_no}"
+        taken[unique.lower()] = unique
+    return list(taken.values())

@@ -19,6 +19,7 @@ from plantstack.operators.layouts import (
     with_layout,
 )
 from plantstack.operators.lookups import look_up
+from plantstack.sources.scratch import Measured
 
 # The fields that become columns of the plant table, which has their names in lower case.
 PLANT_FIELDS = ("Name", "Operator", "Operator_Name", "Source", "Method", "plant_url", "wikidata_url")
@@ -70,14 +71,14 @@ def _read_by_plan(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     return normalize_text(derive_capacity(named, "capacity"))
 
 
-def clean_plants(records: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+def clean_plants(records: DataFrame, layouts: DataFrame | Measured | None = None) -> DataFrame:
     """Clean raw records of any mix of layouts into one schema; fields without a column go to `extra_fields`.
 
     `layouts` is the result of `resolve_capacity_column`, by default under the default rules. Other columns of the
     records pass through. The records are shuffled only if there are too many layouts to broadcast.
     """
-    layouts = resolve_capacity_column(records) if layouts is None else layouts
-    plans = _with_reading_plan(layouts).select(*LAYOUT, "n_records", "plan")
+    layouts = measure(resolve_capacity_column(records) if layouts is None else layouts)
+    plans = layouts._replace(rows=_with_reading_plan(layouts.rows).select(*LAYOUT, "n_records", "plan"))
     planned = look_up(with_layout(records), plans, LAYOUT, "n_records")
     return _read_by_plan(planned, records.drop("field_names", "field_values").columns)
 

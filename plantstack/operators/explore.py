@@ -9,7 +9,7 @@ from functools import reduce
 from operator import or_
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plantstack.functions.columns import constant, quoted
@@ -23,8 +23,8 @@ SEARCH_RESULT_COLUMNS = (*PREVIEW_COLUMNS, "operator")
 # Columns that say where a row came from and not what the plant is. They are not searched.
 BOOKKEEPING_COLUMNS = ("row_id", "area", "page_id", "row_no", "scrape_id", "scraped_at", "loaded_at")
 
-# Saved searches become expressions of one query, which has room for only so many.
-MAX_SAVED_SEARCHES = 2000
+# Saved searches become expressions of a query, this many to a scan.
+SEARCHES_PER_SCAN = 500
 
 # Ignore case, by Unicode rules, and let only the line feed end a line.
 _FLAGS = "(?iUd)"
@@ -108,15 +108,7 @@ def _term_status(spark: SparkSession, term: str | None) -> str:
     return "ok"
 
 
-def saved_search_counts(plants: DataFrame, saved_searches: DataFrame) -> DataFrame:
-    """Run all saved searches in one scan: per search its `status`, its matches and the first of them.
-
-    Each distinct search is compiled once into the query. An empty or malformed term is reported and not run.
-    """
-    searches = saved_searches.select("search_id", "term", "column_name").take(MAX_SAVED_SEARCHES + 1)
-    if len(searches) > MAX_SAVED_SEARCHES:
-        raise ValueError(f"Run at most {MAX_SAVED_SEARCHES} saved searches at a time")
-
+def _count_in_one_scan(plants: DataFrame, searches: Sequence[Row]) -> DataFrame:
     texts = _searchable_texts(plants)
     slots: dict[tuple[str, str | None], int] = {}
     listing = []
@@ -135,3 +127,13 @@ def saved_search_counts(plants: DataFrame, saved_searches: DataFrame) -> DataFra
         .select("*", F.inline(constant(listing, "array<struct<search_id: bigint, status: string, slot: int>>")))
         .selectExpr("search_id", "status", "total_rows", "inline(array(results[slot]))")
     )
+
+
+def saved_search_counts(plants: DataFrame, saved_searches: DataFrame) -> DataFrame:
+    """Run all saved searches, many to a scan: per search its `status`, its matches and the first of them.
+
+    Searches are part of the query, into which each is compiled. An empty or malformed term is reported and not run.
+    """
+    searches = saved_searches.select("search_id", "term", "column_name").collect()
+    groups = [searches[start : start + SEARCHES_PER_SCAN] for start in range(0, len(searches) or 1, SEARCHES_PER_SCAN)]
+    return reduce(DataFrame.union, (_count_in_one_scan(plants, group) for group in groups))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantstack.functions.columns import computed_once, constant
+from plantstack.functions.columns import computed_once, constant, distinct_ignoring_case
 from plantstack.functions.quantity import has_power_unit, looks_like_power
 from plantstack.operators.ranking import ordered, top_per_group
 
@@ -23,8 +23,8 @@ FALLBACK_FIELD = "Output"
 NAMES_WITH_CAPACITY = ("Name", "Operator", "Operator_Name", CAPACITY_FIELD, "Source", "Method")
 NAMES_WITHOUT_CAPACITY = ("Name", "Operator", "Operator_Name", "Source", "Method")
 
-# The most columns that `union_layouts` will put into one table.
-MAX_WIDE_COLUMNS = 5000
+# `union_layouts` starts a further table after this many fields.
+FIELDS_PER_TABLE = 1000
 
 
 @dataclass(frozen=True)
@@ -240,27 +240,16 @@ def field_inventory(records: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:
-    """Spark and most readers of Parquet ignore the case of column names, so a later namesake gets a suffix."""
-    taken: dict[str, str] = {}
-    for name in names:
-        unique, copy_no = name, 1
-        while not unique or unique.lower() in taken:
-            copy_no += 1
-            unique = f"{name}_{copy_no}"
-        taken[unique.lower()] = unique
-    return list(taken.values())
-
-
-def union_layouts(records: DataFrame, inventory: DataFrame | None = None) -> DataFrame:
-    """All records as one table: `row_id`, then a column per field name in first-seen order, null where absent.
+def union_layouts(records: DataFrame, inventory: DataFrame | None = None) -> list[DataFrame]:
+    """All records side by side: a column per field name in first-seen order, null where a record lacks it.
 
+    The columns come in tables of `FIELDS_PER_TABLE`, so usually in one. Each starts with `row_id` and has all records.
     Pass the `field_inventory` if it is at hand, to save a scan.
     """
     inventory = field_inventory(records) if inventory is None else inventory
-    names = [row.field_name for row in inventory.orderBy("pos").select("field_name").take(MAX_WIDE_COLUMNS + 1)]
-    if len(names) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_WIDE_COLUMNS} field names, too many for one table")
+    names = [name for _, name in sorted(inventory.select("pos", "field_name").collect())]
+    columns = distinct_ignoring_case(["row_id", *names])[1:]
     fields = records.select("row_id", F.map_from_arrays("field_names", "field_values").alias("fields"))
-    wide = fields.select("row_id", *(F.col("fields")[name] for name in names))
-    return wide.toDF(*_distinct_ignoring_case(["row_id", *names]))
+    values = [F.col("fields")[name].alias(column) for name, column in zip(names, columns)]
+    starts = range(0, len(values) or 1, FIELDS_PER_TABLE)
+    return [fields.select("row_id", *values[start : start + FIELDS_PER_TABLE]) for start in starts]

@@ -9,8 +9,8 @@ from plantstack.sources.tables import read_table
 _SHOWN_COLUMNS = ("row_id", "area", *explore.SEARCH_RESULT_COLUMNS)
 
 
-def _plants(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "plants", spread=spread)
+def _plants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "plants")
 
 
 def search_any_column(spark: SparkSession, data_dir: str, term: str = "nuclear") -> DataFrame:
@@ -31,7 +31,7 @@ def match_count(spark: SparkSession, data_dir: str, term: str = "hydro", column:
 def saved_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all saved searches over the plant list and count their matches."""
     searches = read_table(spark, data_dir, "saved_searches")
-    return explore.saved_search_counts(_plants(spark, data_dir, spread=True), searches)
+    return explore.saved_search_counts(_plants(spark, data_dir), searches)
 
 
 def preview_plants(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -79,4 +79,4 @@ def reconcile_list_with_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_unlinked_plants(spark: SparkSession, data_dir: str, min_score: float = linkage.MIN_SCORE) -> DataFrame:
     """Attach the snapshot rows that lack a plant link to the listed plant that they most likely describe."""
     history = read_table(spark, data_dir, "plant_history")
-    return linkage.link_unlinked_plants(history, _plants(spark, data_dir, spread=True), min_score)
+    return linkage.link_unlinked_plants(history, _plants(spark, data_dir), min_score)

@@ -65,9 +65,13 @@ class _NumberedFolders:
             raise FileNotFoundError(f"No table has been published in {self.folder.path}")
         return self.folder.spark.read.schema(self.schema).parquet().limit(0)
 
+    def newest(self) -> Location:
+        """The folder of the last write."""
+        return self.folder / f"{self.label}={max(self.numbers, default=0)}"
+
     def report(self) -> dict:
         """The metrics and notes that were stored with the last write."""
-        return (self.folder / f"{self.label}={max(self.numbers, default=0)}").read_report()
+        return self.newest().read_report()
 
 
 class VersionedTable(_NumberedFolders):
@@ -107,18 +111,19 @@ class BatchTable(_NumberedFolders):
         batch: int | None = None,
         partition_by: Sequence[str] = (),
         notes: Mapping[str, object] | None = None,
+        metrics: Sequence[Column] = (),
     ) -> DataFrame:
         """Publish `df`, by default as the next batch, and return the stored rows of that batch."""
-        return self._publish(df, batch, notes, partition_by=partition_by)
+        return self._publish(df, batch, notes, metrics, partition_by)
 
     def _with_batch(self) -> DataFrame:
         rows = self.folder.spark.read.load(self.folder.path, "parquet", self.schema) if self.numbers else self._empty()
         # Spark finds the column in the paths of files, so it is absent while no batch has any.
         return rows if "batch" in rows.columns else rows.withColumn("batch", F.lit(0))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one."""
-        rows = self._with_batch()
+    def read(self, before: int | None = None, after: int = -1) -> DataFrame:
+        """All rows, or those of the batches between the given ones."""
+        rows = self._with_batch().where(f"batch > {after}")
         return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
 
     def read_newest(self, keys: Sequence[str]) -> DataFrame:

@@ -94,3 +94,11 @@ def test_wide_table_keeps_namesakes_apart(spark, tmp_path):
     wide = load_table(spark, f"{tmp_path}/wide_records")
     assert wide.columns == ["row_id", "Source", "a.b", "source_2", "row_id_2"]
     assert sorted(rows_of(wide)) == [(0, "x", "y", None, None), (1000, None, None, "p", "q")]
+
+
+def test_thousands_of_fields_continue_in_further_tables(spark, tmp_path):
+    names = [f"field {n}" for n in range(5001)]
+    data_dir = write_tables(tmp_path / "in", raw_records=_records([(names, [names])]))
+    assert cleaning.union_layouts(spark, data_dir, str(tmp_path)).count() == 5001
+    assert load_table(spark, f"{tmp_path}/wide_records").columns == ["row_id", *names[:1000]]
+    assert load_table(spark, f"{tmp_path}/wide_records_6").first().asDict() == {"row_id": 0, names[-1]: names[-1]}

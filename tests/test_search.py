@@ -45,3 +45,9 @@ def test_searches_of_an_empty_list_are_still_reported(frame):
     searches = frame(SCHEMAS["saved_searches"], [(1, "a", None), (2, "(", None)])
     counts = saved_search_counts(frame(SCHEMAS["plants"], []), searches)
     assert_same_rows(counts, [(1, "ok", 0, 0, None), (2, "invalid", 0, None, None)])
+
+
+def test_any_number_of_searches_is_run(frame):
+    searches = frame(SCHEMAS["saved_searches"], [(n, f"^{n % 7}$", "name") for n in range(2001)])
+    counts = saved_search_counts(frame(SCHEMAS["plants"], [{"row_id": 9, "name": "3"}]), searches)
+    assert_same_rows(counts, [(n, "ok", 1, 1, 9) if n % 7 == 3 else (n, "ok", 1, 0, None) for n in range(2001)])
