@@ -15,7 +15,7 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_plant_register(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current record per plant in the table `plant_register`, merging in each month's arrivals."""
     register = PlantRegister(output_folder(spark, output_dir))
-    register.catch_up(read_table(spark, data_dir, "plants"), read_table(spark, data_dir, "plant_history", spread=True))
+    register.catch_up(read_table(spark, data_dir, "plants"), read_table(spark, data_dir, "plant_history"))
     return register.read()
 
 

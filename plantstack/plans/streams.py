@@ -13,7 +13,7 @@ from plantstack.streaming.supply import TightSupply
 def stream_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract records from pages as they arrive, and keep a ledger of what each page gave."""
     ingest = PageIngest(output_folder(spark, output_dir))
-    return ingest.catch_up(stream_table(spark, data_dir, "listing_pages", spread=True))
+    return ingest.catch_up(stream_table(spark, data_dir, "listing_pages"))
 
 
 def stream_parse_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the streaming jobs share.
 
-No row may be dropped for being late, so a watermark cannot bound their state. They keep it in Parquet tables
+No row may be dropped for being late, so a watermark cannot bound their state. Most keep it in Parquet tables
 instead, where a batch reads only the months that it touches. After a stop Spark repeats the unfinished batch with
 the same rows and number; a table that already has that batch ignores it, and earlier state is read as it was
 before the batch. So nothing is lost or doubled, wherever the stop falls.
@@ -61,7 +61,7 @@ class BatchConsumer(ABC):
         """The result so far."""
 
 
-def earlier_rows(table: BatchTable, batch: int, rows: DataFrame, column: str) -> DataFrame:
+def _earlier_rows(table: BatchTable, batch: int, rows: DataFrame, column: str) -> DataFrame:
     """The rows of earlier batches that share a value of `column`, which has only a few, with `rows`.
 
     The values become a filter, so that Spark skips the folders and row groups that hold none of them.
@@ -78,5 +78,5 @@ def append_unseen(table: BatchTable, batch: int, rows: DataFrame, keys: Sequence
     Copies of a row share its `event_time`, by whose `month` the table is partitioned.
     """
     rows = rows.withColumn("month", month_of(event_time))
-    seen = earlier_rows(table, batch, rows, "month").select(*keys)
+    seen = _earlier_rows(table, batch, rows, "month").select(*keys)
     return table.append(rows.join(seen, list(keys), "left_anti"), batch, partition_by=["month"])

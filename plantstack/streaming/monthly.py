@@ -20,6 +20,7 @@ from plantstack.sources.folders import Location
 from plantstack.sources.outputs import BatchTable, VersionedTable
 from plantstack.sources.scratch import checkpoint, materialize
 from plantstack.sources.tables import SCHEMAS
+from plantstack.streaming.upserts import UpsertTable
 
 
 def _with_load_month(history: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ class PlantRegister:
     """One current record per plant: that of its latest sighting or, if it was never scraped, its last listing.
 
     The register is stored in two parts. `listed` is where it starts from, and is written once. `sighted` overrides
-    it, and is what each month is merged into, so a merge never rewrites the plants that no scrape has shown.
+    it, and is what each month is merged into; a merge writes only the plants that its month has shown.
     """
 
     _RECORD = (
@@ -53,43 +54,50 @@ class PlantRegister:
 
     def __init__(self, folder: Location):
         self.listed = VersionedTable(folder / "plant_register/listed", self._RECORD)
-        self.sighted = VersionedTable(folder / "plant_register/sighted", self._RECORD)
-        self.set_aside = VersionedTable(folder / "rows_without_link", SCHEMAS["plant_history"])
+        self.sighted = UpsertTable(folder / "plant_register/sighted", self._RECORD, self._merged)
+        self.set_aside = BatchTable(folder / "rows_without_link", SCHEMAS["plant_history"] + ", load_month string")
 
     @staticmethod
-    def _records(rows: DataFrame) -> DataFrame:
-        linked = rows.where("plant_url IS NOT NULL")
-        return linked.selectExpr(*PLANT, "scraped_at last_seen", "row_id", *TRACKED_COLUMNS, "scraped_at first_seen")
+    def _records(rows: DataFrame, *keep: str) -> DataFrame:
+        record = [*PLANT, "scraped_at AS last_seen", "row_id", *TRACKED_COLUMNS, "scraped_at AS first_seen"]
+        return rows.where("plant_url IS NOT NULL").selectExpr(*record, *keep)
 
     @staticmethod
-    def _merged(records: DataFrame) -> DataFrame:
+    def _merged(records: DataFrame, *by: str) -> DataFrame:
         winner = F.expr(f"max(struct(last_seen, row_id, {', '.join(TRACKED_COLUMNS)})) AS winner")
-        merged = records.groupBy(*PLANT).agg(winner, F.expr("min(first_seen) AS first_seen"))
-        return merged.select(*PLANT, "winner.*", "first_seen")
+        merged = records.groupBy(*PLANT, *by).agg(winner, F.expr("min(first_seen) AS first_seen"))
+        return merged.select(*PLANT, "winner.*", "first_seen", *by)
 
     def catch_up(self, plants: DataFrame, history: DataFrame) -> None:
         """Start the register from the plant list if there is none, and merge each pending month into it."""
-        done = self.sighted.report().get("months", {})
+        done = self.sighted.changes.report().get("months", {})
         arrivals = _with_load_month(history)
         pending = _pending_months(arrivals, done)
         if self.listed.numbers and self.set_aside.numbers and not pending:
             return
 
         listings = plants.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS scraped_at")
-        unlinked = history.unionByName(listings, allowMissingColumns=True).where("plant_url IS NULL")
+        arrivals = arrivals.where(F.col("load_month").isin(*pending))
         inbox, *_ = run_concurrently(
             history.sparkSession,
             [
-                # One pass sorts the pending rows into months, so that each merge reads only its own.
-                lambda: materialize(arrivals.where(F.col("load_month").isin(*pending)), partition_by=["load_month"]),
+                # One pass reduces the pending rows to a record per plant and month. Each merge reads only its own.
+                lambda: materialize(self._merged(self._records(arrivals, "load_month"), "load_month"), ["load_month"]),
                 lambda: self.listed.write(self._merged(self._records(listings)), version=0),
-                lambda: self.set_aside.write(unlinked.select(history.columns)),
+                lambda: self._set_aside(arrivals, listings, list(pending)),
             ],
         )
-        sighted = self.sighted.read()
         for month, notes in _progress(done, pending):
-            batch = self._records(inbox.where(f"load_month = '{month}'"))
-            sighted = self.sighted.write(self._merged(sighted.union(batch)), notes=notes)
+            self.sighted.upsert(inbox.where(f"load_month = '{month}'").drop("load_month"), notes=notes)
+
+    def _set_aside(self, arrivals: DataFrame, listings: DataFrame, months: list[str]) -> None:
+        """Append the rows without a link that are not stored yet. Those of the list go in with the first."""
+        if self.set_aside.numbers:
+            known = self.set_aside.read().where(F.col("load_month").isin(months))
+            rows = arrivals.join(known, "row_id", "left_anti")
+        else:
+            rows = arrivals.unionByName(listings, allowMissingColumns=True)
+        self.set_aside.append(rows.where("plant_url IS NULL").select(arrivals.columns))
 
     def read(self) -> DataFrame:
         """The register, with `is_current` telling whether a plant is in its area's newest snapshot."""

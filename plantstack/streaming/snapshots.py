@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from plantstack.functions.numeric import exact_sum
 from plantstack.operators.clean import normalize_text
-from plantstack.operators.history import PLANT, RUN, capacity_changes, delivered_once, newest_runs, sightings
+from plantstack.operators.history import PLANT, RUN, capacity_changes, delivered_once, newest_runs
 from plantstack.operators.stack import source_totals
 from plantstack.sources.folders import Location
 from plantstack.sources.outputs import BatchTable, VersionedTable
 from plantstack.sources.tables import SCHEMAS
 from plantstack.streaming import batches
+from plantstack.streaming.upserts import UpsertTable
 
 _RUN = "area string, scraped_at timestamp_ntz"
 
@@ -79,24 +81,37 @@ class CurrentStack(batches.BatchConsumer):
 class CapacityChanges(batches.BatchConsumer):
     """Keeps each plant's number of capacity changes and the latest of them.
 
-    A late row can fall anywhere in a plant's timeline, so the plants that a batch touches, and only those, are
-    worked out again from their stored `sightings`.
+    A late row can fall anywhere in a plant's timeline. So Spark's state store keeps one timeline per plant, and hands
+    over those that a batch has touched, and only those, to be worked out again.
     """
 
+    _CHANGES = (
+        "area string, plant_url string, batch_no int, n_changes bigint, changed_at timestamp_ntz, old_mw double, "
+        "new_mw double"
+    )
+
     def __init__(self, folder: Location):
         super().__init__(folder, "capacity_changes")
-        self.sightings = BatchTable(folder / "sightings", f"{_RUN}, plant_url string, row_id bigint, output_mw double")
-        self.changes = BatchTable(
-            folder / "capacity_changes",
-            "area string, plant_url string, n_changes bigint, changed_at timestamp_ntz, old_mw double, new_mw double",
-        )
+        self.table = UpsertTable(folder / "capacity_changes", self._CHANGES, self._latest)
+
+    @staticmethod
+    def _latest(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*PLANT).agg(*(F.max_by(name, "batch_no").alias(name) for name in changes.columns[2:]))
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        timeline = F.collect_set(F.struct("scraped_at", "row_id", "output_mw")).alias("timeline")
+        timelines = stream.where("plant_url IS NOT NULL").groupBy(*PLANT).agg(timeline)
+        writer = timelines.writeStream.outputMode("update").foreachBatch(self.apply)
+        return batches.start(writer, self.folder, self.name, interval)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        arrived = self.sightings.append(sightings(rows, ["output_mw"]).sortWithinPartitions("area"), batch)
-        earlier = batches.earlier_rows(self.sightings, batch, arrived, "area")
-        timelines = arrived.unionByName(earlier.join(arrived.select(*PLANT).distinct(), PLANT, "left_semi"))
-        self.changes.append(capacity_changes(timelines), batch)
+        if batch in self.table.changes.numbers:
+            # The state store takes in a repeated batch only if its rows are computed.
+            rows.write.format("noop").mode("append").save()
+            return
+        changes = capacity_changes(rows.select(*PLANT, F.inline("timeline")))
+        self.table.upsert(changes.withColumn("batch_no", F.lit(batch)), batch)
 
     def read(self) -> DataFrame:
         """The plants whose capacity has changed. A late row may withdraw one, which leaves it with no changes."""
-        return self.changes.read_newest(PLANT).where("n_changes > 0")
+        return self.table.read().where("n_changes > 0").drop("batch_no")

@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from plantstack.plans import changes, changes_sql, streams, streams_sql
 from plantstack.sources.folders import Location
-from plantstack.sources.outputs import load_table
 from plantstack.sources.tables import stream_table
+from plantstack.streaming import upserts
 from plantstack.streaming.snapshots import HistoryDedup
 from tests import brute_force
 from tests.odd_tables import odd_tables
@@ -88,7 +88,7 @@ def test_history_rows_are_appended_once(spark, tmp_path):
     ("job", "table", "last_write"),
     [
         (streams.stream_current_stack, "plant_history", "current_stack/version=1"),
-        (streams.stream_capacity_changes, "plant_history", "capacity_changes/batch=1"),
+        (streams.stream_capacity_changes, "plant_history", "capacity_changes/changes/batch=1"),
         (streams.stream_tight_supply, "grid_load", "tight_spells/version=1"),
     ],
 )
@@ -133,14 +133,16 @@ def test_a_late_row_withdraws_a_capacity_change(spark, tmp_path):
         found = streams.stream_capacity_changes(spark, data_dir, f"{tmp_path}/out")
         return rows_of(found.select("n_changes", "old_mw", "new_mw"))
 
+    write_tables(tmp_path / "in", plant_history=[(9, "North", datetime(2025, 1, 1), None, "untouched")])
     assert changes_after((1, 1, 5.0), (2, 2, 7.0)) == [(1, 5.0, 7.0)]
     assert changes_after((3, 2, None)) == []
+    assert _stored_ids(spark, tmp_path / "out/capacity_changes/changes/batch=1", "plant_url") == ["u"]
 
 
 @pytest.mark.parametrize(
     ("job", "table", "third_month"),
     [
-        (changes.upsert_plant_register, "plant_register/sighted", "version=2"),
+        (changes.upsert_plant_register, "plant_register/sighted/changes", "batch=2"),
         (changes.refresh_run_summaries, "run_summaries", "batch=2"),
     ],
 )
@@ -179,4 +181,23 @@ def test_a_month_replaces_only_the_runs_it_touches_and_unlinked_rows_are_set_asi
     february = spark.read.parquet(f"{tmp_path}/run_summaries/batch=1")
     assert rows_of(february.select("area", "plant_count")) == [("North", 2)]
     changes.upsert_plant_register(spark, data_dir, str(tmp_path))
-    assert rows_of(load_table(spark, f"{tmp_path}/rows_without_link").select("row_id")) == [(3,)]
+    assert _stored_ids(spark, tmp_path / "rows_without_link") == [3]
+
+    march = {**history[0], "loaded_at": datetime(2025, 3, 2)}
+    write_tables(tmp_path / "in", plant_history=[{**march, "row_id": 4}, {**march, "row_id": 5, "plant_url": None}])
+    assert changes.upsert_plant_register(spark, data_dir, str(tmp_path)).count() == 2
+    assert _stored_ids(spark, tmp_path / "plant_register/sighted/changes/batch=2") == [4]
+    assert _stored_ids(spark, tmp_path / "rows_without_link/batch=1") == [5]
+
+
+def test_changes_are_merged_into_a_base_now_and_then(spark, frame, tmp_path, monkeypatch):
+    def greatest(rows):
+        return rows.groupBy("key").max("value").toDF(*rows.columns)
+
+    monkeypatch.setattr(upserts, "CHANGES_PER_BASE", 2)
+    schema = "key int, value int"
+    table = upserts.UpsertTable(Location(spark, tmp_path), schema, greatest)
+    for rows in ([(1, 1), (2, 1)], [(1, 2), (2, 0)], [(1, 3)], [(3, 4)]):
+        table.upsert(frame(schema, rows))
+    assert table.base.numbers == [2]
+    assert_same_rows(table.read(), [(1, 3), (2, 1), (3, 4)])
