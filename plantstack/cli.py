@@ -11,7 +11,6 @@ from plantstack.operators import archive, explore, merit, stack
 from plantstack.plans.catalog import JOBS
 from plantstack.session import build_session
 from plantstack.sources import snapshots
-from plantstack.sources.csv_files import read_folders
 from plantstack.sources.tables import MissingColumnsError
 
 
@@ -21,9 +20,9 @@ def _snapshot(spark: SparkSession, path: str, name_prefix: str, required: Sequen
     return snapshots.latest_snapshot(spark, path, "full", required, name_prefix)
 
 
-def ls(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
+def ls(spark: SparkSession, path: str, n: int = 5, name_prefix: str = "") -> DataFrame:
     """List the newest snapshots in a folder."""
-    return archive.snapshot_catalog(snapshots.list_snapshots(spark, path), n).orderBy("rank_no")
+    return archive.snapshot_catalog(snapshots.list_snapshots(spark, path), n, name_prefix).orderBy("rank_no")
 
 
 def search(
@@ -44,7 +43,14 @@ def show_merit_order(spark: SparkSession, path: str, name_prefix: str = "") -> D
     return merit.sort_by_cost(merit.merit_order(plants))
 
 
-COMMANDS = {**JOBS, "ls": ls, "search": search, "stack": show_stack, "merit": show_merit_order, "gather": read_folders}
+COMMANDS = {
+    **JOBS,
+    "ls": ls,
+    "search": search,
+    "stack": show_stack,
+    "merit": show_merit_order,
+    "gather": archive.read_folders,
+}
 
 
 def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None:
@@ -77,7 +83,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     try:
         result = COMMANDS[command](spark or build_session(f"plantstack {command}"), **options)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, MissingColumnsError, snapshots.UnreadableSnapshotError) as error:
         raise SystemExit(f"plantstack {command}: {error}") from error
     for name, frame in result.items() if isinstance(result, dict) else [("", result)]:
         if save:

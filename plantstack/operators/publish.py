@@ -1,6 +1,7 @@
 """The whole scrape: stored pages in, and full, valid and summary snapshots out, for every crawl run."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +14,18 @@ from plantstack.operators.quality import valid_rows
 from plantstack.operators.stack import round_summary
 from plantstack.session import run_concurrently
 from plantstack.sources.folders import Location
+from plantstack.sources.outputs import BatchTable
 from plantstack.sources.pages import parse_pages
 from plantstack.sources.scratch import checkpoint, materialize
-from plantstack.sources.snapshots import (
-    KIND_PREFIXES,
-    snapshot_name,
-    stamp_of,
-    summary_in_file_order,
-    write_snapshots_by_stamp,
-)
+from plantstack.sources.snapshots import stamp_of, summary_in_file_order, write_snapshots_by_stamp
 
 log = logging.getLogger(__name__)
 
+# Runs that are published together. Any further ones follow in another pass.
+RUNS_PER_PASS = 1000
+
+_LEDGER = "stamp string, parsed bigint, failed bigint, n_sources bigint, total_mw double, stack_mw double"
+
 
 def clean_pages(pages: DataFrame) -> DataFrame:
     """The clean plants of pages, each page being one scrape, with the `stamp` of their crawl run."""
@@ -49,24 +50,23 @@ def _totals_by_run(totals: DataFrame) -> DataFrame:
     )
 
 
-def _finished_runs(folder: Location) -> list[dict]:
-    """The stored totals of the runs whose snapshots are all there."""
-    names = {entry.name for entry in folder.entries()}
-    reports = [(folder / name).read_report() for name in names if name.startswith(KIND_PREFIXES["full"])]
-    return [
-        run
-        for run in filter(None, reports)
-        if snapshot_name("valid", run["stamp"]) in names
-        and (snapshot_name("stack", run["stamp"]) in names or not run["n_sources"])
-    ]
+def pages_of_runs(pages: DataFrame, starts: Sequence[str]) -> DataFrame:
+    """The pages with these values of `run_at`, by a filter that reaches the scan."""
+    return pages.where(F.col("run_at").isin([F.lit(start).cast("timestamp_ntz") for start in starts]))
+
 
+def _pending_runs(pages: DataFrame, ledger: BatchTable) -> dict[str, list[str]]:
+    """The oldest stamps that the ledger lacks, each with its values of `run_at`. No other column is read."""
+    runs = pages.select("run_at").dropna().distinct().withColumn("stamp", stamp_of("run_at"))
+    pending = runs.join(ledger.read(), "stamp", "left_anti").groupBy("stamp")
+    return dict(pending.agg(F.expr("collect_list(string(run_at))")).orderBy("stamp").take(RUNS_PER_PASS))
 
-def _publish_runs(pages: DataFrame, folder: Location) -> DataFrame:
-    """Write the snapshots that the runs of these pages lack, and return the totals of the runs."""
+
+def _publish_runs(pages: DataFrame, folder: Location, name_prefix: str) -> dict[str, dict]:
+    """Write the snapshots that the runs of these pages lack, and return the totals of those that have records."""
     plants = materialize(clean_pages(pages))
     totals = checkpoint(_totals_by_source(plants))
-    runs = _totals_by_run(totals)
-    reports = {run.stamp: run.asDict() for run in runs.collect()}
+    reports = {run.stamp: run.asDict() for run in _totals_by_run(totals).collect()}
 
     in_page_order = plants.sortWithinPartitions("stamp", "page_id", "row_no")
     summaries = summary_in_file_order(round_summary(totals.where("in_stack"), ["stamp"]), ["stamp"])
@@ -74,31 +74,36 @@ def _publish_runs(pages: DataFrame, folder: Location) -> DataFrame:
     run_concurrently(
         pages.sparkSession,
         [
-            lambda: write_snapshots_by_stamp(in_page_order, folder, "full", list(reports), reports),
-            lambda: write_snapshots_by_stamp(valid_rows(in_page_order), folder, "valid", list(reports)),
-            lambda: write_snapshots_by_stamp(summaries, folder, "stack", summarised),
+            lambda: write_snapshots_by_stamp(in_page_order, folder, "full", list(reports), name_prefix, reports),
+            lambda: write_snapshots_by_stamp(valid_rows(in_page_order), folder, "valid", list(reports), name_prefix),
+            lambda: write_snapshots_by_stamp(summaries, folder, "stack", summarised, name_prefix),
         ],
     )
     for stamp in sorted(reports):
         log.info("Run %(stamp)s: %(parsed)d capacities parsed, %(failed)d failed", reports[stamp])
-    return runs
+    return reports
 
 
-def publish_snapshot(pages: DataFrame, root: str) -> DataFrame:
+def publish_snapshot(pages: DataFrame, root: str, name_prefix: str = "") -> DataFrame:
     """Publish the snapshots of every `run_at` in `root`, and return one row for each with its size and capacity.
 
     A run without records publishes nothing, and one without capacities no summary. Its parsed and failed counts
     are logged and stored with its full snapshot. Each page is parsed once, and only totals are shuffled.
 
-    Snapshots that exist are left as they are, and the pages of their runs are not parsed again. So running again,
-    or after a stop, only adds what is missing, and a run should be published only once its crawl has ended.
+    Finished runs are entered in the table `_runs`, and their pages are not read again. So running again, or after a
+    stop, only adds what is missing, and a run should be published only once its crawl has ended.
     """
-    folder, stamp = Location(pages.sparkSession, root), stamp_of("run_at").alias("stamp")
-    finished = _finished_runs(folder)
-    runs = _publish_runs(pages.where(~stamp.isin([run["stamp"] for run in finished])), folder)
-    if finished:
-        stored = pages.sparkSession.tvf.inline(constant(finished, f"array<{runs.schema.simpleString()}>"))
-        runs = runs.unionByName(stored.join(pages.select(stamp).distinct(), "stamp", "left_semi"))
-
+    spark, folder = pages.sparkSession, Location(pages.sparkSession, root)
+    ledger = BatchTable(folder / f"_runs/{name_prefix}totals", _LEDGER)
+    while pending := _pending_runs(pages, ledger):
+        starts = [start for own in pending.values() for start in own]
+        reports = _publish_runs(pages_of_runs(pages, starts), folder, name_prefix)
+        entries = [reports.get(stamp, {"stamp": stamp}) for stamp in pending]
+        ledger.append(spark.tvf.inline(constant(entries, f"array<struct<{_LEDGER}>>")))
+        if len(pending) < RUNS_PER_PASS:
+            break
+
+    stamps = pages.select(stamp_of("run_at").alias("stamp")).distinct()
+    runs = ledger.read().where("parsed IS NOT NULL").join(stamps, "stamp", "left_semi")
     kinds = "stack(3, 'full', parsed + failed, total_mw, 'valid', parsed, total_mw, 'stack', n_sources, stack_mw)"
     return runs.selectExpr("stamp", f"{kinds} AS (kind, n_rows, total_mw)").where("kind != 'stack' OR n_rows > 0")

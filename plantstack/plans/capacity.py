@@ -14,12 +14,12 @@ def _plants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_stack_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stamp: str | None = None, name_prefix: str = ""
 ) -> DataFrame:
     """Summarise raw rows by source, and publish one CSV file per area under a stamp, by default the current time."""
     plants = clean.clean_known_layout(read_table(spark, data_dir, "raw_plants"))
     summary = checkpoint(stack.capacity_by_source(plants, by=["area"]))
-    write_stack_summary(summary, output_folder(spark, output_dir).path, stamp, by=["area"])
+    write_stack_summary(summary, output_folder(spark, output_dir).path, stamp, ["area"], name_prefix)
     return summary
 
 

@@ -9,12 +9,14 @@ from plantstack.sources.tables import read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_pages", spread=True)
+    return read_table(spark, data_dir, "listing_pages")
 
 
-def publish_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, name_prefix: str = ""
+) -> DataFrame:
     """Extract, clean and publish every crawl run as stamped full, valid and summary CSV snapshots."""
-    return publish.publish_snapshot(_pages(spark, data_dir), output_folder(spark, output_dir).path)
+    return publish.publish_snapshot(_pages(spark, data_dir), output_folder(spark, output_dir).path, name_prefix)
 
 
 def extract_plants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantstack.sources.folders import Location
-
 SCHEMAS = {
     "listing_pages": (
         "page_id bigint, url string, area string, run_at timestamp_ntz, fetched_at timestamp_ntz, html string"
@@ -25,16 +23,16 @@ SCHEMAS = {
         "row_id bigint, area string, scraped_at timestamp_ntz, loaded_at timestamp_ntz, plant_url string, "
         "name string, operator string, source string, method string, output_mw double"
     ),
-    "snapshot_files": "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, content string",
+    # A snapshot of several parts has a row for each, and `first_record` counts the records of the parts before it.
+    "snapshot_files": (
+        "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, content string, first_record int"
+    ),
     "grid_load": "meter_id bigint, area string, hour_at timestamp_ntz, load_mw double, received_at timestamp_ntz",
     "fuel_costs": "scenario string, clean_source string, hydro_type string, marginal_cost bigint",
     "saved_searches": "search_id bigint, term string, column_name string",
     "areas": "area string, parent_area string",
 }
 
-# Spark makes no scan task for less than this, so a table with fewer bytes per core leaves cores idle.
-_SPREAD_BYTES_PER_CORE = 4 * 2**20
-
 FILES_PER_BATCH = 1000
 
 
@@ -49,32 +47,16 @@ def require_columns(available: Sequence[str], required: Sequence[str], what: str
         raise MissingColumnsError(f"{what} lacks the columns {missing}; it has {list(available)}")
 
 
-def _spread(df: DataFrame, path: str) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    is_small = Location(df.sparkSession, path).size() < cores * _SPREAD_BYTES_PER_CORE
-    return df.repartition(cores, df.columns[0]) if is_small else df
-
-
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = (), spread: bool = False
-) -> DataFrame:
-    """Read a table with its declared schema.
-
-    A declared column that the files lack reads as null, unless it is `required`. `spread` is for jobs that do
-    much work per row: it deals a small table out to all cores, and leaves a large one as it is.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
+    """Read a table with its declared schema. A column that the files lack reads as null, unless it is `required`."""
     path = f"{data_dir}/{name}.parquet"
     if required:
         require_columns([column.lower() for column in spark.read.parquet(path).columns], required, path)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(table, path) if spread else table
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH, spread: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream of the files that are added to it, with its declared schema."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches a file or a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-    return _spread(stream, f"{data_dir}/{name}.parquet") if spread else stream
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

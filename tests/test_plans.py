@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from plantstack.operators import clean, publish
+from plantstack.operators import archive, clean, publish
 from plantstack.plans import capacity, changes, cleaning, listings, pricing, snapshots
 from plantstack.sources.tables import read_table
 
@@ -26,6 +26,18 @@ def test_pages_are_parsed_once_and_cleaned_without_a_shuffle(spark, sample_dir,
     assert "Exchange" not in plan_of(clean.clean_known_layout(read_table(spark, sample_dir, "raw_plants")))
 
 
+def test_only_the_pages_of_pending_runs_are_read(spark, sample_dir, plan_of):
+    pages = publish.pages_of_runs(read_table(spark, sample_dir, "listing_pages"), ["2025-01-01", "2025-02-01"])
+    assert "PushedFilters: [In(run_at" in plan_of(pages)
+
+
+def test_older_snapshots_are_dropped_where_they_are_read(spark, sample_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(archive.newest_snapshots(read_table(session, sample_dir, "snapshot_files")))
+    assert (_count(plan, "Exchange"), _count(plan, "BroadcastExchange")) == (0, 1)
+
+
 def test_csv_files_are_split_once_and_in_the_jvm(spark, sample_dir, plan_of):
     plan = plan_of(snapshots.preview_latest_snapshots(spark, sample_dir))
     assert plan.count("regexp_extract_all(content") == 1 and not re.search("Python|Arrow|Pandas", plan)

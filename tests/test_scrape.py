@@ -139,7 +139,7 @@ def test_published_snapshots_hold_what_is_reported(spark, data_dirs, tmp_path):
         root = tmp_path / Path(data_dir).name
         datasets = rows_of(scrape.publish_snapshot(spark, data_dir, str(root / "out")))
         assert_same_rows(datasets, _expected_datasets(table_rows(data_dir, "listing_pages"), root / "raw"), data_dir)
-        assert len(list(root.glob("out/*"))) == len(datasets)
+        assert len(list(root.glob("out/*.csv"))) == len(datasets)
         for stamp, kind, n_rows, _ in datasets:
             files = list(_csv_files(root / "out" / f"{prefixes[kind]}{stamp}.csv"))
             assert files and all("Source" in lines[0] for lines in files)
@@ -178,7 +178,7 @@ def test_publishing_resumes_after_a_stop_and_then_changes_nothing(spark, tmp_pat
     with caplog.at_level(logging.INFO, "plantstack"):
         datasets = rows_of(scrape.publish_snapshot(spark, data_dir, str(root)))
     after_restart = files()
-    assert len(list(root.iterdir())) == 6 and after_stop.items() <= after_restart.items()
+    assert len(list(root.glob("*.csv"))) == 6 and after_stop.items() <= after_restart.items()
     assert "20250102_000000: 1 capacities parsed, 1 failed" in caplog.text
 
     caplog.clear()
