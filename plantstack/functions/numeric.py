@@ -26,7 +26,8 @@ def exact_sum(value: ColumnOrName, window: WindowSpec | None = None) -> Column:
     value = as_column(value)
     whole = F.rint(value)
     places = F.least(F.greatest(_SURE_DIGITS - 1 - F.floor(F.log10(F.abs(value))), F.lit(0)), F.lit(_PLACES))
-    fraction = F.rint((value - whole) * F.pow(10.0, places)).try_cast("long") * F.pow(10.0, _PLACES - places).cast("long")
+    sure_decimals = F.rint((value - whole) * F.pow(10.0, places)).try_cast("long")
+    fraction = sure_decimals * F.pow(10.0, _PLACES - places).cast("long")
     decimals = [F.call_function("div", fraction, F.lit(_PART**n)) % _PART for n in (2, 1, 0)]
     sums = [F.sum(part.cast("double")) for part in (whole, *decimals)]
     if window is not None:
