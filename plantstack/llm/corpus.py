@@ -1,6 +1,6 @@
 """The corpus tables, the identity of their rows, and the storing of intermediate results."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +15,13 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-_STORE_SETTINGS = {
+# No result depends on these; they only bound disk and memory.
+_LEAN_SETTINGS = {
     # Once a result is stored its shuffle files are of no use, but Spark would keep them until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows are whole documents, and sort keys can be passages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.rangeExchange.sampleSizePerPartition": "10",
 }
 
 
@@ -54,10 +58,11 @@ def unpack_row(df: DataFrame, *added: str) -> DataFrame:
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name) for name in settings}
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Run the actions inside with settings that suit long texts, and put the session's own back afterwards."""
+    previous = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
     try:
-        for name, value in settings.items():
+        for name, value in _LEAN_SETTINGS.items():
             spark.conf.set(name, value)
         yield
     finally:
@@ -67,5 +72,5 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 def store(df: DataFrame) -> Measured:
     """Write an intermediate result to the shared folder, where it outlives executors, and free its shuffle files."""
-    with _settings(df.sparkSession, _STORE_SETTINGS):
+    with lean_settings(df.sparkSession):
         return measure(df)

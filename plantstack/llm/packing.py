@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from plantstack.llm.corpus import lean_settings
 from plantstack.llm.ordering import sum_before
 from plantstack.llm.tokens import ID_TYPE, EncodedBatches, Vocabulary, map_encoded
 
@@ -61,7 +62,8 @@ def write_sequences(docs: DataFrame, path: str, vocabulary: Vocabulary | None =
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     cut = partial(_pieces, max_length=max_length)
     pieces = map_encoded(docs, vocabulary or Vocabulary(), cut, from_arrow_schema(_PIECES).toDDL())
-    pieces.write.partitionBy("length").parquet(f"{path}/buckets", compression="zstd")
+    with lean_settings(docs.sparkSession):
+        pieces.write.partitionBy("length").parquet(f"{path}/buckets", compression="zstd")
 
     files = _read_pieces(docs.sparkSession, path).groupBy("length", "range_no").count()
     first_sequence = sum_before("count", [F.desc("length"), "range_no"]).alias("first_sequence")

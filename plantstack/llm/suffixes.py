@@ -28,10 +28,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from plantstack.llm import batches as arrays
 from plantstack.llm.corpus import store, text_digest, text_or_empty, unpack_row, whole_row
 from plantstack.llm.multikey import ByteStrings
-from plantstack.operators.lookups import look_up
+from plantstack.operators.lookups import look_up, look_up_large
 
 MIN_BYTES = 400
-BUCKET_ROWS = 25_000
+BUCKET_ROWS = 16_000
 
 # A row is a suffix, whose lead begins at `start`, or else has no lead and tells a repeated span up to `stop`.
 # `before` runs backwards from the lead.
@@ -46,7 +46,7 @@ _FINDINGS = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 4096
-_REMEMBERED_CONTEXTS = 50_000
+_REMEMBERED_CONTEXTS = 30_000
 
 
 def _lead_bytes(min_bytes: int) -> int:
@@ -114,7 +114,8 @@ def _reaches(near_matches: np.ndarray, far: ByteStrings, needed: int) -> tuple[n
     near_reach, far_reach = np.full((2, len(far_rank)), -1)
     for depth in np.unique(near_matches[near_matches >= 0]):
         run = arrays.offsets_of(near_matches < depth)
-        members = np.flatnonzero(np.isin(run, run[1:][near_matches == depth]))
+        branches_here = np.bincount(run[1:][near_matches == depth], minlength=run[-1] + 1) > 0
+        members = np.flatnonzero(branches_here[run])
         members = members[np.argsort(run[members] * len(run) + far_rank[members])]
         first, second = members[:-1], members[1:]
         far_matches = far.common_prefix(first, second)
@@ -125,7 +126,9 @@ def _reaches(near_matches: np.ndarray, far: ByteStrings, needed: int) -> tuple[n
     return near_reach, far_reach
 
 
-def _compare_bucket(batches: Iterator[pa.RecordBatch], min_bytes: int, forwards: bool, is_last: bool) -> Iterator[tuple]:
+def _compare_bucket(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, forwards: bool, is_last: bool = False
+) -> Iterator[tuple]:
     """Sort a bucket by its lead and the near side of it. Gives its repeated spans, and the suffixes to pass on."""
     bucket = pa.Table.from_batches((batch.cast(_FINDINGS) for batch in batches), _FINDINGS)
     if not bucket.num_rows:
@@ -172,7 +175,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_rows: int) -> DataF
         n_buckets = max(math.ceil(counts[-1] / bucket_rows), texts.sparkSession.sparkContext.defaultParallelism)
         sides = ["after", "before"] if forwards else ["before", "after"]
         buckets = suffixes.repartitionByRange(n_buckets, "lead", *sides, "digest", "start")
-        found.append(_findings(buckets, partial(_compare_bucket, min_bytes=min_bytes, forwards=forwards, is_last=False)))
+        found.append(_findings(buckets, partial(_compare_bucket, min_bytes=min_bytes, forwards=forwards)))
         suffixes, forwards = found[-1].where("lead IS NOT NULL"), not forwards
         counts.append(suffixes.count())
         if counts[-1] <= bucket_rows:
@@ -212,9 +215,9 @@ def _with_spans(docs: DataFrame, min_bytes: int, bucket_rows: int) -> DataFrame:
     ).rows
     anchors = anchored.selectExpr("digest", "copies", "inline(arrays_zip(starts, leads)) AS (start, lead)")
     shared = store(anchors.groupBy("lead").agg(F.count("*").alias("n_anchors")).where("n_anchors > 1"))
-    suspects = look_up(anchors, shared, ["lead"], "n_anchors").groupBy("digest", "copies")
+    suspects = look_up_large(anchors, shared, ["lead"], "n_anchors").groupBy("digest", "copies")
     suspects = store(suspects.agg(F.sort_array(F.collect_list("start")).alias("starts")))
-    suspect_texts = look_up(texts, suspects, ["digest"], "copies").dropDuplicates(["digest"])
+    suspect_texts = look_up_large(texts, suspects, ["digest"], "copies").dropDuplicates(["digest"])
 
     whole_copies = anchored.where("copies > 1").selectExpr("digest", "0L AS start", "n_bytes AS stop")
     spans = _merged(_repeated_spans(suspect_texts, min_bytes, bucket_rows).union(whole_copies))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plantstack.llm import ordering
 from plantstack.llm.batches import list_array, offsets_of
+from plantstack.llm.corpus import lean_settings
 from plantstack.llm.tokens import ID_TYPE, EncodedBatches, Vocabulary, map_encoded
 
 _TOKENS = "range_no int, doc_id bigint, start_in_range bigint, n_tokens bigint, ids array<int>"
@@ -59,7 +60,8 @@ def write_token_store(
         "orc.bloom.filter.fpp": 0.01,
     }
     rows = map_encoded(docs, vocabulary or Vocabulary(), _token_rows, _TOKENS)
-    rows.write.options(**options).orc(f"{path}/tokens")
+    with lean_settings(docs.sparkSession):
+        rows.write.options(**options).orc(f"{path}/tokens")
     written = docs.sparkSession.read.schema(_TOKENS).orc(f"{path}/tokens")
     ordering.range_offsets(written, {"range_start": F.col("n_tokens")}).write.orc(f"{path}/ranges")
 
