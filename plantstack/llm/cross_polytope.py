@@ -188,7 +188,7 @@ def link_embeddings(
     plain = nodes.drop("digest", "first_id")
     schema = f"{plain.schema.toDDL()}, codes array<bigint>, n_probes int"
     hashed = store(plain.mapInArrow(partial(_hash_vectors, hashers=hashers), schema)).rows
-    classes = link_classes(nodes, _link_buckets(hashed, threshold, tile_rows))
+    classes = link_classes(nodes, store(_link_buckets(hashed, threshold, tile_rows)).rows)
 
     linked = look_up(rows.where("is_usable").select("vec_id", "digest"), classes, ["digest"], "copies", "left")
     return (

@@ -5,7 +5,9 @@ of every two texts. Bounds that follow from the sizes of the sets rule out most
 
 1. A row that shares too few of its shingles with any other row can link to none. A share of the columns is enough
    to prove this for most rows; the others are then counted in full.
-2. Two linked rows share one of their rarest shingles, their prefixes (Bayardo, Ma and Srikant, 2007). Rows are cut
+2. Columns that only one row has add nothing to the product. Rows of one size that agree in all others are twins, as
+   the pages of one template are, and are multiplied once.
+3. Two linked rows share one of their rarest shingles, their prefixes (Bayardo, Ma and Srikant, 2007). Rows are cut
    into blocks of bounded size, and a row meets only the blocks with which its prefix overlaps.
 
 Each pair of blocks that is left is multiplied in one task. No link is lost, and no pair of rows is ever a Spark row.
@@ -32,6 +34,8 @@ from plantstack.sources.scratch import Measured
 _COLUMNS_PER_STEP = 1024
 _DENSE_ADVANTAGE = 512
 
+_TWINS = ("family", "pattern")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -125,7 +129,7 @@ def _screen(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 def _matrix_rows(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows that share enough `shingles` with others: those, rarest first, and how many are their prefix.
 
-    `family` is the least hash behind the prefix, which near copies mostly agree in.
+    `family` is the least hash behind the prefix, which near copies mostly agree in. Twins also have the same `pattern`.
     """
     entries = sets.select("node", F.explode("shingles").alias("shingle"))
     shared = store(entries.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
@@ -137,7 +141,30 @@ def _matrix_rows(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("n_prefix", (F.size("shingles") - similarity.least_overlap() + 1).cast("int"))
         .where("n_prefix > 0")
         .withColumn("family", F.expr("array_min(slice(shingles, n_prefix, size(shingles)))"))
+        .withColumn("pattern", F.xxhash64("shingles", "n_shingles"))
+    )
+
+
+def _merge_twins(rows: DataFrame) -> DataFrame:
+    """One row for all twins, which stands for their copies together."""
+    shared = [F.first(name).alias(name) for name in ("shingles", "n_shingles", "n_prefix")]
+    merged = [F.min("node").alias("node"), F.sum("copies").alias("copies"), F.count("*").alias("n_twins")]
+    return rows.groupBy(*_TWINS).agg(*shared, *merged)
+
+
+def _twin_links(rows: DataFrame, merged: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
+    """Further summaries that give each twin the links found for the first, and those among the twins themselves."""
+    mutual = f"(100 + {percent}) * bigint(size(shingles)) >= {percent} * 2 * n_shingles AS link_mutually"
+    twins = (
+        merged.where("n_twins > 1")
+        .selectExpr(*_TWINS, "n_twins", "node", "copies AS all_copies", mutual)
+        .join(summaries.groupBy("node").agg(F.sum("n_links").alias("n_found")), "node", "left")
+        .fillna({"n_found": 0})
+        .withColumnRenamed("node", "root")
+        .where("link_mutually OR n_found > 0")
     )
+    n_links = "IF(node = root, 0, n_found) + IF(link_mutually, all_copies - copies, 0) AS n_links"
+    return look_up(rows, twins, _TWINS, "n_twins").selectExpr("node", "root", n_links)
 
 
 def _tile_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -223,7 +250,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Measur
     suspects = look_up(texts.drop("doc_id"), nodes, ["digest"], "copies").where("may_link").dropDuplicates(["node"])
     sets = store(with_shingles(suspects.select("node", "copies", "text"), similarity.n_words)).rows
     rows = store(_matrix_rows(sets, similarity)).rows
-    summaries = _link_tiles(_tile_rows(rows, similarity), similarity.percent)
+    merged = store(_merge_twins(rows)).rows
+    summaries = store(_link_tiles(_tile_rows(merged, similarity), similarity.percent)).rows
+    summaries = summaries.union(_twin_links(rows, merged, summaries, similarity.percent))
     return sketches.select("doc_id", "digest", "n_shingles"), link_classes(nodes.rows, summaries)
 
 

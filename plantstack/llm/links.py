@@ -42,10 +42,10 @@ def summarize_tile(left: pa.Table, right: pa.Table, linked: np.ndarray) -> pa.Ta
 def link_classes(nodes: DataFrame, summaries: DataFrame) -> Measured:
     """The `n_links` and `component_id` of each distinct item that has copies or links, by its `digest`.
 
-    `nodes` has one row per distinct item: `digest`, `node`, `copies`, and `first_id`, the least id among them.
-    `component_id` is the least id of the class, and `leads` marks the one item that stands for it.
+    `nodes` has one row per distinct item: `digest`, `node`, `copies`, and `first_id`, the least id among them. The
+    `summaries` are read twice. `component_id` is the least id of the class, and `leads` marks the one item that stands
+    for it.
     """
-    summaries = store(summaries).rows
     counts = summaries.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(summaries.selectExpr("node AS a", "root AS b"))
     members = store(

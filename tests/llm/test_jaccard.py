@@ -39,6 +39,11 @@ def test_crowds_chains_and_borderline_pairs_across_many_blocks(frame, n_words, p
     texts = [edited(random, base, n % 5) for n in range(200)] + [base.upper()]
     texts += [f"{passage} {prose(random, n)}" for n in range(40)]
     texts += [" ".join(numbered[:n]) for n in (44, 54, 55)] + ["a b", "a  b", "b a", "a b c d e", "a b c d e f"]
+    # Twins that link to one another, twins that link only through their template, and twins that link to nothing.
+    for n_own, has_template in [(1, False), (8, True), (8, False)]:
+        template = prose(random, 50)
+        texts += [" ".join([template, *(f"{len(texts)}-{n}-{k}" for k in range(n_own))]) for n in [0, *range(6)]]
+        texts += [template] * has_template
     texts.append(prose(random, 100))
     for _ in range(30):
         texts.append(edited(random, texts[-1], 2))
