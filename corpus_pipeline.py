@@ -23,7 +23,10 @@ REPEATED_PASSAGE_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or no clear language, by a model learned from all that are labelled."""
+    """Drop the documents that have no letter or no clear language, by a model learned from all that are labelled.
+
+    If none is labelled, no language is clear.
+    """
     return language.keep_identified(docs, language.train_language_model(docs))
 
 

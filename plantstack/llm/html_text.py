@@ -3,7 +3,8 @@
 Every element gets a density: characters per tag, weighted down by the share of links. The container whose children's
 densities have the largest sum is the main content. The least density on the path from it to the body is the threshold
 by which neighbouring parts join it, and by which lists of links inside it go (Sun, Song and Liao, "DOM Based Content
-Extraction via Text Density", 2011). What the markup itself declares to be furniture counts as holding no text.
+Extraction via Text Density", 2011). Markup only adjusts the counts: what it declares to be furniture holds no text,
+and the sums around the headline weigh more.
 """
 
 import math
@@ -59,6 +60,10 @@ _UNTIDY_SPACE = re.compile(f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.replace(' ', ''
 _COMPANION_SHARE = 0.25
 _LINK_LIST_SHARE = 2 / 3
 
+# How much more a density sum weighs inside the article that has the headline, and else in the headline's container.
+_ARTICLE_WEIGHT = 8
+_HEADLINE_WEIGHT = 2.5
+
 
 class _Element:
     """An element with counts that are its own at first, and those of its subtree after `_measure`."""
@@ -172,15 +177,28 @@ def _measure(elements: list[_Element]) -> None:
             parent.best_sum = max(parent.best_sum, element.best_sum)
 
 
+def _densest(elements: list[_Element]) -> _Element:
+    """The container with the largest weighted density sum, and of equal ones the last."""
+    body = elements[0]
+    around_headline = {element.parent for element in elements if element.tag == "h1" and element.chars} - {body}
+
+    def weighted_sum(element: _Element) -> float:
+        if element.article and "h1" in element.article.landmarks:
+            return element.density_sum * _ARTICLE_WEIGHT
+        return element.density_sum * (_HEADLINE_WEIGHT if element in around_headline else 1)
+
+    return max((element for element in reversed(elements) if element.tag in _CONTAINERS), key=weighted_sum)
+
+
 def _mark_content(elements: list[_Element]) -> None:
     """Mark the container with the largest density sum, the rest of its story, and everything in them but link lists."""
-    containers = [element for element in reversed(elements) if element.tag in _CONTAINERS]
-    main = max(containers, key=lambda element: element.density_sum)
+    main = _densest(elements)
     path = [main]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(element.density for element in path)
-    path_kinds = {element.parent: element.kind for element in path}
+    # A story can go on in parts that are marked up like it, unless an `article` tells where it ends.
+    path_kinds = {} if main.article else {element.parent: element.kind for element in path}
 
     story = main.article or main
     story.is_content = True

@@ -5,6 +5,9 @@ That stream of words is cut into equal blocks, whose number is the source's quot
 to the output shards by multivariate hypergeometric draws, so that a shard's make-up is distributed as if all blocks
 had been shuffled together (Sanders et al., "Efficient Parallel Random Sampling", 2018). Every draw is a hash, so
 reruns and retries agree.
+
+Documents and blocks are spread over the cluster. The list of sources is not: a node of the tree holds it in one row,
+which suits up to some ten thousand sources.
 """
 
 import math
