@@ -62,6 +62,28 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _thinned(places: np.ndarray, data: np.ndarray, borders: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Drop most anchors deep inside a long run of a short pattern, which would have one in every period.
+
+    The run's windows all occur at its start too, and the anchors that stay repeat one another and so cover it.
+    """
+    gaps = np.diff(places)
+    counts = np.bincount(gaps[gaps <= min_bytes // 8])
+    for period in np.flatnonzero(counts * np.arange(len(counts)) > max(3 * min_bytes, len(data) // 100)):
+        continues = np.pad(data[period:] == data[:-period], (0, period))
+        continues[borders[1:] - 1] = False
+        runs = np.flatnonzero(np.diff(continues, prepend=False)).reshape(-1, 2)
+        stays = np.ones(len(places), bool)
+        for start, stop in runs[runs[:, 1] - runs[:, 0] > 3 * min_bytes]:
+            # A run is thinned only once, by its shortest period.
+            pattern = data[start : start + period].tobytes()
+            if (2 * pattern).find(pattern, 1) == period:
+                inside = slice(*np.searchsorted(places, [start + min_bytes + period, stop - min_bytes]))
+                stays[inside] = places[inside] // period % (min_bytes // 2 // period) == 0
+        places = places[stays]
+    return places
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """For texts of at least `min_bytes`: the `starts` at which some window has its least hash, and their `leads`."""
     n_lead = _lead_bytes(min_bytes)
@@ -73,6 +95,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
         least = np.pad(_sliding(np.minimum, hashes, n_places), n_places - 1)
         places = np.flatnonzero(hashes == _sliding(np.maximum, least, n_places))
         places = places[places + n_lead < borders[np.searchsorted(borders[:-1], places, "right")]]
+        places = _thinned(places, data, borders, min_bytes)
 
         offsets = np.searchsorted(places, borders)
         starts = places - np.repeat(borders[:-1], np.diff(offsets))

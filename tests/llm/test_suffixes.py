@@ -51,7 +51,12 @@ def _common_passages(random):
     return [prose(random, 8) + cut + prose(random, 8) for cut in cuts] + ["ab" * 3000, "c" * 61, "d" * 60]
 
 
-@pytest.mark.parametrize(("make_texts", "length"), [(_few_letters, 13), (_common_passages, 60)])
+def _long_runs(random):
+    runs = [unit * random.randrange(400) for unit in ("a", "ab", "a ", "\0", "abc") for _ in range(4)]
+    return [*runs, *(prose(random, 1).join(random.sample(runs, 3)) for _ in range(20)), "z" * 500_000]
+
+
+@pytest.mark.parametrize(("make_texts", "length"), [(_few_letters, 13), (_common_passages, 60), (_long_runs, 40)])
 def test_repeats_are_found_across_the_boundaries_of_small_buckets(frame, make_texts, length):
     texts = make_texts(Random(3))
     found = suffixes.find_repeats(frame(DOCS, list(enumerate(texts))), length, bucket_rows=120)
