@@ -21,8 +21,11 @@ def _simplified(edges: DataFrame) -> Measured:
 
 def _contract(edges: DataFrame, pass_no: int) -> DataFrame:
     ends = [f"struct(IF({pass_no} = 0, 0, xxhash64({end}, {pass_no})) AS place, {end} AS root)" for end in "ab"]
-    choices = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS choice")
-    merged = measure(choices.groupBy("node").agg(F.expr("min(choice).root AS root"), F.expr("count(*) AS n_uses")))
+    choices = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", f"least({', '.join(ends)}) AS choice")
+    # Hashes only halve a star, so in every other pass a leaf follows its neighbour. Two leaves would just swap.
+    leaves_follow = pass_no > 0 and pass_no % 2 == 0
+    root = F.expr(f"IF({leaves_follow} AND count(*) = 1, min(neighbour), min(choice).root) AS root")
+    merged = measure(choices.groupBy("node").agg(root, F.expr("count(*) AS n_uses")))
     remaining = _simplified(_relabel(_relabel(edges, "a", merged), "b", merged))
     if not remaining.n_rows:
         return merged.rows.select("node", "root")

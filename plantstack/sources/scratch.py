@@ -51,10 +51,10 @@ class Measured(NamedTuple):
     n_bytes: int
 
 
-def measure(df: DataFrame | Measured) -> Measured:
+def measure(df: DataFrame | Measured, path: str | None = None) -> Measured:
     """`materialize` a frame, counting its rows on the way, unless that has been done."""
     if isinstance(df, Measured):
         return df
-    path, observation = scratch_path(df.sparkSession), Observation()
+    path, observation = path or scratch_path(df.sparkSession), Observation()
     rows = materialize(df.observe(observation, F.expr("count(*) AS n_rows")), path=path)
     return Measured(rows, observation.get["n_rows"], Location(df.sparkSession, path).size())

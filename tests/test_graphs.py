@@ -39,3 +39,10 @@ def test_ancestors_at_any_depth_and_in_cycles(frame):
             expected.add((node, ancestor))
             ancestor = parents[ancestor]
     assert_same_rows(graphs.ancestors(frame("area int, parent int", list(parents.items()))), expected)
+
+
+def test_a_star_around_its_greatest_node_takes_few_passes(frame, monkeypatch):
+    passes, contract = [], graphs._contract
+    monkeypatch.setattr(graphs, "_contract", lambda edges, pass_no: passes.append(pass_no) or contract(edges, pass_no))
+    star = frame("a bigint, b bigint", [(leaf, 5000) for leaf in range(5000)])
+    assert _groups(graphs.connected_components(star)) == [list(range(5001))] and len(passes) <= 4
