@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plantstack.functions.text import is_filled
 from plantstack.llm import jaccard, language, mixing, packing, suffixes
-from plantstack.llm.corpus import read_corpus, store
+from plantstack.llm.corpus import SMALL_BATCHES, read_corpus, store
 from plantstack.llm.queries import sequence_manifest
 from plantstack.session import build_session
 from plantstack.sources.outputs import output_folder
@@ -25,8 +25,10 @@ REPEATED_PASSAGE_BYTES = 200
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or no clear language, by a model learned from all that are labelled.
 
-    If none is labelled, no language is clear.
+    If none is labelled, no language is clear. The texts pass through Python only when the result is written, so the
+    session is left set to small batches.
     """
+    spark.conf.set(*SMALL_BATCHES)
     return language.keep_identified(docs, language.train_language_model(docs))
 
 

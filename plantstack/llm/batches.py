@@ -18,6 +18,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES, prepend=-1))
         for start, stop in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+    # Workers live on between tasks, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -15,13 +15,16 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Rows are whole documents, of which Spark would otherwise hand Python up to 64 MiB at a time.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
 # No result depends on these; they only bound disk and memory.
 _LEAN_SETTINGS = {
     # Once a result is stored its shuffle files are of no use, but Spark would keep them until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Rows are whole documents, and sort keys can be passages.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Sort keys can be whole passages.
     "spark.sql.execution.rangeExchange.sampleSizePerPartition": "10",
+    **dict([SMALL_BATCHES]),
 }
 
 

@@ -118,7 +118,7 @@ def _verify_tile(tile: pa.Table) -> pa.Table:
     """The links between the visitors and the hosts of a bucket. A pair counts only where it meets first."""
     visitors, hosts = tile.filter(tile["is_visitor"]), tile.filter(tile["is_host"])
     if not visitors.num_rows or not hosts.num_rows:
-        return summarize_tile(visitors, hosts, np.zeros((0, 0), bool))
+        return summarize_tile(visitors, hosts, np.zeros((visitors.num_rows, hosts.num_rows), bool))
     table, n_probes, threshold = (tile[name][0].as_py() for name in ("table", "n_probes", "threshold"))
     linked = _unit(_matrix(visitors["embedding"])) @ _unit(_matrix(hosts["embedding"])).T >= threshold
     ours, theirs = (_matrix(side["codes"]).reshape(side.num_rows, -1, n_probes) for side in (visitors, hosts))

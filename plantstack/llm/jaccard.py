@@ -31,7 +31,7 @@ from plantstack.operators.lookups import look_up
 from plantstack.sources.scratch import Measured
 
 # Columns multiplied at once, and how many times cheaper one cell of a dense product is than one sparse addition.
-_COLUMNS_PER_STEP = 1024
+_COLUMNS_PER_STEP = 512
 _DENSE_ADVANTAGE = 512
 
 _TWINS = ("family", "pattern")
@@ -49,7 +49,7 @@ class Similarity:
     percent: int = 80
     screen_share: float = 0.3
     block_rows: int = 1024
-    block_entries: int = 2**19
+    block_entries: int = 2**18
 
     def __post_init__(self) -> None:
         if self.n_words < 1 or not 0 < self.percent <= 100:
@@ -207,7 +207,7 @@ def _add_product(overlaps: np.ndarray, left: np.ndarray, right: np.ndarray) -> N
     rows, columns = left[:, ~is_full[left[1]]]
     entry, nth = arrays.enumerate_pieces(n_right[columns])
     partners = right[0][arrays.offsets_of(n_right)[columns[entry]] + nth]
-    np.add.at(overlaps.reshape(-1), rows[entry] * overlaps.shape[1] + partners, 1)
+    np.add.at(overlaps.reshape(-1), rows[entry] * overlaps.shape[1] + partners, np.int32(1))
 
 
 def overlap_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
@@ -221,7 +221,7 @@ def overlap_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
         rows = np.repeat(np.arange(len(side)), pc.list_value_length(side).to_numpy())
         entries = np.stack([rows[order], own[order] % _COLUMNS_PER_STEP])
         strips.append(np.split(entries, np.searchsorted(own[order], borders), axis=1))
-    overlaps = np.zeros((len(left), len(right)), np.int64)
+    overlaps = np.zeros((len(left), len(right)), np.int32)
     for left_strip, right_strip in zip(*strips):
         _add_product(overlaps, left_strip, right_strip)
     return overlaps
@@ -232,8 +232,9 @@ def _link_tiles(tile_rows: DataFrame, percent: int) -> DataFrame:
         on_diagonal = blocks[0] == blocks[1]
         left = tile if on_diagonal else tile.filter(tile["is_left"])
         right = tile if on_diagonal else tile.filter(pc.invert(tile["is_left"]))
-        sizes = left["n_shingles"].to_numpy()[:, None] + right["n_shingles"].to_numpy()
-        linked = (100 + percent) * overlap_counts(left["shingles"], right["shingles"]) >= percent * sizes
+        margins = overlap_counts(left["shingles"], right["shingles"]) * np.int64(100 + percent)
+        margins -= percent * left["n_shingles"].to_numpy()[:, None]
+        linked = margins >= percent * right["n_shingles"].to_numpy()
         return summarize_tile(left, right, np.triu(linked, 1) if on_diagonal else linked)
 
     return tile_rows.groupBy("low", "high").applyInArrow(link, TILE_SUMMARY)

@@ -13,15 +13,19 @@ from plantstack.sources.scratch import Measured
 TILE_SUMMARY = "node bigint, root bigint, n_links bigint"
 
 
-def _least_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
-    """For each of `n_nodes`, the least node that it reaches along edges whose two ends are the rows of `ends`."""
+def _least_connected(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of `n_nodes`, the least that it reaches in a matrix whose `rows` and `columns` stand for such nodes.
+
+    Each pass follows just one link per row and column, of those between nodes that are still apart.
+    """
     root = np.arange(n_nodes)
-    while ends.size:
+    while (apart := linked & (root[rows, None] != root[columns])).any():
+        from_rows = np.stack([rows, columns[apart.argmax(axis=1)]])[:, apart.any(axis=1)]
+        from_columns = np.stack([columns, rows[apart.argmax(axis=0)]])[:, apart.any(axis=0)]
+        ends = root[np.hstack([from_rows, from_columns])]
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
     return root
 
 
@@ -31,11 +35,11 @@ def summarize_tile(left: pa.Table, right: pa.Table, linked: np.ndarray) -> pa.Ta
     Both sides have `node`, and `copies`, the rows that it stands for. `linked` must hold no pair twice.
     """
     nodes, index = np.unique(np.concatenate([left["node"].to_numpy(), right["node"].to_numpy()]), return_inverse=True)
-    rows, columns = np.nonzero(linked)
-    ends = np.stack([index[rows], index[left.num_rows + columns]])
-    partner_copies = np.concatenate([right["copies"].to_numpy()[columns], left["copies"].to_numpy()[rows]])
-    n_links = np.bincount(ends.ravel(), partner_copies, len(nodes)).astype(np.int64)
-    roots, has_links = nodes[_least_connected(len(nodes), ends)], n_links > 0
+    rows, columns = np.split(index, [left.num_rows])
+    n_links = np.zeros(len(nodes), np.int64)
+    n_links[rows] += np.einsum("ij,j->i", linked, right["copies"].to_numpy())
+    n_links[columns] += np.einsum("ij,i->j", linked, left["copies"].to_numpy())
+    roots, has_links = nodes[_least_connected(linked, rows, columns, len(nodes))], n_links > 0
     return pa.table({"node": nodes[has_links], "root": roots[has_links], "n_links": n_links[has_links]})
 
 

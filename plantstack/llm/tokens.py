@@ -21,9 +21,9 @@ from plantstack.llm.corpus import text_or_empty
 # Token ids are held as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# The words, a power of two, and the ids that a Python worker remembers: 64 MiB each.
-_KNOWN_WORDS = 2**22
-_KNOWN_IDS = 2**24
+# The words, a power of two, and the ids that a Python worker remembers: 32 MiB each.
+_KNOWN_WORDS = 2**21
+_KNOWN_IDS = 2**23
 
 # No character below this combines with the one before it.
 _LATIN_END = 0x250
@@ -73,7 +73,7 @@ def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
 
 def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
     """The Latin letters that the tokenizer leaves inside a word, and how it spells each for its model."""
-    if any(token.content[:1].isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+    if not all(re.fullmatch("<.*>", token.content) for token in tokenizer.get_added_tokens_decoder().values()):
         return {}
     probes = {point: _pieces(tokenizer, f"a{chr(point)}a") for point in range(_LATIN_END) if chr(point).isalpha()}
     return {point: own[0][1:-1] for point, own in probes.items() if len(own) == 1 and re.fullmatch("a.+a", own[0])}
@@ -88,17 +88,24 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.model, self.spelling = tokenizer, tokenizer.model, _plain_letters(tokenizer)
         self.letters = frozenset(map(chr, self.spelling))
-        stops = [stop for stop in ".,;:!?" if _pieces(tokenizer, "a" + stop) == ["a", stop]]
-        self.stop_ids = {stop: _encode_whole(tokenizer, stop) for stop in stops}
+        stops = [ord(stop) for stop in ".,;:!?" if _pieces(tokenizer, "a" + stop) == ["a", stop]]
+        self.is_stop = np.isin(np.arange(256), stops)
+        self.is_letter = np.isin(np.arange(256), [point for point in self.spelling if point < 128])
         self.known = np.zeros(_KNOWN_WORDS, [("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
         self.pool = array("I")
 
+    def _word_spans(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of the words. A stop after a word's last letter is a word of its own."""
+        starts, lengths = arrays.word_spans(data)
+        lasts = starts + lengths - 1
+        stopped = np.flatnonzero(self.is_stop[data[lasts]] & self.is_letter[data[lasts - 1]])
+        lengths[stopped] -= 1
+        return np.insert(starts, stopped + 1, lasts[stopped]), np.insert(lengths, stopped + 1, 1)
+
     def _word_ids(self, word: str) -> list[int]:
         """Most new words are plain letters, which go straight to the model at a third of the cost."""
-        ending = self.stop_ids.get(word[-1], [])
-        stem = word[:-1] if ending else word
-        if self.letters.issuperset(stem):
-            return [token.id for token in self.model.tokenize(stem.translate(self.spelling))] + ending
+        if self.letters.issuperset(word):
+            return [token.id for token in self.model.tokenize(word.translate(self.spelling))]
         return _encode_whole(self.tokenizer, word)
 
     def _learn(self, data: bytes, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -115,7 +122,7 @@ class _WordEncoder:
         if len(self.pool) > _KNOWN_IDS:
             self.known[:], self.pool = 0, array("I")
         data, text_starts = arrays.joined_bytes(texts)
-        starts, lengths = arrays.word_spans(data)
+        starts, lengths = self._word_spans(data)
         hashes = arrays.hash_pieces(data, starts, lengths)
         words = self.known.take((hashes & (_KNOWN_WORDS - 1)).view(np.int64))
         unknown = np.flatnonzero(words["hash"] != hashes)
