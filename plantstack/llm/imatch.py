@@ -7,11 +7,12 @@ here halve in size from tier to tier, so that texts of any length have some that
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantstack.functions.columns import ColumnOrName
+from plantstack.functions.columns import ColumnOrName, quoted
 from plantstack.llm.corpus import row_hash, store, text_or_empty, unpack_row, whole_row
 from plantstack.operators.lookups import look_up
 from plantstack.sources.scratch import Measured
@@ -62,17 +63,21 @@ def _subset_signatures(codes: Column) -> Column:
     return F.transform(F.flatten(F.transform(tiers, subsets)), signature)
 
 
-def fingerprints(docs: DataFrame, lexicon: Measured, min_terms: int = 5, seed: int = 0) -> DataFrame:
+def fingerprints(
+    docs: DataFrame, lexicon: Measured, min_terms: int = 5, seed: int = 0, partitioned_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace each whole `text` by its `fingerprint`: signatures in hex, joined by colons.
 
     The first is the plain I-Match signature, on which near duplicates can be grouped. With fewer than `min_terms` terms
     in the lexicon it would match unrelated texts, and is a hash of the text itself. The others belong to the subsets.
-    Texts are not shuffled, only codes of their terms.
+    Texts are not shuffled, only codes of their terms, and not even those if the rows are `partitioned_by` some columns.
 
     Equal texts have equal fingerprints, and null counts as the empty text. Every input row gives one output row,
     repeated ones too, with its other columns unless one is named `fingerprint`.
     """
     identity = [F.xxhash64(text_or_empty()).alias("text_hash"), row_hash(docs).alias("row_hash")]
+    parts = {f"part_{number}": name for number, name in enumerate(partitioned_by)}
+    identity += [quoted(name).alias(part) for part, name in parts.items()]
     rows = docs.select(*identity, whole_row().withField("text", F.lit("")).alias("row"), "text")
     terms = rows.withColumn("term", F.explode_outer(_terms())).drop("text")
     # Each row has the empty term once. That carries its columns, counts it, and keeps it if it has no other term.
@@ -81,14 +86,15 @@ def fingerprints(docs: DataFrame, lexicon: Measured, min_terms: int = 5, seed: i
         look_up(terms, lexicon, ["term"], "n_docs", "left")
         .where("in_band OR term = ''")
         .withColumn("code", F.when(F.col("in_band"), F.hash(F.lit(seed), "term")))
-        .groupBy("text_hash", "row_hash")
+        .groupBy("text_hash", "row_hash", *parts)
         .agg(F.expr("sort_array(collect_set(code)) codes"), F.expr("first(row, true) row"), F.expr("count(row) n_rows"))
     )
     whole = F.when(F.size("codes") >= min_terms, F.xxhash64("codes")).otherwise(F.col("text_hash"))
     fingerprint = F.lower(F.concat_ws(":", F.hex(whole), _subset_signatures(F.col("codes"))))
-    signed = coded.select("row", "n_rows", fingerprint.alias("fingerprint"))
+    signed = coded.select("row", "n_rows", *parts, fingerprint.alias("fingerprint"))
     repeated = signed.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return unpack_row(repeated, "fingerprint").drop("text")
+    unpacked = unpack_row(repeated, *parts, "fingerprint")
+    return unpacked.withColumns({name: F.col(part) for part, name in parts.items()}).drop("text", *parts)
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
