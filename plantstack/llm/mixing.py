@@ -218,10 +218,15 @@ def mix_sources(
     `placement` names the columns to add, of `epoch`, `shard` and `position` in it from 0. They replace input columns
     of the same names.
     """
-    key = F.struct("doc_id", "row_hash").alias("key")
-    taken = plan_mix(docs, recipe).where("shard IS NOT NULL").select(key, "source_no", "doc_no", "epoch", "shard")
-    rows = docs.select(whole_row(), "doc_id", row_hash(docs).alias("row_hash")).select("row", key)
-    copy = ["source_no", "doc_no", "epoch"]
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(recipe.seed), *copy), *copy)
-    mixed = rows.dropDuplicates(["key"]).join(taken.hint("merge"), "key")
-    return unpack_row(mixed.withColumn("position", F.row_number().over(shuffled) - 1), *placement)
+    key, copy = ["id_hash", "row_hash"], ["source_no", "doc_no", "epoch"]
+    id_hash = F.xxhash64("doc_id").alias("id_hash")
+    taken = plan_mix(docs, recipe).where("shard IS NOT NULL").select(id_hash, "row_hash", *copy, "shard")
+    rows = docs.select(whole_row(), id_hash, row_hash(docs).alias("row_hash")).dropDuplicates(key)
+    shuffled = (
+        rows.join(taken.hint("merge"), key)
+        .withColumn("lot", F.xxhash64(F.lit(recipe.seed), *copy))
+        .repartition("shard")
+        .sortWithinPartitions("shard", "lot", *copy)
+    )
+    position = F.row_number().over(Window.partitionBy("shard").orderBy("lot", *copy)) - 1
+    return unpack_row(shuffled.withColumn("position", position), *placement)

@@ -87,5 +87,7 @@ def test_the_mix_repeats_whole_rows_and_does_not_depend_on_partitioning(spark, a
         positions[row.shard].append(row.position)
     assert all(own == list(range(len(own))) for own in positions.values())
     assert {(row.doc_id, row.text, row.key) for row in rows} <= set(rows_of(docs.select("doc_id", "text", "key")))
+    unplaced = mixing.mix_sources(docs, recipe, placement=())
+    assert [row.doc_id for row in unplaced.collect()] == [row.doc_id for row in rows]
     planned = mixing.plan_mix(docs.repartition(3), recipe).where("shard IS NOT NULL").select("doc_id", "epoch", "shard")
     assert Counter((row.doc_id, row.epoch, row.shard) for row in rows) == Counter(rows_of(planned))
