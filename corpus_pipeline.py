@@ -11,7 +11,6 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstack.functions.text import is_filled
 from plantstack.llm import jaccard, language, mixing, packing, suffixes
 from plantstack.llm.corpus import SMALL_BATCHES, read_corpus, store
 from plantstack.llm.queries import sequence_manifest
@@ -40,7 +39,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long passage that occurs twice, bring `n_chars` up to date, and drop documents left blank."""
     remaining = suffixes.remove_repeats(docs, REPEATED_PASSAGE_BYTES)
-    return remaining.withColumn("n_chars", F.length("text").cast("bigint")).where(is_filled("text"))
+    return remaining.withColumn("n_chars", F.length("text").cast("bigint")).where(F.col("text").rlike(r"(?U)\S"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """The corpus tables, the identity of their rows, and the storing of intermediate results."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantstack.functions.columns import quoted
-from plantstack.sources.scratch import Measured, measure
+from plantstack.sources.scratch import Measured, measure, shared_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -73,7 +74,17 @@ def lean_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def store(df: DataFrame) -> Measured:
+def store(df: DataFrame, path: str | None = None) -> Measured:
     """Write an intermediate result to the shared folder, where it outlives executors, and free its shuffle files."""
     with lean_settings(df.sparkSession):
-        return measure(df)
+        return measure(df, path)
+
+
+Store = Callable[[DataFrame], Measured]
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A `store` for results that are needed only inside the block. They lie in a new folder, removed at its end."""
+    with shared_folder(spark).staging() as folder:
+        yield lambda df: store(df, f"{folder.path}/{uuid.uuid4().hex}")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantstack.llm.batches import list_array
-from plantstack.llm.corpus import store
+from plantstack.llm.corpus import workspace
 from plantstack.llm.links import TILE_SUMMARY, link_classes, summarize_tile
 from plantstack.operators.lookups import look_up
 
@@ -109,6 +109,26 @@ def _hash_vectors(batches: Iterator[pa.RecordBatch], hashers: Mapping[int, Hashe
                 yield rows.append_column("codes", lists).append_column("n_probes", n_probes)
 
 
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """One numbered `node` per digest, with its `dimension` and the `width` to which it is padded."""
+    return (
+        rows.groupBy("digest", "label")
+        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.first("embedding").alias("embedding"))
+        .withColumn("dimension", F.size("embedding"))
+        .withColumn("width", F.expr(f"shiftleft(1, length(bin(greatest(dimension, {_MIN_WIDTH}) - 1)))"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _with_codes(nodes: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
+    """Hash the nodes of each width, which is a power of two, as suits the largest label among them."""
+    largest = nodes.groupBy("width", "label").count().groupBy("width").agg(F.max("count")).collect()
+    hashers = {width: plan_hasher(width, n_vectors, threshold, recall, seed) for width, n_vectors in largest}
+    plain = nodes.drop("digest", "first_id")
+    schema = f"{plain.schema.toDDL()}, codes array<bigint>, n_probes int"
+    return plain.mapInArrow(partial(_hash_vectors, hashers=hashers), schema)
+
+
 def _visits(visitors: np.ndarray, hosts: np.ndarray) -> np.ndarray:
     """Whether each visitor probes the home of each host, given their codes in one table."""
     return np.any([probe[:, None] == hosts[:, 0] for probe in visitors.T], axis=0)
@@ -172,23 +192,11 @@ def link_embeddings(
     digest = F.struct(F.xxhash64(*content).alias("low"), F.xxhash64(F.lit(1), *content).alias("high"))
     rows = vectors.select("vec_id", "label", "embedding", digest.alias("digest"), is_usable.alias("is_usable"))
 
-    nodes = store(
-        rows.where("is_usable")
-        .groupBy("digest", "label")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.first("embedding").alias("embedding"))
-        .withColumn("dimension", F.size("embedding"))
-        .withColumn("width", F.expr(f"shiftleft(1, length(bin(greatest(dimension, {_MIN_WIDTH}) - 1)))"))
-        # The numbers are stored before anything uses them, so a retry cannot change them.
-        .withColumn("node", F.monotonically_increasing_id())
-    ).rows
-    # One row per power of two.
-    largest = nodes.groupBy("width", "label").count().groupBy("width").agg(F.max("count")).collect()
-    hashers = {width: plan_hasher(width, n_vectors, threshold, recall, seed) for width, n_vectors in largest}
-
-    plain = nodes.drop("digest", "first_id")
-    schema = f"{plain.schema.toDDL()}, codes array<bigint>, n_probes int"
-    hashed = store(plain.mapInArrow(partial(_hash_vectors, hashers=hashers), schema)).rows
-    classes = link_classes(nodes, store(_link_buckets(hashed, threshold, tile_rows)).rows)
+    with workspace(vectors.sparkSession) as hold:
+        # The node numbers are stored before anything uses them, so a retry cannot change them.
+        nodes = hold(_distinct_vectors(rows.where("is_usable"))).rows
+        hashed = hold(_with_codes(nodes, threshold, recall, seed)).rows
+        classes = link_classes(nodes, hold(_link_buckets(hashed, threshold, tile_rows)).rows)
 
     linked = look_up(rows.where("is_usable").select("vec_id", "digest"), classes, ["digest"], "copies", "left")
     return (

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantstack.llm import batches as arrays
-from plantstack.llm.corpus import store, text_digest, text_or_empty, unpack_row, whole_row
+from plantstack.llm.corpus import Store, store, text_digest, text_or_empty, unpack_row, whole_row, workspace
 from plantstack.llm.links import TILE_SUMMARY, link_classes, summarize_tile
 from plantstack.operators.lookups import look_up
 from plantstack.sources.scratch import Measured
@@ -126,13 +126,13 @@ def _screen(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _matrix_rows(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _matrix_rows(sets: DataFrame, similarity: Similarity, hold: Store) -> DataFrame:
     """The rows that share enough `shingles` with others: those, rarest first, and how many are their prefix.
 
     `family` is the least hash behind the prefix, which near copies mostly agree in. Twins also have the same `pattern`.
     """
     entries = sets.select("node", F.explode("shingles").alias("shingle"))
-    shared = store(entries.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    shared = hold(entries.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
     return (
         look_up(entries, shared, ["shingle"], "n_rows")
         .groupBy("node")
@@ -167,7 +167,7 @@ def _twin_links(rows: DataFrame, merged: DataFrame, summaries: DataFrame, percen
     return look_up(rows, twins, _TWINS, "n_twins").selectExpr("node", "root", n_links)
 
 
-def _tile_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _tile_rows(rows: DataFrame, similarity: Similarity, hold: Store) -> DataFrame:
     """Each row once for every block that its prefix overlaps, under the pair of blocks from `low` to `high`."""
     fill = f"greatest(count(*) / {similarity.block_rows}, sum(n_shingles) / {similarity.block_entries})"
     crowded = rows.groupBy("family").agg(F.expr(f"ceil({fill}) AS n_blocks"), F.count("*").alias("n_members"))
@@ -178,7 +178,7 @@ def _tile_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = F.expr("sort_array(collect_set(block)) AS blocks")
     columns = prefixes.groupBy("shingle").agg(blocks, F.count("*").alias("n_rows"))
     partners = (
-        look_up(prefixes.drop("block"), store(columns.where("n_rows > 1")), ["shingle"], "n_rows")
+        look_up(prefixes.drop("block"), hold(columns.where("n_rows > 1")), ["shingle"], "n_rows")
         .groupBy("node")
         .agg(F.expr("array_distinct(flatten(collect_set(blocks))) AS partners"))
     )
@@ -240,19 +240,19 @@ def _link_tiles(tile_rows: DataFrame, percent: int) -> DataFrame:
     return tile_rows.groupBy("low", "high").applyInArrow(link, TILE_SUMMARY)
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Measured]:
+def _classes(docs: DataFrame, similarity: Similarity, hold: Store) -> tuple[DataFrame, Measured]:
     """The `doc_id`, `digest` and `n_shingles` of every document, and the `link_classes` of their texts."""
     texts = docs.select("doc_id", text_digest(), text_or_empty())
     sketches = with_shingles(texts, similarity.n_words, similarity.screen_share)
     # The numbers are stored before anything uses them, so a retry cannot change them.
-    sketches = store(sketches.withColumn("node", F.monotonically_increasing_id())).rows
-    nodes = store(_screen(sketches, similarity))
+    sketches = hold(sketches.withColumn("node", F.monotonically_increasing_id())).rows
+    nodes = hold(_screen(sketches, similarity))
 
     suspects = look_up(texts.drop("doc_id"), nodes, ["digest"], "copies").where("may_link").dropDuplicates(["node"])
-    sets = store(with_shingles(suspects.select("node", "copies", "text"), similarity.n_words)).rows
-    rows = store(_matrix_rows(sets, similarity)).rows
-    merged = store(_merge_twins(rows)).rows
-    summaries = store(_link_tiles(_tile_rows(merged, similarity), similarity.percent)).rows
+    sets = hold(with_shingles(suspects.select("node", "copies", "text"), similarity.n_words)).rows
+    rows = hold(_matrix_rows(sets, similarity, hold)).rows
+    merged = hold(_merge_twins(rows)).rows
+    summaries = hold(_link_tiles(_tile_rows(merged, similarity, hold), similarity.percent)).rows
     summaries = summaries.union(_twin_links(rows, merged, summaries, similarity.percent))
     return sketches.select("doc_id", "digest", "n_shingles"), link_classes(nodes.rows, summaries)
 
@@ -265,15 +265,17 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     one output row; repeated rows are copies of each other, and ids play no part in linking. A null id is never the
     least, unless a class has no other. Other columns are ignored, and an empty table gives no rows.
     """
-    members, classes = _classes(docs, similarity)
-    return look_up(members, classes, ["digest"], "copies", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
-    )
+    labels = ["coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"]
+    with workspace(docs.sparkSession) as hold:
+        members, classes = _classes(docs, similarity, hold)
+        labelled = look_up(members, classes, ["digest"], "copies", "left")
+        return store(labelled.selectExpr("doc_id", "n_shingles", *labels)).rows
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class of `jaccard_join`, one with its least id, with all its columns unchanged."""
-    _, classes = _classes(docs, similarity)
+    with workspace(docs.sparkSession) as hold:
+        _, classes = _classes(docs, similarity, hold)
     rows = look_up(docs.select(whole_row(), "doc_id", text_digest()), classes, ["digest"], "copies", "left")
     leaders = rows.where("leads AND doc_id <=> first_id").groupBy("digest")
     kept = leaders.agg(F.min_by("row", F.col("row").cast("string")).alias("row"))

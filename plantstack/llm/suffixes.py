@@ -15,7 +15,7 @@ lies in a window of `min_bytes` that also occurs elsewhere.
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import islice
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plantstack.llm import batches as arrays
-from plantstack.llm.corpus import store, text_digest, text_or_empty, unpack_row, whole_row
+from plantstack.llm.corpus import Store, store, text_digest, text_or_empty, unpack_row, whole_row, workspace
 from plantstack.llm.multikey import ByteStrings
 from plantstack.operators.lookups import look_up, look_up_large
 
@@ -185,20 +185,21 @@ def _compare_bucket(
             yield digests[row], starts[row], None, *context
 
 
-def _findings(rows: DataFrame, find: partial) -> DataFrame:
-    return store(rows.mapInArrow(lambda batches: _batched(find(batches)), from_arrow_schema(_FINDINGS))).rows
+def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_rows: int, hold: Store) -> DataFrame:
+    """Overlapping spans from `start` to `stop` that cover all repeats around the `starts` of distinct texts."""
 
+    def findings(rows: DataFrame, step: Callable[..., Iterator[tuple]], **options: bool) -> DataFrame:
+        schema = from_arrow_schema(_FINDINGS)
+        return hold(rows.mapInArrow(lambda batches: _batched(step(batches, min_bytes, **options)), schema)).rows
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_rows: int) -> DataFrame:
-    """Overlapping spans from `start` to `stop` that cover all repeats around the `starts` of distinct texts."""
-    found = [_findings(texts, partial(_cut_suffixes, min_bytes=min_bytes))]
+    found = [findings(texts, _cut_suffixes)]
     suffixes = found[-1].where("lead IS NOT NULL")
     counts, forwards = [suffixes.count()], True
     while True:
         n_buckets = max(math.ceil(counts[-1] / bucket_rows), texts.sparkSession.sparkContext.defaultParallelism)
         sides = ["after", "before"] if forwards else ["before", "after"]
         buckets = suffixes.repartitionByRange(n_buckets, "lead", *sides, "digest", "start")
-        found.append(_findings(buckets, partial(_compare_bucket, min_bytes=min_bytes, forwards=forwards)))
+        found.append(findings(buckets, _compare_bucket, forwards=forwards))
         suffixes, forwards = found[-1].where("lead IS NOT NULL"), not forwards
         counts.append(suffixes.count())
         if counts[-1] <= bucket_rows:
@@ -206,8 +207,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_rows: int) -> DataF
         # Every boundary passes something on. Once that is most of what is left, only fewer boundaries help.
         if len(counts) > 2 and 2 * counts[-1] > counts[-3]:
             bucket_rows *= 2
-    compare_rest = partial(_compare_bucket, min_bytes=min_bytes, forwards=forwards, is_last=True)
-    found.append(_findings(suffixes.repartition("lead"), compare_rest))
+    found.append(findings(suffixes.repartition("lead"), _compare_bucket, forwards=forwards, is_last=True))
     return reduce(DataFrame.union, found).where("lead IS NULL").select("digest", "start", "stop")
 
 
@@ -225,26 +225,32 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, bucket_rows: int) -> DataFrame:
-    if min_bytes < 1 or bucket_rows < 1:
-        raise ValueError("min_bytes and bucket_rows must be positive")
+def _spans_by_text(docs: DataFrame, min_bytes: int, bucket_rows: int, hold: Store) -> DataFrame:
+    """The `digest`, `spans` and number of `copies` of each distinct text that has a repeat."""
     texts = docs.where(F.octet_length("text") >= min_bytes).select(text_digest(), F.col("text").cast("binary"))
     schema = "digest binary, n_bytes bigint, starts array<bigint>, leads array<bigint>"
-    anchored = store(
+    anchored = hold(
         texts.mapInArrow(partial(_anchors, min_bytes=min_bytes), schema)
         .groupBy("digest", "n_bytes")
         .agg(F.count("*").alias("copies"), F.first(F.struct("starts", "leads")).alias("anchors"))
         .select("digest", "n_bytes", "copies", "anchors.*")
     ).rows
     anchors = anchored.selectExpr("digest", "copies", "inline(arrays_zip(starts, leads)) AS (start, lead)")
-    shared = store(anchors.groupBy("lead").agg(F.count("*").alias("n_anchors")).where("n_anchors > 1"))
+    shared = hold(anchors.groupBy("lead").agg(F.count("*").alias("n_anchors")).where("n_anchors > 1"))
     suspects = look_up_large(anchors, shared, ["lead"], "n_anchors").groupBy("digest", "copies")
-    suspects = store(suspects.agg(F.sort_array(F.collect_list("start")).alias("starts")))
+    suspects = hold(suspects.agg(F.sort_array(F.collect_list("start")).alias("starts")))
     suspect_texts = look_up_large(texts, suspects, ["digest"], "copies").dropDuplicates(["digest"])
 
     whole_copies = anchored.where("copies > 1").selectExpr("digest", "0L AS start", "n_bytes AS stop")
-    spans = _merged(_repeated_spans(suspect_texts, min_bytes, bucket_rows).union(whole_copies))
-    spans = store(spans.join(anchored.select("digest", "copies"), "digest"))
+    spans = _merged(_repeated_spans(suspect_texts, min_bytes, bucket_rows, hold).union(whole_copies))
+    return spans.join(anchored.select("digest", "copies"), "digest")
+
+
+def _with_spans(docs: DataFrame, min_bytes: int, bucket_rows: int) -> DataFrame:
+    if min_bytes < 1 or bucket_rows < 1:
+        raise ValueError("min_bytes and bucket_rows must be positive")
+    with workspace(docs.sparkSession) as hold:
+        spans = store(_spans_by_text(docs, min_bytes, bucket_rows, hold))
     rows = look_up(docs.select(whole_row(), text_digest()), spans, ["digest"], "copies", "left")
     return rows.withColumn("spans", F.coalesce("spans", F.array()))
 
