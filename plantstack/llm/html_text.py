@@ -11,7 +11,9 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,11 +48,14 @@ _IMPLIED_ENDS = {
 
 # Tags, and words in a class, id or role, that declare an element to be no part of the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share "
+    "sidebar social subscribe".split()
 )
+# After these words a name tells what an element has or is about, as in `no-sidebar`, and no longer what it is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNTIDY_SPACE = re.compile(f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.replace(' ', '')}]")
@@ -64,6 +69,16 @@ _LINK_LIST_SHARE = 2 / 3
 _ARTICLE_WEIGHT = 8
 _HEADLINE_WEIGHT = 2.5
 
+# Some sites put the whole page in a form. One with less prose than this is taken for a real form.
+_WRAPPING_FORM_CHARS = 400
+
+
+@lru_cache(maxsize=1024)
+def _naming_words(names: str) -> frozenset[str]:
+    """The words by which classes, ids or roles say what an element is, in lower case."""
+    split_names = (map(str.lower, _WORD.findall(name)) for name in names.split())
+    return frozenset(word for words in split_names for word in takewhile(lambda word: word not in _QUALIFIERS, words))
+
 
 class _Element:
     """An element with counts that are its own at first, and those of its subtree after `_measure`."""
@@ -75,12 +90,12 @@ class _Element:
         is_link = tag == "a" and "href" in attributes
         self.in_link = is_link or bool(parent and parent.in_link)
         self.is_unseen = tag in _UNSEEN or bool(parent and parent.is_unseen)
-        self.is_furniture = tag in _FURNITURE_TAGS
+        self.is_named_furniture = False
         if attributes:
             self.is_unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        if attributes and self.block is self:
-            words = _WORD.findall(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-            self.is_furniture |= not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+            words = _naming_words(" ".join(filter(None, map(attributes.get, ("class", "id", "role")))))
+            self.is_named_furniture = not words.isdisjoint(_FURNITURE_WORDS if self.block is self else _ADVERT_WORDS)
+        self.is_furniture = self.is_named_furniture or tag in _FURNITURE_TAGS
         self.landmarks = {tag} if tag in ("main", "article", "h1") else set()
         self.is_link, self.is_content = is_link, False
         self.own_chars = self.prose_chars = self.chars = self.link_chars = self.tags = self.link_tags = 0
@@ -116,6 +131,10 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         n_outer = self.n_open[tag] - 1
+        if tag == "br":
+            self.handle_data(" ")
+        elif tag == "p" and n_outer < 0:
+            self.texts.append((self.current, None))
         while self.n_open[tag] > n_outer >= 0:
             if self.current.block is self.current:
                 self.texts.append((self.current, None))
@@ -137,6 +156,23 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
     return chars / tags * math.log(chars / link_chars * tags / max(link_tags, 1), base)
 
 
+def _wraps_content(element: _Element, body: _Element) -> bool:
+    """Whether an element that is marked as furniture holds the story itself."""
+    holds_most = element.tag != "header" and 2 * element.prose_chars > body.prose_chars
+    if element.tag == "form" and not element.is_named_furniture and not body.landmarks:
+        return holds_most and element.prose_chars >= _WRAPPING_FORM_CHARS
+    return "main" in element.landmarks or "h1" in element.landmarks and ("article" in element.landmarks or holds_most)
+
+
+def _is_title(element: _Element) -> bool:
+    """Whether an element is an article's `h1` or, failing that, the `h2` in its header."""
+    article = element.article
+    if element.tag not in ("h1", "h2") or not article or article.is_furniture:
+        return False
+    in_header = element.parent.tag == "header" and element.parent.parent is article
+    return element.tag == "h1" or in_header and "h1" not in article.landmarks
+
+
 def _settle_furniture(elements: list[_Element]) -> None:
     """Pass the mark down to descendants, but take it off wrappers of the whole content and off an article's title."""
     for element in reversed(elements):
@@ -145,12 +181,8 @@ def _settle_furniture(elements: list[_Element]) -> None:
             element.parent.prose_chars += element.prose_chars
             element.parent.landmarks |= element.landmarks
     for element in elements[1:]:
-        if element.is_furniture and element.landmarks:
-            holds_most = element.tag != "header" and 2 * element.prose_chars > elements[0].prose_chars
-            holds_story = "h1" in element.landmarks and ("article" in element.landmarks or holds_most)
-            element.is_furniture = not (holds_story or "main" in element.landmarks)
-        is_title = element.tag == "h1" and element.article and not element.article.is_furniture
-        element.is_furniture = (element.is_furniture or element.parent.is_furniture) and not is_title
+        is_marked = element.is_furniture and not _wraps_content(element, elements[0])
+        element.is_furniture = (is_marked or element.parent.is_furniture) and not _is_title(element)
 
 
 def _measure(elements: list[_Element]) -> None:
