@@ -48,6 +48,9 @@ _FINDINGS = pa.schema(
 _ROWS_PER_BATCH = 4096
 _REMEMBERED_CONTEXTS = 30_000
 
+# What is left of a UTF-8 character at either end of a piece, whose bytes are read as Latin-1.
+_BROKEN_ENDS = r"\A[\x80-\xBF]+|([\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
+
 
 def _lead_bytes(min_bytes: int) -> int:
     return (min_bytes + 3) // 4
@@ -284,13 +287,19 @@ def kept_bytes() -> Column:
     return F.concat_ws("", _gaps(text_or_empty(), F.col("spans"))).cast("binary")
 
 
+def _whole_characters(piece: Column) -> Column:
+    """A piece of `_gaps` without the characters that its cuts have broken."""
+    trimmed = F.regexp_replace(F.decode(piece.cast("binary"), "ISO-8859-1"), _BROKEN_ENDS, "")
+    return F.coalesce(F.try_validate_utf8(piece), F.make_valid_utf8(F.encode(trimmed, "ISO-8859-1").cast("string")))
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """The documents with the spans of `find_repeats` cut out of `text`, along with any character that a cut breaks.
 
     Texts without spans, null included, and all other columns stay as they are.
     """
     text, spans = F.col("row.text"), F.col("spans")
-    whole_characters = F.transform(_gaps(text, spans), lambda gap: F.btrim(F.make_valid_utf8(gap), F.lit("�")))
-    remaining = F.when(F.size(spans) == 0, text).otherwise(F.concat_ws("", whole_characters))
+    pieces = F.transform(_gaps(text, spans), _whole_characters)
+    remaining = F.when(F.size(spans) == 0, text).otherwise(F.concat_ws("", pieces))
     rows = _with_spans(docs, min_bytes, bucket_rows)
     return unpack_row(rows.select(F.col("row").withField("text", remaining).alias("row")))

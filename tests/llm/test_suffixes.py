@@ -1,6 +1,7 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import accumulate, pairwise
 from random import Random
 
 import pytest
@@ -71,6 +72,20 @@ def test_cuts_leave_valid_text_and_other_columns_alone(frame):
     assert_same_rows(remaining, [(1, "xy", "a"), (2, "zw", "b"), *rows[2:]])
 
 
+def test_a_cut_takes_only_the_characters_that_it_breaks(frame):
+    random = Random(5)
+    # These share their first or their last bytes, and the replacement character is a character like any other.
+    texts = ["".join(random.choices("aéĩ€₭Ⴌ🔆🔇🕆�", k=random.randrange(30))) for _ in range(60)]
+
+    def remaining(text, spans):
+        removed = {place for start, stop in spans for place in range(start, stop)}
+        borders = pairwise(accumulate((len(letter.encode()) for letter in text), initial=0))
+        return "".join(letter for letter, border in zip(text, borders) if removed.isdisjoint(range(*border)))
+
+    expected = map(remaining, texts, _spans([text.encode() for text in texts], 13))
+    assert_same_rows(suffixes.remove_repeats(frame(DOCS, list(enumerate(texts))), 13), enumerate(expected))
+
+
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from([b"\0", b"\xff", b"same eight"]), max_size=6).map(b"".join), max_size=40))
 def test_multikey_quicksort_gives_byte_order(strings):
