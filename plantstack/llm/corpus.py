@@ -1,8 +1,10 @@
 """The corpus tables, the identity of their rows, and the storing of intermediate results."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ _LEAN_SETTINGS = {
     **dict([SMALL_BATCHES]),
 }
 
+# One stack per session for all threads, so that whichever block ends last gets what the first one found.
+_saved_settings: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
+_settings_lock = threading.Lock()
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the tables in `SCHEMAS`, with any further columns that it has."""
@@ -61,17 +67,23 @@ def unpack_row(df: DataFrame, *added: str) -> DataFrame:
     return df.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
+
 @contextmanager
 def lean_settings(spark: SparkSession) -> Iterator[None]:
     """Run the actions inside with settings that suit long texts, and put the session's own back afterwards."""
-    previous = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    with _settings_lock:
+        saved = _saved_settings.setdefault(spark, [])
+        saved.append({name: spark.conf.get(name) for name in _LEAN_SETTINGS})
+        _configure(spark, _LEAN_SETTINGS)
     try:
-        for name, value in _LEAN_SETTINGS.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            _configure(spark, saved.pop())
 
 
 def store(df: DataFrame, path: str | None = None) -> Measured:

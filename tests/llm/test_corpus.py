@@ -1,4 +1,4 @@
-from plantstack.llm.corpus import store, workspace
+from plantstack.llm.corpus import SMALL_BATCHES, lean_settings, store, workspace
 from plantstack.sources.folders import Location
 
 
@@ -10,3 +10,14 @@ def test_a_workspace_removes_its_own_results_and_leaves_settings_as_they_were(sp
         kept = store(held.where("id < 2")).rows
     assert not any(Location(session, path).exists() for path in held.inputFiles())
     assert kept.count() == 2 and session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "5m"
+
+
+def test_overlapping_jobs_keep_lean_settings_until_the_last_one_ends(spark):
+    session, (name, lean) = spark.newSession(), SMALL_BATCHES
+    session.conf.set(name, "5m")
+    first, second = lean_settings(session), lean_settings(session)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert session.conf.get(name) == lean
+    assert session.conf.get(name) == "5m"
