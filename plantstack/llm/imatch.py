@@ -4,6 +4,10 @@ I-Match hashes the sorted distinct terms that a text shares with a lexicon, whic
 the rarest (Chowdhury et al., 2002). One changed term changes that hash, so further signatures are taken over random
 subsets of the lexicon, each of which survives the edits outside it (Kolcz, Chowdhury and Alspector, 2004). The subsets
 here halve in size from tier to tier, so that texts of any length have some that hold just a few of their terms.
+
+The band says little about some texts: short ones, and near copies so numerous that their own terms count as common.
+The terms outside it therefore form a secondary lexicon. Every text is signed on that too, so that such a text can be
+compared with any other.
 """
 
 import math
@@ -13,12 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantstack.functions.columns import ColumnOrName, quoted
-from plantstack.llm.corpus import row_hash, store, text_or_empty, unpack_row, whole_row
+from plantstack.llm.corpus import row_hash, store, text_digest, text_or_empty, unpack_row, whole_row
 from plantstack.operators.lookups import look_up
 from plantstack.sources.scratch import Measured
 
 N_TIERS = 8
 SUBSETS_PER_TIER = 8
+N_SUBSETS = N_TIERS * SUBSETS_PER_TIER
+
+# With more common terms than this for each one in the band, a text's terms in the band may be nothing but its edits.
+MAX_COMMON_PER_TERM = 3
 
 
 def _terms() -> Column:
@@ -31,12 +39,13 @@ def build_lexicon(
 ) -> Measured:
     """Each `term` that is not too rare, and whether its inverse document frequency is `in_band`.
 
-    That frequency is ln(documents / `n_docs` that hold the term). All rows are counted, repeated and null ones too, and
+    That frequency is ln(texts / `n_docs` that hold the term). Equal texts count once, null as the empty text, and
     a term must occur in `min_docs` of them. By `max_idf` the lexicon doesn't grow with the corpus, only with the terms
     of an average document. Terms that are too common stay listed, so that a join knows them as hot keys.
     """
-    idf = F.log(F.lit(docs.count()) / F.col("n_docs"))
-    counts = docs.select(F.explode_outer(_terms()).alias("term")).groupBy("term").agg(F.count("*").alias("n_docs"))
+    texts = docs.select(text_or_empty()).distinct()
+    idf = F.log(F.lit(docs.select(text_digest()).distinct().count()) / F.col("n_docs"))
+    counts = texts.select(F.explode_outer(_terms()).alias("term")).groupBy("term").agg(F.count("*").alias("n_docs"))
     listed = counts.where((idf <= max_idf) & (F.col("n_docs") >= min_docs))
     return store(listed.withColumn("in_band", (idf >= min_idf) & (F.col("term") != "")))
 
@@ -66,10 +75,12 @@ def _subset_signatures(codes: Column) -> Column:
 def fingerprints(
     docs: DataFrame, lexicon: Measured, min_terms: int = 5, seed: int = 0, partitioned_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace each whole `text` by its `fingerprint`: signatures in hex, joined by colons.
+    """Replace each whole `text` by its `fingerprint`: signatures in hex and a flag, joined by colons.
 
-    The first is the plain I-Match signature, on which near duplicates can be grouped. With fewer than `min_terms` terms
-    in the lexicon it would match unrelated texts, and is a hash of the text itself. The others belong to the subsets.
+    The first is the plain I-Match signature, on which near duplicates can be grouped. Those of the band's subsets
+    follow, then those of the secondary lexicon's. The flag is 1 for a thin text, which has fewer than `min_terms` terms
+    in the band, or few beside its common ones. On those it would match unrelated texts, so its first signature covers
+    all its terms. Only a text without any term is known by a hash of the text itself.
     Texts are not shuffled, only codes of their terms, and not even those if the rows are `partitioned_by` some columns.
 
     Equal texts have equal fingerprints, and null counts as the empty text. Every input row gives one output row,
@@ -84,13 +95,24 @@ def fingerprints(
     terms = terms.withColumn("row", F.expr("IF(term = '', row, NULL)"))
     coded = (
         look_up(terms, lexicon, ["term"], "n_docs", "left")
-        .where("in_band OR term = ''")
-        .withColumn("code", F.when(F.col("in_band"), F.hash(F.lit(seed), "term")))
+        .withColumn("code", F.when(F.col("term") != "", F.hash(F.lit(seed), "term")))
         .groupBy("text_hash", "row_hash", *parts)
-        .agg(F.expr("sort_array(collect_set(code)) codes"), F.expr("first(row, true) row"), F.expr("count(row) n_rows"))
+        .agg(
+            F.expr("sort_array(collect_set(IF(in_band, code, NULL))) AS codes"),
+            F.expr("sort_array(collect_set(IF(in_band, NULL, code))) AS secondary"),
+            F.expr("count(IF(NOT in_band, code, NULL)) / count(row) AS n_common"),
+            F.expr("first(row, true) AS row"),
+            F.expr("count(row) AS n_rows"),
+        )
+    )
+    is_thin = (F.size("codes") < min_terms) | (F.size("codes") * MAX_COMMON_PER_TERM < F.col("n_common"))
+    whole = (
+        F.when(~is_thin, F.xxhash64("codes"))
+        .when(F.size("codes") + F.size("secondary") > 0, F.xxhash64("codes", "secondary"))
+        .otherwise(F.col("text_hash"))
     )
-    whole = F.when(F.size("codes") >= min_terms, F.xxhash64("codes")).otherwise(F.col("text_hash"))
-    fingerprint = F.lower(F.concat_ws(":", F.hex(whole), _subset_signatures(F.col("codes"))))
+    subsets = [_subset_signatures(F.col(name)) for name in ("codes", "secondary")]
+    fingerprint = F.lower(F.concat_ws(":", F.hex(whole), *subsets, F.when(is_thin, "1").otherwise("0")))
     signed = coded.select("row", "n_rows", *parts, fingerprint.alias("fingerprint"))
     repeated = signed.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
     unpacked = unpack_row(repeated, *parts, "fingerprint")
@@ -98,6 +120,12 @@ def fingerprints(
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """The share of equal signatures, from 0 to 1, among those that either of two fingerprints has."""
-    matches = F.zip_with(F.split(first, ":"), F.split(second, ":"), lambda a, b: F.when(F.concat(a, b) != "", a == b))
+    """The share of equal signatures, from 0 to 1, among those that either of two fingerprints has.
+
+    Those of the secondary lexicon count only if either text is thin.
+    """
+    either_is_thin = F.endswith(first, F.lit("1")) | F.endswith(second, F.lit("1"))
+    n_compared = 1 + F.when(either_is_thin, 2 * N_SUBSETS).otherwise(N_SUBSETS)
+    compared = [F.slice(F.split(fingerprint, ":"), 1, n_compared) for fingerprint in (first, second)]
+    matches = F.zip_with(*compared, lambda a, b: F.when(F.concat(a, b) != "", a == b))
     return F.size(F.filter(matches, lambda is_equal: is_equal)) / F.size(F.array_compact(matches))
