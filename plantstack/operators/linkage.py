@@ -1,19 +1,23 @@
 """Links rows that have no `plant_url` to the listed plant that they most likely describe.
 
-Listings that read the same are merged first. A row then meets the listings of its area that share a clue with it, such
-as a word of its name. A clue that many listings share is refined by further fields until few do, at the last by all
-four, which only one does. Candidates are compared on all fields.
+The best score, and whether another link ties with it, are those that comparing all pairs in an area would give.
+
+Listings that read the same are merged, and put on ladders that are sorted by size. For each field a ladder has a scope:
+the listings with one value, those without a value, or all. On the ladder whose scopes tell how a row agrees with its
+best listing, only size sets that listing apart, so a row meets just its neighbours, however many namesakes there are.
+
+A row first tries the ladders of its own name. The score found there tells how similar another name must be to do as
+well, and all such names are found by prefix filtering on their trigrams (Xiao, Wang, Lin and Yu, 2008).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantstack.functions.fuel import primary_tag
-from plantstack.functions.text import empty_to_null, missing_to_null, squeeze, words
-from plantstack.functions.trigrams import trigram_similarity
+from plantstack.functions.text import empty_to_null, missing_to_null, squeeze
+from plantstack.functions.trigrams import trigram_commonness, trigram_signature, trigram_similarity
 from plantstack.operators.lookups import look_up
 from plantstack.operators.ownership import operator_key
-from plantstack.operators.ranking import top_per_group
 from plantstack.sources.scratch import materialize
 
 # What each field contributes to a score between 0 and 1.
@@ -24,24 +28,11 @@ UNKNOWN_AGREEMENT = 0.35
 
 MIN_SCORE = 0.6
 
-# The fields that together make a clue, from coarse to fine. `word` is each word of the name.
-CLUES = (
-    ("word",),
-    ("word", "operator"),
-    ("word", "operator", "fuel", "size"),
-    ("name",),
-    ("name", "fuel"),
-    ("name", "operator"),
-    ("name", "size"),
-    ("name", "operator", "fuel"),
-    ("name", "operator", "size"),
-    ("name", "fuel", "size"),
-    ("operator", "fuel", "size"),
-    ("description_id",),
-)
-
-# A clue that more listings share gives way to the finer ones.
-CROWD = 8
+# Bounds are lowered by this much, so that rounding cannot lose a listing that lies on one.
+_TOLERANCE = 1e-6
+
+# The scopes of the listings that lack a field, and of all listings. That of a value is `=` followed by the value.
+_LACKING, _ALL = "''", "'*'"
 
 _DESCRIPTION = ("area", "name", "operator", "fuel", "size")
 
@@ -52,29 +43,18 @@ def _described(rows: DataFrame) -> DataFrame:
         "name": empty_to_null(squeeze("name")),
         "operator": operator_key(),
         "fuel": empty_to_null(primary_tag(missing_to_null("source"))),
-        "size": F.col("output_mw"),
+        "size": F.when(F.abs("output_mw") < float("inf"), F.col("output_mw")),
     }
     return rows.withColumns(fields).withColumn("description_id", F.md5(F.to_json(F.struct(*_DESCRIPTION))))
 
 
-def _with_clues(descriptions: DataFrame) -> DataFrame:
-    """One row per description and `clue`. A clue needs all of its fields."""
-    joined = [" || '|' || ".join([f"'{number}'", *fields]) for number, fields in enumerate(CLUES)]
-    lists = [f"transform(words, word -> {clue})" if "word" in clue else f"array({clue})" for clue in joined]
-    return (
-        descriptions.withColumn("words", words(F.coalesce("name", F.lit(""))))
-        .withColumn("clue", F.explode(F.concat(*map(F.expr, lists))))
-        .where("clue IS NOT NULL")
-        .select(*descriptions.columns, F.xxhash64("area", "clue").alias("clue"))
-    )
-
-
 def _score() -> Column:
+    gap = "try_divide(abs(size - plant.size), greatest(abs(size), abs(plant.size)))"
     agreement = {
         "name": F.coalesce(trigram_similarity("name", "plant.name"), F.expr("double(name = plant.name)")),
         "operator": F.expr("double(operator = plant.operator)"),
         "fuel": F.expr("double(fuel = plant.fuel)"),
-        "size": F.expr("IF(size = plant.size, 1, 1 - try_divide(abs(size - plant.size), greatest(size, plant.size)))"),
+        "size": F.expr(f"CASE WHEN size = plant.size THEN 1 WHEN size * plant.size < 0 THEN 0 ELSE 1 - {gap} END"),
     }
     return sum(F.coalesce(agreement[field], F.lit(UNKNOWN_AGREEMENT)) * w for field, w in FIELD_WEIGHTS.items())
 
@@ -86,20 +66,102 @@ def _merged_listings(plants: DataFrame) -> DataFrame:
     return merged.selectExpr("description_id", *_DESCRIPTION, "listing.row_id AS plant_row_id", "listing.plant_url")
 
 
-def _candidates(descriptions: DataFrame, plants: DataFrame) -> DataFrame:
-    """Each description with every listed `plant` that shares one of its uncrowded clues."""
-    listed, asked = materialize(_merged_listings(plants)), _with_clues(descriptions)
-    # One listing more than a crowd is enough to recognise it, so no task gathers all that have a clue.
-    holders = (
-        top_per_group(_with_clues(listed), ["clue"], ["plant_row_id"], CROWD + 1)
-        .groupBy("clue")
-        .agg(F.collect_list("plant_row_id").alias("holders"))
-        .where(F.size("holders") <= CROWD)
+def _own_scope(field: str) -> str:
+    """SQL for the scope of the field's value, or null without one. All sizes share a scope."""
+    return "IF(size IS NULL, NULL, '=')" if field == "size" else f"'=' || {field}"
+
+
+def _listed_under(listed: DataFrame, *fields: str) -> DataFrame:
+    """One row per listing and combination of the fields' scopes that hold it."""
+    for field in fields:
+        scopes = f"array(coalesce({_own_scope(field)}, {_LACKING}), {_ALL})"
+        listed = listed.selectExpr("*", f"explode({scopes}) AS {field}_scope")
+    return listed
+
+
+def _asked_under(asked: DataFrame, *fields: str) -> DataFrame:
+    """One row per description and combination of the fields' scopes that costs no more score than it can `spare`."""
+    for field in fields:
+        weight = FIELD_WEIGHTS[field]
+        unknown = f"{weight * (1 - UNKNOWN_AGREEMENT)}D"
+        known = f"map({_own_scope(field)}, 0D, {_LACKING}, {unknown}, {_ALL}, {weight}D)"
+        costs = f"IF({field} IS NULL, map({_ALL}, {unknown}), {known})"
+        asked = asked.selectExpr("*", f"explode({costs}) AS ({field}_scope, cost)")
+        asked = asked.withColumn("spare", F.expr("spare - cost")).where("spare >= 0").drop("cost")
+    return asked
+
+
+def _under_similar_names(asked: DataFrame, listed: DataFrame) -> DataFrame:
+    """Like `_asked_under` for name and operator, with the scopes of the other names that are similar enough."""
+    grams = trigram_signature("name", trigram_commonness(listed.select("name")), share=1, extra=0)
+    names = _listed_under(listed, "operator").select("area", "operator_scope", "name").distinct()
+    asked = _asked_under(asked, "operator").withColumn("needed", F.expr(f"1 - spare / {FIELD_WEIGHTS['name']}D"))
+
+    def entries(df: DataFrame, tokens: str) -> DataFrame:
+        signed = df.where("length(name) >= 3").withColumn("grams", grams)
+        return signed.selectExpr("*", f"posexplode_outer({tokens}) AS (skipped, token)").selectExpr(
+            *df.columns, "xxhash64(area, token) AS bucket", "skipped", "grams.size AS n", "grams.low", "grams.high"
+        )
+
+    # At the first trigram that two names share, those that remain must be enough, and their masks not too different.
+    could_match = """
+        least(a.n - a.skipped, b.n - b.skipped) * (1 + needed) >= needed * (a.n + b.n)
+        AND (bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)) * (1 + needed) <= (1 - needed) * (a.n + b.n)
+        AND a.name != b.name
+    """
+    asked = asked.withColumn("needed", F.greatest("needed", F.lit(0.0)))
+    return (
+        entries(asked, "slice(grams.rarest, 1, int(grams.size * (1 - needed)) + 1)")
+        .alias("a")
+        .join(entries(names, "grams.rarest").alias("b").hint("merge"), ["bucket", "operator_scope"])
+        .where(could_match)
+        .selectExpr(*(f"a.{column}" for column in asked.columns), "b.name AS other")
+        .distinct()
+        .withColumn("spare", F.col("spare") - FIELD_WEIGHTS["name"] * (1 - trigram_similarity("name", "other")))
+        .withColumn("name_scope", F.expr(_own_scope("other")))
+        .drop("needed", "other")
     )
-    answers = asked.groupBy("clue").agg(F.count("*").alias("n_asked")).join(holders, "clue", "left")
-    pairs = look_up(asked, answers, ["clue"], "n_asked").withColumn("plant_row_id", F.explode("holders"))
-    details = listed.selectExpr("plant_row_id", "plant_url", "struct(name, operator, fuel, size) AS plant")
-    return pairs.select(*descriptions.columns, "plant_row_id").distinct().join(details, "plant_row_id")
+
+
+def _nearest(size_order: Column) -> Column:
+    """Among a ladder's earlier listings the last without a link, the last with one, and the last with another one."""
+    ladder = Window.partitionBy("ladder").orderBy(size_order, F.asc_nulls_last("listing"))
+
+    def last(listing: Column) -> Column:
+        return F.last(listing, ignorenulls=True).over(ladder.rowsBetween(Window.unboundedPreceding, -1))
+
+    listing, has_link = F.col("listing"), F.expr("coalesce(listing.plant_url, '') != ''")
+    linked = last(F.when(has_link, listing))
+    rival = last(F.when(has_link & (listing["plant_url"] != linked["plant_url"]), linked))
+    return F.array(last(F.when(~has_link, listing)), linked, rival)
+
+
+def _scored_neighbours(asked: DataFrame, listed: DataFrame) -> DataFrame:
+    """The `score` of the nearest listings on every ladder with a description's scopes of name and operator."""
+    ladder = F.xxhash64("area", *(f"{field}_scope" for field in FIELD_WEIGHTS)).alias("ladder")
+    rung = F.expr("IF(size_scope = '=', size, 0) AS rung")
+    listing = F.expr("struct(plant_url, plant_row_id, struct(name, operator, fuel, size) AS plant) AS listing")
+    asked = materialize(_asked_under(asked, "fuel", "size").select(ladder, rung, "description_id", *FIELD_WEIGHTS))
+    rungs = _listed_under(listed, *FIELD_WEIGHTS).select(ladder, rung, listing)
+    return (
+        rungs.join(asked.select("ladder").distinct(), "ladder", "left_semi")
+        .unionByName(asked, allowMissingColumns=True)
+        .withColumn("nearest", F.concat(_nearest(F.asc("rung")), _nearest(F.desc("rung"))))
+        .where("description_id IS NOT NULL")
+        .selectExpr("description_id", *FIELD_WEIGHTS, "inline(array_distinct(array_compact(nearest)))")
+        .select("description_id", "plant_url", "plant_row_id", F.round(_score(), 6).alias("score"))
+    )
+
+
+def _candidates(descriptions: DataFrame, plants: DataFrame, min_score: float) -> DataFrame:
+    """Scored listings per description. If any reaches `min_score` they hold the best, and a rival if there is one."""
+    listed = materialize(_merged_listings(plants))
+    asked = descriptions.withColumn("spare", F.lit(1 + _TOLERANCE - min_score))
+    namesakes = materialize(_scored_neighbours(_asked_under(asked, "name", "operator"), listed))
+    reached = namesakes.groupBy("description_id").agg(F.max("score").alias("reached"))
+    asked = asked.join(reached, "description_id", "left")
+    asked = asked.withColumn("spare", F.least("spare", 1 + _TOLERANCE - F.col("reached"))).drop("reached")
+    return namesakes.unionByName(_scored_neighbours(_under_similar_names(asked, listed), listed))
 
 
 def link_to_plants(rows: DataFrame, plants: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -111,8 +173,7 @@ def link_to_plants(rows: DataFrame, plants: DataFrame, min_score: float = MIN_SC
     rows = materialize(_described(rows).select("row_id", "description_id", *_DESCRIPTION).distinct())
     linked_rivals = "collect_list(struct(score, plant_url)) FILTER (WHERE plant_url != '')"
     best = (
-        _candidates(rows.drop("row_id").distinct(), plants)
-        .withColumn("score", F.round(_score(), 6))
+        _candidates(rows.drop("row_id").distinct(), plants, min_score)
         .groupBy("description_id")
         .agg(F.expr("max(struct(score, plant_url, plant_row_id)) AS best"), F.expr(f"{linked_rivals} AS rivals"))
         .where(F.col("best.score") >= min_score)
