@@ -26,8 +26,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
     """Each document's shard and slot, with its size and checksum. Shards are balanced by bytes and cannot grow."""
     measures = [sharding.stored_size().alias("size"), F.crc32(text_or_empty()).alias("text_crc32")]
-    manifest = store(read_corpus(spark, data_dir).select("doc_id", *measures)).rows
-    return sharding.assign_shards(manifest, n_shards, F.col("size")).selectExpr(
+    sharded = sharding.assign_shards(read_corpus(spark, data_dir), n_shards)
+    return sharded.select("doc_id", *measures, "shard", "slot").selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 

@@ -24,6 +24,17 @@ def test_shards_are_cuts_of_the_global_prefix_sum(spark, corpora):
     check_each(spark, corpora, check)
 
 
+def test_sizes_and_checksums_are_those_of_the_sharded_texts(spark, awkward_corpus, monkeypatch):
+    def garbling(*args, assign=sharding.assign_shards):
+        # The damage is made up for the test.
+        return assign(*args).withColumn("text", F.concat_ws("", "text", F.lit("!")))
+
+    monkeypatch.setattr(sharding, "assign_shards", garbling)
+    texts = [f"{doc['text'] or ''}!".encode() for doc in table_rows(awkward_corpus, "documents")]
+    report = queries.balanced_shards(spark, awkward_corpus)
+    assert_same_rows(report.select("size", "text_crc32"), [(len(text) + 1, zlib.crc32(text)) for text in texts])
+
+
 def test_written_shards_hold_all_columns_however_the_input_is_partitioned(spark, awkward_corpus, tmp_path):
     docs = read_corpus(spark, awkward_corpus)
     sharding.write_shards(docs, f"{tmp_path}/shards", 3)
