@@ -218,13 +218,18 @@ def mix_sources(
     `placement` names the columns to add, of `epoch`, `shard` and `position` in it from 0. They replace input columns
     of the same names.
     """
+    return apply_plan(docs, plan_mix(docs, recipe), recipe.seed, placement)
+
+
+def apply_plan(docs: DataFrame, plan: DataFrame, seed: int, placement: Sequence[str]) -> DataFrame:
+    """`mix_sources` by a `plan_mix` of the same documents. `placement` may also name its `source_no` and `doc_no`."""
     key, copy = ["id_hash", "row_hash"], ["source_no", "doc_no", "epoch"]
     id_hash = F.xxhash64("doc_id").alias("id_hash")
-    taken = plan_mix(docs, recipe).where("shard IS NOT NULL").select(id_hash, "row_hash", *copy, "shard")
+    taken = plan.where("shard IS NOT NULL").select(id_hash, "row_hash", *copy, "shard")
     rows = docs.select(whole_row(), id_hash, row_hash(docs).alias("row_hash")).dropDuplicates(key)
     shuffled = (
         rows.join(taken.hint("merge"), key)
-        .withColumn("lot", F.xxhash64(F.lit(recipe.seed), *copy))
+        .withColumn("lot", F.xxhash64(F.lit(seed), *copy))
         .repartition("shard")
         .sortWithinPartitions("shard", "lot", *copy)
     )

@@ -17,10 +17,15 @@ from plantstack.sources.scratch import scratch_path
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the default recipe takes of each document, beside its source's size and target."""
-    described = ["doc_id", "size", "source_size", "target"]
-    plan = mixing.plan_mix(read_corpus(spark, data_dir).select("doc_id", "text", "source"))
-    uses = plan.groupBy("source_no", "doc_no", *described).agg(F.count("shard").alias("n_uses"))
-    return uses.selectExpr(*described, "n_uses * size AS taken")
+    document, described = ["source_no", "doc_no"], ["doc_id", "size", "source_size", "target"]
+    docs, recipe = read_corpus(spark, data_dir).select("doc_id", "text", "source"), mixing.Recipe()
+    plan = store(mixing.plan_mix(docs, recipe)).rows
+    mixed = mixing.apply_plan(docs, plan, recipe.seed, [*document, "shard", "position"])
+    # Stored with their places, as the optimizer would drop the shuffling of a shard that is only summed up.
+    copies = store(mixed.select(*document, "shard", "position", mixing.word_count().alias("n_words"))).rows
+    taken = copies.groupBy(*document).agg(F.sum("n_words").alias("taken"))
+    listed = plan.select(*document, *described).distinct()
+    return listed.join(taken.hint("merge"), document, "left").selectExpr(*described, "coalesce(taken, 0L) AS taken")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:

@@ -45,6 +45,20 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, corpora):
     check_each(spark, corpora, check)
 
 
+def test_taken_words_are_counted_in_the_mixed_texts(spark, awkward_corpus, monkeypatch):
+    def garbling(*args, apply=mixing.apply_plan):
+        # The damage is made up for the test.
+        return apply(*args).withColumn("text", F.concat("text", F.lit(" more")))
+
+    monkeypatch.setattr(mixing, "apply_plan", garbling)
+    mixed, reported = Counter(), Counter()
+    for row in mixing.mix_sources(read_corpus(spark, awkward_corpus).select("doc_id", "text", "source")).collect():
+        mixed[row.doc_id] += len(words_of(row.text))
+    for row in queries.source_mix(spark, awkward_corpus).collect():
+        reported[row.doc_id] += row.taken
+    assert reported == mixed
+
+
 def test_named_weights_leave_out_unlisted_sources(frame):
     sources = frame("source string, source_size bigint", [("a", 100), ("b", 900), ("c", 500), ("d", 0), (None, 500)])
     recipe = mixing.Recipe({"a": 6, "b": 3, "d": 9, None: 1}, total_share=0.5)
