@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SLOTS = 2**18
 
 _PIECE_BYTES = 2**18
+_PIECE_PAIRS = 2**16
 
 
 def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +82,56 @@ def _signatures(texts: pa.Array, commonness: np.ndarray, share: float, extra: in
     return pa.StructArray.from_arrays([sizes.astype(np.int32), *masks, rarest], ["size", "low", "high", "rarest"])
 
 
+def _count_bits(words: np.ndarray) -> np.ndarray:
+    words = words.view(np.uint64)
+    words = words - (words >> 1 & 0x5555555555555555)
+    words = (words & 0x3333333333333333) + (words >> 2 & 0x3333333333333333)
+    return ((words + (words >> 4) & 0x0F0F0F0F0F0F0F0F) * 0x0101010101010101 >> 56).view(np.int64)
+
+
+def similar_texts(
+    texts: pa.Array, groups: np.ndarray, needed: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pair each of the first `len(needed)` texts with the later ones of its group that are as similar as it needs.
+
+    Gives both positions and the similarity, which is above 0, in pieces that each hold all pairs of their first texts.
+    """
+    owners, codes = _trigrams(texts.to_pylist())
+    masks, bits = np.zeros((2, len(texts)), np.int64), _slot(codes, 128)
+    np.bitwise_or.at(masks, (bits // 64, owners), 1 << bits % 64)
+
+    # Trigrams are numbered apart for each group, the rarest first.
+    tokens = pd.factorize(pd.factorize(groups)[0][owners] << 32 | pd.factorize(codes)[0])[0]
+    entries = _sorted_distinct(owners << 32 | np.argsort(np.argsort(np.bincount(tokens)))[tokens])
+    owners, tokens = entries >> 32, entries % 2**32
+    sizes = np.bincount(owners, minlength=len(texts))
+    remaining = np.cumsum(sizes)[owners] - np.arange(len(owners))
+    shares = remaining / sizes[owners]
+
+    # At the first trigram that two texts share, those that remain must be enough, and their masks not too different.
+    n_first = np.searchsorted(owners, len(needed))
+    keys = 2 * tokens - shares
+    index = n_first + np.argsort(keys[n_first:])
+    probes = np.flatnonzero(shares[:n_first] >= needed[owners[:n_first]])
+    starts = np.searchsorted(keys[index], 2 * tokens[probes] - 1)
+    counts = np.searchsorted(keys[index], 2 * tokens[probes] - needed[owners[probes]], "right") - starts
+    pairs_before = (np.cumsum(counts) - counts)[np.searchsorted(owners[probes], owners[probes])]
+    cuts = np.flatnonzero(np.diff(pairs_before // _PIECE_PAIRS)) + 1
+    indexed, leeway = owners[index], (1 - needed) / (1 + needed)
+    for probe, start, count in zip(*(np.split(values, cuts) for values in (probes, starts, counts))):
+        hits = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        a, b = np.repeat(owners[probe], count), indexed[hits]
+        close = np.flatnonzero(sum(_count_bits(m[a] ^ m[b]) for m in masks) <= leeway[a] * (sizes[a] + sizes[b]))
+        shared = np.minimum(np.repeat(remaining[probe], count)[close], remaining[index[hits[close]]])
+        a, b = a[close], b[close]
+        pairs = _sorted_distinct((a << 32 | b)[shared >= needed[a] * (sizes[a] + sizes[b] - shared)])
+        if len(pairs):
+            a, b = pairs >> 32, pairs % 2**32
+            similarity = np.concatenate([_similarities(*piece) for piece in _pieces(texts.take(a), texts.take(b))])
+            enough = similarity >= needed[a]
+            yield a[enough], b[enough], similarity[enough]
+
+
 def trigram_similarity(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The trigrams that two texts share divided by those that either has; null if either has none."""
 

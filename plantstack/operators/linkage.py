@@ -7,19 +7,29 @@ the listings with one value, those without a value, or all. On the ladder whose
 best listing, only size sets that listing apart, so a row meets just its neighbours, however many namesakes there are.
 
 A row first tries the ladders of its own name. The score found there tells how similar another name must be to do as
-well, and all such names are found by prefix filtering on their trigrams (Xiao, Wang, Lin and Yu, 2008).
+well, and all such names are found by prefix filtering on their trigrams (Xiao, Wang, Lin and Yu, 2008). Names meet in
+tiles of bounded size and are cut into trigrams only there, and a tile passes on only the names that could score best.
 """
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantstack.functions.fuel import primary_tag
 from plantstack.functions.text import empty_to_null, missing_to_null, squeeze
-from plantstack.functions.trigrams import trigram_commonness, trigram_signature, trigram_similarity
+from plantstack.functions.trigrams import similar_texts, trigram_similarity
 from plantstack.operators.lookups import look_up
 from plantstack.operators.ownership import operator_key
 from plantstack.sources.scratch import materialize
 
+# The helpers travel with the tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # What each field contributes to a score between 0 and 1.
 FIELD_WEIGHTS = {"name": 0.55, "operator": 0.2, "fuel": 0.1, "size": 0.15}
 
@@ -28,6 +38,11 @@ UNKNOWN_AGREEMENT = 0.35
 
 MIN_SCORE = 0.6
 
+# A tile holds names of up to about this many characters from either side. No result depends on it.
+TILE_CHARS = 2_000_000
+
+_LOTS = 256
+
 # Bounds are lowered by this much, so that rounding cannot lose a listing that lies on one.
 _TOLERANCE = 1e-6
 
@@ -36,6 +51,13 @@ _LACKING, _ALL = "''", "'*'"
 
 _DESCRIPTION = ("area", "name", "operator", "fuel", "size")
 
+_LADDER = "xxhash64(area, name_scope, operator_scope, fuel_scope, size_scope) AS ladder"
+_RUNG = "IF(size_scope = '=', size, 0) AS rung"
+_NAME_KEY = "xxhash64(area, name_scope) AS name_key"
+
+# A ladder's scopes without their values. There are at most 81 kinds.
+_KIND = "concat_ws(',', left(name_scope, 1), left(operator_scope, 1), left(fuel_scope, 1), size_scope) AS kind"
+
 
 def _described(rows: DataFrame) -> DataFrame:
     """The compared form of each row's fields, and a `description_id` that rows with equal ones share."""
@@ -62,8 +84,8 @@ def _score() -> Column:
 def _merged_listings(plants: DataFrame) -> DataFrame:
     """One row per description in the list. Its last listing that has a link stands for it, or else its last."""
     listing = F.expr("max(struct(coalesce(plant_url, '') != '' AS has_link, row_id, plant_url)) AS listing")
-    merged = _described(plants).groupBy("description_id", *_DESCRIPTION).agg(listing)
-    return merged.selectExpr("description_id", *_DESCRIPTION, "listing.row_id AS plant_row_id", "listing.plant_url")
+    merged = _described(plants).groupBy(*_DESCRIPTION).agg(listing)
+    return merged.selectExpr(*_DESCRIPTION, "listing.row_id AS plant_row_id", "listing.plant_url")
 
 
 def _own_scope(field: str) -> str:
@@ -91,35 +113,80 @@ def _asked_under(asked: DataFrame, *fields: str) -> DataFrame:
     return asked
 
 
-def _under_similar_names(asked: DataFrame, listed: DataFrame) -> DataFrame:
-    """Like `_asked_under` for name and operator, with the scopes of the other names that are similar enough."""
-    grams = trigram_signature("name", trigram_commonness(listed.select("name")), share=1, extra=0)
-    names = _listed_under(listed, "operator").select("area", "operator_scope", "name").distinct()
-    asked = _asked_under(asked, "operator").withColumn("needed", F.expr(f"1 - spare / {FIELD_WEIGHTS['name']}D"))
-
-    def entries(df: DataFrame, tokens: str) -> DataFrame:
-        signed = df.where("length(name) >= 3").withColumn("grams", grams)
-        return signed.selectExpr("*", f"posexplode_outer({tokens}) AS (skipped, token)").selectExpr(
-            *df.columns, "xxhash64(area, token) AS bucket", "skipped", "grams.size AS n", "grams.low", "grams.high"
+def _tiled(asked: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `tile`, such that any two rows of one `group` share exactly one.
+
+    Groups are dealt into a fixed number of lots, so small ones share a tile, and a large lot is cut up on both sides.
+    """
+    lot = F.pmod("group", F.lit(_LOTS)).alias("lot")
+    chars = asked.select(lot, F.length("name").alias("asked")).unionByName(
+        listed.select(lot, F.length("name").alias("listed")), allowMissingColumns=True
+    )
+    n_parts = (F.ceil(F.sum(side) / TILE_CHARS).alias(f"n_{side}") for side in ("asked", "listed"))
+    lots = F.broadcast(materialize(chars.groupBy("lot").agg(*n_parts).dropna()))
+
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own_part = f"pmod(xxhash64(name, operator, fuel, size), n_{side}) AS {side}"
+        return (
+            rows.select("*", lot)
+            .join(lots, "lot")
+            .selectExpr("*", own_part, f"explode(sequence(0, n_{other} - 1)) AS {other}")
+            .selectExpr(*rows.columns, f"(asked * n_listed + listed) * {_LOTS} + lot AS tile")
         )
 
-    # At the first trigram that two names share, those that remain must be enough, and their masks not too different.
-    could_match = """
-        least(a.n - a.skipped, b.n - b.skipped) * (1 + needed) >= needed * (a.n + b.n)
-        AND (bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)) * (1 + needed) <= (1 - needed) * (a.n + b.n)
-        AND a.name != b.name
+    return dealt(asked, "asked", "listed"), dealt(listed, "listed", "asked")
+
+
+def _lost_on_fuel_and_size(rows: pa.Table, plants: pa.Table) -> np.ndarray:
+    """What these two fields take off the `_score` of each pair."""
+    a, b = rows["size"].to_numpy(), plants["size"].to_numpy()
+    with np.errstate(all="ignore"):
+        size = np.where(a == b, 1, np.maximum(1 - abs(a - b) / np.maximum(abs(a), abs(b)), 0))
+    agreement = {"fuel": pc.equal(rows["fuel"], plants["fuel"]).cast("double").to_numpy(), "size": size}
+    return sum(FIELD_WEIGHTS[field] * (1 - np.nan_to_num(x, nan=UNKNOWN_AGREEMENT)) for field, x in agreement.items())
+
+
+def _promising_names(asked: pa.Table, listed: pa.Table) -> pa.Table:
+    """A tile's descriptions, each with every `other` name that could score best there, and the `name_cost` of that.
+
+    One listing of a name is scored. If the name has more, any of those may agree in full, which the ladders will tell.
     """
-    asked = asked.withColumn("needed", F.greatest("needed", F.lit(0.0)))
+    listed = listed.filter(pc.is_in(listed["group"], asked["group"]))
+    names = listed.append_column("row", pa.array(np.arange(len(listed))))
+    names = names.group_by(["group", "name"], use_threads=False).aggregate([("row", "min"), ("row", "count")])
+    columns = ["group", "name", "fuel", "size"]
+    both = pa.concat_tables([asked.select(columns), listed.select(columns).take(names["row_min"])]).combine_chunks()
+    texts, rest = both["name"].combine_chunks(), both.select(["fuel", "size"])
+    spare, is_alone = asked["spare"].to_numpy(), names["row_count"].to_numpy() == 1
+    needed = np.maximum(1 - spare / FIELD_WEIGHTS["name"], 0)
+
+    affordable, found = spare.copy(), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for a, b, similarity in similar_texts(texts, both["group"].to_numpy(), needed):
+        name_cost, cost = FIELD_WEIGHTS["name"] * (1 - similarity), _lost_on_fuel_and_size(rest.take(a), rest.take(b))
+        np.minimum.at(affordable, a, name_cost + cost + _TOLERANCE)
+        could_win = name_cost + cost * is_alone[b - len(asked)] <= affordable[a] + _TOLERANCE
+        found.append((a[could_win], b[could_win], name_cost[could_win]))
+    a, b, name_cost = map(np.concatenate, zip(*found))
+    return asked.take(a).append_column("other", texts.take(b)).append_column("name_cost", pa.array(name_cost))
+
+
+def _under_similar_names(asked: DataFrame, listed: DataFrame) -> DataFrame:
+    """Like `_asked_under` for name and operator, with the scopes of the other names that could score best."""
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.where("length(name) >= 3").withColumn("group", F.xxhash64("area", "operator_scope"))
+
+    asked = materialize(grouped(_asked_under(asked, "operator")))
+    asked, listed = _tiled(asked, grouped(_listed_under(listed, "operator")))
+    schema = asked.selectExpr("*", "name AS other", "spare AS name_cost").schema
     return (
-        entries(asked, "slice(grams.rarest, 1, int(grams.size * (1 - needed)) + 1)")
-        .alias("a")
-        .join(entries(names, "grams.rarest").alias("b").hint("merge"), ["bucket", "operator_scope"])
-        .where(could_match)
-        .selectExpr(*(f"a.{column}" for column in asked.columns), "b.name AS other")
+        asked.groupBy("tile")
+        .cogroup(listed.select("tile", "group", "name", "fuel", "size").groupBy("tile"))
+        .applyInArrow(_promising_names, schema)
+        .where("other != name")
+        .withColumns({"spare": F.expr("spare - name_cost"), "name_scope": F.expr(_own_scope("other"))})
+        .drop("tile", "group", "other", "name_cost")
         .distinct()
-        .withColumn("spare", F.col("spare") - FIELD_WEIGHTS["name"] * (1 - trigram_similarity("name", "other")))
-        .withColumn("name_scope", F.expr(_own_scope("other")))
-        .drop("needed", "other")
     )
 
 
@@ -136,16 +203,28 @@ def _nearest(size_order: Column) -> Column:
     return F.array(last(F.when(~has_link, listing)), linked, rival)
 
 
+def _rungs(asked: DataFrame, listed: DataFrame) -> DataFrame:
+    """The listings on the ladders that are asked for. Names and kinds that no one asks for are dropped beforehand."""
+
+    def if_asked(rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(asked.select(key).hint("shuffle_hash"), key, "left_semi")
+
+    kinds = [row.kind for row in asked.select("kind").distinct().collect()]
+    listing = "struct(plant_url, plant_row_id, struct(name, operator, fuel, size) AS plant) AS listing"
+    listed, by_name = _listed_under(listed, "name"), F.col("name_scope").startswith("=")
+    named = if_asked(listed.where(by_name).selectExpr("*", _NAME_KEY), "name_key").drop("name_key")
+    rungs = _listed_under(named.unionByName(listed.where(~by_name)), "operator", "fuel", "size")
+    rungs = rungs.selectExpr(_LADDER, _RUNG, _KIND, listing).where(F.col("kind").isin(kinds)).drop("kind")
+    return if_asked(rungs, "ladder")
+
+
 def _scored_neighbours(asked: DataFrame, listed: DataFrame) -> DataFrame:
     """The `score` of the nearest listings on every ladder with a description's scopes of name and operator."""
-    ladder = F.xxhash64("area", *(f"{field}_scope" for field in FIELD_WEIGHTS)).alias("ladder")
-    rung = F.expr("IF(size_scope = '=', size, 0) AS rung")
-    listing = F.expr("struct(plant_url, plant_row_id, struct(name, operator, fuel, size) AS plant) AS listing")
-    asked = materialize(_asked_under(asked, "fuel", "size").select(ladder, rung, "description_id", *FIELD_WEIGHTS))
-    rungs = _listed_under(listed, *FIELD_WEIGHTS).select(ladder, rung, listing)
+    asked = _asked_under(asked, "fuel", "size")
+    asked = materialize(asked.selectExpr(_LADDER, _RUNG, _KIND, _NAME_KEY, "description_id", *FIELD_WEIGHTS))
     return (
-        rungs.join(asked.select("ladder").distinct(), "ladder", "left_semi")
-        .unionByName(asked, allowMissingColumns=True)
+        _rungs(asked, listed)
+        .unionByName(asked.drop("kind", "name_key"), allowMissingColumns=True)
         .withColumn("nearest", F.concat(_nearest(F.asc("rung")), _nearest(F.desc("rung"))))
         .where("description_id IS NOT NULL")
         .selectExpr("description_id", *FIELD_WEIGHTS, "inline(array_distinct(array_compact(nearest)))")
