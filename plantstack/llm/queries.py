@@ -81,13 +81,18 @@ def packed_sequences(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated windows of 400 bytes, and a hash of what is left."""
-    return suffixes.find_repeats(read_corpus(spark, data_dir).select("doc_id", "text")).select(
+    """How much of each document lies in repeated windows of 400 bytes, and a hash of what is left.
+
+    `n_repeated_words` counts its words in repeated passages of over 50 words, even those too short to be removed.
+    """
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return suffixes.find_repeats(docs, min_words=suffixes.MIN_WORDS).select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
         F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2(suffixes.kept_bytes(), 256).alias("kept_sha256"),
+        F.expr("aggregate(word_spans, 0L, (total, span) -> total + span.stop - span.start) AS n_repeated_words"),
     )
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from plantstack.llm import queries, suffixes
 from plantstack.llm.multikey import ByteStrings
-from tests.llm.samples import DOCS, prose
+from tests.llm.samples import DOCS, prose, words_of, write_table
 from tests.support import assert_same_rows, check_job
 
 
@@ -29,19 +29,32 @@ def _spans(texts, length):
         yield [run.span() for run in re.finditer(b"x+", covered)]
 
 
+def _word_spans(texts, length):
+    return list(_spans([tuple(words_of(text)) for text in texts], length))
+
+
 def _report(docs):
     texts = [(doc["text"] or "").encode() for doc in docs]
-    for doc, text, spans in zip(docs, texts, _spans(texts, 400)):
+    n_words = [sum(stop - start for start, stop in spans) for spans in _word_spans([doc["text"] for doc in docs], 51)]
+    for doc, text, spans, n_repeated in zip(docs, texts, _spans(texts, 400), n_words):
         kept = bytearray(text)
         for start, stop in reversed(spans):
             del kept[start:stop]
-        yield doc["doc_id"], len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        yield doc["doc_id"], len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n_repeated
 
 
 def test_removed_bytes_match_counting_every_window(spark, corpora):
     check_job(spark, corpora, queries.repeated_passages, _report, "documents")
 
 
+def test_passages_of_over_fifty_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    long, short = ([f"{letter}{n}" for n in range(n_words)] for letter, n_words in (("a", 51), ("b", 50)))
+    texts = [" ".join(["x", *long, "y"]), "\n\t".join(long), " ".join(["x", *short]), *[" ".join(short)] * 2, " " * 60]
+    report = queries.repeated_passages(spark, write_table(tmp_path, "documents", DOCS, list(enumerate(texts))))
+    expected = [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0), (5, 0, 0)]
+    assert_same_rows(report.select("doc_id", "n_removed", "n_repeated_words"), expected)
+
+
 def _few_letters(random):
     return ["".join(random.choices("a\0é", [8, 8, 1], k=random.randrange(120))) for _ in range(150)]
 
@@ -65,6 +78,29 @@ def test_repeats_are_found_across_the_boundaries_of_small_buckets(frame, make_te
     assert spans == list(_spans([text.encode() for text in texts], length))
 
 
+def _few_words(random):
+    return ["".join(random.choices("aé \n", [4, 1, 6, 1], k=random.randrange(120))) for _ in range(150)]
+
+
+def _long_runs_of_words(random):
+    runs = [unit * random.randrange(200) for unit in ("a ", "a b ", "ab\n", "a b c ") for _ in range(4)]
+    return [*runs, *(prose(random, 2).join(random.sample(runs, 3)) for _ in range(20)), "z " * 100_000]
+
+
+def _no_words(random):
+    return [None, "", " " * 500]
+
+
+@pytest.mark.parametrize(
+    ("make_texts", "length"), [(_few_words, 6), (_common_passages, 9), (_long_runs_of_words, 24), (_no_words, 1)]
+)
+def test_repeated_words_match_counting_every_window(frame, make_texts, length):
+    texts = make_texts(Random(3))
+    found = suffixes.find_repeats(frame(DOCS, list(enumerate(texts))), bucket_rows=120, min_words=length)
+    spans = [[tuple(span) for span in row.word_spans] for row in sorted(found.collect())]
+    assert spans == _word_spans(texts, length)
+
+
 def test_cuts_leave_valid_text_and_other_columns_alone(frame):
     # The letters on either side of the passage differ in only one of their two bytes.
     rows = [(1, "xé-passage-äy", "a"), (2, "zĩ-passage-öw", "b"), (3, None, "c"), (4, "� short", None)]
