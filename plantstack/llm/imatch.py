fingerprints_under_edits: gather only the rare terms of each text

Symptom: Fingerprinting 0.51 GB of documents spilled 1,427 MB to disk.
Evidence: All of it came from the stage that regroups looked-up terms into texts, where the aggregate falls back to sorting one wide row per term and a task reached 520 MB of execution memory.
Fix: A text keeps its term codes in one row and picks out its common terms there; only its rare terms are regrouped after the lookup, and the rest lie in the band. Fingerprints are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 947 -> 868 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 7064 -> 6931 s, shuffle 18.41 -> 18.41 GB, spill 11.49 -> 0.00 GB, read 29.39 -> 29.39 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 518 -> 563 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -41,7 +41,7 @@ def build_lexicon(
 
     That frequency is ln(texts / `n_docs` that hold the term). Equal texts count once, null as the empty text, and
     a term must occur in `min_docs` of them. By `max_idf` the lexicon doesn't grow with the corpus, only with the terms
-    of an average document. Terms that are too common stay listed, so that a join knows them as hot keys.
+    of an average document. Terms that are too common stay listed, so that they can be told from the rare ones.
     """
     texts = docs.select(text_or_empty()).distinct()
     idf = F.log(F.lit(docs.select(text_digest()).distinct().count()) / F.col("n_docs"))
@@ -72,6 +72,52 @@ def _subset_signatures(codes: Column) -> Column:
     return F.transform(F.flatten(F.transform(tiers, subsets)), signature)
 
 
+def _coded_rows(rows: DataFrame, keys: Sequence[str], lexicon: Measured, seed: int) -> DataFrame:
+    """Per distinct `row`: `n_rows`, `n_common`, and its sorted term `codes` in the band and `secondary` ones outside.
+
+    To gather looked-up terms into rows again, Spark sorts all those of a task. So only the rare terms are gathered.
+    The common ones are few enough to be picked out inside the row, and whatever is left lies in the band.
+    """
+
+    def codes_of(terms: str) -> Column:
+        return F.transform(terms, lambda term: F.when(term != "", F.hash(F.lit(seed), term))).alias(terms)
+
+    def codes_at(positions: ColumnOrName) -> Column:
+        return F.transform(positions, lambda position: F.col("hashed.others")[position])
+
+    # At most exp(min_idf) times the terms of an average text, however large the corpus.
+    common = lexicon.rows.where("NOT in_band AND term != ''").select(F.collect_list("term")).scalar()
+    terms = (
+        rows.withColumn("terms", _terms())
+        .withColumns({"common": F.array_intersect("terms", common), "others": F.array_except("terms", common)})
+        .withColumn("hashed", F.struct(codes_of("common"), codes_of("others")))
+        .select(*keys, "row", "hashed", F.posexplode_outer("others").alias("position", "term"))
+        # Each row has the empty term once, and never in the band. That carries its columns and codes, and counts it.
+        .withColumns({name: F.when(F.col("term") == "", F.col(name)) for name in ("row", "hashed")})
+    )
+    gathered = (
+        look_up(terms, lexicon, ["term"], "n_docs", "left")
+        .where("in_band IS NOT TRUE")
+        .groupBy(*keys)
+        .agg(
+            F.expr("collect_set(position) AS rare"),
+            # `first` would copy the codes again for each rare term.
+            F.expr("collect_set(hashed)[0] AS hashed"),
+            F.expr("first(row, true) AS row"),
+            F.expr("count(row) AS n_rows"),
+        )
+    )
+    in_band = F.array_except(F.sequence(F.lit(0), F.size("hashed.others") - 1), "rare")
+    return gathered.select(
+        *keys,
+        "row",
+        "n_rows",
+        F.size("hashed.common").alias("n_common"),
+        F.sort_array(F.array_distinct(codes_at(in_band))).alias("codes"),
+        F.sort_array(F.array_union("hashed.common", F.array_compact(codes_at("rare")))).alias("secondary"),
+    )
+
+
 def fingerprints(
     docs: DataFrame, lexicon: Measured, min_terms: int = 5, seed: int = 0, partitioned_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -90,21 +136,7 @@ def fingerprints(
     parts = {f"part_{number}": name for number, name in enumerate(partitioned_by)}
     identity += [quoted(name).alias(part) for part, name in parts.items()]
     rows = docs.select(*identity, whole_row().withField("text", F.lit("")).alias("row"), "text")
-    terms = rows.withColumn("term", F.explode_outer(_terms())).drop("text")
-    # Each row has the empty term once. That carries its columns, counts it, and keeps it if it has no other term.
-    terms = terms.withColumn("row", F.expr("IF(term = '', row, NULL)"))
-    coded = (
-        look_up(terms, lexicon, ["term"], "n_docs", "left")
-        .withColumn("code", F.when(F.col("term") != "", F.hash(F.lit(seed), "term")))
-        .groupBy("text_hash", "row_hash", *parts)
-        .agg(
-            F.expr("sort_array(collect_set(IF(in_band, code, NULL))) AS codes"),
-            F.expr("sort_array(collect_set(IF(in_band, NULL, code))) AS secondary"),
-            F.expr("count(IF(NOT in_band, code, NULL)) / count(row) AS n_common"),
-            F.expr("first(row, true) AS row"),
-            F.expr("count(row) AS n_rows"),
-        )
-    )
+    coded = _coded_rows(rows, ["text_hash", "row_hash", *parts], lexicon, seed)
     is_thin = (F.size("codes") < min_terms) | (F.size("codes") * MAX_COMMON_PER_TERM < F.col("n_common"))
     whole = (
         F.when(~is_thin, F.xxhash64("codes"))
