plant_versions: shuffle the history once, by plant

Symptom: Building versions from 0.04 GB of history wrote and read 248 MB of shuffle.
Evidence: Nearly every row crossed two shuffles: 146 MB by plant and run to pick the last listing, then 102 MB by plant for the windows.
Fix: Rows are shuffled once by plant and that order serves every later step, so finding versions no longer sorts again. Hot links, found by a sketch in one more scan of the link column, are reduced before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 534 -> 388 s, shuffle 2.71 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.58 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 1625 -> 1286 s, shuffle 17.11 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.48 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 490 -> 420 s, shuffle 2.71 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.61 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -14,7 +14,7 @@ from plantstack.functions.columns import month_of
 from plantstack.functions.numeric import comparable, total
 from plantstack.operators.dispatch import installed_capacity
 from plantstack.operators.fleet import with_fuel
-from plantstack.operators.lookups import broadcast_if_small
+from plantstack.operators.lookups import HOT_KEY_ROWS, HOT_KEYS, broadcast_if_small
 from plantstack.operators.merit import DEFAULT_COSTS, CostTable, cost_levels, generating_plants
 from plantstack.operators.ranking import ordered, up_to_here
 from plantstack.sources.scratch import checkpoint
@@ -23,6 +23,9 @@ RUN = ["area", "scraped_at"]
 PLANT = ["area", "plant_url"]
 TRACKED_COLUMNS = ("name", "operator", "source", "method", "output_mw")
 
+# A history too small to give each shuffle partition this many rows gets fewer partitions.
+MIN_PARTITION_ROWS = 25_000
+
 
 def delivered_once(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of the rows, with redelivered copies removed. Only those columns are shuffled."""
@@ -57,6 +60,23 @@ def sightings(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     return last_listings(history, columns, ["scraped_at"])
 
 
+def _by_plant(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The linked rows, shuffled by plant, so that neither `sightings` nor a window over a plant shuffles them again.
+
+    The rows of a hot link would all meet in one task, so they are reduced to sightings first. A sketch finds those
+    links; its errors change only the balance of the work, never a result.
+    """
+    rows = history.where("plant_url IS NOT NULL").select("row_id", *RUN, "plant_url", *columns)
+    n_rows, links = rows.selectExpr("count(*)", f"approx_top_k(plant_url, {HOT_KEYS})").first()
+    if hot_links := [link for link, count in links if count >= HOT_KEY_ROWS]:
+        is_hot = F.col("plant_url").isin(hot_links)
+        rows = rows.where(~is_hot).unionByName(sightings(rows.where(is_hot), columns))
+    # A plant's rows are much alike, so the shuffle compresses better if they lie side by side. The number of
+    # partitions is given, as adaptive execution would merge them by compressed size and so overfill the tasks.
+    n_partitions = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_rows // MIN_PARTITION_ROWS)
+    return rows.sortWithinPartitions(*PLANT, "scraped_at").repartition(max(n_partitions, 1), *PLANT)
+
+
 def _timeline() -> WindowSpec:
     return ordered(PLANT, "scraped_at")
 
@@ -103,16 +123,21 @@ def snapshot_diff(history: DataFrame) -> DataFrame:
 def plant_versions(history: DataFrame) -> DataFrame:
     """One row per stretch of consecutive runs in which a plant is listed unchanged, with its period of validity."""
     state = F.struct(*TRACKED_COLUMNS)
+    runs = broadcast_if_small(numbered_runs(history))
     return (
-        _sightings_in_runs(history, broadcast_if_small(numbered_runs(history)), TRACKED_COLUMNS)
+        _sightings_in_runs(_by_plant(history, TRACKED_COLUMNS), runs, TRACKED_COLUMNS)
         .withColumn("starts", ~(F.col("was_there") & _before(state).eqNullSafe(state)))
-        .withColumn("version_no", F.count_if("starts").over(up_to_here(_timeline())).cast("int"))
-        .groupBy(*PLANT, "version_no")
-        .agg(
-            *(F.expr(f"any_value({name}) AS {name}") for name in TRACKED_COLUMNS),
-            F.expr("min(scraped_at) AS valid_from"),
-            F.expr("max_by(next_at, scraped_at) AS valid_to"),
+        .withColumn("ends", F.lead("starts", default=True).over(_timeline()))
+        # A version's first and last sighting tell all about it. Grouping by version would sort the rows again.
+        .where("starts OR ends")
+        .withColumns(
+            {
+                "version_no": F.count_if("starts").over(up_to_here(_timeline())).cast("int"),
+                "valid_to": F.when(F.col("ends"), F.col("next_at")).otherwise(F.lead("next_at").over(_timeline())),
+            }
         )
+        .where("starts")
+        .selectExpr(*PLANT, "version_no", *TRACKED_COLUMNS, "scraped_at AS valid_from", "valid_to")
     )
 
 
