@@ -32,6 +32,12 @@ EXPECTED = {
         ("North", "", 1, None, None, None, None, None, APR, None),
         ("South", "a", 1, "Alpha", None, None, None, None, FEB, None),
     ],
+    history.snapshot_diff: [
+        ("North", FEB, "a", JAN, "changed", ["name"], 1.0, 1.0),
+        ("North", MAR, "a", FEB, "removed", [], 1.0, None),
+        ("North", APR, "a", MAR, "added", [], None, 1.0),
+        ("North", APR, "", MAR, "added", [], None, None),
+    ],
 }
 
 
