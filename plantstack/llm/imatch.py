fingerprints_under_edits: choose subsets by bit masks

Symptom: Without its spill, fingerprinting took 1,436 CPU seconds a GB, up from 1,313.
Evidence: The signing stage took 574 of 731 CPU seconds on 0.51 GB; its interpreted filters redid a multiplication or a shift and remainder for every code, tier and subset.
Fix: The masks are worked out once, so each filter is one AND and one comparison. Fingerprints are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 947 -> 868 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 7064 -> 6931 s, shuffle 18.41 -> 18.41 GB, spill 11.49 -> 0.00 GB, read 29.39 -> 29.39 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 518 -> 563 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -22,7 +22,7 @@ from plantstack.operators.lookups import look_up
 from plantstack.sources.scratch import Measured
 
 N_TIERS = 8
-SUBSETS_PER_TIER = 8
+SUBSETS_PER_TIER = 8  # A power of two, so that a bit mask chooses the subset.
 N_SUBSETS = N_TIERS * SUBSETS_PER_TIER
 
 # With more common terms than this for each one in the band, a text's terms in the band may be nothing but its edits.
@@ -59,16 +59,15 @@ def _subset_signatures(codes: Column) -> Column:
     def signature(members: Column) -> Column:
         return F.when(F.size(members) > 0, F.hex(F.shiftrightunsigned(F.xxhash64(members), 32))).otherwise("")
 
-    def subsets(members: Column) -> Column:
-        def subset(number: Column) -> Column:
-            return F.filter(members, lambda code: F.shiftrightunsigned(code, N_TIERS) % SUBSETS_PER_TIER == number)
-
-        return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS_PER_TIER - 1)), subset)
+    def having(members: Column, mask: int, bits: Column | int) -> Column:
+        # Spark interprets this for every code, tier and subset, so it is kept to one mask and one comparison.
+        return F.filter(members, lambda code: code.bitwiseAND(mask) == bits)
 
-    def tier(lowest_bit: Column) -> Column:
-        return F.filter(codes, lambda code: code.bitwiseAND(2 * lowest_bit - 1) == lowest_bit)
+    def subsets(members: Column) -> Column:
+        patterns = [number << N_TIERS for number in range(SUBSETS_PER_TIER)]
+        return F.transform(F.lit(patterns), lambda bits: having(members, max(patterns), bits))
 
-    tiers = F.transform(F.lit([2**number for number in range(N_TIERS)]), tier)
+    tiers = F.array(*(having(codes, 2 ** (tier + 1) - 1, 2**tier) for tier in range(N_TIERS)))
     return F.transform(F.flatten(F.transform(tiers, subsets)), signature)
 
 
